@@ -1,0 +1,41 @@
+"""Python values and text templates as Spark SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date, datetime
+from string import Formatter
+
+
+def literal(value: str | date | datetime) -> str:
+    """A text, a day or a time on the lender's clock, which has no zone."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def identifier(name: str) -> str:
+    """A column name that came from data, quoted."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def one_of(value: str, choices: Iterable[str]) -> str:
+    """Whether `value` is among the texts in `choices`; null for null."""
+    return f"({value} IN ({', '.join(map(literal, choices))}))"
+
+
+def labels_where(conditions: dict[str, str], separator: str = ",") -> str:
+    """The labels whose condition holds, joined in the given order; null if none does."""
+    held = ", ".join(f"if({condition}, {literal(label)}, NULL)" for label, condition in conditions.items())
+    return f"nullif(concat_ws({literal(separator)}, {held}), '')"
+
+
+def filled(template: str) -> str:
+    """The template with each `{expression}` replaced by its value as text; null if one of them is null."""
+    parts = []
+    for text, expression, _, _ in Formatter().parse(template):
+        parts += [literal(text), f"CAST({expression} AS string)"] if expression else [literal(text)]
+    return f"concat({', '.join(parts)})"

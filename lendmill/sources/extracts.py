@@ -1,0 +1,64 @@
+"""Reading a folder of full extracts, one `<table>.parquet` per source table.
+
+Six entities have no table of their own there. They travel as struct columns of another table.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lendmill.sources import entities
+from lendmill.sources.entities import Entity
+from lendmill.sources.files import Files
+
+LOAN_DETAILS = "loan_details"
+
+# For each such entity: the table that carries it, and the columns it takes from the carrying row.
+_CARRIED = {
+    entities.KYC_PROFILES: (entities.CUSTOMERS.name, ("customer_id",)),
+    entities.CREDIT_PROFILES: (entities.CUSTOMERS.name, ("customer_id",)),
+    entities.PERSONAL_LOANS: (LOAN_DETAILS, ("loan_account_id", "created_at")),
+    entities.HOME_LOANS: (LOAN_DETAILS, ("loan_account_id", "created_at")),
+    entities.AUTO_LOANS: (LOAN_DETAILS, ("loan_account_id", "created_at")),
+    entities.CREDIT_CARDS: (LOAN_DETAILS, ("loan_account_id AS card_account_id", "created_at")),
+}
+
+# The twelve tables, each with the column that tells when a row was recorded.
+RECORD_TIMES = {
+    **{entity.name: entity.recorded_at for entity in entities.ENTITIES if entity not in _CARRIED},
+    LOAN_DETAILS: "created_at",
+}
+TABLES = tuple(RECORD_TIMES)
+
+
+class Extracts:
+    """The extracts in `folder`, as delivered."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._spark.read.parquet(self._path(name))
+        return self._tables[name]
+
+    def records(self, entity: Entity) -> DataFrame:
+        """An entity's flat records, repeats included, with their values as they were sent."""
+        if entity not in _CARRIED:
+            passengers = [carried.name for carried, (carrier, _) in _CARRIED.items() if carrier == entity.name]
+            return self.table(entity.name).drop(*passengers)
+        carrier, inherited = _CARRIED[entity]
+        return self.table(carrier).where(f"{entity.name} IS NOT NULL").selectExpr(*inherited, f"{entity.name}.*")
+
+    def fingerprint(self) -> str:
+        """A short text that changes whenever one of the tables is delivered anew."""
+        files = Files(self._spark)
+        stamps = [(path, files.stamp(path)) for path in map(self._path, TABLES) if files.exists(path)]
+        return hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"

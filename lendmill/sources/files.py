@@ -1,0 +1,105 @@
+"""Small-file operations through Hadoop's file system API, so that any URI Spark can read works."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from bisect import bisect_left
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The file systems of a Spark session."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._jvm = spark.sparkContext._jvm
+        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if it does not exist."""
+        system, location = self._locate(folder)
+        return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+
+    def stamp(self, path: str) -> tuple[int, int]:
+        """Size and time of last change, which tell one delivery of a file or folder from the next."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength(), system.getFileStatus(location).getModificationTime()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename `source` to a `target` that must not exist yet."""
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path(source), location):
+            raise FileExistsError(f"Could not create {target}; another job may have written it first.")
+
+    def read_json(self, path: str) -> Any:
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, content: Any) -> None:
+        """Create a new file that appears complete or not at all."""
+        folder, _, name = path.rpartition("/")
+        partial = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        system, location = self._locate(partial)
+        stream = system.create(location, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.move(partial, path)
+
+    def _locate(self, path: str) -> tuple[Any, Any]:
+        location = self._path(path)
+        return location.getFileSystem(self._configuration), location
+
+
+class Journal:
+    """A folder of numbered JSON entries that only grows. The last entry is the current one."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._files = Files(spark)
+        self._folder = folder
+
+    def last_number(self) -> int:
+        """The number of the last entry; 0 without entries. There are no gaps, so a search replaces a long listing."""
+        beyond = 1
+        while self._files.exists(self._entry(beyond)):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unsure, True, key=lambda number: not self._files.exists(self._entry(number)))
+
+    def read(self, number: int) -> Any:
+        return self._files.read_json(self._entry(number))
+
+    def write(self, number: int, content: Any) -> None:
+        """Add entry `number`; fails if another writer has added it in the meantime."""
+        self._files.write_json(self._entry(number), content)
+
+    def last(self) -> Any:
+        """The current entry; None without entries."""
+        number = self.last_number()
+        return self.read(number) if number else None
+
+    def add(self, content: Any) -> int:
+        """Add the next entry and return its number."""
+        number = self.last_number() + 1
+        self.write(number, content)
+        return number
+
+    def _entry(self, number: int) -> str:
+        return f"{self._folder}/{number:08d}.json"

@@ -28,8 +28,10 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
+        if not self.exists(folder):
+            return []
         system, location = self._locate(folder)
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
     def stamp(self, path: str) -> tuple[int, int]:
         """Size and time of last change, which tell one delivery of a file or folder from the next."""
@@ -43,8 +45,15 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise FileExistsError(f"Could not create {target}; another job may have written it first.")
 
+    def remove_at_exit(self, scratch_folder: str) -> None:
+        """Have a folder that this application made for its own use removed when the application ends."""
+        system, location = self._locate(scratch_folder)
+        system.deleteOnExit(location)
+
     def read_json(self, path: str) -> Any:
         system, location = self._locate(path)
+        if not system.exists(location):
+            raise FileNotFoundError(f"{path} does not exist.")
         stream = system.open(location)
         try:
             return json.loads(stream.readAllBytes())

@@ -1,5 +1 @@
-"""Builders of Spark SQL expressions.
-
-Each takes column names or SQL expressions and returns SQL text, so the same definition serves
-`selectExpr`, `where`, `functions.expr` and the body of a SQL function, and never leaves the JVM.
-"""
+"""Column expressions shared by the jobs. All are built-in Spark functions, so no row leaves the JVM."""

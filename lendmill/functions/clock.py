@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendmill.functions.columns import ColumnOrName, as_column
+
+# Durations in the unit of `micros`.
 SECOND = 1_000_000
 HOUR = 3_600 * SECOND
 DAY = 24 * HOUR
 
+_EPOCH = datetime(1970, 1, 1)
+
+
+def moment(time: datetime) -> Column:
+    """A constant timestamp without zone; `F.lit` would give it the zone of the machine."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
 
-def micros(timestamp: str) -> str:
-    """Microseconds since 1970, the unit of `SECOND`, `HOUR` and `DAY`."""
-    return f"CAST(CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18, 6)) * {SECOND} AS bigint)"
+def micros(timestamp: ColumnOrName) -> Column:
+    """Microseconds since 1970."""
+    return F.call_function("div", as_column(timestamp) - moment(_EPOCH), F.lit(timedelta(microseconds=1)))
 
 
-def whole_seconds(microseconds: str) -> str:
+def whole_seconds(microseconds: ColumnOrName) -> Column:
     """Microseconds since 1970 cut to the second they fall in, before 1970 too."""
-    return f"(({microseconds} - pmod({microseconds}, {SECOND})) div {SECOND})"
+    second = F.lit(SECOND)
+    return F.call_function("div", as_column(microseconds) - F.pmod(microseconds, second), second)
 
 
-def month_start(moment: str) -> str:
+def month_start(time: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
-    return f"trunc(CAST({moment} AS date), 'MONTH')"
+    return F.trunc(F.to_date(time), "month")
 
 
-def months_apart(earlier: str, later: str) -> str:
+def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Calendar months from the month of `earlier` to that of `later`."""
-    return f"(12 * (year({later}) - year({earlier})) + month({later}) - month({earlier}))"
+    return 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def surrogate_key(*parts: str, separator: str = "|") -> str:
+from lendmill.functions.columns import ColumnOrName, as_column
+
+
+def surrogate_key(*parts: ColumnOrName, separator: str = "|") -> Column:
     """The lower-case hex MD5 of the parts' text, joined by `separator`."""
-    texts = ", ".join(f"CAST({part} AS string)" for part in parts)
-    return f"md5(concat_ws('{separator}', {texts}))"
+    return F.md5(F.concat_ws(separator, *(as_column(part).cast("string") for part in parts)))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from lendmill.functions.literals import literal, one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendmill.functions.columns import is_true
 
 # The loan state machine: the statuses a loan may move to from each status, besides staying.
 STATUS_MOVES = {
@@ -27,23 +30,24 @@ DEFAULTED_STATUSES = ("DEFAULT", "NPA", "WRITTEN_OFF")
 OVERDUE_CLASSES = {"SPECIAL_MENTION": 90, "SUB_STANDARD": 180, "DOUBTFUL_1": 270, "DOUBTFUL_2": 360}
 
 
-def is_status_jump(before: str, after: str) -> str:
+def is_status_jump(before: str = "before_loan_status", after: str = "after_loan_status") -> Column:
     """Whether a change breaks the state machine; never null.
 
     A loan's first status follows nothing and is always fine. An unknown status allows no move.
     """
-    allowed = " ".join(
-        f"WHEN {literal(status)} THEN {one_of(after, (status, *moves))}" for status, moves in STATUS_MOVES.items()
-    )
-    return f"({before} IS NOT NULL AND (CASE {before} {allowed} END) IS NOT TRUE)"
+    allowed = [f"{status}>{target}" for status, moves in STATUS_MOVES.items() for target in (status, *moves)]
+    return F.isnotnull(before) & ~is_true(F.concat(before, F.lit(">"), after).isin(allowed))
 
 
-def is_defaulted(status: str) -> str:
+def is_defaulted(status: str) -> Column:
     """Whether a status counts as a default; a missing one does not."""
-    return f"({one_of(status, DEFAULTED_STATUSES)} IS TRUE)"
+    return is_true(F.col(status).isin(*DEFAULTED_STATUSES))
 
 
-def dpd_category(days_past_due: str) -> str:
+def dpd_category(days_past_due: str) -> Column:
     """The asset class. Unknown arrears are classed as a loss, the prudent reading."""
-    overdue = " ".join(f"WHEN {days_past_due} <= {days} THEN '{name}'" for name, days in OVERDUE_CLASSES.items())
-    return f"CASE WHEN {days_past_due} = 0 THEN 'STANDARD' {overdue} ELSE 'LOSS' END"
+    days = F.col(days_past_due)
+    category = F.when(days == 0, "STANDARD")
+    for name, most_days in OVERDUE_CLASSES.items():
+        category = category.when(days <= most_days, name)
+    return category.otherwise("LOSS")

@@ -1,44 +1,66 @@
 """Exact arithmetic on amounts.
 
 The sources deliver money as doubles, whose sums depend on the order of addition and so on how Spark
-happened to partition the rows. Sums and published ratios are therefore computed in decimals.
+happened to partition the rows. Sums and published ratios are therefore decided in decimals or integers.
 """
 
 from __future__ import annotations
 
-# From this size on, a double has no decimal places left to round.
-_BEYOND_ROUNDING = "1e12"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from lendmill.functions.columns import ColumnOrName, as_column, or_zero
 
-def exact(amount: str) -> str:
+# How near to a half, in units of the last place kept, a quotient must be before doubles could round it wrongly.
+_CLOSE_CALL = 0.001
+_MILLION = 1e6
+
+
+def exact(amount: ColumnOrName) -> Column:
     """An amount as a decimal with six places. Values of 10^18 or more are no amounts and become null."""
-    return f"try_cast({amount} AS decimal(24, 6))"
+    return as_column(amount).try_cast("decimal(24, 6)")
 
 
-def exact_rate(rate: str) -> str:
+def exact_rate(rate: ColumnOrName) -> Column:
     """A rate or other fraction below 1000 as a decimal with ten places."""
-    return f"try_cast({rate} AS decimal(13, 10))"
+    return as_column(rate).try_cast("decimal(13, 10)")
+
+
+def split_amount(amount: ColumnOrName) -> tuple[Column, Column]:
+    """An amount as two bigints, whole rupees and the millionths left over.
+
+    They add up as exactly as decimals do, and several times faster where a window sums them for every row.
+    """
+    rupees = F.rint(amount)
+    return rupees.try_cast("bigint"), F.rint((as_column(amount) - rupees) * _MILLION).try_cast("bigint")
+
+
+def in_millionths(rupees: ColumnOrName, millionths: ColumnOrName) -> Column:
+    """The two parts of an amount, or their sums, put together again as a whole number of type double."""
+    return as_column(rupees) * _MILLION + as_column(millionths)
 
 
-def total(amount: str) -> str:
+def total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of the non-null amounts as a double; null if there are none."""
-    return f"CAST(sum({exact(amount)}) AS double)"
+    return F.sum(exact(amount)).cast("double")
 
 
-def total_or_zero(amount: str) -> str:
+def total_or_zero(amount: ColumnOrName) -> Column:
     """Aggregate: like `total`, but 0 without amounts."""
-    return f"coalesce({total(amount)}, 0d)"
+    return or_zero(total(amount))
 
 
-def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
-    """The quotient of two integers or decimals, halves rounded away from zero; null for a zero denominator.
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
+    """The quotient of two whole numbers or decimals, halves rounded away from zero; null for x / 0.
 
-    Spark's decimal division rounds on its own before `round` could, which misplaces values just
-    below a half. Integer division of the doubled operands rounds exactly once.
+    Doubles settle nearly every row cheaply. Only a quotient next to a half is decided by an integer
+    division, which, unlike Spark's decimal division, does not round on its own first.
     """
-    scale = 10**places
-    top, bottom = f"CAST({numerator} AS decimal(38, 12))", f"CAST({denominator} AS decimal(38, 12))"
-    quotient = f"try_divide(CAST({numerator} AS double), CAST({denominator} AS double))"
-    units = f"(abs({top}) * {2 * scale} + abs({bottom})) div (abs({bottom}) * 2)"
-    signed = f"({units}) * CAST(signum({quotient}) AS bigint) / {scale}d"
-    return f"if(abs({quotient}) < {_BEYOND_ROUNDING}, {signed}, {quotient})"
+    top, bottom, scale = as_column(numerator), as_column(denominator), 10**places
+    units = F.try_divide(top.cast("double"), bottom.cast("double")) * scale
+    nearest = F.rint(units)
+    dividend, divisor = (F.abs(operand).cast("decimal(38, 12)") for operand in (top, bottom))
+    decided = F.signum(units) * F.call_function("div", dividend * (2 * scale) + divisor, divisor * 2)
+    rounded = F.when(F.abs(units - nearest) > 0.5 - _CLOSE_CALL, decided).otherwise(nearest)
+    # Adding zero turns -0.0 into 0.0.
+    return rounded / scale + 0.0

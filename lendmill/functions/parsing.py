@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from lendmill.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendmill.functions.columns import ColumnOrName, as_column
 
 # What the whole, untrimmed text must look like to count as a value of each type. Spark's own casts are
 # too lenient for an audit: they accept padding, "NaN", "yes" and a bare year.
@@ -15,36 +18,31 @@ TEXT_FORMATS = {
 }
 
 
-def wholly_matches(text: str, pattern: str) -> str:
+def wholly_matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text matches; unlike with `$`, a trailing line break does not."""
-    anchored = rf"\A(?:{pattern})\z"
-    return f"({text} RLIKE {literal(anchored)})"
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def parse(text: str, data_type: str) -> str:
+def parse(text: ColumnOrName, data_type: str) -> Column:
     """The text as a value of `data_type`, or null if it does not fit. Never fails."""
-    converted = f"try_cast({text} AS {data_type})"
+    converted = as_column(text).try_cast(data_type)
     if data_type not in TEXT_FORMATS:
         return converted
-    return f"if({wholly_matches(text, TEXT_FORMATS[data_type])}, {converted}, NULL)"
+    return F.when(wholly_matches(text, TEXT_FORMATS[data_type]), converted)
 
 
-def tidy(text: str, data_type: str) -> str:
+def tidy(text: ColumnOrName, data_type: str) -> Column:
     """The text without the formatting habits of the source systems, ready for another `parse`.
 
     These are padding, thousands separators, a rupee sign, "24.0" for 24, upper-case booleans and
     day-first dates.
     """
-    text = f"trim({text})"
+    trimmed = F.trim(text)
     if data_type == "boolean":
-        return f"translate({text}, 'TRUEFALS', 'truefals')"
+        return F.translate(trimmed, "TRUEFALS", "truefals")
     if data_type == "date":
-        return _rewrite(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
+        return F.regexp_replace(trimmed, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
     if data_type not in TEXT_FORMATS:
-        return text
-    number = _rewrite(f"replace({text}, ',')", r"\A₹", "")
-    return number if data_type == "double" else _rewrite(number, r"\.0\z", "")
-
-
-def _rewrite(text: str, pattern: str, replacement: str) -> str:
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+        return trimmed
+    number = F.regexp_replace(F.translate(trimmed, ",", ""), r"\A₹", "")
+    return number if data_type == "double" else F.regexp_replace(number, r"\.0\z", "")

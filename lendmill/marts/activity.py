@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.clock import month_start
@@ -22,37 +22,35 @@ _DISTINCT = {"active_customers": "customer_id", "active_devices": "device_id", "
 
 def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Approximate percentiles of the amounts per channel, as baselines for alert thresholds."""
-    fractions = ", ".join(f"{percentile / 100}d" for percentile in percentiles)
-    sketched = (
+    amounts = F.percentile_approx("amount", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
+    labelled = F.explode(F.map_from_arrays(F.lit(list(percentiles)), amounts)).alias("pct", "amount")
+    return (
         transactions.where("amount IS NOT NULL")
         .groupBy("channel")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"percentile_approx(amount, array({fractions}), {_QUANTILE_ACCURACY}) AS amounts"),
-        )
+        .agg(F.count("*").alias("row_count"), labelled)
+        .select("channel", "pct", "row_count", "amount")
     )
-    labelled = f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), amounts)) AS (pct, amount)"
-    return sketched.selectExpr("*", labelled).selectExpr("channel", "pct", "row_count", "amount")
 
 
 def monthly_activity(transactions: DataFrame) -> DataFrame:
     """Estimated distinct customers, devices and merchants per month, and the customers seen up to that month."""
-    # The sketch would skip an empty text, which is a value here, so it is given the ids' hashes.
-    hashed = transactions.selectExpr(
-        f"{month_start('transaction_date')} AS month_start",
-        *(f"if({column} IS NULL, NULL, xxhash64({column})) AS {name}" for name, column in _DISTINCT.items()),
-    )
-    groups = hashed.groupBy("month_start", F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.expr("count(*) AS row_count"),
-        *(F.expr(f"hll_sketch_agg({name}, {_REGISTER_BITS}) AS {name}") for name in _DISTINCT),
-    )
-    months = groups.groupBy("month_start").agg(
-        F.expr("sum(row_count) AS row_count"), *(F.expr(f"hll_union_agg({name}) AS {name}") for name in _DISTINCT)
+
+    def sketch(column: str) -> Column:
+        # The sketch would skip an empty text, which is a value here, so it is given the ids' hashes.
+        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
+
+    months = (
+        transactions.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(month_start("transaction_date").alias("month_start"), "_group")
+        .agg(F.count("*").alias("row_count"), *(sketch(column).alias(name) for name, column in _DISTINCT.items()))
+        .groupBy("month_start")
+        .agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in _DISTINCT))
     )
     # The unpartitioned window sees one row per month.
-    return months.selectExpr(
+    customers_so_far = F.hll_union_agg("active_customers").over(Window.orderBy("month_start"))
+    return months.select(
         "month_start",
         "row_count",
-        *(f"hll_sketch_estimate({name}) AS {name}" for name in _DISTINCT),
-        "hll_sketch_estimate(hll_union_agg(active_customers) OVER (ORDER BY month_start)) AS customers_to_date",
+        *(F.hll_sketch_estimate(name).alias(name) for name in _DISTINCT),
+        F.hll_sketch_estimate(customers_so_far).alias("customers_to_date"),
     )

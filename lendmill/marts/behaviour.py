@@ -1,24 +1,19 @@
-"""Seven fraud signals that compare each transaction with its customer's own history.
-
-Ordinary customers take one shuffle, shared by all windows. A customer too large for one task, such as
-a business account, takes a second route that gathers the same facts about the past across many tasks.
-"""
+"""Seven fraud signals that compare each transaction with its customer's own history."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.clock import DAY, HOUR, SECOND, micros, whole_seconds
-from lendmill.functions.literals import literal
-from lendmill.functions.money import exact, rounded_ratio
+from lendmill.functions.clock import DAY, HOUR, SECOND, micros, moment, whole_seconds
+from lendmill.functions.columns import is_true
+from lendmill.functions.money import in_millionths, rounded_ratio, split_amount
 from lendmill.operators.joins import lookup, union_all
-from lendmill.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, find_hot_keys_among
-from lendmill.operators.temporal import TrailingSum, trailing_sums, trailing_sums_by_sweep
-from lendmill.operators.windows import with_previous
+from lendmill.operators.lookback import PREVIOUS_TIME, FirstUse, RecentUse, TrailingSum, look_back
+from lendmill.operators.skew import WindowKey
 from lendmill.runtime import materialize
 
 FEATURES = (
@@ -41,18 +36,11 @@ INPUTS = (
 )
 UNROUNDED_RATIO = "unrounded_amount_ratio"
 
-BASELINE_DAYS = 30
-CATEGORY_MEMORY_DAYS = 90
+BASELINE_PERIOD = 30 * DAY
+CATEGORY_MEMORY = 90 * DAY
 NIGHT_HOURS = (23, 0, 1, 2, 3, 4)
 
-# Velocities count the transaction itself. The baseline leaves it out, so that a spike cannot dilute it.
-_TRAILING_SUMS = {
-    "velocity_1hr": TrailingSum("1", HOUR),
-    "velocity_24hr": TrailingSum("1", DAY),
-    "_baseline_total": TrailingSum("_amount", BASELINE_DAYS * DAY, SECOND),
-    "_baseline_rows": TrailingSum("int(_amount IS NOT NULL)", BASELINE_DAYS * DAY, SECOND),
-}
-_CATEGORY_MEMORY = CATEGORY_MEMORY_DAYS * DAY
+_CUSTOMER = ["customer_id"]
 _TIME = "transaction_timestamp"
 _TIE_ORDER = ("transaction_id", "amount", "created_at")
 
@@ -61,71 +49,46 @@ _VERY_LATE_SHARE = 0.01
 _USUAL_LATENESS = timedelta(days=30)
 
 
-def with_behaviour(
-    transactions: DataFrame, keys: Sequence[str] = ("customer_id",), hot: HotKeys | None = None
-) -> DataFrame:
-    """Add the `FEATURES` and `UNROUNDED_RATIO` to transactions that have the `INPUTS`. `keys` delimit a history.
+def with_behaviour(transactions: DataFrame, history_of: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Add the `FEATURES` and `UNROUNDED_RATIO` to stored transactions that have the `INPUTS`.
 
     Simultaneous transactions follow each other by id, amount, recording time and then their other
     columns, so the result never depends on the order of the input. Pass only the columns you need.
     """
-    others = [name for name in transactions.columns if name not in (*keys, _TIME, *_TIE_ORDER)]
-    order = ["_micros", *_TIE_ORDER, *others]
-    rows = transactions.selectExpr("*", f"{micros(_TIME)} AS _micros", f"{exact('amount')} AS _amount")
-    hot = find_hot_keys(transactions, keys) if hot is None else hot
-    pasts = [_past_within_one_task(rows.where(f"NOT {hot.predicate}"), keys, order)]
-    if hot:
-        pasts.append(_past_across_tasks(rows.where(hot.predicate), keys, order, hot))
-
-    compared = union_all(pasts).selectExpr(
-        "*",
-        "_amount * CAST(greatest(_baseline_rows, 1) AS decimal(13, 0)) AS _scaled_amount",
-        "if(_baseline_rows > 0, _baseline_total, _amount) AS _baseline",
-    )
-    gap_seconds = f"({whole_seconds('_micros')} - {whole_seconds('previous._micros')})"
-    return compared.selectExpr(
-        *transactions.columns,
-        "velocity_1hr",
-        "velocity_24hr",
-        f"{rounded_ratio('_scaled_amount', '_baseline', 4)} AS amount_vs_30d_avg_ratio",
-        "device_id IS NOT NULL AND _micros = _device_since AS is_new_device",
-        "merchant_category IS NOT NULL AND _knows_category IS NOT TRUE AS is_new_merchant_category",
-        f"hour({_TIME}) IN {NIGHT_HOURS} AS is_night_transaction",
-        f"rint({gap_seconds} * 100 / 60) / 100 AS time_since_last_txn_mins",
-        f"try_divide(double(_scaled_amount), double(_baseline)) AS {UNROUNDED_RATIO}",
-    )
-
-
-def _past_within_one_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    history = ", ".join(keys)
-    category_last_used = (
-        f"max(_micros) OVER (PARTITION BY {history}, merchant_category ORDER BY _micros "
-        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {SECOND} PRECEDING)"
-    )
-    sequenced = with_previous(rows, keys, order, ["_micros"], NO_HOT_KEYS)
-    return trailing_sums(sequenced, keys, "_micros", _TRAILING_SUMS, NO_HOT_KEYS).selectExpr(
-        "*",
-        f"_micros - {category_last_used} <= {_CATEGORY_MEMORY} AS _knows_category",
-        f"min(_micros) OVER (PARTITION BY {history}, device_id) AS _device_since",
-    )
-
-
-def _past_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
-    devices = rows.groupBy(*keys, "device_id").agg(F.expr("min(_micros) AS _device_since"))
-    # A look-back is longer than these periods, so if it holds any use of a category in a period, it holds the
-    # first or the last. That leaves some sixteen times per category and year to check, however busy the customer.
-    categories = (
-        rows.groupBy(*keys, "merchant_category", F.expr(f"floor(_micros / {_CATEGORY_MEMORY // 2})"))
-        .agg(F.expr("array(min(_micros), max(_micros)) AS _uses"))
-        .groupBy(*keys, "merchant_category")
-        .agg(F.expr("flatten(collect_list(_uses)) AS _uses"))
-    )
-    sequenced = with_previous(rows, keys, order, ["_micros"], hot)
-    summed = trailing_sums_by_sweep(sequenced, keys, "_micros", _TRAILING_SUMS, hot)
-    return lookup(lookup(summed, devices, [*keys, "device_id"]), categories, [*keys, "merchant_category"]).selectExpr(
-        "* EXCEPT (_uses)",
-        f"exists(_uses, used -> _micros - used >= {SECOND} AND _micros - used <= {_CATEGORY_MEMORY}) AS _knows_category",
-    )
+    rupees, millionths = split_amount("amount")
+    # Velocities count the transaction itself. The baseline leaves it out, so that a spike cannot dilute it.
+    sums = {
+        "velocity_1hr": TrailingSum(F.lit(1), HOUR),
+        "velocity_24hr": TrailingSum(F.lit(1), DAY),
+        "_baseline_rows": TrailingSum(rupees.isNotNull().cast("int"), BASELINE_PERIOD, SECOND),
+        "_baseline_rupees": TrailingSum(rupees, BASELINE_PERIOD, SECOND),
+        "_baseline_millionths": TrailingSum(millionths, BASELINE_PERIOD, SECOND),
+    }
+    habits = {
+        "_device_since": FirstUse("device_id"),
+        "_knows_category": RecentUse("merchant_category", CATEGORY_MEMORY, SECOND),
+    }
+    others = [name for name in transactions.columns if name not in (*history_of, _TIME, *_TIE_ORDER)]
+    timed = transactions.withColumn("_micros", micros(_TIME))
+    key = WindowKey.measure(history_of, transactions)
+    with_past = look_back(timed, key, ["_micros", *_TIE_ORDER, *others], sums, habits)
+    return with_past.withColumns(_signals()).select(*transactions.columns, *FEATURES, UNROUNDED_RATIO)
+
+
+def _signals() -> dict[str, Column]:
+    # amount / (total / rows), rearranged so that nothing is rounded before the one division.
+    amount, baseline_rows = in_millionths(*split_amount("amount")), F.col("_baseline_rows")
+    scaled_amount = amount * F.greatest(baseline_rows, F.lit(1))
+    baseline = F.when(baseline_rows > 0, in_millionths("_baseline_rupees", "_baseline_millionths")).otherwise(amount)
+    gap_seconds = whole_seconds("_micros") - whole_seconds(PREVIOUS_TIME)
+    return {
+        "amount_vs_30d_avg_ratio": rounded_ratio(scaled_amount, baseline, 4),
+        UNROUNDED_RATIO: F.try_divide(scaled_amount, baseline),
+        "is_new_device": F.isnotnull("device_id") & (F.col("_micros") == F.col("_device_since")),
+        "is_new_merchant_category": F.isnotnull("merchant_category") & ~is_true("_knows_category"),
+        "is_night_transaction": F.hour(_TIME).isin(*NIGHT_HOURS),
+        "time_since_last_txn_mins": F.rint(gap_seconds * 100 / 60) / 100,
+    }
 
 
 def behaviour_after_arrivals(known: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -133,14 +96,11 @@ def behaviour_after_arrivals(known: DataFrame, arrivals: DataFrame) -> DataFrame
 
     Features only look back, so the affected rows are a customer's from the earliest arrival on.
     """
-    since = arrivals.groupBy("customer_id").agg(F.expr(f"min({_TIME}) AS _since"))
-    context = lookup(_condensed_history(known.selectExpr(*arrivals.columns), since), since, ["customer_id"], "inner")
-    rows = arrivals.selectExpr("*", "true AS is_arrival").unionByName(
-        context.selectExpr("* EXCEPT (_since)", f"if({_TIME} >= _since, false, NULL) AS is_arrival")
-    )
-    hot = find_hot_keys_among([known, arrivals], ["customer_id"])
-    # The route for hot customers reads its input several times.
-    return with_behaviour(materialize(rows) if hot else rows, hot=hot).where("is_arrival IS NOT NULL")
+    since = materialize(arrivals.groupBy(*_CUSTOMER).agg(F.min(_TIME).alias("_since")))
+    history = lookup(_condensed_history(known.select(*arrivals.columns), since), since, _CUSTOMER, "inner")
+    context = history.withColumn("is_arrival", F.when(F.col(_TIME) >= F.col("_since"), False)).drop("_since")
+    rows = materialize(arrivals.withColumn("is_arrival", F.lit(True)).unionByName(context))
+    return with_behaviour(rows).where("is_arrival IS NOT NULL")
 
 
 def _condensed_history(known: DataFrame, since: DataFrame) -> DataFrame:
@@ -150,24 +110,16 @@ def _condensed_history(known: DataFrame, since: DataFrame) -> DataFrame:
     rows before a horizon shrink to those ahead of any shuffle. The horizon suits nearly all customers;
     the few with very late arrivals keep their whole history instead of dragging it back for everyone.
     """
-    memory = timedelta(days=max(BASELINE_DAYS, CATEGORY_MEMORY_DAYS))
-    earliest, usual = since.selectExpr("min(_since)", f"percentile_approx(_since, {_VERY_LATE_SHARE})").first()
+    usual = F.percentile_approx("_since", _VERY_LATE_SHARE) - F.lit(_USUAL_LATENESS)
+    earliest, covered_from = since.select(F.min("_since"), F.greatest(F.min("_since"), usual)).first()
     if earliest is None:
         return known
-    covered_from = earliest if usual - earliest <= _USUAL_LATENESS else usual - _USUAL_LATENESS
-    is_old = f"{_TIME} < {literal(covered_from - memory)}"
-    device_uses = (
-        known.where(is_old)
-        .groupBy("customer_id", "device_id")
-        .agg(F.expr(f"explode(array(min({_TIME}), max({_TIME}))) AS {_TIME}"))
-    )
+    is_old = F.col(_TIME) < moment(covered_from) - F.lit(timedelta(microseconds=max(BASELINE_PERIOD, CATEGORY_MEMORY)))
+    recent, old = known.where(~is_old), known.where(is_old)
+    first_and_last_use = F.explode(F.array(F.min(_TIME), F.max(_TIME))).alias(_TIME)
+    device_uses = old.groupBy(*_CUSTOMER, "device_id").agg(first_and_last_use)
     if covered_from == earliest:
-        return union_all([known.where(f"NOT ({is_old})"), device_uses])
-    very_late = materialize(since.where(f"_since < {literal(covered_from)}").select("customer_id"))
-    return union_all(
-        [
-            known.where(f"NOT ({is_old})"),
-            lookup(known.where(is_old), very_late, ["customer_id"], "semi"),
-            lookup(device_uses, very_late, ["customer_id"], "anti"),
-        ]
-    )
+        return union_all([recent, device_uses])
+    very_late = materialize(since.where(F.col("_since") < moment(covered_from)).select(*_CUSTOMER))
+    whole_histories = lookup(old, very_late, _CUSTOMER, "semi")
+    return union_all([recent, whole_histories, lookup(device_uses, very_late, _CUSTOMER, "anti")])

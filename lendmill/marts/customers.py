@@ -6,17 +6,20 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
+from lendmill.functions.clock import moment
 from lendmill.operators.joins import lookup
-from lendmill.operators.skew import find_hot_keys
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.snapshot import merge_snapshot
-from lendmill.operators.temporal import with_validity
+from lendmill.operators.temporal import VALIDITY, with_validity
 from lendmill.operators.windows import latest_per_key, numbered
 from lendmill.runtime import in_parallel
 from lendmill.sources.entities import CHANGE_ORDER
 from lendmill.sources.tables import Table
 
+CUSTOMER = ["customer_id"]
+
 # The master columns whose change opens a new snapshot version.
 TRACKED_COLUMNS = (
     "employment_type",
@@ -33,23 +36,30 @@ TRACKED_COLUMNS = (
 # The fields that the change feed carries as `before_<field>` and `after_<field>`.
 FEED_FIELDS = ("employment_type", "monthly_income", "employer_name", "city", "kyc_status", "customer_segment")
 
-_CUSTOMER = ["customer_id"]
+# What the table of current customers calls the `CHANGE_ORDER` of the last event applied to a row.
+_POSITION = ("state_time", "last_sequence_number", "last_event_id")
 
 
 def current_customers(customers: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
     """Each customer's newest master record; the `tiebreak` columns decide among records of the same time."""
-    return latest_per_key(customers, _CUSTOMER, ["updated_at", *tiebreak])
+    return latest_per_key(customers, CUSTOMER, ["updated_at", *tiebreak])
 
 
 def personas(customers: DataFrame) -> DataFrame:
     """Each customer's present `persona`."""
-    return current_customers(customers, ["persona"]).selectExpr("customer_id", "persona")
+    return current_customers(customers, ["persona"]).select(*CUSTOMER, "persona")
+
+
+def with_persona(rows: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
+    """Add the `persona` of each row's customer; `customers` has one row per customer."""
+    return lookup(rows, customers.select(*CUSTOMER, "persona"), CUSTOMER, how)
 
 
 def snapshot_customers(table: Table, customers: DataFrame, run_time: datetime) -> DataFrame:
     """Merge the master records into the stored snapshot, which the first run creates, and return it."""
-    tiebreak = dict.fromkeys(("persona", "pan_number", *TRACKED_COLUMNS, *customers.columns))
-    present = current_customers(customers, [name for name in tiebreak if name not in ("customer_id", "updated_at")])
+    # The whole record breaks the remaining ties, so that a rebuild picks the same one.
+    candidates = customers.withColumn("_digest", F.xxhash64("*"))
+    present = current_customers(candidates, ["persona", "pan_number", *TRACKED_COLUMNS, "_digest"]).drop("_digest")
     stored = table.read() if table.exists() else None
     return table.replace(merge_snapshot(stored, present, "customer_id", TRACKED_COLUMNS, run_time))
 
@@ -57,35 +67,31 @@ def snapshot_customers(table: Table, customers: DataFrame, run_time: datetime) -
 def backfill_snapshot(table: Table, customers: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
     """Make up for past runs, each with only the master records that existed at its time."""
     for run_time in sorted(run_times):
-        snapshot_customers(table, customers.where(f"updated_at <= {literal(run_time)}"), run_time)
+        snapshot_customers(table, customers.where(F.col("updated_at") <= moment(run_time)), run_time)
     return table.read()
 
 
+def customer_states(changes: DataFrame) -> DataFrame:
+    """For each event of the feed, its place in the `CHANGE_ORDER` and the `FEED_FIELDS` as it left them."""
+    after_image = {f"after_{field}": field for field in FEED_FIELDS}
+    return changes.withColumnsRenamed(after_image).select(*CUSTOMER, *FEED_FIELDS, *CHANGE_ORDER)
+
+
 def customer_history(changes: DataFrame) -> DataFrame:
     """One numbered version per distinct event of the feed, whatever order the events arrived in."""
-    states = _states(changes).where("customer_id IS NOT NULL")
-    hot = find_hot_keys(states, _CUSTOMER)
-    versions = with_validity(states.distinct(), _CUSTOMER, CHANGE_ORDER, hot)
-    return numbered(versions, _CUSTOMER, CHANGE_ORDER, "version_number", hot).selectExpr(
-        "cdc_event_id",
-        "customer_id",
-        "int(version_number) AS version_number",
-        *FEED_FIELDS,
-        "valid_from",
-        "valid_to",
-        "is_current",
-    )
+    states = customer_states(changes).where("customer_id IS NOT NULL")
+    by_customer = WindowKey.measure(CUSTOMER, states)
+    events = by_customer.rereadable(by_customer.cluster(states).distinct())
+    versions = with_validity(numbered(events, by_customer, CHANGE_ORDER, "version_number"), by_customer, CHANGE_ORDER)
+    version_number = F.col("version_number").cast("int")
+    return versions.select("cdc_event_id", *CUSTOMER, version_number, *FEED_FIELDS, *VALIDITY)
 
 
 def starting_state(customers: DataFrame) -> DataFrame:
     """The first content of the table that `merge_changes` maintains: each customer as in the master."""
-    return current_customers(customers, FEED_FIELDS).selectExpr(
-        "customer_id",
-        *FEED_FIELDS,
-        "updated_at AS state_time",
-        "bigint(NULL) AS last_sequence_number",
-        "string(NULL) AS last_event_id",
-    )
+    position = ("updated_at", F.lit(None).cast("bigint"), F.lit(None).cast("string"))
+    newest = current_customers(customers, FEED_FIELDS)
+    return newest.select(*CUSTOMER, *FEED_FIELDS, *position).toDF(*CUSTOMER, *FEED_FIELDS, *_POSITION)
 
 
 def merge_changes(current: Table, quarantine: Table, changes: DataFrame) -> None:
@@ -94,17 +100,12 @@ def merge_changes(current: Table, quarantine: Table, changes: DataFrame) -> None
     An event is applied only if it is newer than the stored state, so late, repeated and reordered
     deliveries are harmless, and a stopped merge is simply run again.
     """
-    position = ("state_time", "last_sequence_number", "last_event_id")
-    stored = current.read().selectExpr("customer_id", f"struct({', '.join(position)}) AS _stored")
-    newest = latest_per_key(_states(changes), _CUSTOMER, CHANGE_ORDER).withColumnsRenamed(dict(zip(CHANGE_ORDER, position)))
-    newer = newest.join(stored, _CUSTOMER).where(f"struct({', '.join(position)}) > _stored").drop("_stored")
-    orphans = lookup(changes, stored, _CUSTOMER, "anti").distinct()
+    stored = current.read().select(*CUSTOMER, F.struct(*_POSITION).alias("_stored"))
+    newest = latest_per_key(customer_states(changes), CUSTOMER, CHANGE_ORDER).toDF(*CUSTOMER, *FEED_FIELDS, *_POSITION)
+    newer = newest.join(stored, CUSTOMER).where(F.struct(*_POSITION) > F.col("_stored")).drop("_stored")
+    orphans = lookup(changes, stored, CUSTOMER, "anti").distinct()
     in_parallel(
         changes.sparkSession,
         lambda: quarantine.upsert(orphans, ["cdc_event_id"]),
-        lambda: current.upsert(newer, _CUSTOMER),
+        lambda: current.upsert(newer, CUSTOMER),
     )
-
-
-def _states(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr("customer_id", *(f"after_{field} AS {field}" for field in FEED_FIELDS), *CHANGE_ORDER)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.clock import month_start
@@ -10,45 +10,47 @@ from lendmill.functions.money import total
 from lendmill.marts.behaviour import INPUTS, UNROUNDED_RATIO, with_behaviour
 from lendmill.operators.graph import connected_components, trace_roots
 from lendmill.operators.joins import lookup
-from lendmill.operators.skew import NO_HOT_KEYS
-from lendmill.operators.temporal import TrailingSum, trailing_sums
+from lendmill.operators.lookback import TrailingSum, look_back
+from lendmill.operators.skew import WindowKey
 from lendmill.runtime import materialize
 
 MERCHANT_MEMORY_DAYS = 90
 
 
 def fraud_by_type_channel_month(transactions: DataFrame) -> DataFrame:
-    """Frauds and their amount per month, channel and fraud type, against all transactions of that month and channel."""
+    """Frauds and their amount per month, channel and type, against all transactions of that month and channel."""
+    is_fraud = F.col("is_fraud")
     groups = transactions.groupBy(
-        F.expr(f"{month_start('transaction_date')} AS month_start"),
+        month_start("transaction_date").alias("month_start"),
         "channel",
-        F.expr("if(is_fraud, fraud_type, NULL) AS fraud_type"),
+        F.when(is_fraud, F.col("fraud_type")).alias("fraud_type"),
     ).agg(
-        F.expr("count_if(is_fraud) AS fraud_transactions"),
-        F.expr(f"{total('if(is_fraud, amount, NULL)')} AS fraud_amount"),
-        F.expr("count(*) AS _rows"),
+        F.count_if(is_fraud).alias("fraud_transactions"),
+        total(F.when(is_fraud, F.col("amount"))).alias("fraud_amount"),
+        F.count("*").alias("_rows"),
     )
     return (
-        groups.selectExpr("* EXCEPT (_rows)", "sum(_rows) OVER (PARTITION BY month_start, channel) AS total_transactions")
+        groups.withColumn("total_transactions", F.sum("_rows").over(Window.partitionBy("month_start", "channel")))
         .where("fraud_transactions > 0")
-        .selectExpr("*", "fraud_transactions / total_transactions AS fraud_incidence_rate")
+        .withColumn("fraud_incidence_rate", F.col("fraud_transactions") / F.col("total_transactions"))
+        .drop("_rows")
     )
 
 
 def customer_daily_signals(transactions: DataFrame) -> DataFrame:
     """The behaviour features summed up per customer and booking day."""
     return (
-        with_behaviour(transactions.selectExpr(*INPUTS, "transaction_date", "distance_from_home_km"))
+        with_behaviour(transactions.select(*INPUTS, "transaction_date", "distance_from_home_km"))
         .groupBy("customer_id", "transaction_date")
         .agg(
-            F.expr("count(*) AS transaction_count"),
-            F.expr("max(velocity_1hr) AS max_velocity_1hr"),
-            F.expr("max(velocity_24hr) AS max_velocity_24hr"),
-            F.expr(f"max({UNROUNDED_RATIO}) AS max_amount_ratio"),
-            F.expr("max(distance_from_home_km) AS max_distance_km"),
-            F.expr("count_if(is_new_device) AS new_device_rows"),
-            F.expr("count_if(is_new_merchant_category) AS new_category_rows"),
-            F.expr("count_if(is_night_transaction) AS night_rows"),
+            F.count("*").alias("transaction_count"),
+            F.max("velocity_1hr").alias("max_velocity_1hr"),
+            F.max("velocity_24hr").alias("max_velocity_24hr"),
+            F.max(UNROUNDED_RATIO).alias("max_amount_ratio"),
+            F.max("distance_from_home_km").alias("max_distance_km"),
+            F.count_if("is_new_device").alias("new_device_rows"),
+            F.count_if("is_new_merchant_category").alias("new_category_rows"),
+            F.count_if("is_night_transaction").alias("night_rows"),
         )
     )
 
@@ -62,19 +64,16 @@ def merchant_risk_scores(transactions: DataFrame) -> DataFrame:
     days = (
         transactions.where("merchant_id IS NOT NULL")
         .groupBy("merchant_id", "transaction_date")
-        .agg(F.expr("count(is_fraud) AS labelled"), F.expr("count_if(is_fraud) AS frauds"))
-        .selectExpr("*", "bigint(unix_date(transaction_date)) AS day")
+        .agg(F.count("is_fraud").alias("labelled"), F.count_if("is_fraud").alias("frauds"))
+        .withColumn("day", F.unix_date("transaction_date").cast("bigint"))
     )
     earlier_days = {
-        "prior_transactions": TrailingSum("labelled", MERCHANT_MEMORY_DAYS, 1),
-        "prior_frauds": TrailingSum("frauds", MERCHANT_MEMORY_DAYS, 1),
+        "prior_transactions": TrailingSum(F.col("labelled"), MERCHANT_MEMORY_DAYS, 1),
+        "prior_frauds": TrailingSum(F.col("frauds"), MERCHANT_MEMORY_DAYS, 1),
     }
-    return trailing_sums(days, ["merchant_id"], "day", earlier_days, NO_HOT_KEYS).selectExpr(
-        "merchant_id",
-        "transaction_date",
-        *earlier_days,
-        "try_divide(prior_frauds, prior_transactions) AS merchant_risk_score",
-    )
+    score = F.try_divide("prior_frauds", "prior_transactions").alias("merchant_risk_score")
+    with_past = look_back(days, WindowKey(("merchant_id",)), ["day"], earlier_days)
+    return with_past.select("merchant_id", "transaction_date", *earlier_days, score)
 
 
 def shared_device_rings(transactions: DataFrame) -> DataFrame:
@@ -83,17 +82,17 @@ def shared_device_rings(transactions: DataFrame) -> DataFrame:
     A device's users are each linked to one of them, not to each other, so a popular device adds as many
     edges as it has users.
     """
-    usage = materialize(transactions.groupBy("customer_id", "device_id").agg(F.expr("count_if(is_fraud) AS frauds")))
-    users = usage.where("device_id <> ''").selectExpr("device_id", "customer_id AS node")
-    hubs = users.groupBy("device_id").agg(F.expr("min(node) AS neighbour"), F.expr("count(*) AS users"))
+    usage = materialize(transactions.groupBy("customer_id", "device_id").agg(F.count_if("is_fraud").alias("frauds")))
+    users = usage.where("device_id <> ''").select("device_id", F.col("customer_id").alias("node"))
+    hubs = users.groupBy("device_id").agg(F.min("node").alias("neighbour"), F.count("*").alias("users"))
     rings = connected_components(lookup(users, hubs.where("users > 1"), ["device_id"], "inner"))
 
-    frauds = usage.groupBy("customer_id").agg(F.expr("sum(frauds) AS frauds"))
-    members = materialize(rings.withColumnRenamed("node", "customer_id").join(frauds, "customer_id"))
+    frauds = usage.where("frauds > 0").groupBy("customer_id").agg(F.sum("frauds").alias("frauds"))
+    members = materialize(rings.withColumnRenamed("node", "customer_id").join(frauds, "customer_id", "left").fillna(0))
     totals = members.groupBy("component").agg(
-        F.expr("min(customer_id) AS ring_id"),
-        F.expr("count(*) AS ring_size"),
-        F.expr("sum(frauds) AS ring_fraud_transactions"),
+        F.min("customer_id").alias("ring_id"),
+        F.count("*").alias("ring_size"),
+        F.sum("frauds").alias("ring_fraud_transactions"),
     )
     return lookup(members, totals, ["component"], "inner").drop("component", "frauds")
 
@@ -105,15 +104,16 @@ def reversal_chains(transactions: DataFrame) -> DataFrame:
     """
     parents = (
         transactions.where("original_txn_id IS NOT NULL")
-        .groupBy(F.expr("transaction_id AS node"))
-        .agg(F.expr("min(original_txn_id) AS parent"))
+        .groupBy(F.col("transaction_id").alias("node"))
+        .agg(F.min("original_txn_id").alias("parent"))
     )
     chains = trace_roots(parents)
-    ids = transactions.selectExpr("transaction_id AS root", "true AS is_known")
+    ids = transactions.select(F.col("transaction_id").alias("root"), F.lit(True).alias("is_known"))
     known_roots = lookup(ids, chains.select("root").distinct(), ["root"], "semi").distinct()
-    return lookup(chains, known_roots, ["root"]).selectExpr(
-        "node AS transaction_id",
-        "root AS root_transaction_id",
-        "int(depth) AS depth",
-        "CASE WHEN root IS NULL THEN 'cycle' WHEN is_known THEN 'resolved' ELSE 'dangling' END AS outcome",
+    outcome = F.when(F.isnull("root"), "cycle").when(F.col("is_known"), "resolved").otherwise("dangling")
+    return lookup(chains, known_roots, ["root"]).select(
+        F.col("node").alias("transaction_id"),
+        F.col("root").alias("root_transaction_id"),
+        F.col("depth").cast("int"),
+        outcome.alias("outcome"),
     )

@@ -1,52 +1,82 @@
-"""The headline figures of the gold layer. `loans` always has one row per loan, in its current state."""
+"""The headline figures of the gold layer. `loans` and `customers` have one row per key, in its current state."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendmill.functions.columns import or_zero
 from lendmill.functions.lending import is_defaulted
-from lendmill.functions.literals import literal, one_of
-from lendmill.functions.money import rounded_ratio, total_or_zero
-from lendmill.operators.joins import lookup
+from lendmill.functions.money import exact, exact_rate, rounded_ratio, total_or_zero
+from lendmill.marts.customers import with_persona
 
 # The label of the row that totals a KPI table.
 OVERALL = "ALL"
 SEVERE_CLASSES = ("DOUBTFUL_1", "DOUBTFUL_2", "LOSS")
 
-_IS_NPA = "loan_status = 'NPA'"
+# The share of the balance to set aside in each asset class, after the central bank's norms for secured loans.
+PROVISION_RATES = {
+    "STANDARD": 0.004,
+    "SPECIAL_MENTION": 0.004,
+    "SUB_STANDARD": 0.15,
+    "DOUBTFUL_1": 0.25,
+    "DOUBTFUL_2": 0.4,
+    "LOSS": 1.0,
+}
 
 
 def npa_by_persona(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Non-performing and severely delinquent loans per persona; `customers` has one row per customer."""
+    """Non-performing and severely delinquent loans per persona. Loans of unknown customers count nowhere."""
+    all_loans, npa_loans = F.count("*"), F.count_if(F.col("loan_status") == "NPA")
     return (
-        _of_known_customers(loans, customers)
+        with_persona(loans, customers, "inner")
         .groupBy("persona")
         .agg(
-            F.expr("count(*) AS total_loans"),
-            F.expr(f"count_if({_IS_NPA}) AS npa_loans"),
-            F.expr(f"{rounded_ratio(f'count_if({_IS_NPA})', 'count(*)', 4)} AS npa_rate"),
-            F.expr(f"count_if({one_of('dpd_category', SEVERE_CLASSES)}) AS severely_delinquent_loans"),
+            all_loans.alias("total_loans"),
+            npa_loans.alias("npa_loans"),
+            rounded_ratio(npa_loans, all_loans, 4).alias("npa_rate"),
+            F.count_if(F.col("dpd_category").isin(*SEVERE_CLASSES)).alias("severely_delinquent_loans"),
         )
     )
 
 
 def npa_exposure_by_persona(loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Outstanding balances per persona and asset class, to which provision rates apply."""
+    is_npa = F.col("loan_status") == "NPA"
     return (
-        _of_known_customers(loans, customers)
+        with_persona(loans, customers, "inner")
         .groupBy("persona", "dpd_category")
         .agg(
-            F.expr("count(*) AS total_loans"),
-            F.expr(f"count_if({_IS_NPA}) AS npa_loans"),
-            F.expr(f"{total_or_zero('outstanding_total')} AS outstanding"),
-            F.expr(f"{total_or_zero(f'if({_IS_NPA}, outstanding_total, NULL)')} AS npa_outstanding"),
+            F.count("*").alias("total_loans"),
+            F.count_if(is_npa).alias("npa_loans"),
+            total_or_zero("outstanding_total").alias("outstanding"),
+            total_or_zero(F.when(is_npa, F.col("outstanding_total"))).alias("npa_outstanding"),
         )
     )
 
 
-def _of_known_customers(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    return lookup(loans, customers.selectExpr("customer_id", "persona"), ["customer_id"], "inner")
+def provisions_by_persona(
+    loans: DataFrame, customers: DataFrame, rates: Mapping[str, float] = PROVISION_RATES
+) -> DataFrame:
+    """What has to be set aside for losses per persona: each loan's debt times the rate of its asset class.
+
+    A balance in the customer's favour is no debt and does not offset other loans.
+    """
+    debt = exact(F.greatest("outstanding_total", F.lit(0.0)))
+    rate = F.try_element_at(F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values()))), "dpd_category")
+    exposure, provision = F.sum(debt), F.sum(debt * exact_rate(rate))
+    return (
+        with_persona(loans, customers, "inner")
+        .groupBy("persona")
+        .agg(
+            F.count("*").alias("total_loans"),
+            exposure.cast("double").alias("exposure"),
+            F.round(provision, 2).cast("double").alias("provision"),
+            rounded_ratio(provision, exposure, 4).alias("provision_rate"),
+        )
+    )
 
 
 def portfolio_default_rate(loans: DataFrame) -> DataFrame:
@@ -54,26 +84,33 @@ def portfolio_default_rate(loans: DataFrame) -> DataFrame:
     per_type = (
         loans.where("loan_type IS NOT NULL")
         .groupBy("loan_type")
-        .agg(F.expr("count(*) AS total_loans"), F.expr(f"count_if({is_defaulted('loan_status')}) AS defaulted_loans"))
+        .agg(F.count("*").alias("total_loans"), F.count_if(is_defaulted("loan_status")).alias("defaulted_loans"))
     )
-    # Unlike a rollup, a global aggregate also gives its row for an empty portfolio. Spark reuses the shuffle.
-    overall = per_type.selectExpr(literal(OVERALL), "zeroifnull(sum(total_loans))", "zeroifnull(sum(defaulted_loans))")
-    rate = rounded_ratio("defaulted_loans", "total_loans", 4)
-    return per_type.union(overall).selectExpr("*", f"{rate} AS default_rate")
+    return _with_overall_row(per_type).withColumn("default_rate", rounded_ratio("defaulted_loans", "total_loans", 4))
 
 
 def fraud_incidence(transactions: DataFrame) -> DataFrame:
     """Frauds per fraud type and overall, each as a share of all transactions."""
-    per_type = transactions.where("is_fraud").groupBy("fraud_type").agg(F.expr("count(*) AS fraud_transactions"))
-    overall = per_type.selectExpr(literal(OVERALL), "zeroifnull(sum(fraud_transactions))")
-    counted = per_type.union(overall).withColumn("total_transactions", transactions.selectExpr("count(*)").scalar())
-    rate = rounded_ratio("fraud_transactions", "total_transactions", 6)
-    return counted.selectExpr("*", f"{rate} AS fraud_incidence_rate")
+    per_type = transactions.where("is_fraud").groupBy("fraud_type").agg(F.count("*").alias("fraud_transactions"))
+    return (
+        _with_overall_row(per_type)
+        .withColumn("total_transactions", transactions.select(F.count("*")).scalar())
+        .withColumn("fraud_incidence_rate", rounded_ratio("fraud_transactions", "total_transactions", 6))
+    )
 
 
 def violation_summary(violations: DataFrame) -> DataFrame:
     """Violations per rule and source, each as a share of all. The unpartitioned window sees one row per rule."""
-    per_rule = violations.groupBy("violation_type", "source_table").agg(F.expr("count(*) AS violation_count"))
-    return per_rule.selectExpr("*", "sum(violation_count) OVER () AS _all").selectExpr(
-        "* EXCEPT (_all)", f"{rounded_ratio('violation_count', '_all', 4)} AS pct_of_all_violations"
+    return (
+        violations.groupBy("violation_type", "source_table")
+        .agg(F.count("*").alias("violation_count"))
+        .withColumn("_all", F.sum("violation_count").over(Window.partitionBy()))
+        .withColumn("pct_of_all_violations", rounded_ratio("violation_count", "_all", 4))
+        .drop("_all")
     )
+
+
+def _with_overall_row(groups: DataFrame) -> DataFrame:
+    """Add the sums of all groups' counts. Unlike a rollup's, this row also exists without any group."""
+    _, *counts = groups.columns
+    return groups.union(groups.select(F.lit(OVERALL), *(or_zero(F.sum(name)) for name in counts)))

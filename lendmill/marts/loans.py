@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmill.functions.keys import surrogate_key
 from lendmill.functions.lending import dpd_category, is_status_jump
 from lendmill.operators.joins import lookup
-from lendmill.operators.skew import find_hot_keys
-from lendmill.operators.temporal import with_validity
+from lendmill.operators.skew import WindowKey
+from lendmill.operators.temporal import VALIDITY, with_validity
 from lendmill.operators.windows import latest_per_key
 from lendmill.sources.entities import APPLICATIONS, CHANGE_ORDER, DECISIONS, DISBURSEMENTS
 from lendmill.sources.staging import Staging
 
+LOAN = ["loan_account_id"]
+
 # The fields of a loan's state; the feed has each as `before_<field>` and `after_<field>`.
-STATE_FIELDS = ("loan_status", "current_dpd", "outstanding_total", "consecutive_missed")
+HISTORY_FIELDS = ("loan_status", "current_dpd", "outstanding_total")
+STATE_FIELDS = (*HISTORY_FIELDS, "consecutive_missed")
+HISTORY_COLUMNS = ("cdc_event_id", *LOAN, *HISTORY_FIELDS, *VALIDITY)
 TERMS = (
     "loan_type",
     "product_code",
@@ -28,13 +33,9 @@ TERMS = (
     "disbursed_amount",
     "nach_registration_status",
 )
-VALIDITY = ("valid_from", "valid_to", "is_current")
-_HISTORY_FIELDS = ("loan_status", "current_dpd", "outstanding_total")
-HISTORY_INPUTS = ("loan_account_id", *CHANGE_ORDER, *(f"after_{field} AS {field}" for field in _HISTORY_FIELDS))
-HISTORY_COLUMNS = ("cdc_event_id", "loan_account_id", *_HISTORY_FIELDS, *VALIDITY)
-IS_JUMP = is_status_jump("before_loan_status", "after_loan_status")
 
-_LOAN = ["loan_account_id"]
+_AFTER_IMAGE = {f"after_{field}": field for field in STATE_FIELDS}
+_CAUSE = ("change_reason", "triggered_by")
 
 
 def latest_decisions(decisions: DataFrame) -> DataFrame:
@@ -44,50 +45,45 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
 
 def disbursed_loans(disbursements: DataFrame) -> DataFrame:
     """One disbursement per loan. Should a loan ever be booked twice, lookups must not multiply rows."""
-    return latest_per_key(disbursements, _LOAN, ["created_at", "disbursement_id"])
-
-
-def loan_products(disbursements: DataFrame, applications: DataFrame) -> DataFrame:
-    """One row per loan with the `TERMS` that need no decision, above all `loan_type`."""
-    return _per_loan(disbursements, _products(applications))
+    return latest_per_key(disbursements, LOAN, ["created_at", "disbursement_id"])
 
 
-def loan_pricing(disbursements: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One row per loan with the `TERMS` that need no application: dates, amounts, rate and tenure."""
-    return _per_loan(disbursements, _prices(decisions))
+def loan_terms(staging: Staging) -> DataFrame:
+    """One row per loan with all `TERMS`, null where its application or decision is missing."""
+    return _per_loan(staging, _products(staging).join(_prices(staging), "application_id", "full"))
 
 
-def loan_terms(disbursements: DataFrame, applications: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One row per loan with all `TERMS`, null where its application or decision is missing."""
-    return _per_loan(disbursements, _products(applications).join(_prices(decisions), "application_id", "full"))
+def loan_products(staging: Staging) -> DataFrame:
+    """One row per loan with the `TERMS` that need no decision, above all `loan_type`."""
+    return _per_loan(staging, _products(staging))
 
 
-def staged_terms(staging: Staging) -> DataFrame:
-    """`loan_terms` of the staging views."""
-    return loan_terms(staging[DISBURSEMENTS], staging[APPLICATIONS], staging[DECISIONS])
+def loan_pricing(staging: Staging) -> DataFrame:
+    """One row per loan with the `TERMS` that need no application: dates, amounts, rate and tenure."""
+    return _per_loan(staging, _prices(staging))
 
 
-def _products(applications: DataFrame) -> DataFrame:
-    return applications.selectExpr("application_id", "loan_type", "product_code")
+def _products(staging: Staging) -> DataFrame:
+    return staging[APPLICATIONS].select("application_id", "loan_type", "product_code")
 
 
-def _prices(decisions: DataFrame) -> DataFrame:
-    return latest_decisions(decisions).selectExpr(
+def _prices(staging: Staging) -> DataFrame:
+    return latest_decisions(staging[DECISIONS]).select(
         "application_id",
-        "interest_rate_annual AS interest_rate",
-        "approved_tenure_months AS tenure_months",
+        F.col("interest_rate_annual").alias("interest_rate"),
+        F.col("approved_tenure_months").alias("tenure_months"),
         "emi_amount",
         "cibil_score_at_decision",
     )
 
 
-def _per_loan(disbursements: DataFrame, per_application: DataFrame) -> DataFrame:
-    loans = disbursed_loans(disbursements).selectExpr(
-        "loan_account_id",
+def _per_loan(staging: Staging, per_application: DataFrame) -> DataFrame:
+    loans = disbursed_loans(staging[DISBURSEMENTS]).select(
+        *LOAN,
         "application_id",
         "disbursement_date",
         "emi_start_date",
-        "loan_maturity_date AS maturity_date",
+        F.col("loan_maturity_date").alias("maturity_date"),
         "disbursed_amount",
         "nach_registration_status",
     )
@@ -96,62 +92,53 @@ def _per_loan(disbursements: DataFrame, per_application: DataFrame) -> DataFrame
 
 def loan_states(changes: DataFrame) -> DataFrame:
     """For each change, the state that it left its loan in, with the asset class `dpd_category`."""
-    return changes.selectExpr(
-        "loan_account_id",
-        "customer_id",
-        *(f"after_{field} AS {field}" for field in STATE_FIELDS),
-        f"{dpd_category('after_current_dpd')} AS dpd_category",
-        "change_reason",
-        "triggered_by",
-        *CHANGE_ORDER,
-    )
+    asset_class = dpd_category("current_dpd").alias("dpd_category")
+    after = changes.withColumnsRenamed(_AFTER_IMAGE)
+    return after.select(*LOAN, "customer_id", *STATE_FIELDS, asset_class, *_CAUSE, *CHANGE_ORDER)
 
 
 def loan_dimension(changes: DataFrame, terms: DataFrame) -> DataFrame:
     """One version per row of the feed, repeats and invalid moves included, with the loan's terms."""
-    versions = with_validity(loan_states(changes), _LOAN, CHANGE_ORDER)
-    return lookup(versions, terms, _LOAN).selectExpr(
-        f"{surrogate_key('loan_account_id', 'valid_from', separator='-')} AS loan_account_sk",
-        "loan_account_id",
-        "customer_id",
-        *TERMS,
-        *STATE_FIELDS,
-        "dpd_category",
-        "change_reason",
-        "triggered_by",
-        *VALIDITY,
-    )
+    by_loan = WindowKey.measure(LOAN, changes)
+    versions = by_loan.join(with_validity(loan_states(changes), by_loan, CHANGE_ORDER), terms)
+    version_key = surrogate_key(*LOAN, "valid_from", separator="-").alias("loan_account_sk")
+    return versions.select(version_key, *LOAN, "customer_id", *TERMS, *STATE_FIELDS, "dpd_category", *_CAUSE, *VALIDITY)
 
 
 def current_loans(changes: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """The dimension's current rows, straight from the feed, without building the history."""
-    current = latest_per_key(loan_states(changes), _LOAN, CHANGE_ORDER)
-    return current if terms is None else current.join(terms, _LOAN, "left")
+    current = latest_per_key(loan_states(changes), LOAN, CHANGE_ORDER)
+    return current if terms is None else current.join(terms, LOAN, "left")
+
+
+def tracked_loans(changes: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """Every loan in the dimension with its `terms`, for callers that need no state."""
+    loans = changes.select(*LOAN).distinct()
+    return loans if terms is None else loans.join(terms, LOAN, "left")
 
 
-def tracked_loans(changes: DataFrame, terms: DataFrame) -> DataFrame:
-    """The `terms` of every loan in the dimension, for callers that need no state."""
-    return changes.select(*_LOAN).distinct().join(terms, _LOAN, "left")
+def history_events(changes: DataFrame) -> DataFrame:
+    """What the loan history keeps of each change. Rows with the same event id are exact copies."""
+    return changes.withColumnsRenamed(_AFTER_IMAGE).select(*LOAN, *CHANGE_ORDER, *HISTORY_FIELDS)
 
 
-def loan_history(changes: DataFrame) -> DataFrame:
-    """One version per distinct event, as `HISTORY_COLUMNS`. Rows with the same event id are exact copies."""
-    events = changes.selectExpr(*HISTORY_INPUTS).distinct()
-    return with_validity(events, _LOAN, CHANGE_ORDER, find_hot_keys(changes, _LOAN)).selectExpr(*HISTORY_COLUMNS)
+def loan_history(events: DataFrame) -> DataFrame:
+    """One version per distinct row of the `history_events`."""
+    by_loan = WindowKey.measure(LOAN, events)
+    return with_validity(by_loan.cluster(events).distinct(), by_loan, CHANGE_ORDER)
 
 
 def flag_status_jumps(changes: DataFrame) -> DataFrame:
     """Every change with whether it breaks the loan state machine."""
-    return changes.selectExpr(
+    return changes.select(
         "cdc_event_id",
-        "loan_account_id",
+        *LOAN,
         "customer_id",
         "before_loan_status",
         "after_loan_status",
         "before_current_dpd",
         "after_current_dpd",
-        "change_reason",
-        "triggered_by",
+        *_CAUSE,
         "commit_timestamp",
-        f"{IS_JUMP} AS is_state_jump_violation",
+        is_status_jump().alias("is_state_jump_violation"),
     )

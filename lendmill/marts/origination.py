@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions.clock import month_start
+from lendmill.functions.columns import or_zero
 from lendmill.functions.money import exact, total_or_zero
 from lendmill.marts.loans import latest_decisions
 
@@ -17,20 +18,22 @@ def origination_funnel(
 
     Each stage is reduced to one row per application before it is joined, so none is counted twice.
     """
-    stages = (
-        bureau_pulls.selectExpr("application_id", "true AS was_pulled").distinct(),
-        latest_decisions(decisions).selectExpr("application_id", "decision <=> 'APPROVED' AS was_approved"),
-        disbursements.groupBy("application_id").agg(F.expr(f"zeroifnull(sum({exact('disbursed_amount')})) AS paid_out")),
+    pulls = bureau_pulls.groupBy("application_id").agg(F.count("*").alias("pulls"))
+    verdicts = latest_decisions(decisions).select("application_id", "decision_id", "decision")
+    payouts = disbursements.groupBy("application_id").agg(or_zero(F.sum(exact("disbursed_amount"))).alias("paid_out"))
+    return (
+        applications.select("application_id", month_start("application_date").alias("month_start"), "loan_type")
+        .join(pulls, "application_id", "left")
+        .join(verdicts, "application_id", "left")
+        .join(payouts, "application_id", "left")
+        .groupBy("month_start", "loan_type")
+        .agg(
+            F.count("*").alias("applications"),
+            F.count("pulls").alias("pulled"),
+            F.count("decision_id").alias("decided"),
+            F.count_if(F.col("decision") == "APPROVED").alias("approved"),
+            F.count("paid_out").alias("disbursed"),
+            total_or_zero("paid_out").alias("disbursed_amount"),
+        )
+        .withColumn("approval_rate", F.try_divide("approved", "decided"))
     )
-    journeys = applications.selectExpr("application_id", f"{month_start('application_date')} AS month_start", "loan_type")
-    for stage in stages:
-        journeys = journeys.join(stage, "application_id", "left")
-    funnel = journeys.groupBy("month_start", "loan_type").agg(
-        F.expr("count(*) AS applications"),
-        F.expr("count(was_pulled) AS pulled"),
-        F.expr("count(was_approved) AS decided"),
-        F.expr("count_if(was_approved) AS approved"),
-        F.expr("count(paid_out) AS disbursed"),
-        F.expr(f"{total_or_zero('paid_out')} AS disbursed_amount"),
-    )
-    return funnel.selectExpr("*", "try_divide(approved, decided) AS approval_rate")

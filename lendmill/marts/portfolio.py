@@ -4,86 +4,96 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.clock import month_start, months_apart
-from lendmill.functions.lending import is_defaulted
-from lendmill.functions.literals import literal
+from lendmill.functions.columns import or_zero
+from lendmill.functions.lending import DEFAULTED_STATUSES, is_defaulted
 from lendmill.functions.money import rounded_ratio
-from lendmill.marts.loans import disbursed_loans
-from lendmill.operators.joins import lookup, union_all
+from lendmill.marts.loans import LOAN, disbursed_loans
+from lendmill.operators.joins import union_all
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.windows import latest_per_key
-from lendmill.runtime import materialize
+from lendmill.runtime import local_table, materialize
 from lendmill.sources.entities import CHANGE_ORDER
 
 UNKNOWN_STATUS = "UNKNOWN"
 
 
-def monthly_moves(changes: DataFrame, first_month: date, last_month: date) -> DataFrame:
+def monthly_moves(changes: DataFrame, first_month: date, last_month: date, loans: DataFrame | None = None) -> DataFrame:
     """Per `month_start`, the `loan_count` that went from `from_status` at the previous month end to `to_status`.
 
-    A status carries over months without events. `is_new` marks loans without an earlier month end.
-    Events are first reduced to one per loan and month, which bounds each loan's window by the calendar,
-    and quiet months are filled in only after the loans have been counted.
+    A status carries over months without events; those are filled in only after the loans have been
+    counted. `is_new` marks loans without an earlier month end. If `loans` is given, no others count.
     """
-    first, last = literal(first_month), months_apart(literal(first_month), literal(last_month))
-    dated = changes.where(f"commit_timestamp < CAST(add_months({literal(last_month)}, 1) AS timestamp_ntz)").selectExpr(
-        "*", f"greatest({months_apart(first, 'CAST(commit_timestamp AS date)')}, -1) AS month"
-    )
-    by_month = "OVER (PARTITION BY loan_account_id ORDER BY month)"
-    spells = latest_per_key(dated, ["loan_account_id", "month"], CHANGE_ORDER).selectExpr(
-        "month AS begins",
-        f"coalesce(lead(month) {by_month} - 1, {last}) AS ends",
-        f"lag(month) {by_month} IS NULL AS is_first",
-        f"lag(after_loan_status) {by_month} AS previous_status",
-        "after_loan_status AS status",
-    )
-    months = spells.groupBy(*spells.columns).count().selectExpr("*", "explode(sequence(begins, ends)) AS month")
+    spells = _status_spells(changes, first_month, last_month)
+    if loans is not None:
+        spells = spells.join(loans, LOAN, "semi")
+    month = F.col("month")
+    is_first_month = month == F.col("begins")
     return (
-        months.where("month >= 0")
+        spells.groupBy("begins", "ends", "is_first", "previous_status", "status")
+        .count()
+        .withColumn("month", F.explode(F.sequence("begins", "ends")))
+        .where(month >= 0)
         .groupBy(
-            F.expr(f"add_months({first}, month) AS month_start"),
-            F.expr("is_first AND month = begins AS is_new"),
-            F.expr("if(month = begins, previous_status, status) AS from_status"),
-            F.expr("status AS to_status"),
+            F.add_months(F.lit(first_month), month).alias("month_start"),
+            (F.col("is_first") & is_first_month).alias("is_new"),
+            F.when(is_first_month, F.col("previous_status")).otherwise(F.col("status")).alias("from_status"),
+            F.col("status").alias("to_status"),
         )
-        .agg(F.expr("sum(count) AS loan_count"))
+        .agg(F.sum("count").alias("loan_count"))
+    )
+
+
+def _status_spells(changes: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """The runs of month ends that each loan spent in one event's status, in months since `first_month`.
+
+    Events are first reduced to one per loan and month, which bounds each loan's window by the calendar.
+    Everything before `first_month` counts as month -1.
+    """
+    first, last = F.lit(first_month), F.lit(last_month)
+    in_period = changes.where(F.col("commit_timestamp") < F.add_months(last, 1).cast("timestamp_ntz"))
+    dated = in_period.withColumn("begins", F.greatest(months_apart(first, F.to_date("commit_timestamp")), F.lit(-1)))
+    month_ends = latest_per_key(WindowKey.measure(LOAN, changes).cluster(dated), [*LOAN, "begins"], CHANGE_ORDER)
+    by_month = Window.partitionBy(*LOAN).orderBy("begins")
+    return month_ends.select(
+        *LOAN,
+        "begins",
+        F.coalesce(F.lead("begins").over(by_month) - 1, months_apart(first, last)).alias("ends"),
+        F.lag("begins").over(by_month).isNull().alias("is_first"),
+        F.lag("after_loan_status").over(by_month).alias("previous_status"),
+        F.col("after_loan_status").alias("status"),
     )
 
 
 def monthly_default_rate(changes: DataFrame, terms: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """One row per month with the stock and inflow of defaults among the loans of known type."""
-    typed = lookup(changes, terms.where("loan_type IS NOT NULL").select("loan_account_id"), ["loan_account_id"], "semi")
-    first = literal(first_month)
-    calendar = changes.sparkSession.sql(
-        f"SELECT add_months({first}, col) AS month_start "
-        f"FROM explode(sequence(0, {months_apart(first, literal(last_month))}))"
-    )
 
-    def loans(condition: str, name: str):
-        return F.expr(f"zeroifnull(sum(loan_count) FILTER (WHERE {condition})) AS {name}")
+    def loans_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("loan_count"))))
 
-    counts = (
-        union_all([monthly_moves(typed, first_month, last_month), calendar])
+    moves = monthly_moves(changes, first_month, last_month, terms.where("loan_type IS NOT NULL"))
+    first, last = F.lit(first_month), F.lit(last_month)
+    offsets = changes.sparkSession.tvf.explode(F.sequence(F.lit(0), months_apart(first, last)))
+    calendar = offsets.select(F.add_months(first, F.col("col")).alias("month_start"))
+    return (
+        union_all([moves, calendar])
         .groupBy("month_start")
         .agg(
-            loans("true", "total_loans"),
-            loans(is_defaulted("to_status"), "defaulted_loans"),
-            loans(f"{is_defaulted('to_status')} AND NOT {is_defaulted('from_status')}", "newly_defaulted_loans"),
+            or_zero(F.sum("loan_count")).alias("total_loans"),
+            loans_where(is_defaulted("to_status")).alias("defaulted_loans"),
+            loans_where(is_defaulted("to_status") & ~is_defaulted("from_status")).alias("newly_defaulted_loans"),
         )
+        .withColumn("default_rate", rounded_ratio("defaulted_loans", "total_loans", 4))
     )
-    return counts.selectExpr("*", f"{rounded_ratio('defaulted_loans', 'total_loans', 4)} AS default_rate")
 
 
 def roll_rates(changes: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """For each month after the first, the share of each status's loans that rolled into each status."""
     moves = _between_month_ends(monthly_moves(changes, first_month, last_month), first_month)
-    return moves.selectExpr("*", "loan_count / sum(loan_count) OVER (PARTITION BY month_start, from_status) AS roll_rate")
-
-
-def _between_month_ends(moves: DataFrame, first_month: date) -> DataFrame:
-    return moves.where(f"NOT is_new AND month_start > {literal(first_month)}").drop("is_new")
+    return moves.withColumn("roll_rate", _share_of_loans("month_start", "from_status"))
 
 
 def default_projection(changes: DataFrame, first_month: date, last_month: date, horizon_months: int = 12) -> DataFrame:
@@ -92,62 +102,72 @@ def default_projection(changes: DataFrame, first_month: date, last_month: date,
     The observed monthly moves are read as a Markov chain in which defaulted statuses, and those that no
     loan was seen to leave, are final.
     """
-    moves = materialize(
-        monthly_moves(changes.fillna(UNKNOWN_STATUS, ["after_loan_status"]), first_month, last_month)
+    moves = materialize(monthly_moves(changes.fillna(UNKNOWN_STATUS, "after_loan_status"), first_month, last_month))
+    transitions = materialize(
+        _between_month_ends(moves, first_month)
+        .where(~is_defaulted("from_status"))
+        .groupBy("from_status", F.col("to_status").alias("loan_status"))
+        .agg(F.sum("loan_count").alias("loan_count"))
+        .withColumn("share", _share_of_loans("from_status"))
     )
-    steps = _between_month_ends(moves, first_month).selectExpr("from_status", "to_status AS loan_status", "loan_count")
-
-    def chance(horizon: int) -> str:
-        return f"if({is_defaulted('loan_status')}, 1d, {f'zeroifnull(within_{horizon})' if horizon else '0d'})"
-
-    # Each pass looks one month further ahead: within h months from a status is within h - 1 from the next one.
-    ahead = steps
-    for reach in range(1, horizon_months + 1):
-        chances = ahead.groupBy(F.expr("from_status AS loan_status")).agg(
-            *(F.expr(f"sum(loan_count * {chance(h)}) / sum(loan_count) AS within_{h + 1}") for h in range(reach))
-        )
-        ahead = steps.join(chances, "loan_status", "left")
-
     book = (
-        moves.where(f"month_start = {literal(last_month)}")
-        .groupBy(F.expr("to_status AS loan_status"))
-        .agg(F.expr("sum(loan_count) AS loan_count"))
+        moves.where(F.col("month_start") == F.lit(last_month))
+        .groupBy(F.col("to_status").alias("loan_status"))
+        .agg(F.sum("loan_count").alias("loan_count"))
+        .withColumn("horizon_months", F.explode(F.sequence(F.lit(0), F.lit(horizon_months))))
     )
-    horizons = ", ".join(f"{h}, {chance(h)}" for h in range(1, horizon_months + 1))
-    projected = book.join(chances, "loan_status", "left").selectExpr(
-        "*", f"stack({horizon_months}, {horizons}) AS (horizon_months, default_probability)"
+    by_then = F.sum("chance").over(Window.partitionBy("loan_status").orderBy("horizon_months"))
+    return (
+        book.join(_chances_of_first_default(transitions, horizon_months), ["loan_status", "horizon_months"], "left")
+        .withColumn("default_probability", F.least(or_zero(by_then), F.lit(1.0)))
+        .withColumn("expected_defaults", F.col("loan_count") * F.col("default_probability"))
+        .where("horizon_months > 0")
+        .drop("chance")
     )
-    return projected.selectExpr(
-        "loan_status",
-        "horizon_months",
-        "loan_count",
-        "default_probability",
-        "loan_count * default_probability AS expected_defaults",
+
+
+def _chances_of_first_default(transitions: DataFrame, months: int) -> DataFrame:
+    """Per `loan_status`, the `chance` of first being in default after exactly `horizon_months`, up to `months`."""
+    in_default = local_table(
+        transitions.sparkSession,
+        [{"loan_status": status, "horizon_months": 0, "chance": 1.0} for status in DEFAULTED_STATUSES],
+        "loan_status string, horizon_months int, chance double",
     )
+    one_month_more = (F.col("horizon_months") + 1).alias("horizon_months")
+    through_any_status = F.sum(F.col("share") * F.col("chance"))
+    chances = in_default
+    for _ in range(months):
+        earlier = chances.join(transitions, "loan_status").groupBy("from_status", one_month_more)
+        chances = in_default.union(earlier.agg(through_any_status))
+    return chances
+
+
+def _between_month_ends(moves: DataFrame, first_month: date) -> DataFrame:
+    return moves.where(~F.col("is_new") & (F.col("month_start") > F.lit(first_month))).drop("is_new")
+
+
+def _share_of_loans(*within: str) -> Column:
+    return F.col("loan_count") / F.sum("loan_count").over(Window.partitionBy(*within))
 
 
 def vintage_default_curves(disbursements: DataFrame, changes: DataFrame, last_month: date) -> DataFrame:
-    """Per month of disbursement and age in months, the share of the loans that had defaulted at least once by then."""
+    """Per month of disbursement and age in months, the share of the loans that had ever defaulted by then."""
     first_defaults = (
-        changes.where(is_defaulted("after_loan_status"))
-        .groupBy("loan_account_id")
-        .agg(F.expr("CAST(min(commit_timestamp) AS date) AS defaulted_on"))
+        changes.where(F.col("after_loan_status").isin(*DEFAULTED_STATUSES))
+        .groupBy(*LOAN)
+        .agg(F.to_date(F.min("commit_timestamp")).alias("defaulted_on"))
     )
-    cohorts = (
+    ages = F.sequence(F.lit(0), months_apart("cohort_month", F.lit(last_month)))
+    defaulted_by_then = F.when(F.col("age_at_default") <= F.col("months_on_book"), F.col("count")).otherwise(0)
+    return (
         disbursed_loans(disbursements)
-        .selectExpr("loan_account_id", f"{month_start('disbursement_date')} AS cohort_month")
-        .where(f"cohort_month <= {literal(last_month)}")
-        .join(first_defaults, "loan_account_id", "left")
-        .groupBy("cohort_month", F.expr(f"{months_apart('cohort_month', 'defaulted_on')} AS age_at_default"))
+        .select(*LOAN, month_start("disbursement_date").alias("cohort_month"))
+        .where(F.col("cohort_month") <= F.lit(last_month))
+        .join(first_defaults, LOAN, "left")
+        .groupBy("cohort_month", months_apart("cohort_month", "defaulted_on").alias("age_at_default"))
         .count()
-    )
-    ages = f"explode(sequence(0, {months_apart('cohort_month', literal(last_month))})) AS months_on_book"
-    curves = (
-        cohorts.selectExpr("*", ages)
+        .withColumn("months_on_book", F.explode(ages))
         .groupBy("cohort_month", "months_on_book")
-        .agg(
-            F.expr("sum(count) AS cohort_loans"),
-            F.expr("sum(if(age_at_default <= months_on_book, count, 0)) AS defaulted_loans"),
-        )
+        .agg(F.sum("count").alias("cohort_loans"), F.sum(defaulted_by_then).alias("defaulted_loans"))
+        .withColumn("cumulative_default_rate", F.col("defaulted_loans") / F.col("cohort_loans"))
     )
-    return curves.selectExpr("*", "defaulted_loans / cohort_loans AS cumulative_default_rate")

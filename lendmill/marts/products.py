@@ -8,9 +8,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendmill.functions.money import exact, exact_rate, rounded_ratio
+from lendmill.functions.money import exact, exact_rate, rounded_ratio, total_or_zero
+from lendmill.marts.loans import LOAN
 from lendmill.operators.joins import lookup
+from lendmill.operators.windows import latest_per_key
+
+# Bands of the share of a card's limit that is in use, each with its greatest share. Above them is OVER_LIMIT.
+UTILISATION_BANDS = {"UNUSED": 0.0, "LOW": 0.3, "MODERATE": 0.6, "HIGH": 0.9, "MAXED_OUT": 1.0}
 
 _DELINQUENCY = ("loan_status", "current_dpd", "dpd_category")
 _INSTALMENT_LOAN = (
@@ -27,9 +33,9 @@ _INSTALMENT_LOAN = (
 
 def credit_card_dimension(cards: DataFrame, loans: DataFrame) -> DataFrame:
     """Cards with their delinquency state and one month's interest on the revolving balance."""
-    yearly_interest = f"{exact('revolving_balance')} * {exact_rate('revolving_apr')}"
-    return _with_loan(cards.withColumnRenamed("card_account_id", "loan_account_id"), loans, _DELINQUENCY).selectExpr(
-        "loan_account_id",
+    yearly_interest = exact("revolving_balance") * exact_rate("revolving_apr")
+    return _with_loan(cards.withColumnRenamed("card_account_id", "loan_account_id"), loans, _DELINQUENCY).select(
+        *LOAN,
         "customer_id",
         *_DELINQUENCY,
         "card_type",
@@ -51,14 +57,37 @@ def credit_card_dimension(cards: DataFrame, loans: DataFrame) -> DataFrame:
         "revolving_apr",
         "card_issue_date",
         "card_expiry_date",
-        f"{rounded_ratio(yearly_interest, '12', 2)} AS monthly_interest_charge",
+        rounded_ratio(yearly_interest, F.lit(12), 2).alias("monthly_interest_charge"),
+    )
+
+
+def card_utilisation_bands(cards: DataFrame, loans: DataFrame) -> DataFrame:
+    """Limits, balances and arrears per band of utilisation, with each card counted once, in its newest state.
+
+    Cards near their limit tend to be the next to fall behind. Those without a ratio have the band null.
+    """
+    ratio = F.col("utilization_ratio")
+    bands = (F.when(ratio <= greatest, name) for name, greatest in UTILISATION_BANDS.items())
+    band = F.coalesce(*bands, F.when(ratio.isNotNull(), "OVER_LIMIT"))
+    recency = ["updated_at", "created_at", "utilization_ratio", "credit_limit", "current_outstanding"]
+    newest = latest_per_key(cards.withColumnRenamed("card_account_id", "loan_account_id"), LOAN, recency)
+    return (
+        newest.join(loans.select(*LOAN, "current_dpd"), LOAN, "left")
+        .groupBy(band.alias("utilisation_band"))
+        .agg(
+            F.count("*").alias("cards"),
+            total_or_zero("credit_limit").alias("credit_limit"),
+            total_or_zero("current_outstanding").alias("outstanding"),
+            F.count_if(F.col("current_dpd") > 0).alias("overdue_cards"),
+        )
+        .withColumn("overdue_rate", rounded_ratio("overdue_cards", "cards", 4))
     )
 
 
 def personal_loan_dimension(details: DataFrame, loans: DataFrame) -> DataFrame:
     """Personal loans with their insurance and prepayment terms."""
-    return _with_loan(details, loans, _INSTALMENT_LOAN).selectExpr(
-        "loan_account_id",
+    return _with_loan(details, loans, _INSTALMENT_LOAN).select(
+        *LOAN,
         *_INSTALMENT_LOAN,
         "purpose",
         "collateral_type",
@@ -72,8 +101,8 @@ def personal_loan_dimension(details: DataFrame, loans: DataFrame) -> DataFrame:
 
 def home_loan_dimension(details: DataFrame, loans: DataFrame) -> DataFrame:
     """Home loans with the loan-to-value ratio of today's balance; `ltv_ratio` dates from approval."""
-    dimension = _with_loan(details, loans, _INSTALMENT_LOAN).selectExpr(
-        "loan_account_id",
+    dimension = _with_loan(details, loans, _INSTALMENT_LOAN).select(
+        *LOAN,
         *_INSTALMENT_LOAN,
         "property_type",
         "property_city",
@@ -87,15 +116,15 @@ def home_loan_dimension(details: DataFrame, loans: DataFrame) -> DataFrame:
         "spread_over_base",
         "current_effective_rate",
         "rate_reset_date",
-        f"{rounded_ratio(exact('outstanding_total'), exact('property_value'), 4)} AS current_ltv_recomputed",
+        rounded_ratio(exact("outstanding_total"), exact("property_value"), 4).alias("current_ltv_recomputed"),
     )
     return dimension.withColumnRenamed("interest_rate", "current_effective_rate_dim")
 
 
 def auto_loan_dimension(details: DataFrame, loans: DataFrame) -> DataFrame:
     """Vehicle loans, flagged where more is owed than the vehicle is worth."""
-    return _with_loan(details, loans, _INSTALMENT_LOAN).selectExpr(
-        "loan_account_id",
+    return _with_loan(details, loans, _INSTALMENT_LOAN).select(
+        *LOAN,
         *_INSTALMENT_LOAN,
         "vehicle_category",
         "vehicle_make",
@@ -108,9 +137,9 @@ def auto_loan_dimension(details: DataFrame, loans: DataFrame) -> DataFrame:
         "ltv_ratio",
         "current_market_value",
         "depreciation_rate_annual",
-        "outstanding_total > current_market_value AS is_negative_equity",
+        (F.col("outstanding_total") > F.col("current_market_value")).alias("is_negative_equity"),
     )
 
 
 def _with_loan(details: DataFrame, loans: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return lookup(details, loans.selectExpr("loan_account_id", *columns), ["loan_account_id"])
+    return lookup(details, loans.select(*LOAN, *columns), LOAN)

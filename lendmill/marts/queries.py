@@ -1,4 +1,4 @@
-"""Each mart on its own, straight from a folder of extracts. What they write goes to a scratch warehouse."""
+"""Each dimension, fact table and report on its own. For `source` and `target`, see `lendmill.catalog`."""
 
 from __future__ import annotations
 
@@ -7,256 +7,266 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmill.functions.lending import is_status_jump
 from lendmill.marts import activity, customers, fraud, kpis, loans, origination, portfolio, products, servicing
 from lendmill.marts.transactions import transaction_facts, with_customer_state, with_loan_state
 from lendmill.operators.temporal import versions_at
 from lendmill.period import AS_OF, AUDIT_TIMES, FIRST_MONTH, LAST_MONTH, SNAPSHOT_TIMES
 from lendmill.quality.rules import all_violations
-from lendmill.runtime import in_parallel
+from lendmill.runtime import concurrently
 from lendmill.sources import entities
+from lendmill.sources.entities import CUSTOMER_CHANGES, CUSTOMERS, LOAN_CHANGES, REPAYMENTS, TRANSACTIONS
 from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import GOLD, INTERMEDIATE, SILVER, Warehouse
 
 
-def fct_transactions(spark: SparkSession, source: str) -> DataFrame:
-    """Write the transaction facts with their seven behaviour features."""
-    facts = transaction_facts(_transactions(spark, source))
-    return Warehouse.scratch(spark).publish(SILVER, "fct_transactions", facts).drop("created_at")
+def fct_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the transaction facts, each with seven behaviour features from its customer's own history."""
+    facts = transaction_facts(Staging.open(spark, source)[TRANSACTIONS])
+    return Warehouse.open(spark, target).publish(SILVER, "fct_transactions", facts).drop("created_at")
 
 
-def fct_repayment_events(spark: SparkSession, source: str) -> DataFrame:
-    """Write the instalment outcomes with each loan's type."""
-    staging = Staging.over_extracts(spark, source)
-    tracked = loans.tracked_loans(staging[entities.LOAN_CHANGES], _products(staging))
-    facts = servicing.repayment_facts(staging[entities.REPAYMENTS], tracked)
-    return Warehouse.scratch(spark).publish(SILVER, "fct_repayment_events", facts).drop("created_at")
+def fct_repayment_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the monthly instalment outcomes with each loan's type."""
+    staging = Staging.open(spark, source)
+    tracked = loans.tracked_loans(staging[LOAN_CHANGES], loans.loan_products(staging))
+    facts = servicing.repayment_facts(staging[REPAYMENTS], tracked)
+    return Warehouse.open(spark, target).publish(SILVER, "fct_repayment_events", facts).drop("created_at")
 
 
-def fct_nach_bounces(spark: SparkSession, source: str) -> DataFrame:
+def fct_nach_bounces(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the failed direct debits with each loan's type."""
-    staging = Staging.over_extracts(spark, source)
-    tracked = loans.tracked_loans(staging[entities.LOAN_CHANGES], _products(staging))
+    staging = Staging.open(spark, source)
+    tracked = loans.tracked_loans(staging[LOAN_CHANGES], loans.loan_products(staging))
     facts = servicing.bounce_facts(staging[entities.BOUNCES], tracked)
-    return Warehouse.scratch(spark).publish(SILVER, "fct_nach_bounces", facts)
+    return Warehouse.open(spark, target).publish(SILVER, "fct_nach_bounces", facts)
 
 
-def dim_loan_account(spark: SparkSession, source: str) -> DataFrame:
-    """Write the loan dimension with its full history."""
-    return Warehouse.scratch(spark).publish(SILVER, "dim_loan_account", _loan_dimension(spark, source))
+def dim_loan_account(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the loan dimension: every state of every loan, with its terms and asset class."""
+    dimension = _loan_dimension(Staging.open(spark, source))
+    return Warehouse.open(spark, target).publish(SILVER, "dim_loan_account", dimension)
 
 
 def loans_as_of(spark: SparkSession, source: str, times: Sequence[datetime] = AUDIT_TIMES) -> DataFrame:
     """The loan book as it stood at past times: each loan's version of the dimension that was valid then."""
-    return versions_at(_loan_dimension(spark, source), times)
+    return versions_at(_loan_dimension(Staging.open(spark, source)), times)
 
 
-def dim_credit_card(spark: SparkSession, source: str) -> DataFrame:
-    """Write the credit card dimension."""
-    staging = Staging.over_extracts(spark, source)
-    current = loans.current_loans(staging[entities.LOAN_CHANGES])
-    dimension = products.credit_card_dimension(staging[entities.CREDIT_CARDS], current)
-    return Warehouse.scratch(spark).publish(SILVER, "dim_credit_card", dimension)
+def dim_credit_card(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the credit cards with their delinquency state and monthly interest charge."""
+    staging = Staging.open(spark, source)
+    cards = products.credit_card_dimension(staging[entities.CREDIT_CARDS], loans.current_loans(staging[LOAN_CHANGES]))
+    return Warehouse.open(spark, target).publish(SILVER, "dim_credit_card", cards)
 
 
-def dim_loan_personal(spark: SparkSession, source: str) -> DataFrame:
-    """Write the personal loan dimension."""
-    staging = Staging.over_extracts(spark, source)
+def dim_loan_personal(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the personal loans with their product terms and current state."""
+    staging = Staging.open(spark, source)
     dimension = products.personal_loan_dimension(staging[entities.PERSONAL_LOANS], _priced_loans(staging))
-    return Warehouse.scratch(spark).publish(SILVER, "dim_loan_personal", dimension)
+    return Warehouse.open(spark, target).publish(SILVER, "dim_loan_personal", dimension)
 
 
-def dim_loan_home(spark: SparkSession, source: str) -> DataFrame:
-    """Write the home loan dimension."""
-    staging = Staging.over_extracts(spark, source)
+def dim_loan_home(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the home loans with their current state and the loan-to-value ratio of today's balance."""
+    staging = Staging.open(spark, source)
     dimension = products.home_loan_dimension(staging[entities.HOME_LOANS], _priced_loans(staging))
-    return Warehouse.scratch(spark).publish(SILVER, "dim_loan_home", dimension)
+    return Warehouse.open(spark, target).publish(SILVER, "dim_loan_home", dimension)
 
 
-def dim_loan_auto(spark: SparkSession, source: str) -> DataFrame:
-    """Write the vehicle loan dimension."""
-    staging = Staging.over_extracts(spark, source)
+def dim_loan_auto(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the vehicle loans with their current state, flagged where they exceed the vehicle's value."""
+    staging = Staging.open(spark, source)
     dimension = products.auto_loan_dimension(staging[entities.AUTO_LOANS], _priced_loans(staging))
-    return Warehouse.scratch(spark).publish(SILVER, "dim_loan_auto", dimension)
+    return Warehouse.open(spark, target).publish(SILVER, "dim_loan_auto", dimension)
+
+
+def card_utilisation_bands(spark: SparkSession, source: str) -> DataFrame:
+    """Credit cards by how much of their limit is in use, with the share that is overdue."""
+    staging = Staging.open(spark, source)
+    return products.card_utilisation_bands(staging[entities.CREDIT_CARDS], loans.current_loans(staging[LOAN_CHANGES]))
 
 
 def loan_status_jumps(spark: SparkSession, source: str) -> DataFrame:
     """Every loan status change, flagged if the state machine does not allow it."""
-    return loans.flag_status_jumps(_loan_changes(spark, source))
+    return loans.flag_status_jumps(Staging.open(spark, source)[LOAN_CHANGES])
 
 
-def loan_history_without_jumps(spark: SparkSession, source: str) -> DataFrame:
+def loan_history_without_jumps(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the loan history of the allowed status changes, and the other changes to a quarantine table."""
-    changes, warehouse = _loan_changes(spark, source), Warehouse.scratch(spark)
-    history, _ = in_parallel(
-        spark,
-        lambda: warehouse.publish(SILVER, "loan_history", loans.loan_history(changes.where(f"NOT {loans.IS_JUMP}"))),
-        lambda: warehouse.publish(INTERMEDIATE, "quarantined_loan_changes", changes.where(loans.IS_JUMP).distinct()),
+    changes, warehouse = Staging.open(spark, source)[LOAN_CHANGES], Warehouse.open(spark, target)
+    is_jump = is_status_jump()
+    versions = loans.loan_history(loans.history_events(changes.where(~is_jump)))
+    tables = (
+        (SILVER, "loan_history", versions.select(*loans.HISTORY_COLUMNS)),
+        (INTERMEDIATE, "quarantined_loan_changes", changes.where(is_jump).distinct()),
     )
+    history, _ = concurrently(spark, lambda table: warehouse.publish(*table), tables)
     return history
 
 
-def customer_snapshot(spark: SparkSession, source: str, run_times: Sequence[datetime] = SNAPSHOT_TIMES) -> DataFrame:
-    """Run the customer snapshot at each of `run_times`, each run against the stored result of the last."""
-    table = Warehouse.scratch(spark).table(SILVER, "customer_snapshot")
-    snapshot = customers.backfill_snapshot(table, Staging.over_extracts(spark, source)[entities.CUSTOMERS], run_times)
-    return snapshot.selectExpr(
+def customer_snapshot(
+    spark: SparkSession, source: str, target: str | None = None, run_times: Sequence[datetime] = SNAPSHOT_TIMES
+) -> DataFrame:
+    """Keep customer history by merging the master data into the stored snapshot at each of `run_times`."""
+    table = Warehouse.open(spark, target).table(SILVER, "customer_snapshot")
+    snapshot = customers.backfill_snapshot(table, Staging.open(spark, source)[CUSTOMERS], run_times)
+    return snapshot.select(
         "scd_id", "customer_id", "persona", "pan_number", *customers.TRACKED_COLUMNS, "valid_from", "valid_to"
     )
 
 
 def customers_as_of(spark: SparkSession, source: str, times: Sequence[datetime] = AUDIT_TIMES) -> DataFrame:
-    """What the snapshot knew about every customer at past times."""
+    """What the customer snapshot knew about every customer at past times."""
     snapshot = customer_snapshot(spark, source).drop("scd_id", "pan_number", "employer_name", "state", "pin_code")
     return versions_at(snapshot, times)
 
 
-def customer_history_from_cdc(spark: SparkSession, source: str) -> DataFrame:
+def customer_history_from_cdc(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the customer dimension with its full history from the change feed."""
-    history = customers.customer_history(Staging.over_extracts(spark, source)[entities.CUSTOMER_CHANGES])
-    return Warehouse.scratch(spark).publish(SILVER, "dim_customer", history)
+    history = customers.customer_history(Staging.open(spark, source)[CUSTOMER_CHANGES])
+    return Warehouse.open(spark, target).publish(SILVER, "dim_customer", history)
 
 
 def transactions_with_loan_state(spark: SparkSession, source: str) -> DataFrame:
     """Every transaction with the state its loan or card was in at that moment."""
-    rows = _transactions(spark, source).selectExpr("transaction_id", "loan_account_id", "transaction_timestamp", "amount")
-    return with_loan_state(rows, _loan_changes(spark, source))
+    staging = Staging.open(spark, source)
+    rows = staging[TRANSACTIONS].select("transaction_id", "loan_account_id", "transaction_timestamp", "amount")
+    return with_loan_state(rows, staging[LOAN_CHANGES])
 
 
 def transactions_with_customer_state(spark: SparkSession, source: str) -> DataFrame:
     """Every transaction with its customer's segment, income and city at that moment."""
-    staging = Staging.over_extracts(spark, source)
-    rows = staging[entities.TRANSACTIONS].selectExpr("transaction_id", "customer_id", "transaction_timestamp", "amount")
-    return with_customer_state(rows, staging[entities.CUSTOMERS], staging[entities.CUSTOMER_CHANGES])
+    staging = Staging.open(spark, source)
+    rows = staging[TRANSACTIONS].select("transaction_id", "customer_id", "transaction_timestamp", "amount")
+    return with_customer_state(rows, staging[CUSTOMERS], staging[CUSTOMER_CHANGES])
 
 
-def kpi_npa_by_persona(spark: SparkSession, source: str) -> DataFrame:
-    """Write the share of non-performing loans per persona."""
-    kpi = kpis.npa_by_persona(*_loans_and_personas(spark, source))
-    return Warehouse.scratch(spark).publish(GOLD, "kpi_npa_by_persona", kpi)
+def kpi_npa_by_persona(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the share of non-performing loans and the severely delinquent loans per persona."""
+    kpi = kpis.npa_by_persona(*_loans_and_personas(Staging.open(spark, source)))
+    return Warehouse.open(spark, target).publish(GOLD, "kpi_npa_by_persona", kpi)
 
 
 def npa_exposure_by_persona(spark: SparkSession, source: str) -> DataFrame:
-    """Outstanding balances per persona and asset class."""
-    return kpis.npa_exposure_by_persona(*_loans_and_personas(spark, source))
+    """Outstanding balances per persona and asset class, the base for loss provisions."""
+    return kpis.npa_exposure_by_persona(*_loans_and_personas(Staging.open(spark, source)))
+
 
+def provisions_by_persona(spark: SparkSession, source: str) -> DataFrame:
+    """The loss provision that each persona's loans require."""
+    return kpis.provisions_by_persona(*_loans_and_personas(Staging.open(spark, source)))
 
-def kpi_portfolio_default_rate(spark: SparkSession, source: str) -> DataFrame:
+
+def kpi_portfolio_default_rate(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the current default rate per loan type and overall."""
-    staging = Staging.over_extracts(spark, source)
-    kpi = kpis.portfolio_default_rate(loans.current_loans(staging[entities.LOAN_CHANGES], _products(staging)))
-    return Warehouse.scratch(spark).publish(GOLD, "kpi_portfolio_default_rate", kpi)
+    staging = Staging.open(spark, source)
+    kpi = kpis.portfolio_default_rate(loans.current_loans(staging[LOAN_CHANGES], loans.loan_products(staging)))
+    return Warehouse.open(spark, target).publish(GOLD, "kpi_portfolio_default_rate", kpi)
 
 
-def kpi_fraud_incidence(spark: SparkSession, source: str) -> DataFrame:
+def kpi_fraud_incidence(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the share of fraudulent transactions per fraud type and overall."""
-    kpi = kpis.fraud_incidence(_transactions(spark, source))
-    return Warehouse.scratch(spark).publish(GOLD, "kpi_fraud_incidence", kpi)
+    kpi = kpis.fraud_incidence(Staging.open(spark, source)[TRANSACTIONS])
+    return Warehouse.open(spark, target).publish(GOLD, "kpi_fraud_incidence", kpi)
 
 
-def kpi_dq_violation_summary(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Write the number of data quality violations per rule and source."""
-    kpi = kpis.violation_summary(all_violations(Staging.over_extracts(spark, source), as_of))
-    return Warehouse.scratch(spark).publish(GOLD, "kpi_dq_violation_summary", kpi)
+def kpi_dq_violation_summary(
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Write the number of data quality violations per rule and source, and their share of all."""
+    kpi = kpis.violation_summary(all_violations(Staging.open(spark, source), as_of))
+    return Warehouse.open(spark, target).publish(GOLD, "kpi_dq_violation_summary", kpi)
 
 
 def monthly_default_rate(
     spark: SparkSession, source: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
 ) -> DataFrame:
-    """The portfolio's default rate at each month end."""
-    staging = Staging.over_extracts(spark, source)
-    return portfolio.monthly_default_rate(staging[entities.LOAN_CHANGES], _products(staging), first_month, last_month)
+    """The portfolio's default rate and new defaults at each month end."""
+    staging = Staging.open(spark, source)
+    return portfolio.monthly_default_rate(staging[LOAN_CHANGES], loans.loan_products(staging), first_month, last_month)
 
 
 def loan_roll_rates(
     spark: SparkSession, source: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
 ) -> DataFrame:
     """How loans moved between statuses from one month end to the next."""
-    return portfolio.roll_rates(_loan_changes(spark, source), first_month, last_month)
+    return portfolio.roll_rates(Staging.open(spark, source)[LOAN_CHANGES], first_month, last_month)
 
 
 def default_projection(
     spark: SparkSession, source: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
 ) -> DataFrame:
     """The defaults to expect over the next twelve months if loans keep moving as they did."""
-    return portfolio.default_projection(_loan_changes(spark, source), first_month, last_month)
+    return portfolio.default_projection(Staging.open(spark, source)[LOAN_CHANGES], first_month, last_month)
 
 
 def vintage_default_curves(spark: SparkSession, source: str, last_month: date = LAST_MONTH) -> DataFrame:
     """The cumulative default rate of each disbursement cohort by age."""
-    staging = Staging.over_extracts(spark, source)
-    return portfolio.vintage_default_curves(staging[entities.DISBURSEMENTS], staging[entities.LOAN_CHANGES], last_month)
+    staging = Staging.open(spark, source)
+    return portfolio.vintage_default_curves(staging[entities.DISBURSEMENTS], staging[LOAN_CHANGES], last_month)
+
+
+def payment_categories_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """How each month's instalments were paid: on time, within grace, late, in part or not at all."""
+    return servicing.payment_categories(Staging.open(spark, source)[REPAYMENTS])
 
 
 def schedule_reconciliation(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each loan's planned instalments against the booked ones."""
-    staging = Staging.over_extracts(spark, source)
-    return servicing.reconcile_schedules(staging[entities.SCHEDULES], staging[entities.REPAYMENTS], as_of.date())
+    """Each loan's planned instalments against the booked ones, with the sums due and paid."""
+    staging = Staging.open(spark, source)
+    return servicing.reconcile_schedules(staging[entities.SCHEDULES], staging[REPAYMENTS], as_of.date())
 
 
 def origination_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Applications by the stages they reached, per month and loan type."""
-    staging = Staging.over_extracts(spark, source)
+    staging = Staging.open(spark, source)
     stages = (entities.APPLICATIONS, entities.BUREAU_PULLS, entities.DECISIONS, entities.DISBURSEMENTS)
     return origination.origination_funnel(*(staging[entity] for entity in stages))
 
 
 def fraud_by_type_channel_month(spark: SparkSession, source: str) -> DataFrame:
     """Fraud counts, amounts and incidence per month, channel and fraud type."""
-    return fraud.fraud_by_type_channel_month(_transactions(spark, source))
+    return fraud.fraud_by_type_channel_month(Staging.open(spark, source)[TRANSACTIONS])
 
 
 def customer_daily_signals(spark: SparkSession, source: str) -> DataFrame:
-    """The fraud signals per customer and day."""
-    return fraud.customer_daily_signals(_transactions(spark, source))
+    """The behavioural fraud signals per customer and day."""
+    return fraud.customer_daily_signals(Staging.open(spark, source)[TRANSACTIONS])
 
 
 def merchant_risk_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each merchant's recent fraud share, per day."""
-    return fraud.merchant_risk_scores(_transactions(spark, source))
+    """Each merchant's fraud share over the 90 days before each of its business days."""
+    return fraud.merchant_risk_scores(Staging.open(spark, source)[TRANSACTIONS])
 
 
 def shared_device_rings(spark: SparkSession, source: str) -> DataFrame:
-    """Groups of customers linked by shared devices."""
-    return fraud.shared_device_rings(_transactions(spark, source))
+    """Groups of customers linked by shared devices, with each group's frauds, for investigation."""
+    return fraud.shared_device_rings(Staging.open(spark, source)[TRANSACTIONS])
 
 
 def reversal_chains(spark: SparkSession, source: str) -> DataFrame:
     """Every reversal traced back to the transaction that started it."""
-    return fraud.reversal_chains(_transactions(spark, source))
+    return fraud.reversal_chains(Staging.open(spark, source)[TRANSACTIONS])
 
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Approximate percentiles of the amounts per channel."""
-    return activity.amount_quantiles(_transactions(spark, source))
+    """Approximate percentiles of the amounts per channel, as baselines for fraud thresholds."""
+    return activity.amount_quantiles(Staging.open(spark, source)[TRANSACTIONS])
 
 
 def approx_monthly_activity(spark: SparkSession, source: str) -> DataFrame:
     """Estimated active customers, devices and merchants per month."""
-    return activity.monthly_activity(_transactions(spark, source))
+    return activity.monthly_activity(Staging.open(spark, source)[TRANSACTIONS])
 
 
-def _transactions(spark: SparkSession, source: str) -> DataFrame:
-    return Staging.over_extracts(spark, source)[entities.TRANSACTIONS]
+def _loan_dimension(staging: Staging) -> DataFrame:
+    return loans.loan_dimension(staging[LOAN_CHANGES], loans.loan_terms(staging))
 
 
-def _loan_changes(spark: SparkSession, source: str) -> DataFrame:
-    return Staging.over_extracts(spark, source)[entities.LOAN_CHANGES]
-
-
-def _loan_dimension(spark: SparkSession, source: str) -> DataFrame:
-    staging = Staging.over_extracts(spark, source)
-    return loans.loan_dimension(staging[entities.LOAN_CHANGES], loans.staged_terms(staging))
-
-
-def _loans_and_personas(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    staging = Staging.over_extracts(spark, source)
-    return loans.current_loans(staging[entities.LOAN_CHANGES]), customers.personas(staging[entities.CUSTOMERS])
-
-
-def _products(staging: Staging) -> DataFrame:
-    return loans.loan_products(staging[entities.DISBURSEMENTS], staging[entities.APPLICATIONS])
+def _priced_loans(staging: Staging) -> DataFrame:
+    return loans.current_loans(staging[LOAN_CHANGES], loans.loan_pricing(staging))
 
 
-def _priced_loans(staging: Staging) -> DataFrame:
-    pricing = loans.loan_pricing(staging[entities.DISBURSEMENTS], staging[entities.DECISIONS])
-    return loans.current_loans(staging[entities.LOAN_CHANGES], pricing)
+def _loans_and_personas(staging: Staging) -> tuple[DataFrame, DataFrame]:
+    return loans.current_loans(staging[LOAN_CHANGES]), customers.personas(staging[CUSTOMERS])

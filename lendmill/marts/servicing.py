@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
+from lendmill.functions.clock import month_start
 from lendmill.functions.money import total_or_zero
+from lendmill.marts.loans import LOAN
 from lendmill.operators.joins import lookup
 from lendmill.operators.windows import latest_per_key
 
-INSTALMENT_KEY = ("loan_account_id", "installment_number")
+INSTALMENT = [*LOAN, "installment_number"]
+
+# The categories of an instalment's outcome that have a flag of their own. The first flag that is set decides.
+PAYMENT_CATEGORIES = {
+    "MISSED": "is_missed",
+    "PARTIAL": "is_partial",
+    "ON_TIME": "is_on_time",
+    "WITHIN_GRACE": "within_grace_period",
+}
 
 
 def repayment_facts(repayments: DataFrame, loans: DataFrame) -> DataFrame:
@@ -30,30 +39,51 @@ def bounce_facts(bounces: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def _with_loan_type(events: DataFrame, loans: DataFrame) -> DataFrame:
-    leading = (events.columns[0], "loan_account_id", "loan_type")
-    typed = lookup(events, loans.selectExpr("loan_account_id", "loan_type"), ["loan_account_id"])
-    return typed.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+    event_id, loan_id, *others = events.columns
+    return lookup(events, loans.select(*LOAN, "loan_type"), LOAN).select(event_id, loan_id, "loan_type", *others)
 
 
 def instalments(repayments: DataFrame) -> DataFrame:
     """One row per loan and instalment number: its last booking, which corrects any earlier ones."""
-    return latest_per_key(repayments, INSTALMENT_KEY, ["created_at", "repayment_event_id"])
+    return latest_per_key(repayments, INSTALMENT, ["created_at", "repayment_event_id"])
+
+
+def payment_categories(repayments: DataFrame) -> DataFrame:
+    """Per month due and category of outcome, the instalments, their share of the month's, and the sums involved.
+
+    An instalment that has no flag set and is not known to be late has the category null.
+    """
+    flagged = (F.when(F.col(flag), category) for category, flag in PAYMENT_CATEGORIES.items())
+    category = F.coalesce(*flagged, F.when(F.col("days_late") > 0, "LATE"))
+    all_of_month = F.sum("instalments").over(Window.partitionBy("month_start"))
+    return (
+        instalments(repayments)
+        .groupBy(month_start("due_date").alias("month_start"), category.alias("payment_category"))
+        .agg(
+            F.count("*").alias("instalments"),
+            total_or_zero("amount_due").alias("amount_due"),
+            total_or_zero("amount_paid").alias("amount_paid"),
+        )
+        .withColumn("share_of_month", F.col("instalments") / all_of_month)
+    )
 
 
 def reconcile_schedules(schedules: DataFrame, repayments: DataFrame, due_before: date) -> DataFrame:
     """Per loan, the instalments due before a day as planned and as booked, and those that lack their counterpart."""
-    is_due = f"due_date < {literal(due_before)}"
-    plans = latest_per_key(schedules, INSTALMENT_KEY, ["created_at", "schedule_id"]).where(is_due)
+    due_date = F.col("due_date")
+    is_due = due_date < F.lit(due_before)
+    plans = latest_per_key(schedules, INSTALMENT, ["created_at", "schedule_id"]).where(is_due)
     bookings = instalments(repayments).where(is_due)
-    matched = plans.selectExpr(*INSTALMENT_KEY, "due_date AS planned_for", "emi_amount").join(
-        bookings.selectExpr(*INSTALMENT_KEY, "due_date AS booked_for", "amount_paid"), list(INSTALMENT_KEY), "full"
+    matched = plans.select(*INSTALMENT, due_date.alias("planned_for"), "emi_amount").join(
+        bookings.select(*INSTALMENT, due_date.alias("booked_for"), "amount_paid"), INSTALMENT, "full"
     )
-    return matched.groupBy("loan_account_id").agg(
-        F.expr("count(planned_for) AS planned_count"),
-        F.expr("count(booked_for) AS booked_count"),
-        F.expr("count_if(booked_for IS NULL) AS unbooked_count"),
-        F.expr("count_if(planned_for IS NULL) AS unplanned_count"),
-        F.expr(f"{total_or_zero('emi_amount')} AS planned_amount"),
-        F.expr(f"{total_or_zero('amount_paid')} AS paid_amount"),
-        F.expr("min(planned_for) FILTER (WHERE booked_for IS NULL) AS first_unbooked_date"),
+    is_unbooked = F.isnull("booked_for")
+    return matched.groupBy(*LOAN).agg(
+        F.count("planned_for").alias("planned_count"),
+        F.count("booked_for").alias("booked_count"),
+        F.count_if(is_unbooked).alias("unbooked_count"),
+        F.count_if(F.isnull("planned_for")).alias("unplanned_count"),
+        total_or_zero("emi_amount").alias("planned_amount"),
+        total_or_zero("amount_paid").alias("paid_amount"),
+        F.min(F.when(is_unbooked, F.col("planned_for"))).alias("first_unbooked_date"),
     )

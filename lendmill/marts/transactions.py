@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmill.marts.behaviour import FEATURES, behaviour_after_arrivals, with_behaviour
-from lendmill.marts.loans import loan_states
+from lendmill.marts.customers import CUSTOMER, customer_states
+from lendmill.marts.loans import HISTORY_FIELDS, LOAN, history_events
 from lendmill.operators.joins import union_all
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.temporal import join_as_of
 from lendmill.sources.entities import CHANGE_ORDER
 from lendmill.sources.tables import Batch, Table
@@ -32,10 +35,12 @@ _LABELS = ("is_fraud", "fraud_type", "fraud_scenario_id")
 FACT_INPUTS = (*_ATTRIBUTES, *_LABELS, "created_at")
 FACT_COLUMNS = (*_ATTRIBUTES, *FEATURES, *_LABELS, "created_at")
 
+_STATE_ORDER = ("valid_from", *CHANGE_ORDER[1:])
+
 
 def transaction_facts(transactions: DataFrame) -> DataFrame:
     """One row per transaction, repeats included, with its behaviour features."""
-    return with_behaviour(transactions.selectExpr(*FACT_INPUTS)).selectExpr(*FACT_COLUMNS)
+    return with_behaviour(transactions.select(*FACT_INPUTS)).select(*FACT_COLUMNS)
 
 
 def refresh_transaction_facts(table: Table, delivery: DataFrame, name: str) -> None:
@@ -48,22 +53,18 @@ def refresh_transaction_facts(table: Table, delivery: DataFrame, name: str) -> N
     if not table.exists():
         table.append(transaction_facts(delivery), batch)
     elif not table.has_applied(batch):
-        revised = behaviour_after_arrivals(table.read(), delivery.selectExpr(*FACT_INPUTS))
-        table.upsert(revised.selectExpr(*FACT_COLUMNS), ["customer_id", "transaction_timestamp"], batch)
+        revised = behaviour_after_arrivals(table.read(), delivery.select(*FACT_INPUTS))
+        table.upsert(revised.select(*FACT_COLUMNS), [*CUSTOMER, "transaction_timestamp"], batch)
 
 
 def with_loan_state(transactions: DataFrame, loan_changes: DataFrame) -> DataFrame:
     """Add the state that each transaction's loan or card was in at that moment, and since when (`valid_from`)."""
-    on_loans = join_as_of(
-        transactions.where("loan_account_id IS NOT NULL"),
-        loan_states(loan_changes),
-        ["loan_account_id"],
-        "transaction_timestamp",
-        CHANGE_ORDER,
-        ["loan_status", "current_dpd", "outstanding_total", "commit_timestamp"],
-    ).withColumnRenamed("commit_timestamp", "valid_from")
     # Most transactions concern no loan and skip the shuffle.
-    return union_all([on_loans, transactions.where("loan_account_id IS NULL")])
+    on_loans, others = transactions.where("loan_account_id IS NOT NULL"), transactions.where("loan_account_id IS NULL")
+    states = history_events(loan_changes).withColumnRenamed("commit_timestamp", "valid_from")
+    by_loan = WindowKey.measure(LOAN, on_loans, states)
+    fields = [*HISTORY_FIELDS, "valid_from"]
+    return union_all([join_as_of(on_loans, states, by_loan, "transaction_timestamp", _STATE_ORDER, fields), others])
 
 
 def with_customer_state(transactions: DataFrame, customers: DataFrame, customer_changes: DataFrame) -> DataFrame:
@@ -72,17 +73,9 @@ def with_customer_state(transactions: DataFrame, customers: DataFrame, customer_
     States come from master records and from the change feed. At equal times a change wins, as only it
     has a sequence number.
     """
-    fields = ("customer_segment", "monthly_income", "city")
-    position = ("valid_from", *CHANGE_ORDER[1:])
-    from_master = customers.selectExpr("customer_id", "updated_at AS valid_from", *fields)
-    from_feed = customer_changes.withColumnRenamed("commit_timestamp", "valid_from").selectExpr(
-        "customer_id", *position, *(f"after_{field} AS {field}" for field in fields)
-    )
-    return join_as_of(
-        transactions,
-        union_all([from_master, from_feed]),
-        ["customer_id"],
-        "transaction_timestamp",
-        [*position, *fields],
-        [*fields, "valid_from"],
-    )
+    fields = ("customer_segment", "monthly_income", "city", "valid_from")
+    from_master = customers.withColumn("valid_from", F.col("updated_at")).select(*CUSTOMER, *fields)
+    from_feed = customer_states(customer_changes).withColumnRenamed("commit_timestamp", "valid_from")
+    states = union_all([from_master, from_feed])
+    by_customer = WindowKey.measure(CUSTOMER, transactions, states)
+    return join_as_of(transactions, states, by_customer, "transaction_timestamp", [*_STATE_ORDER, *fields], fields)

@@ -3,20 +3,21 @@
 A feature that is left out of a coalition is averaged over the way the training rows divided at each
 split (Lundberg, Erion and Lee, 2018). For one leaf the game is then a product with a factor per feature
 on its path, and a Shapley value is the integral of a polynomial (Owen, 1972), which Gauss-Legendre
-quadrature gives exactly. Tasks evaluate this on Arrow batches; nothing is shuffled or sampled.
+quadrature gives exactly. Tasks evaluate this on Arrow batches; no row is sampled away.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy
 import pyarrow
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
-from lendmill.ml.boosting import INPUTS
+from lendmill.functions.columns import as_rows, or_zero, record
+from lendmill.ml.encoding import INPUTS
 from lendmill.ml.registry import ModelVersion
 
 # A step towards a leaf: the feature's index, the split's threshold or its left categories, whether the
@@ -25,14 +26,17 @@ Step = tuple[int, float | list[float], bool, float]
 # A leaf's contribution to the log-odds, and the path to it.
 Leaf = tuple[float, tuple[Step, ...]]
 
+# Influences are added up as whole numbers of this many parts, so that the order of the rows cannot matter.
+_PARTS_PER_LOG_ODDS = 1e9
+
 
 def with_attributions(model: ModelVersion, rows: DataFrame) -> DataFrame:
     """Add `base_log_odds` and `contributions`, one per feature, to rows that have the model's encoded inputs.
 
     Together they add up to the log-odds of the row's score. A constant model has none to explain: both are 0.
     """
-    leaves = _leaves(model)
-    base = sum(value * numpy.prod([share for *_, share in path]) for value, path in leaves)
+    leaves = tree_leaves(model)
+    base = sum(value * math.prod(share for *_, share in path) for value, path in leaves)
     contributions = _shapley_values(leaves, len(model.spec.features.names))
     return rows.withColumns({"base_log_odds": F.lit(float(base)), "contributions": contributions})
 
@@ -41,35 +45,36 @@ def held_out_attributions(model: ModelVersion) -> DataFrame:
     """One row per held-out row and `feature` with its `contribution` to the score."""
     spec = model.spec
     record_id, record_date, *_ = spec.identity
-    names = ", ".join(map(literal, spec.features.names))
-    return with_attributions(model, model.artifacts.test_scores.read()).selectExpr(
-        f"{literal(spec.name)} AS model",
-        f"{record_id} AS record_id",
-        f"{record_date} AS record_date",
-        f"{spec.probability} AS probability",
+    per_feature = F.map_from_arrays(F.lit(list(spec.features.names)), "contributions")
+    return with_attributions(model, model.artifacts.test_scores.read()).select(
+        F.lit(spec.name).alias("model"),
+        F.col(record_id).alias("record_id"),
+        F.col(record_date).alias("record_date"),
+        F.col(spec.probability).alias("probability"),
         "base_log_odds",
-        f"explode(map_from_arrays(array({names}), contributions)) AS (feature, contribution)",
+        F.explode(per_feature).alias("feature", "contribution"),
     )
 
 
 def rank_features(model: ModelVersion) -> DataFrame:
     """Rank the features by their share of all absolute contributions to the held-out scores, and store the ranking."""
-    influences = ", ".join(
-        f"struct({literal(name)} AS feature, "
-        f"double(zeroifnull(sum(CAST(abs(contributions[{index}]) AS decimal(18, 12))))) AS influence)"
-        for index, name in enumerate(model.spec.features.names)
-    )
-    # Decimal sums do not depend on the order of the rows. The unpartitioned windows see one row per feature.
+
+    def influence(index: int) -> Column:
+        parts = F.rint(F.abs(F.col("contributions")[index]) * _PARTS_PER_LOG_ODDS).cast("bigint")
+        return F.sum(parts.cast("decimal(18, 0)")).cast("double")
+
+    names = model.spec.features.names
+    # The unpartitioned windows see one row per feature.
     ranking = (
         with_attributions(model, model.artifacts.test_scores.read())
-        .selectExpr(f"inline(array({influences}))")
-        .selectExpr("feature", "zeroifnull(try_divide(influence, sum(influence) OVER ())) AS importance")
-        .selectExpr("*", "row_number() OVER (ORDER BY importance DESC, feature) AS importance_rank")
+        .select(as_rows(record(feature=name, influence=influence(index)) for index, name in enumerate(names)))
+        .withColumn("importance", or_zero(F.try_divide("influence", F.sum("influence").over(Window.partitionBy()))))
+        .withColumn("importance_rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
     )
-    return model.artifacts.feature_importance.replace(ranking)
+    return model.artifacts.feature_importance.replace(ranking.drop("influence"))
 
 
-def _leaves(model: ModelVersion) -> list[Leaf]:
+def tree_leaves(model: ModelVersion) -> list[Leaf]:
     """All leaves of the saved trees, whose number the model's settings bound."""
     trees = model.booster.trees
     if trees is None:
@@ -93,25 +98,30 @@ def _leaves(model: ModelVersion) -> list[Leaf]:
 
 
 def _shapley_values(leaves: list[Leaf], width: int) -> Column:
-    """The function is a closure over plain values, so executors need numpy but not this package."""
+    """The functions are closures over plain values, so executors need numpy but not this package."""
+
+    def per_pattern(shares: numpy.ndarray) -> numpy.ndarray:
+        """A unit leaf's Shapley values by feature of its path and by bit pattern of the features a row agrees with."""
+        size = len(shares)
+        gain = ((numpy.arange(2**size) >> numpy.arange(size)[:, None]) & 1) - shares[:, None]
+        points, weights = numpy.polynomial.legendre.leggauss((size + 1) // 2)
+        factors = shares[:, None] + (points[:, None, None] + 1) / 2 * gain
+        return gain * numpy.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, axes=1)
 
     @F.arrow_udf("array<double>")
     def shapley_values(inputs: pyarrow.Array) -> pyarrow.Array:
         columns = numpy.ascontiguousarray(inputs.flatten().to_numpy().reshape(-1, width).T)
         values = numpy.zeros_like(columns)
         for leaf_value, path in leaves:
-            follows, shares = {}, {}
+            agrees, shares = {}, {}
             for feature, rule, goes_left, share in path:
                 is_left = numpy.isin(columns[feature], rule) if isinstance(rule, list) else columns[feature] <= rule
-                follows[feature] = follows.get(feature, True) & (is_left == goes_left)
+                agrees[feature] = agrees.get(feature, True) & (is_left == goes_left)
                 shares[feature] = shares.get(feature, 1.0) * share
-            if not follows:
-                continue
-            absent = numpy.array(list(shares.values()))[:, None]
-            gain = numpy.array(list(follows.values())) - absent
-            for point, weight in zip(*numpy.polynomial.legendre.leggauss((len(follows) + 1) // 2)):
-                factors = absent + (point + 1) / 2 * gain
-                values[list(follows)] += leaf_value * weight / 2 * gain * factors.prod(axis=0) / factors
+            if agrees:
+                patterns = sum(agreed * 2**bit for bit, agreed in enumerate(agrees.values()))
+                for feature, table in zip(agrees, per_pattern(numpy.array(list(shares.values()))), strict=True):
+                    values[feature] += (leaf_value * table).take(patterns)
         offsets = numpy.arange(0, values.size + 1, width, dtype=numpy.int32)
         return pyarrow.ListArray.from_arrays(offsets, values.T.ravel())
 

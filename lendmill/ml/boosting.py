@@ -12,23 +12,21 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.ml.encoding import UNKNOWN_CODE, Features, numeric_inputs, with_codes
-from lendmill.ml.splits import SEED
+from lendmill.ml.encoding import INPUTS, Encoder
+from lendmill.ml.splits import SEED, ClassCounts, Split
 from lendmill.operators.sampling import place_by_content
-from lendmill.runtime import checkpoint_root, materialize
+from lendmill.runtime import checkpoint_root, shuffle_partitions
 
-INPUTS = "_inputs"
-
-# MLlib's trees take no nulls. A value below all real ones lets a single split set the missing ones apart.
-MISSING = -1e18
 MAX_BINS = 64
-ROWS_PER_TRAINING_TASK = 25_000
+ROWS_PER_TRAINING_TASK = 10_000
 # Boosting stops at the first tree that lowers the validation loss by less than this share.
 MIN_VALIDATION_GAIN = 0.005
 
 
 @dataclass(frozen=True)
 class Settings:
+    """`subsample` is the share of the rows that each tree sees, `feature_share` that of the features for each split."""
+
     max_depth: int
     learning_rate: float
     max_trees: int
@@ -37,25 +35,6 @@ class Settings:
     feature_share: float = 1.0
 
 
-@dataclass(frozen=True)
-class ClassCounts:
-    positives: int = 0
-    negatives: int = 0
-
-    @property
-    def rows(self) -> int:
-        return self.positives + self.negatives
-
-    @property
-    def has_both(self) -> bool:
-        return self.positives > 0 and self.negatives > 0
-
-    @property
-    def positive_weight(self) -> float:
-        """The weight of a positive row that makes both classes weigh the same."""
-        return self.negatives / self.positives if self.has_both else 1.0
-
-
 @dataclass(frozen=True)
 class Booster:
     """Fitted `trees`, or, where there were not two classes to learn from, just a `constant` probability."""
@@ -72,20 +51,11 @@ class Booster:
             self.trees.save(path)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of the positive class as column `name` to rows `with_inputs`."""
+        """Add the probability of the positive class as column `name` to rows that have the encoded `INPUTS`."""
         if self.trees is None:
             return rows.withColumn(name, F.lit(self.constant))
         scored = self.trees.transform(rows.withColumn("_vector", array_to_vector(F.col(INPUTS))))
-        return scored.withColumn(name, vector_to_array(F.col("_classes"))[1]).selectExpr(*rows.columns, name)
-
-
-def with_inputs(rows: DataFrame, features: Features, codes: DataFrame) -> DataFrame:
-    """Add `INPUTS`, the features as an array of doubles without nulls, in the order of their names."""
-    shift = {f"{name}_code": -UNKNOWN_CODE for name in features.categories}
-    values = ", ".join(
-        f"coalesce(double({value} + {shift.get(name, 0)}), {MISSING}d)" for name, value in numeric_inputs(features).items()
-    )
-    return with_codes(rows, features, codes).selectExpr(*rows.columns, f"array({values}) AS {INPUTS}")
+        return scored.withColumn(name, vector_to_array(F.col("_classes"))[1]).drop("_vector", "_classes")
 
 
 @dataclass(frozen=True)
@@ -112,7 +82,7 @@ class TrainingSet:
             maxIter=settings.max_trees,
             minInstancesPerNode=settings.min_leaf_rows,
             subsamplingRate=settings.subsample,
-            featureSubsetStrategy=repr(float(settings.feature_share)),
+            featureSubsetStrategy=str(float(settings.feature_share)),
             maxBins=MAX_BINS,
             validationTol=MIN_VALIDATION_GAIN,
             seed=SEED,
@@ -125,46 +95,47 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    training: DataFrame, validation: DataFrame | None, label: str, features: Features, codes: DataFrame
+    encoder: Encoder, label: str, training: Split, validation: Split | None = None
 ) -> Iterator[TrainingSet]:
     """Encode, weight and cache labelled rows for the duration of the block.
 
     The rows are placed and ordered by their content, because MLlib samples by position: the same rows
     then give the same trees however they were stored.
     """
-    spark = training.sparkSession
-    marked = training.selectExpr(*features.names, f"double({label}) AS label", "false AS is_validation")
-    if validation is not None:
-        marked = marked.union(validation.selectExpr(*features.names, f"double({label})", "true"))
-    encoded = materialize(with_inputs(marked, features, codes).select(INPUTS, "label", "is_validation"))
-    sides = encoded.groupBy("is_validation").agg(F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)"))
-    counts = {is_validation: ClassCounts(*classes) for is_validation, *classes in sides.collect()}
-    fitted, held_out = counts.get(False, ClassCounts()), counts.get(True, ClassCounts())
-
-    tasks = math.ceil((fitted.rows + held_out.rows) / ROWS_PER_TRAINING_TASK)
-    partitions = max(1, min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    weight = f"if(label = 0, 1d, if(is_validation, {held_out.positive_weight!r}d, {fitted.positive_weight!r}d))"
-    vector = array_to_vector(F.col(INPUTS)).alias("_vector", metadata=_slot_metadata(features, codes, fitted.rows))
-    rows = (
-        place_by_content(encoded, partitions)
-        .select(vector, "label", "is_validation", F.expr(f"{weight} AS weight"))
-        .persist()
+
+    def weighted(split: Split) -> DataFrame:
+        weight = F.when(F.col(label).cast("boolean"), split.counts.positive_weight).otherwise(1.0)
+        return split.rows.select(
+            *encoder.features.names,
+            F.col(label).cast("double").alias("label"),
+            weight.alias("weight"),
+            F.lit(split is validation).alias("is_validation"),
+        )
+
+    spark = training.rows.sparkSession
+    held_out = validation.counts if validation else ClassCounts()
+    examples = weighted(training).union(weighted(validation)) if validation else weighted(training)
+    tasks = math.ceil((training.counts.rows + held_out.rows) / ROWS_PER_TRAINING_TASK)
+    placed = place_by_content(
+        encoder.with_inputs(examples).drop(*encoder.features.names), max(1, min(tasks, shuffle_partitions(spark)))
     )
-    # MLlib cuts the lineage of its residuals every few trees, provided the context has a checkpoint folder.
+    vector = array_to_vector(F.col(INPUTS)).alias("_vector", metadata=_slot_metadata(encoder, training.counts.rows))
+    rows = placed.select(vector, "label", "weight", "is_validation").persist()
+    # MLlib cuts the lineage of its residuals every few trees, provided that the context has a checkpoint folder.
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     try:
-        yield TrainingSet(rows, fitted, held_out)
+        yield TrainingSet(rows, training.counts, held_out)
     finally:
         rows.unpersist()
 
 
-def _slot_metadata(features: Features, codes: DataFrame, rows: int) -> dict:
+def _slot_metadata(encoder: Encoder, rows: int) -> dict:
     """Tells MLlib which inputs are categories. One with more values than it has bins for is split by code order."""
-    sizes = {feature: values - UNKNOWN_CODE for feature, values in codes.groupBy("feature").count().collect()}
+    names = encoder.features.names
     nominal = [
-        {"idx": index, "name": name, "num_vals": sizes[name]}
-        for index, name in enumerate(features.names)
-        if name in sizes and sizes[name] <= min(MAX_BINS, rows)
+        {"idx": names.index(name), "name": name, "num_vals": size}
+        for name, size in sorted(encoder.category_sizes.items())
+        if size <= min(MAX_BINS, rows)
     ]
-    return {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(features.names)}}
+    return {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(names)}}

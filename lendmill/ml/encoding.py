@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
 from lendmill.operators.joins import lookup
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.windows import numbered
 from lendmill.runtime import materialize
 
+INPUTS = "_inputs"
 UNKNOWN_CODE = -1
 
+# MLlib's trees take no nulls. A value below all real ones lets a single split set the missing ones apart.
+MISSING = -1e18
+
 
 @dataclass(frozen=True)
 class Features:
@@ -32,26 +38,42 @@ def category_codes(rows: DataFrame, features: Features) -> DataFrame:
 
     The coding is a table and not a list in memory, so it holds for any number of values.
     """
-    pairs = ", ".join(f"{literal(name)}, {name}" for name in features.categories)
-    values = rows.selectExpr(f"stack({len(features.categories)}, {pairs}) AS (feature, value)")
-    distinct = materialize(values.where("value IS NOT NULL").distinct())
-    return numbered(distinct, ["feature"], ["value"], "position").selectExpr(
-        "feature", "value", "int(position - 1) AS code"
-    )
-
-
-def with_codes(rows: DataFrame, features: Features, codes: DataFrame) -> DataFrame:
-    """Add `<column>_code` for each category column; `UNKNOWN_CODE` for null and for values that `codes` lacks."""
-    for name in features.categories:
-        coding = codes.where(f"feature = {literal(name)}").selectExpr(f"value AS {name}", f"code AS {name}_code")
-        rows = lookup(rows, coding, [name])
-    return rows.fillna(UNKNOWN_CODE, [f"{name}_code" for name in features.categories])
-
-
-def numeric_inputs(features: Features) -> dict[str, str]:
-    """Name and SQL of each feature as a number, over rows `with_codes`. Missing numbers and flags stay null."""
-    return (
-        {name: f"double({name})" for name in features.numbers}
-        | {name: f"int({name})" for name in features.flags}
-        | {f"{name}_code": f"{name}_code" for name in features.categories}
-    )
+    values = materialize(rows.unpivot([], list(features.categories), "feature", "value").dropna().distinct())
+    positions = numbered(values, WindowKey.measure(["feature"], values), ["value"], "code")
+    return positions.withColumn("code", F.col("code").cast("int") - 1)
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Encodes the `features` with the stored `category_codes`."""
+
+    features: Features
+    codes: DataFrame
+
+    @cached_property
+    def category_sizes(self) -> dict[str, int]:
+        """The number of codes of each category column that has values, `UNKNOWN_CODE` included."""
+        return {feature: values + 1 for feature, values in self.codes.groupBy("feature").count().collect()}
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add `<column>_code` for each category column; `UNKNOWN_CODE` for null and for values without a code."""
+        for name in self.features.categories:
+            coding = self.codes.where(F.col("feature") == name).select("value", "code")
+            rows = lookup(rows, coding.toDF(name, f"{name}_code"), [name])
+        return rows.fillna(UNKNOWN_CODE, [f"{name}_code" for name in self.features.categories])
+
+    def numbers(self) -> list[Column]:
+        """Each feature as a number, over rows `with_codes`. Missing numbers and flags stay null."""
+        return [
+            *(F.col(name).cast("double") for name in self.features.numbers),
+            *(F.col(name).cast("int") for name in self.features.flags),
+            *(F.col(f"{name}_code") for name in self.features.categories),
+        ]
+
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add `INPUTS`, the features as MLlib needs them: an array without nulls, with categories counted from 0."""
+        slots = (
+            value - UNKNOWN_CODE if name in self.features.categories else F.coalesce(value, F.lit(MISSING))
+            for name, value in zip(self.features.names, self.numbers(), strict=True)
+        )
+        return self.with_codes(rows).select(*rows.columns, F.array(*slots).cast("array<double>").alias(INPUTS))

@@ -1,14 +1,22 @@
-"""Tuning, training and scoring on the tables of a built warehouse."""
+"""Tuning, training, explaining and scoring on the tables of a built warehouse."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from lendmill.ml import panel, scoring, training
+from lendmill.ml import attribution, panel, scoring, training
 from lendmill.ml.models import FRAUD, ModelSpec
 from lendmill.ml.registry import ModelVersion, Registry
+from lendmill.ml.splits import class_balance
+from lendmill.operators.ranking import CURVE_COLUMNS, threshold_curves
 from lendmill.operators.snapshot import open_versions
-from lendmill.sources.warehouse import GOLD, SILVER, Warehouse
+from lendmill.sources.warehouse import GOLD, ML, SILVER, Warehouse
+
+LOAN_MONTH_FEATURES = "loan_month_features"
+
+log = logging.getLogger(__name__)
 
 
 def search(warehouse: Warehouse, spec: ModelSpec, trials: int = training.DEFAULT_TRIALS) -> DataFrame:
@@ -21,6 +29,14 @@ def train(warehouse: Warehouse, spec: ModelSpec) -> ModelVersion:
     return training.train(Registry(warehouse, spec), _training_table(warehouse, spec))
 
 
+def explain(warehouse: Warehouse, spec: ModelSpec) -> DataFrame:
+    """Store the champion's held-out precision-recall curve and feature ranking with it, and return the ranking."""
+    model = Registry(warehouse, spec).champion()
+    curve = threshold_curves(model.artifacts.test_scores.read(), spec.label, [spec.probability])
+    model.artifacts.test_curve.replace(curve.select(*CURVE_COLUMNS))
+    return attribution.rank_features(model)
+
+
 def score(warehouse: Warehouse, spec: ModelSpec) -> DataFrame:
     """Publish the champion's scores: of the last 30 days of transactions, or of each performing loan."""
     model = Registry(warehouse, spec).champion()
@@ -32,10 +48,19 @@ def score(warehouse: Warehouse, spec: ModelSpec) -> DataFrame:
     return warehouse.publish(GOLD, scoring.RISK_SCORES, scores)
 
 
+def publish_loan_months(warehouse: Warehouse, sources: panel.PanelSources) -> DataFrame:
+    """Replace the escalation model's training table, log its rows per label, and return it."""
+    warehouse.create_schema(ML)
+    stored = warehouse.publish(ML, LOAN_MONTH_FEATURES, panel.training_rows(sources))
+    for label, rows, share in class_balance(stored, panel.LABEL).collect():
+        log.info("%s has %d rows (%.1f %%) with %s = %s", LOAN_MONTH_FEATURES, rows, 100 * share, panel.LABEL, label)
+    return stored
+
+
 def _training_table(warehouse: Warehouse, spec: ModelSpec) -> DataFrame:
     if spec is FRAUD:
         return warehouse.read(SILVER, "fct_transactions")
-    return panel.publish_training_rows(warehouse, _panel_sources(warehouse))
+    return publish_loan_months(warehouse, _panel_sources(warehouse))
 
 
 def _panel_sources(warehouse: Warehouse) -> panel.PanelSources:

@@ -78,7 +78,7 @@ DELINQUENCY = ModelSpec(
             "dpd_at_event",
             "consecutive_missed_at_event",
             *panel.ROLLING_COUNTS,
-            "bounce_count_as_of_month",
+            panel.BOUNCE_RUN,
         ),
         flags=("salary_credited_this_month",),
         categories=("loan_type", "persona", "loan_status_at_event"),

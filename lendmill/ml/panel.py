@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from lendmill.functions.columns import is_true, or_zero
 from lendmill.functions.lending import ESCALATED_STATUSES, PERFORMING_STATUSES
-from lendmill.functions.literals import one_of
-from lendmill.marts.servicing import instalments
-from lendmill.operators.joins import lookup, union_all
-from lendmill.operators.skew import HotKeys, find_hot_keys, find_hot_keys_among
+from lendmill.marts.customers import CUSTOMER, with_persona
+from lendmill.marts.loans import LOAN
+from lendmill.marts.servicing import INSTALMENT, instalments
+from lendmill.operators.joins import union_all
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.temporal import aggregate_as_of
 from lendmill.operators.windows import with_neighbours
 from lendmill.sources.entities import CHANGE_ORDER
-from lendmill.sources.warehouse import ML, Warehouse
 
-TRAINING_TABLE = "loan_month_features"
 LABEL = "will_escalate_next_3m"
 LABEL_MONTHS = 3
+BOUNCE_RUN = "bounce_count_as_of_month"
 
 # Each count with the flag it counts and the number of earlier instalments it covers.
 ROLLING_COUNTS = {
@@ -29,25 +29,16 @@ ROLLING_COUNTS = {
     "partial_last_3m": ("is_partial", 3),
 }
 
-_LOAN = ["loan_account_id"]
-_CUSTOMER = ["customer_id"]
-_LOAN_TERMS = ("loan_type", "interest_rate", "tenure_months", "emi_amount", "disbursed_amount", "cibil_score_at_decision")
-_MONTH = (
+_TERMS = ("loan_type", "interest_rate", "tenure_months", "emi_amount", "disbursed_amount", "cibil_score_at_decision")
+_BOOKED = (
     "installment_number",
     "due_date",
     "dpd_at_event",
     "loan_status_at_event",
     "consecutive_missed_at_event",
     "salary_credited_this_month",
-    *ROLLING_COUNTS,
-    "bounce_count_as_of_month",
 )
-PANEL_COLUMNS = (*_LOAN, *_CUSTOMER, *_LOAN_TERMS, "persona", *_MONTH)
-
-_IS_PERFORMING = one_of("loan_status_at_event", PERFORMING_STATUSES)
-_IS_LABELLED = f"future_months_available = {LABEL_MONTHS}"
-
-log = logging.getLogger(__name__)
+PANEL_COLUMNS = (*LOAN, *CUSTOMER, *_TERMS, "persona", *_BOOKED, *ROLLING_COUNTS, BOUNCE_RUN)
 
 
 @dataclass(frozen=True)
@@ -62,119 +53,113 @@ class PanelSources:
 
 def payment_record(repayments: DataFrame) -> DataFrame:
     """Every instalment with the `ROLLING_COUNTS` behind it, and the `LABEL` and `future_months_available` ahead."""
-    return _with_payment_record(instalments(repayments), find_hot_keys(repayments, _LOAN))
+    by_loan = WindowKey.measure(LOAN, repayments)
+    return _with_payment_record(_months(repayments, by_loan), by_loan)
 
 
 def bounce_record(repayments: DataFrame, bounces: DataFrame) -> DataFrame:
-    """Every instalment with `bounce_count_as_of_month`, the longest run of failed debits up to its due date."""
-    return _with_bounce_run(instalments(repayments), bounces, find_hot_keys_among([repayments, bounces], _LOAN))
+    """Every instalment with `BOUNCE_RUN`, the longest run of failed debits up to its due date."""
+    by_loan = WindowKey.measure(LOAN, repayments, bounces)
+    return _with_bounce_run(_months(repayments, by_loan), bounces, by_loan)
 
 
 def labelled_months(repayments: DataFrame, loans: DataFrame) -> DataFrame:
     """The instalments that make up the `training_rows`, for callers that need only their keys and label."""
-    months = payment_record(repayments).where(f"{_IS_PERFORMING} AND {_IS_LABELLED}")
-    return lookup(months, loans.select(*_LOAN), _LOAN, "semi")
+    by_loan = WindowKey.measure(LOAN, repayments)
+    months = _with_payment_record(_months(repayments, by_loan), by_loan)
+    return by_loan.join(months.where(_is_performing() & _is_labelled()), loans.select(*LOAN), "semi")
 
 
 def training_rows(sources: PanelSources) -> DataFrame:
     """The labelled months of performing loans whose next three instalments are all known."""
-    return _performing_months(sources, _IS_LABELLED).selectExpr(*PANEL_COLUMNS, LABEL)
+    return _performing_months(sources, _is_labelled()).select(*PANEL_COLUMNS, LABEL)
 
 
 def scoring_rows(sources: PanelSources) -> DataFrame:
     """The latest month of every loan that is still performing in it, built exactly like the `training_rows`."""
-    return _performing_months(sources, "is_latest").selectExpr(*PANEL_COLUMNS)
-
-
-def publish_training_rows(warehouse: Warehouse, sources: PanelSources) -> DataFrame:
-    """Replace the warehouse's training table, log its rows per label, and return it."""
-    warehouse.create_schema(ML)
-    stored = warehouse.publish(ML, TRAINING_TABLE, training_rows(sources))
-    log.info("Rows of %s per value of %s: %s", TRAINING_TABLE, LABEL, dict(stored.groupBy(LABEL).count().collect()))
-    return stored
+    return _performing_months(sources, F.col("is_latest")).select(*PANEL_COLUMNS)
 
 
 def context_features(
     repayments: DataFrame, bounces: DataFrame, customer_changes: DataFrame, bureau_pulls: DataFrame
 ) -> DataFrame:
     """Every instalment with the loan's bounces, and the customer's income and worst bureau arrears, by its due date."""
-    failed_debits = bounces.selectExpr(
-        "bounce_id",
-        "loan_account_id",
+    by_loan = WindowKey.measure(LOAN, repayments, bounces)
+    lacked_funds = (F.col("return_reason") == "INSUFFICIENT_FUNDS").alias("lacked_funds")
+    failed_debits = by_loan.cluster(bounces.select("bounce_id", *LOAN, "nach_debit_date", lacked_funds)).distinct()
+    with_bounces = aggregate_as_of(
+        _months(repayments, by_loan).select(*INSTALMENT, *CUSTOMER, "due_date"),
+        failed_debits.withColumn("total_bounces", F.lit(1)),
+        by_loan,
+        "due_date",
         "nach_debit_date",
-        "1L AS total_bounces",
-        "return_reason = 'INSUFFICIENT_FUNDS' AS lacked_funds",
-    ).distinct()
+        {"total_bounces": F.sum, "lacked_funds": F.max},
+    )
+
+    def news(records: DataFrame, name: str, time: str, *fields: str) -> DataFrame:
+        return records.select(*CUSTOMER, F.to_date(time).alias("known_on"), F.struct(time, *fields).alias(name))
+
     customer_news = union_all(
         [
-            customer_changes.selectExpr(
-                "customer_id",
-                "date(commit_timestamp) AS known_on",
-                f"struct({', '.join(CHANGE_ORDER)}, after_monthly_income) AS change",
-            ),
-            bureau_pulls.selectExpr(
-                "customer_id",
-                "date(pull_timestamp) AS known_on",
-                "struct(pull_timestamp, bureau_pull_id, max_dpd_ever) AS report",
-            ),
+            news(customer_changes, "change", *CHANGE_ORDER, "after_monthly_income"),
+            news(bureau_pulls, "report", "pull_timestamp", "bureau_pull_id", "max_dpd_ever"),
         ]
     )
-    identity = ("loan_account_id", "installment_number", "customer_id", "due_date")
-    months = aggregate_as_of(
-        instalments(repayments).selectExpr(*identity),
-        failed_debits,
-        _LOAN,
+    by_customer = WindowKey.measure(CUSTOMER, repayments, customer_news)
+    latest = {"change": F.max, "report": F.max}
+    months = by_customer.rereadable(with_bounces)
+    return aggregate_as_of(months, customer_news, by_customer, "due_date", "known_on", latest).select(
+        *INSTALMENT,
+        *CUSTOMER,
         "due_date",
-        "nach_debit_date",
-        {"total_bounces": F.sum, "lacked_funds": F.max},
-        find_hot_keys_among([repayments, bounces], _LOAN),
-    )
-    months = aggregate_as_of(
-        months,
-        customer_news,
-        _CUSTOMER,
-        "due_date",
-        "known_on",
-        {"change": F.max, "report": F.max},
-        find_hot_keys_among([repayments, customer_news], _CUSTOMER),
-    )
-    return months.selectExpr(
-        *identity,
-        "zeroifnull(total_bounces) AS total_bounces",
-        "lacked_funds IS TRUE AS had_insufficient_funds",
-        "change.after_monthly_income AS current_monthly_income",
+        or_zero("total_bounces").alias("total_bounces"),
+        is_true("lacked_funds").alias("had_insufficient_funds"),
+        F.col("change.after_monthly_income").alias("current_monthly_income"),
         "report.max_dpd_ever",
     )
 
 
-def _performing_months(sources: PanelSources, wanted: str) -> DataFrame:
-    hot = find_hot_keys_among([sources.repayments, sources.bounces], _LOAN)
-    # In this order, both steps run on the same shuffle by loan.
-    months = _with_payment_record(_with_bounce_run(instalments(sources.repayments), sources.bounces, hot), hot)
-    performing = months.where(f"{_IS_PERFORMING} AND {wanted}").selectExpr(*_LOAN, *_CUSTOMER, *_MONTH, LABEL)
-    with_terms = lookup(performing, sources.loans.selectExpr(*_LOAN, *_LOAN_TERMS), _LOAN, "inner")
-    return lookup(with_terms, sources.customers.selectExpr(*_CUSTOMER, "persona"), _CUSTOMER)
+def _is_performing() -> Column:
+    return F.col("loan_status_at_event").isin(*PERFORMING_STATUSES)
+
+
+def _is_labelled() -> Column:
+    return F.col("future_months_available") == LABEL_MONTHS
 
 
-def _with_payment_record(months: DataFrame, hot: HotKeys) -> DataFrame:
+def _months(repayments: DataFrame, by_loan: WindowKey) -> DataFrame:
+    booked = instalments(by_loan.cluster(repayments))
+    return by_loan.rereadable(booked.select(*LOAN, *CUSTOMER, *_BOOKED, "is_missed", "is_partial"))
+
+
+def _performing_months(sources: PanelSources, wanted: Column) -> DataFrame:
+    # Unless a loan is hot, everything up to the join with its terms runs on one shuffle by loan.
+    by_loan = WindowKey.measure(LOAN, sources.repayments, sources.bounces)
+    with_bounces = _with_bounce_run(_months(sources.repayments, by_loan), sources.bounces, by_loan)
+    months = _with_payment_record(by_loan.rereadable(with_bounces), by_loan).where(_is_performing() & wanted)
+    return with_persona(by_loan.join(months, sources.loans.select(*LOAN, *_TERMS), "inner"), sources.customers)
+
+
+def _with_payment_record(months: DataFrame, by_loan: WindowKey) -> DataFrame:
     def record(in_order: WindowSpec) -> dict[str, Column]:
         # The past is counted in rows, across gaps in the numbers; the future by number, so a gap is a missing month.
         ahead = in_order.rangeBetween(1, LABEL_MONTHS)
-        escalations = F.expr(f"count_if({one_of('loan_status_at_event', ESCALATED_STATUSES)})").over(ahead)
-        return {
-            name: F.expr(f"count_if({flag})").over(in_order.rowsBetween(-reach, -1))
+        escalations = F.count_if(F.col("loan_status_at_event").isin(*ESCALATED_STATUSES)).over(ahead)
+        past = {
+            name: F.count_if(flag).over(in_order.rowsBetween(-reach, -1))
             for name, (flag, reach) in ROLLING_COUNTS.items()
-        } | {
+        }
+        return past | {
             LABEL: (escalations > 0).cast("int"),
-            "future_months_available": F.expr("count(*)").over(ahead),
+            "future_months_available": F.count("*").over(ahead),
             "is_latest": F.lead("installment_number").over(in_order).isNull(),
         }
 
     before = max(reach for _, reach in ROLLING_COUNTS.values())
-    return with_neighbours(months, _LOAN, ["installment_number"], record, before=before, after=LABEL_MONTHS, hot=hot)
+    return with_neighbours(months, by_loan, ["installment_number"], record, before=before, after=LABEL_MONTHS)
 
 
-def _with_bounce_run(months: DataFrame, bounces: DataFrame, hot: HotKeys) -> DataFrame:
-    run = "consecutive_bounce_count"
-    longest = aggregate_as_of(months, bounces, _LOAN, "due_date", "nach_debit_date", {run: F.max}, hot)
-    return longest.selectExpr(f"* EXCEPT ({run})", f"zeroifnull({run}) AS bounce_count_as_of_month")
+def _with_bounce_run(months: DataFrame, bounces: DataFrame, by_loan: WindowKey) -> DataFrame:
+    runs = by_loan.cluster(bounces.withColumnRenamed("consecutive_bounce_count", BOUNCE_RUN))
+    longest = aggregate_as_of(months, runs, by_loan, "due_date", "nach_debit_date", {BOUNCE_RUN: F.max})
+    return longest.fillna(0, BOUNCE_RUN)

@@ -1,62 +1,66 @@
-"""Each modelling job on its own, straight from a folder of extracts.
+"""Each modelling job on its own. For `source` and `target`, see `lendmill.catalog`.
 
-Models and published scores go to one scratch warehouse per application and delivery of the extracts,
-so a job finds the champion or the scores that an earlier one left there, and makes them if not.
+A job uses the champion or the published scores that an earlier one left in `target`, and makes them if
+there are none. Without a `target`, the jobs of one application share a scratch warehouse for as long as
+the data in `source` stays the same.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmill.marts import loans
-from lendmill.marts.behaviour import behaviour_after_arrivals
+from lendmill.marts.behaviour import INPUTS, behaviour_after_arrivals, with_behaviour
 from lendmill.marts.customers import personas
-from lendmill.marts.servicing import INSTALMENT_KEY
-from lendmill.marts.transactions import FACT_INPUTS, transaction_facts
-from lendmill.ml import attribution, encoding, panel, scoring, splits, training
-from lendmill.ml.models import DELINQUENCY, FRAUD, ModelSpec
+from lendmill.marts.servicing import INSTALMENT
+from lendmill.marts.transactions import FACT_INPUTS
+from lendmill.ml import attribution, encoding, jobs, panel, scoring, splits, training
+from lendmill.ml.models import DELINQUENCY, FRAUD, MODELS, ModelSpec
 from lendmill.ml.registry import ModelVersion, Registry
 from lendmill.operators import ranking
 from lendmill.operators.joins import union_all
 from lendmill.runtime import application_folder, concurrently, materialize
 from lendmill.sources import entities
-from lendmill.sources.extracts import Extracts
+from lendmill.sources.entities import BOUNCES, LOAN_CHANGES, REPAYMENTS, TRANSACTIONS
+from lendmill.sources.raw import open_raw
 from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import GOLD, ML, Warehouse
 
-# A first look at the settings. A full search, as the command line runs it, has `training.DEFAULT_TRIALS`.
+# A first look at the settings. A full search, as `lendmill search` runs it, has `training.DEFAULT_TRIALS`.
 QUICK_TRIALS = 4
 
+# The raw columns that the fraud model's features and reports are made from.
+_FRAUD_INPUTS = tuple(name for name in FACT_INPUTS if name in (*INPUTS, *FRAUD.columns))
+
 
 def rolling_payment_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Missed and partial payments among each instalment's predecessors."""
-    record = panel.payment_record(Staging.over_extracts(spark, source)[entities.REPAYMENTS])
-    return record.selectExpr(*INSTALMENT_KEY, *panel.ROLLING_COUNTS)
+    """Missed and partial payments among each instalment's three and six predecessors."""
+    return panel.payment_record(Staging.open(spark, source)[REPAYMENTS]).select(*INSTALMENT, *panel.ROLLING_COUNTS)
 
 
 def escalation_labels(spark: SparkSession, source: str) -> DataFrame:
     """Whether each instalment is followed by serious delinquency within three, and how many of those are known."""
-    record = panel.payment_record(Staging.over_extracts(spark, source)[entities.REPAYMENTS])
-    return record.selectExpr(*INSTALMENT_KEY, panel.LABEL, "future_months_available")
+    record = panel.payment_record(Staging.open(spark, source)[REPAYMENTS])
+    return record.select(*INSTALMENT, panel.LABEL, "future_months_available")
 
 
 def bounce_count_as_of(spark: SparkSession, source: str) -> DataFrame:
     """The longest run of failed debits that each instalment's loan had reached by its due date."""
-    staging = Staging.over_extracts(spark, source)
-    record = panel.bounce_record(staging[entities.REPAYMENTS], staging[entities.BOUNCES])
-    return record.selectExpr(*INSTALMENT_KEY, "due_date", "bounce_count_as_of_month")
+    staging = Staging.open(spark, source)
+    return panel.bounce_record(staging[REPAYMENTS], staging[BOUNCES]).select(*INSTALMENT, "due_date", panel.BOUNCE_RUN)
 
 
 def loan_month_context_features(spark: SparkSession, source: str) -> DataFrame:
-    """What was known by each due date about bounces, income and the bureau record."""
-    staging = Staging.over_extracts(spark, source)
-    inputs = (entities.REPAYMENTS, entities.BOUNCES, entities.CUSTOMER_CHANGES, entities.BUREAU_PULLS)
+    """What was known by each due date about the loan's bounces, and the customer's income and bureau record."""
+    staging = Staging.open(spark, source)
+    inputs = (REPAYMENTS, BOUNCES, entities.CUSTOMER_CHANGES, entities.BUREAU_PULLS)
     return panel.context_features(*(staging[entity] for entity in inputs))
 
 
-def loan_month_features(spark: SparkSession, source: str) -> DataFrame:
-    """Write the delinquency model's training table and log its rows per label."""
-    return panel.publish_training_rows(Warehouse.scratch(spark), _panel_sources(spark, source))
+def loan_month_features(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the escalation model's point-in-time training table and log its rows per label."""
+    return jobs.publish_loan_months(Warehouse.open(spark, target), _panel_sources(spark, source))
 
 
 def delinquency_scoring_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -65,155 +69,180 @@ def delinquency_scoring_rows(spark: SparkSession, source: str) -> DataFrame:
 
 
 def loan_cohort_split(spark: SparkSession, source: str) -> DataFrame:
-    """Each loan's place in training, validation or test."""
-    staging = Staging.over_extracts(spark, source)
-    tracked = staging[entities.LOAN_CHANGES].select("loan_account_id").distinct()
-    return splits.loan_cohorts(panel.labelled_months(staging[entities.REPAYMENTS], tracked))
+    """Each loan's place in training, validation or test, by when it was first observed."""
+    return splits.loan_cohorts(_labelled_months(spark, source))
+
+
+def class_balance(spark: SparkSession, source: str) -> DataFrame:
+    """How rare the positive class is among the rows that each model can learn from."""
+    tables = {FRAUD: Staging.open(spark, source)[TRANSACTIONS], DELINQUENCY: _labelled_months(spark, source)}
+    return union_all(
+        splits.class_balance(rows, spec.label).select(
+            F.lit(spec.name).alias("model"), F.col(spec.label).cast("int").alias("label"), "row_count", "share"
+        )
+        for spec, rows in tables.items()
+    )
 
 
 def fraud_temporal_split(spark: SparkSession, source: str) -> DataFrame:
     """The date that divides training from test transactions, and each side's class balance."""
-    return splits.temporal_split(_transactions(spark, source))
+    return splits.temporal_split(Staging.open(spark, source)[TRANSACTIONS])
 
 
 def fraud_undersample(spark: SparkSession, source: str, seed: int = splits.SEED) -> DataFrame:
     """The fraud training and test sets: every fraud and a repeatable sample of the other transactions."""
-    rows = _transactions(spark, source).selectExpr(
-        "transaction_id", "customer_id", "transaction_date", "transaction_timestamp", "amount", "is_fraud"
-    )
-    return splits.undersample(rows, seed)
+    shown = ("transaction_id", "customer_id", "transaction_date", "transaction_timestamp", "amount", "is_fraud")
+    return splits.undersample(Staging.open(spark, source)[TRANSACTIONS].select(*shown), seed)
 
 
-def fraud_feature_prep(spark: SparkSession, source: str) -> DataFrame:
+def fraud_feature_prep(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The labelled transactions as the fraud model's numeric inputs; the category coding is saved as a table."""
-    transactions, features, is_labelled = _transactions(spark, source), FRAUD.features, "is_fraud IS NOT NULL"
-    coding = encoding.category_codes(transactions.where(is_labelled), features)
-    codes = Warehouse.scratch(spark).publish(ML, "fraud_category_codes", coding)
-    return encoding.with_codes(transaction_facts(transactions).where(is_labelled), features, codes).selectExpr(
-        "transaction_id",
-        "transaction_timestamp",
-        *(f"{value} AS {name}" for name, value in encoding.numeric_inputs(features).items()),
-        "int(is_fraud) AS label",
-    )
+    transactions, is_labelled = _fraud_inputs(spark, source), F.isnotnull(FRAUD.label)
+    codes = encoding.category_codes(transactions.where(is_labelled), FRAUD.features)
+    encoder = encoding.Encoder(FRAUD.features, Warehouse.open(spark, target).publish(ML, "fraud_category_codes", codes))
+    label = F.col(FRAUD.label).cast("int").alias("label")
+    coded = encoder.with_codes(with_behaviour(transactions).where(is_labelled))
+    return coded.select("transaction_id", "transaction_timestamp", *encoder.numbers(), label)
 
 
 def ranking_metrics(spark: SparkSession, source: str) -> DataFrame:
     """How well the amount and the distance from home alone would rank frauds: the bar a model has to clear."""
-    return ranking.ranking_metrics(_transactions(spark, source), "is_fraud", ["amount", "distance_from_home_km"])
+    transactions = Staging.open(spark, source)[TRANSACTIONS]
+    return ranking.ranking_metrics(transactions, FRAUD.label, ["amount", "distance_from_home_km"])
 
 
 def precision_recall_curve(spark: SparkSession, source: str, score: str = "amount") -> DataFrame:
-    """Precision, recall and false positive rate of an alert at every value of the column `score`."""
-    return ranking.threshold_curves(_transactions(spark, source), "is_fraud", [score]).selectExpr(*ranking.CURVE_COLUMNS)
+    """Precision, recall and false positive rate of a fraud alert at every value of the column `score`."""
+    transactions = Staging.open(spark, source)[TRANSACTIONS]
+    return ranking.threshold_curves(transactions, FRAUD.label, [score]).select(*ranking.CURVE_COLUMNS)
 
 
-def train_fraud_model(spark: SparkSession, source: str) -> DataFrame:
+def train_fraud_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Train and register a new fraud champion, and return its scores for the held-out later days."""
-    scores = _train(spark, source, FRAUD).artifacts.test_scores.read()
-    return scores.selectExpr("transaction_id", "transaction_timestamp", "amount", FRAUD.label, FRAUD.probability)
+    scores = _train(spark, source, target, FRAUD).artifacts.test_scores.read()
+    return scores.select("transaction_id", "transaction_timestamp", "amount", FRAUD.label, FRAUD.probability)
 
 
-def train_delinquency_model(spark: SparkSession, source: str) -> DataFrame:
+def train_delinquency_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Train and register a new escalation champion, and return its scores for the latest cohort of loans."""
-    scores = _train(spark, source, DELINQUENCY).artifacts.test_scores.read()
-    return scores.selectExpr(*INSTALMENT_KEY, DELINQUENCY.label, DELINQUENCY.probability)
+    scores = _train(spark, source, target, DELINQUENCY).artifacts.test_scores.read()
+    return scores.select(*INSTALMENT, DELINQUENCY.label, DELINQUENCY.probability)
 
 
-def fraud_parameter_search(spark: SparkSession, source: str, trials: int = QUICK_TRIALS) -> DataFrame:
+def fraud_parameter_search(
+    spark: SparkSession, source: str, target: str | None = None, trials: int = QUICK_TRIALS
+) -> DataFrame:
     """Search the fraud model's settings for the best average precision on later days."""
-    return _search(spark, source, FRAUD, trials).drop("min_leaf_rows", "feature_share")
+    registry = Registry(Warehouse.open(spark, target), FRAUD)
+    results = training.search(registry, _training_table(spark, source, FRAUD), trials)
+    return results.drop("min_leaf_rows", "feature_share")
 
 
-def delinquency_parameter_search(spark: SparkSession, source: str, trials: int = QUICK_TRIALS) -> DataFrame:
+def delinquency_parameter_search(
+    spark: SparkSession, source: str, target: str | None = None, trials: int = QUICK_TRIALS
+) -> DataFrame:
     """Search the escalation model's settings for the best ROC-AUC on the validation cohort."""
-    return _search(spark, source, DELINQUENCY, trials).drop("feature_share")
+    registry = Registry(Warehouse.open(spark, target), DELINQUENCY)
+    return training.search(registry, _training_table(spark, source, DELINQUENCY), trials).drop("feature_share")
+
+
+def model_evaluation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Both champions' versions with their ROC-AUC, KS and average precision on the held-out rows."""
+
+    def evaluate(spec: ModelSpec) -> DataFrame:
+        model = champion(spark, source, target, spec)
+        metrics = ranking.ranking_metrics(model.artifacts.test_scores.read(), spec.label, [spec.probability])
+        identity = (F.lit(spec.name).alias("model"), F.lit(model.number).alias("version"))
+        return metrics.select(*identity, "positives", "negatives", *ranking.METRICS)
 
+    return union_all(concurrently(spark, evaluate, MODELS.values()))
 
-def fraud_feature_importance(spark: SparkSession, source: str) -> DataFrame:
+
+def fraud_feature_importance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The fraud champion's features by their influence on its held-out scores."""
-    return attribution.rank_features(champion(spark, source, FRAUD))
+    return attribution.rank_features(champion(spark, source, target, FRAUD))
 
 
-def delinquency_feature_importance(spark: SparkSession, source: str) -> DataFrame:
+def delinquency_feature_importance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The escalation champion's features by their influence on its held-out scores."""
-    return attribution.rank_features(champion(spark, source, DELINQUENCY))
+    return attribution.rank_features(champion(spark, source, target, DELINQUENCY))
 
 
-def score_attributions(spark: SparkSession, source: str) -> DataFrame:
+def score_attributions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The Shapley contribution of every feature to every held-out score of both champions, in log-odds."""
-    return union_all(
-        concurrently(
-            spark, lambda spec: attribution.held_out_attributions(champion(spark, source, spec)), (FRAUD, DELINQUENCY)
-        )
-    )
 
+    def explain(spec: ModelSpec) -> DataFrame:
+        return attribution.held_out_attributions(champion(spark, source, target, spec))
+
+    return union_all(concurrently(spark, explain, MODELS.values()))
 
-def score_fraud(spark: SparkSession, source: str) -> DataFrame:
+
+def score_fraud(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Score the last 30 days of transactions with the champion and publish the predictions."""
-    transactions = _transactions(spark, source).selectExpr(*FACT_INPUTS)
+    model, transactions = champion(spark, source, target, FRAUD), _fraud_inputs(spark, source)
     is_recent = scoring.scoring_window(transactions)
-    facts = behaviour_after_arrivals(transactions.where(f"NOT ({is_recent})"), transactions.where(is_recent))
-    predictions = scoring.fraud_predictions(champion(spark, source, FRAUD), facts.where("is_arrival"))
-    return model_warehouse(spark, source).publish(GOLD, scoring.FRAUD_PREDICTIONS, predictions)
+    facts = behaviour_after_arrivals(transactions.where(~is_recent), transactions.where(is_recent))
+    predictions = scoring.fraud_predictions(model, facts.where("is_arrival"))
+    return _model_warehouse(spark, source, target).publish(GOLD, scoring.FRAUD_PREDICTIONS, predictions)
 
 
-def score_delinquency(spark: SparkSession, source: str) -> DataFrame:
+def score_delinquency(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Score every performing loan's latest month with the champion and publish the risk scores."""
-    scores = scoring.risk_scores(champion(spark, source, DELINQUENCY), delinquency_scoring_rows(spark, source))
-    return model_warehouse(spark, source).publish(GOLD, scoring.RISK_SCORES, scores)
+    scores = scoring.risk_scores(champion(spark, source, target, DELINQUENCY), delinquency_scoring_rows(spark, source))
+    return _model_warehouse(spark, source, target).publish(GOLD, scoring.RISK_SCORES, scores)
 
 
-def risk_by_status(spark: SparkSession, source: str) -> DataFrame:
+def risk_by_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The published escalation scores averaged per loan status, as a check of their plausibility."""
-    return scoring.risk_by_status(published(spark, source, scoring.RISK_SCORES))
+    return scoring.risk_by_status(published(spark, source, target, scoring.RISK_SCORES))
 
 
-def top_risk_cases(spark: SparkSession, source: str, k: int = 1) -> DataFrame:
-    """The `k` riskiest loans and most suspect transactions among the published scores."""
+def top_risk_cases(spark: SparkSession, source: str, target: str | None = None, k: int = 1) -> DataFrame:
+    """The `k` riskiest loans and most suspect transactions among the published scores, for an analyst to look at."""
     names = (scoring.RISK_SCORES, scoring.FRAUD_PREDICTIONS)
-    return scoring.top_cases(*concurrently(spark, lambda name: published(spark, source, name), names), k)
-
-
-def model_warehouse(spark: SparkSession, source: str) -> Warehouse:
-    """Where this application keeps the models and scores for the extracts now in `source`."""
-    return Warehouse(spark, f"{application_folder(spark)}/models_{Extracts(spark, source).fingerprint()}")
+    return scoring.top_cases(*concurrently(spark, lambda name: published(spark, source, target, name), names), k)
 
 
-def champion(spark: SparkSession, source: str, spec: ModelSpec) -> ModelVersion:
+def champion(spark: SparkSession, source: str, target: str | None, spec: ModelSpec) -> ModelVersion:
     """A model's champion, trained first if there is none."""
-    return Registry(model_warehouse(spark, source), spec).find() or _train(spark, source, spec)
+    return Registry(_model_warehouse(spark, source, target), spec).find() or _train(spark, source, target, spec)
 
 
-def published(spark: SparkSession, source: str, name: str) -> DataFrame:
+def published(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
     """One of the two score tables, published first if it is missing."""
-    table = model_warehouse(spark, source).table(GOLD, name)
+    table = _model_warehouse(spark, source, target).table(GOLD, name)
     score = {scoring.FRAUD_PREDICTIONS: score_fraud, scoring.RISK_SCORES: score_delinquency}[name]
-    return table.read() if table.exists() else score(spark, source)
+    return table.read() if table.exists() else score(spark, source, target)
 
 
-def _train(spark: SparkSession, source: str, spec: ModelSpec) -> ModelVersion:
-    return training.train(Registry(model_warehouse(spark, source), spec), _training_table(spark, source, spec))
+def _model_warehouse(spark: SparkSession, source: str, target: str | None) -> Warehouse:
+    return Warehouse(spark, target or f"{application_folder(spark)}/models_{open_raw(spark, source).fingerprint()}")
 
 
-def _search(spark: SparkSession, source: str, spec: ModelSpec, trials: int) -> DataFrame:
-    return training.search(Registry(Warehouse.scratch(spark), spec), _training_table(spark, source, spec), trials)
+def _train(spark: SparkSession, source: str, target: str | None, spec: ModelSpec) -> ModelVersion:
+    return training.train(Registry(_model_warehouse(spark, source, target), spec), _training_table(spark, source, spec))
 
 
 def _training_table(spark: SparkSession, source: str, spec: ModelSpec) -> DataFrame:
     if spec is FRAUD:
-        return materialize(transaction_facts(_transactions(spark, source)).selectExpr(*FRAUD.columns))
+        return materialize(with_behaviour(_fraud_inputs(spark, source)).select(*FRAUD.columns))
     return materialize(panel.training_rows(_panel_sources(spark, source)))
 
 
-def _transactions(spark: SparkSession, source: str) -> DataFrame:
-    return Staging.over_extracts(spark, source)[entities.TRANSACTIONS]
+def _fraud_inputs(spark: SparkSession, source: str) -> DataFrame:
+    return Staging.open(spark, source)[TRANSACTIONS].select(*_FRAUD_INPUTS)
+
+
+def _labelled_months(spark: SparkSession, source: str) -> DataFrame:
+    staging = Staging.open(spark, source)
+    return panel.labelled_months(staging[REPAYMENTS], loans.tracked_loans(staging[LOAN_CHANGES]))
 
 
 def _panel_sources(spark: SparkSession, source: str) -> panel.PanelSources:
-    staging = Staging.over_extracts(spark, source)
+    staging = Staging.open(spark, source)
     return panel.PanelSources(
-        repayments=staging[entities.REPAYMENTS],
-        bounces=staging[entities.BOUNCES],
-        loans=loans.tracked_loans(staging[entities.LOAN_CHANGES], loans.staged_terms(staging)),
+        repayments=staging[REPAYMENTS],
+        bounces=staging[BOUNCES],
+        loans=loans.tracked_loans(staging[LOAN_CHANGES], loans.loan_terms(staging)),
         customers=personas(staging[entities.CUSTOMERS]),
     )

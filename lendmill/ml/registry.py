@@ -11,15 +11,20 @@ from typing import Any
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmill.ml.boosting import INPUTS, Booster, Settings, with_inputs
+from lendmill.files import Journal
+from lendmill.ml.boosting import Booster, Settings
+from lendmill.ml.encoding import INPUTS, Encoder
 from lendmill.ml.models import ModelSpec
-from lendmill.sources.files import Journal
 from lendmill.sources.tables import Table
 from lendmill.sources.warehouse import ML, Warehouse
 
 CHAMPION = "champion"
 
 
+class NoChampionError(LookupError):
+    """A model is needed that has never been trained."""
+
+
 @dataclass(frozen=True)
 class Artifacts:
     """The files of one version."""
@@ -40,6 +45,11 @@ class Artifacts:
         """The held-out rows with their encoded inputs and scores."""
         return Table(self.spark, f"{self.folder}/test_scores")
 
+    @property
+    def test_curve(self) -> Table:
+        """Precision, recall and false positive rate on the held-out rows at every threshold."""
+        return Table(self.spark, f"{self.folder}/test_curve")
+
     @property
     def feature_importance(self) -> Table:
         return Table(self.spark, f"{self.folder}/feature_importance")
@@ -69,7 +79,7 @@ class ModelVersion:
         found = dict(rows.dtypes)
         if wrong := [f"{name} {kind}" for name, kind in self.card["input_schema"].items() if found.get(name) != kind]:
             raise ValueError(f"Version {self.number} of {self.spec.name} needs the columns {', '.join(wrong)}.")
-        encoded = with_inputs(rows, self.spec.features, self.artifacts.category_codes.read())
+        encoded = Encoder(self.spec.features, self.artifacts.category_codes.read()).with_inputs(rows)
         return self.booster.score(encoded, self.spec.probability).drop(INPUTS)
 
 
@@ -111,7 +121,7 @@ class Registry:
     def champion(self) -> ModelVersion:
         if version := self.find(CHAMPION):
             return version
-        raise LookupError(f"{self.spec.name} has no {CHAMPION} yet; train it first.")
+        raise NoChampionError(f"{self.spec.name} has no {CHAMPION} yet; train it first.")
 
     def save_tuned_settings(self, settings: Settings) -> None:
         self._tuned_settings.add(dataclasses.asdict(settings))

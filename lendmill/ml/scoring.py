@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
 from lendmill.ml.registry import ModelVersion
 
 FRAUD_PREDICTIONS = "fraud_predictions"
 RISK_SCORES = "delinquency_risk_scores"
 
-SCORING_WINDOW = timedelta(days=30)
+SCORING_WINDOW_DAYS = 30
 ALERT_PROBABILITY = 0.5
 
 
-def scoring_window(transactions: DataFrame) -> str:
-    """SQL that is true for the last 30 days of bookings. The bound is a literal, so the scan can skip old files."""
-    newest = transactions.selectExpr("max(transaction_date)").first()[0]
-    return f"transaction_date >= {literal(newest - SCORING_WINDOW)}" if newest else "true"
+def scoring_window(transactions: DataFrame) -> Column:
+    """True for the last 30 days of bookings. The bound is a constant, so a scan can skip old files."""
+    (newest,) = transactions.select(F.max("transaction_date")).first()
+    return F.col("transaction_date") >= F.date_sub(F.lit(newest), SCORING_WINDOW_DAYS)
 
 
 def with_fraud_alert(model: ModelVersion, facts: DataFrame) -> DataFrame:
     """Add `fraud_probability`, and `fraud_flag_predicted` where it reaches the alert level."""
-    return model.score(facts).selectExpr("*", f"fraud_probability >= {ALERT_PROBABILITY} AS fraud_flag_predicted")
+    return model.score(facts).withColumn("fraud_flag_predicted", F.col("fraud_probability") >= ALERT_PROBABILITY)
 
 
 def fraud_predictions(model: ModelVersion, facts: DataFrame) -> DataFrame:
     """The published form of the fraud scores of `facts`."""
-    return with_fraud_alert(model, facts).selectExpr(
+    return with_fraud_alert(model, facts).select(
         "transaction_id",
         "customer_id",
         "transaction_date",
@@ -43,7 +40,7 @@ def fraud_predictions(model: ModelVersion, facts: DataFrame) -> DataFrame:
 
 def risk_scores(model: ModelVersion, latest_months: DataFrame) -> DataFrame:
     """The published form of the escalation scores of each loan's latest month."""
-    return model.score(latest_months).selectExpr(
+    return model.score(latest_months).select(
         "loan_account_id",
         "customer_id",
         "loan_type",
@@ -59,20 +56,19 @@ def risk_by_status(scores: DataFrame) -> DataFrame:
     """The mean escalation score per loan status, highest first. Loans in arrears should lead."""
     return (
         scores.groupBy("loan_status_at_event")
-        .agg(F.expr("round(avg(escalation_probability), 4) AS avg_risk_score"), F.expr("count(*) AS n"))
+        .agg(F.round(F.avg("escalation_probability"), 4).alias("avg_risk_score"), F.count("*").alias("n"))
         .orderBy(F.desc("avg_risk_score"))
     )
 
 
 def top_cases(scores: DataFrame, predictions: DataFrame, k: int) -> DataFrame:
     """The `k` riskiest loans and the `k` most suspect transactions; ties go to the smaller id."""
+    worst_first = (F.desc("probability"), "record_id")
 
-    def top(case_type: str, rows: DataFrame, record_id: str, probability: str) -> DataFrame:
-        cases = rows.selectExpr(f"{record_id} AS record_id", f"{probability} AS probability")
-        picked = cases.orderBy(F.desc("probability"), "record_id").limit(k)
-        rank = "row_number() OVER (ORDER BY probability DESC, record_id)"
-        return picked.selectExpr(f"{literal(case_type)} AS case_type", f"{rank} AS case_rank", "*")
+    def worst(case_type: str, cases: DataFrame) -> DataFrame:
+        picked = cases.toDF("record_id", "probability").orderBy(*worst_first).limit(k)
+        rank = F.row_number().over(Window.orderBy(*worst_first))
+        return picked.select(F.lit(case_type).alias("case_type"), rank.alias("case_rank"), "*")
 
-    return top("loan", scores, "loan_account_id", "escalation_probability").union(
-        top("transaction", predictions, "transaction_id", "fraud_probability")
-    )
+    loans = worst("loan", scores.select("loan_account_id", "escalation_probability"))
+    return loans.union(worst("transaction", predictions.select("transaction_id", "fraud_probability")))

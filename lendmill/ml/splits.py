@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
+from lendmill.functions.columns import as_rows, or_zero, record
+from lendmill.marts.loans import LOAN
 from lendmill.ml.panel import LABEL
-from lendmill.operators.joins import lookup
+from lendmill.operators.joins import lookup, union_all
 from lendmill.operators.sampling import sample_by_content
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.windows import numbered
 from lendmill.runtime import materialize
 
@@ -25,33 +29,57 @@ TRAINING_AND_VALIDATION_PERCENT_OF_LOANS = 85
 
 
 @dataclass(frozen=True)
-class Splits:
-    """Candidate settings are fitted on `fit` and compared on `validation`. The winner learns from `final`.
+class ClassCounts:
+    positives: int = 0
+    negatives: int = 0
 
-    Only the finished model sees `test`. All rows have a label.
-    """
+    @property
+    def rows(self) -> int:
+        return self.positives + self.negatives
 
-    fit: DataFrame
-    validation: DataFrame
-    final: DataFrame
-    test: DataFrame
+    @property
+    def has_both(self) -> bool:
+        return self.positives > 0 and self.negatives > 0
+
+    @property
+    def positive_weight(self) -> float:
+        """The weight of a positive row that makes both classes weigh the same."""
+        return self.negatives / self.positives if self.has_both else 1.0
 
 
 @dataclass(frozen=True)
-class _Side:
-    """The rows on one side of a split date, as a SQL `condition`, and their class counts."""
+class Split:
+    """Rows that are cheap to read again, and the `counts` of their classes."""
+
+    rows: DataFrame
+    counts: ClassCounts
 
-    condition: str
-    frauds: int
-    others: int
 
-    def chance_to_keep(self, others: int) -> float:
-        return min(1.0, others / self.others) if self.others else 1.0
+class Splits(NamedTuple):
+    """Candidate settings are fitted on `fit` and compared on `validation`. The winner learns from `final`.
+
+    Only the finished model sees `test`.
+    """
+
+    fit: Split
+    validation: Split
+    final: Split
+    test: Split
+
+    @classmethod
+    def of(cls, label: str, **parts: DataFrame) -> Splits:
+        """The labelled rows of the four `parts`, with their classes counted."""
+        is_positive = F.col(label).cast("boolean")
+        labels = union_all(rows.select(F.lit(name).alias("part"), label) for name, rows in parts.items())
+        balance = labels.groupBy("part").agg(F.count_if(is_positive), F.count_if(~is_positive))
+        counts = dict.fromkeys(parts, ClassCounts()) | {name: ClassCounts(*both) for name, *both in balance.collect()}
+        return cls(**{name: Split(rows.where(F.isnotnull(label)), counts[name]) for name, rows in parts.items()})
 
 
 def class_balance(rows: DataFrame, label: str) -> DataFrame:
-    """The `row_count` per value of `label`."""
-    return rows.groupBy(label).agg(F.expr("count(*) AS row_count"))
+    """The `row_count` and `share` of each value of `label`, null too. The window sees one row per value."""
+    counted = rows.groupBy(label).agg(F.count("*").alias("row_count"))
+    return counted.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy()))
 
 
 def temporal_split(transactions: DataFrame) -> DataFrame:
@@ -59,28 +87,31 @@ def temporal_split(transactions: DataFrame) -> DataFrame:
 
     Counting per day makes the percentile exact at no extra cost: the unpartitioned window sees one row per day.
     """
+    day, is_fraud, is_training = F.col("transaction_date"), F.col("is_fraud"), F.col("is_training")
     counts = {
-        "row_count": "true",
-        "fraud_rows": "is_fraud",
-        "other_rows": "NOT is_fraud",
-        "unlabelled_rows": "is_fraud IS NULL",
+        "row_count": F.count("*"),
+        "fraud_rows": F.count_if(is_fraud),
+        "other_rows": F.count_if(~is_fraud),
+        "unlabelled_rows": F.count_if(is_fraud.isNull()),
     }
-    days = transactions.groupBy(F.expr("transaction_date AS day")).agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
-    )
-    earlier_rows = "(sum(row_count) OVER (ORDER BY day) - row_count)"
-    is_training = f"100 * {earlier_rows} < {TRAINING_PERCENT_OF_TRANSACTIONS} * sum(row_count) OVER ()"
-
-    def side(name: str, condition: str) -> str:
-        only = f"FILTER (WHERE {condition})"
-        totals = ", ".join(f"zeroifnull(sum({count}) {only}) AS {count}" for count in counts)
-        return (
-            f"struct('{name}' AS split, max(day) FILTER (WHERE is_training) AS split_date, {totals}, "
-            f"min(day) {only} AS first_date, max(day) {only} AS last_date)"
+    earlier_rows = F.sum("row_count").over(Window.orderBy(day)) - F.col("row_count")
+    all_rows = F.sum("row_count").over(Window.partitionBy())
+
+    def side(name: str, belongs: Column) -> Column:
+        return record(
+            split=name,
+            split_date=F.max(F.when(is_training, day)),
+            **{count: or_zero(F.sum(F.when(belongs, F.col(count)))) for count in counts},
+            first_date=F.min(F.when(belongs, day)),
+            last_date=F.max(F.when(belongs, day)),
         )
 
-    sides = f"inline(array({side('train', 'is_training')}, {side('test', 'NOT is_training')}))"
-    return days.selectExpr("*", f"{is_training} AS is_training").selectExpr(sides)
+    return (
+        transactions.groupBy(day)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("is_training", 100 * earlier_rows < TRAINING_PERCENT_OF_TRANSACTIONS * all_rows)
+        .select(as_rows([side("train", is_training), side("test", ~is_training)]))
+    )
 
 
 def undersample(transactions: DataFrame, seed: int = SEED) -> DataFrame:
@@ -89,67 +120,80 @@ def undersample(transactions: DataFrame, seed: int = SEED) -> DataFrame:
     Training gets 50 others per fraud, so that the frauds can be learnt. The test side keeps far more,
     so that its precision stays realistic.
     """
-    earlier, later = _sides(transactions)
-    train = _thinned(transactions, earlier, OTHERS_PER_FRAUD * earlier.frauds, seed)
-    test = _thinned(transactions, later, MAX_TEST_OTHERS, seed)
-    return train.selectExpr("'train' AS split", "*").union(test.selectExpr("'test' AS split", "*"))
+    earlier, later = _earlier_and_later(transactions)
+    samples = {"train": _training_sample(earlier, seed), "test": _thinned(later, MAX_TEST_OTHERS, seed)}
+    return union_all(rows.select(F.lit(name).alias("split"), "*") for name, rows in samples.items())
 
 
 def fraud_splits(facts: DataFrame) -> Splits:
-    """Hold out the latest days for the test and, of the rest, again the latest for validation."""
-    earlier, later = _sides(facts)
-    history = facts.where(earlier.condition)
-    fit, validation = _sides(history)
-    return Splits(
-        fit=_thinned(history, fit, OTHERS_PER_FRAUD * fit.frauds, SEED),
-        validation=history.where(f"{validation.condition} AND is_fraud IS NOT NULL"),
-        final=_thinned(facts, earlier, OTHERS_PER_FRAUD * earlier.frauds, SEED),
-        test=facts.where(f"{later.condition} AND is_fraud IS NOT NULL"),
+    """Hold out the latest days for the test and, of the rest, again the latest for validation.
+
+    Models learn from a sample, but are validated and tested on all rows of their days.
+    """
+    history, test = _earlier_and_later(facts)
+    sample = materialize(_training_sample(history, SEED))
+    is_early = _is_training(temporal_split(history.rows).first().split_date)
+    return Splits.of(
+        "is_fraud", fit=sample.where(is_early), validation=history.rows.where(~is_early), final=sample, test=test.rows
     )
 
 
-def _sides(transactions: DataFrame) -> tuple[_Side, _Side]:
-    report = {row.split: row for row in temporal_split(transactions).collect()}
-    train, test = report["train"], report["test"]
-    is_earlier = f"transaction_date <= {literal(train.split_date)}" if train.split_date else "true"
-    return (
-        _Side(is_earlier, train.fraud_rows, train.other_rows),
-        _Side(f"NOT ({is_earlier})", test.fraud_rows, test.other_rows),
-    )
+def _earlier_and_later(transactions: DataFrame) -> tuple[Split, Split]:
+    report = {side.split: side for side in temporal_split(transactions).collect()}
+    is_training = _is_training(report["train"].split_date)
+
+    def side(name: str, belongs: Column) -> Split:
+        return Split(transactions.where(belongs), ClassCounts(report[name].fraud_rows, report[name].other_rows))
+
+    return side("train", is_training), side("test", ~is_training)
+
+
+def _is_training(split_date: date | None) -> Column:
+    return F.col("transaction_date") <= F.lit(split_date)
 
 
-def _thinned(transactions: DataFrame, side: _Side, others: int, seed: int) -> DataFrame:
+def _training_sample(side: Split, seed: int) -> DataFrame:
+    return _thinned(side, OTHERS_PER_FRAUD * side.counts.positives, seed)
+
+
+def _thinned(side: Split, others: int, seed: int) -> DataFrame:
     """A side's frauds and about `others` of its other rows."""
-    rows = transactions.where(side.condition)
-    chance = side.chance_to_keep(others)
-    if chance == 1:
-        return rows.where("is_fraud IS NOT NULL")
-    return rows.where("is_fraud").union(sample_by_content(rows.where("NOT is_fraud"), chance, seed))
+    if others >= side.counts.negatives:
+        return side.rows.where("is_fraud IS NOT NULL")
+    drawn = sample_by_content(side.rows.where("NOT is_fraud"), others / side.counts.negatives, seed)
+    return side.rows.where("is_fraud").union(drawn)
 
 
 def loan_cohorts(loan_months: DataFrame) -> DataFrame:
     """One row per loan with its `split`, assigned by when the loan was first seen so that no loan leaks across."""
     loans = materialize(
-        loan_months.groupBy("loan_account_id").agg(
-            F.expr("min(due_date) AS first_due_date"),
-            F.expr("count(*) AS observations"),
-            F.expr(f"sum({LABEL}) AS positives"),
+        loan_months.groupBy(*LOAN).agg(
+            F.min("due_date").alias("first_due_date"),
+            F.count("*").alias("observations"),
+            F.sum(LABEL).alias("positives"),
         )
     )
-    count = loans.count()
+    count, position = loans.count(), F.col("loan_position")
     split = (
-        f"CASE WHEN loan_position <= {count * TRAINING_PERCENT_OF_LOANS // 100} THEN 'train' "
-        f"WHEN loan_position <= {count * TRAINING_AND_VALIDATION_PERCENT_OF_LOANS // 100} THEN 'validation' "
-        "ELSE 'test' END"
-    )
-    return numbered(loans, [], ["first_due_date", "loan_account_id"], "loan_position").selectExpr(
-        "loan_account_id", "first_due_date", "loan_position", f"{split} AS split", "observations", "positives"
+        F.when(position <= count * TRAINING_PERCENT_OF_LOANS // 100, "train")
+        .when(position <= count * TRAINING_AND_VALIDATION_PERCENT_OF_LOANS // 100, "validation")
+        .otherwise("test")
     )
+    ranked = numbered(loans, WindowKey.whole_table(loans), ["first_due_date", *LOAN], "loan_position")
+    return ranked.select(*LOAN, "first_due_date", position, split.alias("split"), "observations", "positives")
 
 
 def cohort_splits(loan_months: DataFrame) -> Splits:
     """The loan months by their loan's cohort; the final model learns from training and validation loans."""
-    cohorts = loan_cohorts(loan_months).selectExpr("loan_account_id", "split")
-    assigned = materialize(lookup(loan_months, cohorts, ["loan_account_id"], "inner"))
-    parts = ("split = 'train'", "split = 'validation'", "split <> 'test'", "split = 'test'")
-    return Splits(*(assigned.where(part).drop("split") for part in parts))
+    assigned = materialize(lookup(loan_months, loan_cohorts(loan_months).select(*LOAN, "split"), LOAN, "inner"))
+
+    def of_cohorts(*names: str) -> DataFrame:
+        return assigned.where(F.col("split").isin(*names)).drop("split")
+
+    return Splits.of(
+        LABEL,
+        fit=of_cohorts("train"),
+        validation=of_cohorts("validation"),
+        final=of_cohorts("train", "validation"),
+        test=of_cohorts("test"),
+    )

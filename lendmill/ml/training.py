@@ -10,12 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lendmill.ml.boosting import ClassCounts, Settings, TrainingSet, training_set, with_inputs
-from lendmill.ml.encoding import category_codes
+from lendmill.ml.boosting import Settings, TrainingSet, training_set
+from lendmill.ml.encoding import Encoder, category_codes
 from lendmill.ml.models import ModelSpec
 from lendmill.ml.registry import CHAMPION, ModelVersion, Registry
 from lendmill.ml.splits import SEED
-from lendmill.operators.ranking import ranking_metrics
+from lendmill.operators.ranking import METRICS, ranking_metrics
 from lendmill.runtime import concurrently, in_parallel, local_table, materialize
 
 DEFAULT_TRIALS = 50
@@ -43,35 +43,28 @@ def train(registry: Registry, rows: DataFrame) -> ModelVersion:
     The settings of the last parameter search, if any, compete with the model's standing candidates.
     """
     spec, artifacts = registry.spec, registry.new_artifacts()
-    rows = rows.selectExpr(*spec.columns)
-    splits = spec.split(rows)
-    codes = artifacts.category_codes.replace(category_codes(splits.final, spec.features))
-    candidates = [settings for settings in (*spec.candidates, registry.tuned_settings()) if settings]
+    splits = spec.split(rows.select(*spec.columns))
+    codes = artifacts.category_codes.replace(category_codes(splits.final.rows, spec.features))
+    encoder = Encoder(spec.features, codes)
 
-    with training_set(splits.fit, splits.validation, spec.label, spec.features, codes) as tuning:
+    candidates = [settings for settings in (*spec.candidates, registry.tuned_settings()) if settings]
+    with training_set(encoder, spec.label, splits.fit, splits.validation) as tuning:
         best = _best(_run_trials(spec, tuning, candidates))
     settings = dataclasses.replace(best.settings, max_trees=best.trees_used or best.settings.max_trees)
-    with training_set(splits.final, None, spec.label, spec.features, codes) as final:
+    with training_set(encoder, spec.label, splits.final) as final:
         booster = final.fit(settings)
 
-    def test() -> dict:
-        scored = booster.score(with_inputs(splits.test, spec.features, codes), spec.probability)
-        stored = artifacts.test_scores.replace(scored)
-        return ranking_metrics(stored, f"boolean({spec.label})", [spec.probability]).drop("score_name").first().asDict()
+    def test() -> dict[str, float | None]:
+        scores = artifacts.test_scores.replace(booster.score(encoder.with_inputs(splits.test.rows), spec.probability))
+        return ranking_metrics(scores, spec.label, [spec.probability]).select(*METRICS).first().asDict()
 
     metrics, _ = in_parallel(rows.sparkSession, test, lambda: booster.save(artifacts.trees_path))
-    balance = {
-        "fit": tuning.training,
-        "validation": tuning.validation,
-        "final": final.training,
-        "test": ClassCounts(metrics.pop("positives"), metrics.pop("negatives")),
-    }
     card = {
-        "input_schema": dict(rows.selectExpr(*spec.features.names).dtypes),
+        "input_schema": dict(rows.select(*spec.features.names).dtypes),
         "settings": dataclasses.asdict(settings),
         "trees_used": booster.trees_used,
         "constant": booster.constant,
-        "class_balance": {split: dataclasses.asdict(counts) for split, counts in balance.items()},
+        "class_balance": {name: dataclasses.asdict(split.counts) for name, split in splits._asdict().items()},
         "validation": {spec.metric: best.score},
         "test": metrics,
     }
@@ -84,9 +77,9 @@ def train(registry: Registry, rows: DataFrame) -> ModelVersion:
 def search(registry: Registry, rows: DataFrame, trials: int = DEFAULT_TRIALS, seed: int = SEED) -> DataFrame:
     """Try `trials` settings without touching the test rows; store all results, and the best settings for `train`."""
     spec = registry.spec
-    splits = spec.split(rows.selectExpr(*spec.columns))
-    codes = materialize(category_codes(splits.final, spec.features))
-    with training_set(splits.fit, splits.validation, spec.label, spec.features, codes) as tuning:
+    splits = spec.split(rows.select(*spec.columns))
+    encoder = Encoder(spec.features, materialize(category_codes(splits.final.rows, spec.features)))
+    with training_set(encoder, spec.label, splits.fit, splits.validation) as tuning:
         results = _run_trials(spec, tuning, draw_settings(spec.lowest, spec.highest, trials, seed))
     best = _best(results)
     records = [
@@ -122,7 +115,8 @@ def draw_settings(lowest: Settings, highest: Settings, count: int, seed: int) ->
             return [low + int((high - low + 1) * share) for share in shares]
         return [low + (high - low) * share for share in shares]
 
-    return [Settings(*values) for values in zip(*(spread(field.name) for field in dataclasses.fields(Settings)))]
+    per_setting = [spread(field.name) for field in dataclasses.fields(Settings)]
+    return [Settings(*values) for values in zip(*per_setting, strict=True)]
 
 
 def _run_trials(spec: ModelSpec, tuning: TrainingSet, candidates: Sequence[Settings]) -> list[Trial]:
@@ -130,7 +124,7 @@ def _run_trials(spec: ModelSpec, tuning: TrainingSet, candidates: Sequence[Setti
         booster = tuning.fit(settings)
         if not (tuning.training.has_both and tuning.validation.has_both):
             return Trial(settings, booster.trees_used, None)
-        metrics = ranking_metrics(booster.score(tuning.validation_rows, "score"), "label = 1", ["score"])
+        metrics = ranking_metrics(booster.score(tuning.validation_rows, "score"), "label", ["score"])
         return Trial(settings, booster.trees_used, metrics.first()[spec.metric])
 
     return concurrently(tuning.rows.sparkSession, run, candidates)

@@ -5,11 +5,10 @@ Every pass is written to shared storage, so plans stay short and a lost executor
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.functions.columns import as_rows, or_zero, record
 from lendmill.operators.joins import lookup, union_all
 from lendmill.runtime import materialize
 
@@ -22,16 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes per pass whatever the graph's shape, and a hub costs only a
     partial aggregate.
     """
-    links = _both_ways(edges)
+    links = materialize(_both_ways(edges))
     merges: list[DataFrame] = []
-    for seed in count():
-        links = materialize(links)
-        if merges and links.isEmpty():
-            break
-        own, other = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in ("node", "neighbour"))
-        merge = materialize(links.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS component")))
+    while not merges or not links.isEmpty():
+        merge = materialize(_lowest_neighbours(links, seed=len(merges)))
         merges.append(merge)
-        links = _both_ways(_relabel(_relabel(links.where("node < neighbour"), "node", merge), "neighbour", merge))
+        contracted = _relabel(_relabel(links.where("node < neighbour"), "node", merge), "neighbour", merge)
+        links = materialize(_both_ways(contracted))
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -40,14 +36,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    return edges.where("node <> neighbour").selectExpr(ends).distinct()
+    node, neighbour = F.col("node"), F.col("neighbour")
+    directions = as_rows([record(node=node, neighbour=neighbour), record(node=neighbour, neighbour=node)])
+    return edges.where(node != neighbour).select(directions).distinct()
+
+
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return record(draw=F.xxhash64(F.lit(seed), end), id=F.col(end))
+
+    return links.groupBy("node").agg(F.min(F.least(ranked("node"), ranked("neighbour")))["id"].alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by what they were merged into, if anything."""
-    labels = merge.selectExpr(f"node AS {column}", "component AS _label")
-    return lookup(rows, labels, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = lookup(rows, merge.toDF(column, "_label"), [column])
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
@@ -56,21 +60,20 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     A root is an id without a parent. Both are null for a node whose ancestors run into a loop. Every
     pass doubles the distance covered, by jumping to the ancestor's own farthest known ancestor.
     """
-    walking = materialize(parents.selectExpr("node", "parent AS root", "1L AS depth"))
+    walking = materialize(parents.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth")))
     arrived: list[DataFrame] = []
-    while True:
+    # The shallowest walker of a chain arrives in every pass, so after a pass without arrivals only loops are left.
+    while not arrived or not arrived[-1].isEmpty():
         known = union_all([walking.withColumn("at_root", F.lit(False)), *arrived])
-        ahead = known.selectExpr("node AS root", "root AS next_root", "depth AS next_depth", "at_root")
+        ahead = known.toDF("root", "next_root", "next_depth", "at_root")
         advanced = materialize(
-            lookup(walking, ahead, ["root"]).selectExpr(
+            lookup(walking, ahead, ["root"]).select(
                 "node",
-                "coalesce(next_root, root) AS root",
-                "depth + coalesce(next_depth, 0) AS depth",
-                "at_root IS NOT FALSE AS at_root",
+                F.coalesce("next_root", "root").alias("root"),
+                (F.col("depth") + or_zero("next_depth")).alias("depth"),
+                F.coalesce("at_root", F.lit(True)).alias("at_root"),
             )
         )
         arrived.append(advanced.where("at_root"))
         walking = advanced.where("NOT at_root").drop("at_root")
-        # The shallowest walker of a chain arrives in every pass, so after a pass without arrivals only loops are left.
-        if arrived[-1].isEmpty():
-            return union_all([*arrived, walking.select("node")]).drop("at_root")
+    return union_all([*arrived, walking.select("node")]).drop("at_root")

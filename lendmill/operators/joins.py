@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.functions.columns import all_of
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -20,9 +22,9 @@ def lookup(
     A null-safe comparison has its own partitioning and so always gives the join that shape.
     """
     if not match_nulls:
-        dimension = dimension.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        dimension = dimension.where(all_of(map(F.isnotnull, keys)))
     renamed = {key: f"_looked_up_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    same_key = all_of(F.equal_null(key, other) for key, other in renamed.items())
     return rows.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

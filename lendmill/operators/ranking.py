@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
+from lendmill.functions.columns import or_zero
+from lendmill.operators.joins import union_all
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.windows import running
-from lendmill.runtime import materialize
+from lendmill.runtime import local_table, materialize
 
 METRICS = ("roc_auc", "ks_statistic", "average_precision")
 CURVE_COLUMNS = ("threshold", "true_positives", "false_positives", "precision_at", "recall_at", "false_positive_rate")
@@ -18,53 +20,61 @@ CURVE_COLUMNS = ("threshold", "true_positives", "false_positives", "precision_at
 def threshold_curves(rows: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
     """One row per column in `scores` (`score_name`) and distinct value of it (`threshold`).
 
-    A threshold flags the rows that score at least as high. `label` is a boolean expression; rows where
-    it or the score is null are ignored. Besides the counts and rates at each threshold, the result has
-    `new_positives` and `new_negatives`, the rows exactly at it, and the totals `positives` and `negatives`.
+    A threshold flags the rows that score at least as high. `label` is a boolean, or 1 and 0; rows where
+    it or the score is null are ignored. Besides the `CURVE_COLUMNS`, the result has `new_positives` and
+    `new_negatives`, the rows exactly at the threshold, and the totals `positives` and `negatives`.
     """
-    pairs = ", ".join(f"{literal(score)}, CAST({score} AS double)" for score in scores)
-    stacked = rows.selectExpr(f"{label} AS positive", f"stack({len(scores)}, {pairs}) AS (score_name, threshold)")
+    is_positive = F.col(label).cast("boolean")
     steps = materialize(
-        stacked.where("positive IS NOT NULL AND threshold IS NOT NULL")
+        rows.select(label, *(F.col(score).cast("double") for score in scores))
+        .unpivot(label, list(scores), "score_name", "threshold")
+        .where(F.isnotnull(label) & F.isnotnull("threshold"))
         .groupBy("score_name", "threshold")
-        .agg(F.expr("count_if(positive) AS new_positives"), F.expr("count_if(NOT positive) AS new_negatives"))
+        .agg(F.count_if(is_positive).alias("new_positives"), F.count_if(~is_positive).alias("new_negatives"))
     )
-    flagged = running(
-        steps.selectExpr(
-            "*", "-threshold AS _descending", "new_positives AS true_positives", "new_negatives AS false_positives"
-        ),
-        ["score_name"],
-        ["_descending"],
-        {"true_positives": F.sum, "false_positives": F.sum},
+    from_the_top = steps.withColumns(
+        {
+            "_descending": -F.col("threshold"),
+            "true_positives": F.col("new_positives"),
+            "false_positives": F.col("new_negatives"),
+        }
     )
+    by_score = WindowKey.measure(["score_name"], steps)
+    flagged = running(from_the_top, by_score, ["_descending"], {"true_positives": F.sum, "false_positives": F.sum})
     # One row per name in `scores`.
     totals = steps.groupBy("score_name").agg(
-        F.expr("sum(new_positives) AS positives"), F.expr("sum(new_negatives) AS negatives")
-    )
-    return flagged.join(F.broadcast(totals), "score_name").selectExpr(
-        "* EXCEPT (_descending)",
-        "true_positives / (true_positives + false_positives) AS precision_at",
-        "try_divide(true_positives, positives) AS recall_at",
-        "try_divide(false_positives, negatives) AS false_positive_rate",
+        F.sum("new_positives").alias("positives"), F.sum("new_negatives").alias("negatives")
     )
+    rates = {
+        "precision_at": F.col("true_positives") / (F.col("true_positives") + F.col("false_positives")),
+        "recall_at": F.try_divide("true_positives", "positives"),
+        "false_positive_rate": F.try_divide("false_positives", "negatives"),
+    }
+    return flagged.drop("_descending").join(F.broadcast(totals), "score_name").withColumns(rates)
 
 
 def ranking_metrics(rows: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
-    """One row per column in `scores`, with the class counts and the `METRICS`, null unless both classes occur.
+    """One row per column in `scores` with the class counts and the `METRICS`, null unless both classes occur.
 
     ROC-AUC counts a tie as half a win. Average precision is the step sum, where MLlib's area under the
     precision-recall curve interpolates and bins.
     """
-    per_threshold = {
-        "roc_auc": "sum(try_divide(new_negatives, negatives) * try_divide(true_positives - new_positives / 2, positives))",
-        "ks_statistic": "max(recall_at - false_positive_rate)",
-        "average_precision": "try_divide(sum(new_positives * precision_at), sum(new_positives))",
+    new_positives, positives, negatives = F.col("new_positives"), F.max("positives"), F.max("negatives")
+    # A double, because the number of pairs outgrows a bigint.
+    wins = F.sum(F.col("new_negatives") * (F.col("true_positives") - new_positives / 2))
+    metrics = {
+        "roc_auc": wins / positives / negatives,
+        "ks_statistic": F.max(F.col("recall_at") - F.col("false_positive_rate")),
+        "average_precision": F.sum(new_positives * F.col("precision_at")) / positives,
     }
-    every_score = rows.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, scores))})) AS score_name")
-    curves = threshold_curves(rows, label, scores).unionByName(every_score, allowMissingColumns=True)
-    both_classes = "max(positives) > 0 AND max(negatives) > 0"
-    return curves.groupBy("score_name").agg(
-        F.expr("zeroifnull(max(positives)) AS positives"),
-        F.expr("zeroifnull(max(negatives)) AS negatives"),
-        *(F.expr(f"if({both_classes}, least({per_threshold[name]}, 1), NULL) AS {name}") for name in METRICS),
+    has_both_classes = (positives > 0) & (negatives > 0)
+    every_score = local_table(rows.sparkSession, [{"score_name": score} for score in scores], "score_name string")
+    return (
+        union_all([threshold_curves(rows, label, scores), every_score])
+        .groupBy("score_name")
+        .agg(
+            or_zero(positives).alias("positives"),
+            or_zero(negatives).alias("negatives"),
+            *(F.when(has_both_classes, F.least(value, F.lit(1.0))).alias(name) for name, value in metrics.items()),
+        )
     )

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lendmill.functions.literals import identifier, literal
+from lendmill.functions.columns import ColumnOrName, any_of, quoted, record
 from lendmill.functions.parsing import parse, tidy
 
 RESCUED = "_rescued_data"
 
-_RESCUED_TEXTS = f"from_json({RESCUED}, 'map<string, string>')"
 
-
-def typed_values(rows: DataFrame, types: Mapping[str, str]) -> dict[str, str]:
-    """For each column of `rows` whose type is not the one in `types`, SQL for its value there, or null."""
+def typed_values(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
+    """For each column whose type is not the one in `types`, its value in that type; null if that loses anything."""
     conversions = {}
     for name, found in rows.dtypes:
-        column, wanted = identifier(name), types.get(name, found)
+        wanted = types.get(name, found)
         if found == wanted:
             continue
+        value = F.col(quoted(name))
         if found == "string":
-            conversions[name] = parse(column, wanted)
+            conversions[name] = parse(value, wanted)
         else:
-            converted = f"try_cast({column} AS {wanted})"
-            conversions[name] = f"if(try_cast({converted} AS {found}) = {column}, {converted}, NULL)"
+            converted = value.try_cast(wanted)
+            conversions[name] = F.when(converted.try_cast(found) == value, converted)
     return conversions
 
 
@@ -36,46 +36,52 @@ def rescue(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     the names of such columns to their original text, and null for a row without any.
     """
     conversions = typed_values(rows, types)
-    misfits = ", ".join(
-        f"{literal(name)}, if({value} IS NULL, CAST({identifier(name)} AS string), NULL)"
-        for name, value in conversions.items()
-    )
-    kept = _as_json(f"map_filter(map({misfits}), (name, text) -> text IS NOT NULL)") if misfits else "string(NULL)"
-    columns = (f"{conversions.get(name, identifier(name))} AS {identifier(name)}" for name in rows.columns)
-    return rows.selectExpr(*columns, f"{kept} AS {RESCUED}")
+    if not conversions:
+        return rows.withColumn(RESCUED, F.lit(None).cast("string"))
+    misfits = {name: F.when(value.isNull(), F.col(quoted(name)).cast("string")) for name, value in conversions.items()}
+    as_json = F.to_json(record(**misfits), {"ignoreNullFields": "true"})
+    return rows.withColumns({**conversions, RESCUED: F.when(F.coalesce(*misfits.values()).isNotNull(), as_json)})
 
 
 def rescued_rows(rows: DataFrame) -> DataFrame:
     """The rows that had at least one value rescued."""
-    return rows.where(f"{RESCUED} IS NOT NULL")
+    return rows.where(F.isnotnull(RESCUED))
+
 
+def rescued_column_names() -> Column:
+    """The names of a row's rescued columns, joined by commas in the table's order."""
+    return F.array_join(F.json_object_keys(RESCUED), ",")
 
-def rescued_column_names() -> str:
-    """SQL for the names of a row's rescued columns, joined by commas in the table's order."""
-    return f"array_join(json_object_keys({RESCUED}), ',')"
+
+def rescued_text(column: str) -> Column:
+    """The text that was sent for a column if it had to be rescued, and otherwise null."""
+    return _rescued_texts()[column]
 
 
 def rescued_values(rows: DataFrame, record_id: str) -> DataFrame:
     """One row per rescued value: `record_id`, `column_name` and `raw_value`."""
-    return rescued_rows(rows).selectExpr(
-        f"{record_id} AS record_id", f"explode({_RESCUED_TEXTS}) AS (column_name, raw_value)"
+    return rescued_rows(rows).select(
+        F.col(record_id).alias("record_id"), F.explode(_rescued_texts()).alias("column_name", "raw_value")
     )
 
 
-def recovered(text: str, data_type: str) -> str:
-    """SQL for the value of a rescued text once its formatting is cleaned up; null if it still does not fit."""
+def recovered(text: ColumnOrName, data_type: str) -> Column:
+    """The value of a rescued text once its formatting is cleaned up; null if it still does not fit."""
     return parse(tidy(text, data_type), data_type)
 
 
 def repair(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Move the recoverable values of the columns in `types` from `_rescued_data` back into their columns."""
-    values = {name: recovered(f"_texts[{literal(name)}]", data_type) for name, data_type in types.items()}
-    is_recovered = " ".join(f"WHEN {literal(name)} THEN {value} IS NOT NULL" for name, value in values.items())
-    replaced = {name: f"coalesce({identifier(name)}, {value})" for name, value in values.items()}
-    replaced[RESCUED] = _as_json(f"map_filter(_texts, (name, text) -> NOT CASE name {is_recovered} ELSE false END)")
-    columns = (f"{replaced.get(name, identifier(name))} AS {identifier(name)}" for name in rows.columns)
-    return rows.selectExpr("*", f"{_RESCUED_TEXTS} AS _texts").selectExpr(*columns)
+    texts = F.col("_texts")
+    values = {name: recovered(texts[name], data_type) for name, data_type in types.items()}
+
+    def stays_rescued(column: Column, _text: Column) -> Column:
+        return ~any_of((column == name) & value.isNotNull() for name, value in values.items())
+
+    repaired = {name: F.coalesce(quoted(name), value) for name, value in values.items()}
+    remaining = F.nullif(F.to_json(F.map_filter(texts, stays_rescued)), F.lit("{}"))
+    return rows.withColumn("_texts", _rescued_texts()).withColumns({**repaired, RESCUED: remaining}).drop("_texts")
 
 
-def _as_json(texts: str) -> str:
-    return f"nullif(to_json({texts}), '{{}}')"
+def _rescued_texts() -> Column:
+    return F.from_json(RESCUED, "map<string, string>")

@@ -1,11 +1,12 @@
 """Sampling and placement that depend on the rows' content alone, not on their order or partitioning.
 
-Exact copies hash alike, so both operators count them first and then deal them out in chunks.
+Exact copies hash alike, so both operators count them first and then deal them out in chunks. A large
+group of copies is thus neither kept or dropped as a whole, nor left to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 10_000
@@ -14,23 +15,25 @@ _DRAW_BITS = 53
 
 def sample_by_content(rows: DataFrame, chance: float, seed: int) -> DataFrame:
     """Keep each row with the probability `chance`; a hash of the row and the seed stands in for the draw."""
-    draw = f"shiftrightunsigned(xxhash64({seed}, {', '.join(rows.columns)}), {64 - _DRAW_BITS}) / {2**_DRAW_BITS}d"
-    chunks = _chunks(rows, f"least(floor(_copies * {chance!r}d + {draw}), _copies)")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 64 - _DRAW_BITS) / 2**_DRAW_BITS
+    copies = F.col("_copies")
+    chunks = _chunks(rows, F.least(F.floor(copies * chance + draw), copies))
     return _unpack(chunks.repartition(*chunks.columns))
 
 
 def place_by_content(rows: DataFrame, partitions: int) -> DataFrame:
     """The same rows in evenly filled, sorted partitions."""
-    chunks = _chunks(rows, "_copies")
+    chunks = _chunks(rows, F.col("_copies"))
     return _unpack(chunks.repartition(partitions, *chunks.columns).sortWithinPartitions(*chunks.columns))
 
 
-def _chunks(rows: DataFrame, wanted: str) -> DataFrame:
+def _chunks(rows: DataFrame, wanted: Column) -> DataFrame:
     """One row per chunk of the `wanted` number of each distinct row's `_copies`; `_left` counts down to the last."""
-    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    starts = f"if({wanted} > 0, sequence({wanted}, 1, -{_COPIES_PER_CHUNK}), NULL)"
-    return counted.selectExpr("* EXCEPT (_copies)", f"explode({starts}) AS _left")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    starts = F.when(wanted > 0, F.sequence(wanted, F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
+    return counted.withColumn("_left", F.explode(starts)).drop("_copies")
 
 
 def _unpack(chunks: DataFrame) -> DataFrame:
-    return chunks.selectExpr("*", f"explode(sequence(1, least(_left, {_COPIES_PER_CHUNK}))) AS _copy").drop("_left", "_copy")
+    size = F.least("_left", F.lit(_COPIES_PER_CHUNK))
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop("_left", "_copy")

@@ -1,25 +1,29 @@
 """Finding keys that are too large for one task, and cutting their rows into ordered segments.
 
 Adaptive execution splits skewed joins but never a window: all rows of a key meet in one task. The
-window operators therefore ask this module first. Both steps work from samples, which decide only how
-evenly the work is spread and never what the result is.
+window operators therefore take a `WindowKey`, which knows the hot keys. Keys and cuts both come from
+samples, which decide only how evenly the work is spread and never what the result is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from lendmill.operators.joins import union_all
-from lendmill.runtime import materialize
+from lendmill.operators.joins import lookup, union_all
+from lendmill.runtime import materialize, shuffle_partitions
 
 # Session setting: the number of rows below which a key is never worth splitting.
 HOT_KEY_ROWS = "spark.lendmill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 SEGMENT = "_segment"
 ROW_ID = "_row_id"
@@ -32,103 +36,157 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """The keys that hold more rows than an average shuffle partition, so fewer than there are partitions.
+class WindowKey:
+    """The `columns` that a window is partitioned by, and the keys to split into pieces of `segment_rows`.
 
-    `predicate` is SQL that is true for their rows and false for all others. `segment_rows` is the size
-    of the pieces to cut them into. The object is falsy if no key is hot.
+    A hash stands for each of those, so null and composite keys need no care; a collision only splits
+    one more key. Use `measure` unless every key is known to be small.
     """
 
-    predicate: str = "false"
+    columns: tuple[str, ...]
+    hot_hashes: tuple[int, ...] = ()
     segment_rows: float = 0.0
 
-    def __bool__(self) -> bool:
-        return self.segment_rows > 0
+    @classmethod
+    def measure(cls, columns: Sequence[str], *tables: DataFrame) -> WindowKey:
+        """Find the keys that hold more of the `tables`' rows than an average shuffle partition would.
+
+        This reads only the key columns, so pass the stored tables that the window's input derives from.
+        """
+        spark = tables[0].sparkSession
+        least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+        partitions = shuffle_partitions(spark)
+        rate = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
+
+        sampled = union_all(table.select(_hash(columns).alias("key_hash")) for table in tables).sample(rate, _SEED)
+        large = sampled.rollup("key_hash").count().where(F.col("count") > rate * least_rows)
+        # Fewer keys than partitions can exceed the average. The rollup's total comes with them, under None.
+        sizes = {key: count / rate for key, count in large.orderBy(F.desc("count")).take(partitions + 1)}
+        task_rows = max(least_rows, sizes.pop(None, 0) / partitions)
+        hot = tuple(key for key, size in sizes.items() if size > task_rows)
+        return cls(tuple(columns), hot, task_rows / _SEGMENTS_PER_PARTITION)
+
+    @classmethod
+    def whole_table(cls, table: DataFrame) -> WindowKey:
+        """The key of a window over all rows of a stored table, which is always split."""
+        segments = shuffle_partitions(table.sparkSession) * _SEGMENTS_PER_PARTITION
+        return cls((), (0,), max(table.count() / segments, 1))
 
+    @property
+    def is_skewed(self) -> bool:
+        return bool(self.hot_hashes)
 
-NO_HOT_KEYS = HotKeys()
+    @cached_property
+    def is_hot(self) -> Column:
+        return _hash(self.columns).isin(*self.hot_hashes)
 
+    @cached_property
+    def hot_index(self) -> Column:
+        """The position of a row's key in `hot_hashes`; null unless it is hot."""
+        position = F.array_position(F.lit(list(self.hot_hashes)), _hash(self.columns))
+        return F.when(self.is_hot, position.cast("int") - 1)
 
-@dataclass(frozen=True)
-class Segmented:
-    """Rows with a `SEGMENT` column that never falls along `order` within a key."""
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by the key up front, so that finer groupings and the window share that one shuffle.
 
-    rows: DataFrame
-    order: tuple[str, ...]
-    hot: HotKeys
+        With hot keys the rows stay as they are, and those groupings shrink them before any shuffle.
+        """
+        return rows if self.is_skewed else rows.repartition(*self.columns)
 
-    @property
-    def hot_rows(self) -> DataFrame:
-        return self.rows.where(self.hot.predicate)
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows if there are hot keys, because splitting those reads the window's input repeatedly."""
+        return materialize(rows) if self.is_skewed else rows
 
+    def join(self, rows: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
+        """`lookup` for the output of a window, on the window's own shuffle unless there are hot keys."""
+        if self.is_skewed:
+            return lookup(rows, dimension, self.columns, how)
+        return rows.join(dimension, list(self.columns), how)
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate the keys' sizes in one pass over the key columns. Without `keys`, all rows share one key."""
-    conf = rows.sparkSession.conf
-    least_rows = int(conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    if not keys:
-        return HotKeys("true", max(rows.count() / partitions / _SEGMENTS_PER_PARTITION, 1))
 
-    # A hash stands for the key, so that null and composite keys need no care; a collision only splits one more key.
-    key_hash = f"xxhash64({', '.join(keys)})"
-    rate = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
-    sampled = rows.selectExpr(f"{key_hash} AS key_hash").sample(rate, _SEED).rollup("key_hash").count()
-    sizes = {key: count / rate for key, count in sampled.orderBy(F.desc("count")).limit(partitions + 1).collect()}
-    limit = max(least_rows, sizes.pop(None, 0) / partitions)
-    hot = [f"{key}L" for key, size in sizes.items() if size > limit]
-    if not hot:
-        return NO_HOT_KEYS
-    return HotKeys(f"({key_hash} IN ({', '.join(hot)}))", limit / _SEGMENTS_PER_PARTITION)
+def _hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*columns) if columns else F.lit(0)
 
 
-def find_hot_keys_among(sources: Iterable[DataFrame | None], keys: Sequence[str]) -> HotKeys:
-    """Search the `sources` that exist, which is a scan, in place of rows that take a shuffle to derive from them."""
-    return find_hot_keys(union_all(source.selectExpr(*keys) for source in sources if source is not None), keys)
+@dataclass(frozen=True)
+class Cuts:
+    """For each hot key, ascending values of `data_type` in their JSON form, which divide its rows into ranges."""
+
+    key: WindowKey
+    data_type: DataType
+    per_key: Sequence[Sequence[Any]]
+
+    @classmethod
+    def sample(cls, rows: DataFrame, key: WindowKey, place: Column) -> Cuts:
+        """The `place` of the last row of each segment: a few per shuffle partition, however many rows there are."""
+        rate = min(1.0, _SAMPLES_PER_SEGMENT / key.segment_rows)
+        stride = max(1, round(rate * key.segment_rows))
+        places = rows.where(key.is_hot).select(key.hot_index.alias("index"), place.alias("place"))
+        picked = (
+            places.sample(rate, _SEED)
+            .withColumn("position", F.row_number().over(Window.partitionBy("index").orderBy("place")))
+            .where(F.col("position") % stride == 0)
+            .select("index", "position", F.to_json(F.array("place"), _JSON_OPTIONS))
+        )
+        per_key: list[list[Any]] = [[] for _ in key.hot_hashes]
+        for index, _, cut in sorted(picked.collect()):
+            per_key[index] += json.loads(cut)
+        return cls(key, places.schema["place"].dataType, per_key)
 
+    @property
+    def are_distinct(self) -> bool:
+        """A cut that repeats reveals a run of tied rows longer than a segment."""
+        return all(one != other for cuts in self.per_key for one, other in pairwise(cuts))
 
-def segment(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Segmented | None:
-    """Cut the rows of hot keys into ranges of `order` of similar size; None if nothing needs cutting.
+    def locate(self, rows: DataFrame, place: Column, name: str) -> DataFrame:
+        """Add the column `name` with the range that `place` falls in: the number of the key's cuts below it.
 
-    Pass `hot` to reuse an earlier search, or one made on a cheaper table with the same keys.
-    """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
-    if not hot:
-        return None
-    # A cut that repeats reveals a run of tied rows longer than a segment, which takes more columns to part.
-    for cut_by in dict.fromkeys((tuple(order[:1]), tuple(order))):
-        cuts = _sample_cuts(rows, keys, cut_by, hot)
-        if len(set(cuts)) == len(cuts):
-            break
-    else:
-        # Exact copies: only a stored id parts them in a way that every later pass and retried task agrees on.
-        rows = materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
-        order = cut_by = (*order, ROW_ID)
-        cuts = _sample_cuts(rows, keys, cut_by, hot)
-    if not cuts:
-        return None
-    place = F.struct(*keys, *cut_by)
-    cut_list = ArrayType(rows.select(place).schema[0].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_list, _JSON_OPTIONS))
-    number = F.when(F.expr(hot.predicate), _count_below(sorted_cuts, len(cuts), place)).otherwise(0)
-    return Segmented(rows.withColumn(SEGMENT, number), tuple(order), hot)
+        This is a binary search with one projection per level of the tree, which unlike a lambda stays
+        in generated code.
+        """
+        rows = rows.withColumns({name: F.lit(0), "_hot_index": self.key.hot_index})
+        for level in reversed(range(max(map(len, self.per_key)).bit_length())):
+            pivots = constant_table([cuts[2**level - 1 :: 2 ** (level + 1)] for cuts in self.per_key], self.data_type)
+            pivot = F.get(F.get(pivots, "_hot_index"), name)
+            rows = rows.withColumn(name, F.shiftleft(name, 1) + F.when(pivot < place, 1).otherwise(0))
+        return rows.drop("_hot_index")
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> list[str]:
-    """The last (key, order) of each segment as JSON: a few per shuffle partition, however many rows there are."""
-    rate = min(1.0, _SAMPLES_PER_SEGMENT / hot.segment_rows)
-    stride = max(1, round(rate * hot.segment_rows))
-    sampled = rows.where(hot.predicate).select(*keys, *order).sample(rate, _SEED)
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    cuts = sampled.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("cut"), position.alias("position"))
-    return [row.cut for row in cuts.where(f"position % {stride} = 0").collect()]
+def constant_table(values: Sequence[Sequence[Any]], data_type: DataType) -> Column:
+    """Lists of values in their JSON form as one constant, which Spark parses once when it plans the query."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(ArrayType(data_type)), _JSON_OPTIONS)
 
 
-def _count_below(sorted_values: Column, size: int, value: Column) -> Column:
-    """How many of the `size` sorted values are below `value`, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+@dataclass(frozen=True)
+class Segmented:
+    """Rows with a `SEGMENT` number that never falls along `order` within a key, and is 0 unless the key is hot.
+
+    `ends` has the value of the first column of `order` in the last row of each segment.
+    """
+
+    rows: DataFrame
+    order: tuple[str, ...]
+    ends: Cuts
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, found + step - 1) < value, found + step).otherwise(found)
+    @property
+    def hot_rows(self) -> DataFrame:
+        return self.rows.where(self.ends.key.is_hot)
 
-    return F.aggregate(steps, F.lit(0), advance)
+
+def segment(rows: DataFrame, key: WindowKey, order: Sequence[str]) -> Segmented | None:
+    """Cut the rows of hot keys into ranges of `order` of similar size; None without hot keys."""
+    if not key.is_skewed:
+        return None
+    leading = order[0]
+    ends = Cuts.sample(rows, key, F.col(leading))
+    if ends.are_distinct:
+        return Segmented(ends.locate(rows, F.col(leading), SEGMENT), tuple(order), ends)
+
+    cuts = Cuts.sample(rows, key, F.struct(*order))
+    if not cuts.are_distinct:
+        # Exact copies: only a stored id parts them in a way that every later pass and retried task agrees on.
+        rows = materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
+        order = (*order, ROW_ID)
+        cuts = Cuts.sample(rows, key, F.struct(*order))
+    ends = Cuts(key, ends.data_type, [[cut.get(leading) for cut in of_key] for of_key in cuts.per_key])
+    return Segmented(cuts.locate(rows, F.struct(*order), SEGMENT), tuple(order), ends)

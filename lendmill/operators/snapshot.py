@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.functions.clock import moment
+from lendmill.functions.columns import all_of
 from lendmill.functions.keys import surrogate_key
-from lendmill.functions.literals import literal
 
 
 def open_versions(snapshot: DataFrame) -> DataFrame:
@@ -23,23 +24,25 @@ def merge_snapshot(
     """The snapshot after a run that saw `present`, one row per `key`; `stored` is None on the first run.
 
     A new key opens a version. A change in a `tracked` column closes the open version and opens another.
-    Other changes and missing keys alter nothing, and neither does repeating this or an earlier run.
+    Other changes and missing keys alter nothing, and neither does a run that is not later than the open version.
     """
-    now = literal(run_time)
-    candidates = present.selectExpr(
-        f"{surrogate_key(key, now)} AS scd_id", "*", f"{now} AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to"
+    now = moment(run_time)
+    candidates = present.select(
+        surrogate_key(key, now).alias("scd_id"),
+        "*",
+        now.alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     )
     if stored is None:
         return candidates
     pairs = (
         open_versions(stored)
-        .selectExpr(key, "struct(*) AS old")
-        .join(candidates.selectExpr(key, "struct(*) AS new"), key, "full")
+        .select(key, F.struct("*").alias("old"))
+        .join(candidates.select(key, F.struct("*").alias("new")), key, "full")
     )
-    unchanged = " AND ".join(f"old.{column} <=> new.{column}" for column in tracked)
     old, new = F.col("old"), F.col("new")
-    versions = F.when(
-        F.expr(f"old.valid_from < new.valid_from AND NOT ({unchanged})"),
-        F.array(old.withField("valid_to", new["valid_from"]), new),
-    ).otherwise(F.array(F.coalesce(old, new)))
+    is_unchanged = all_of(old[name].eqNullSafe(new[name]) for name in tracked)
+    is_superseded = (old["valid_from"] < new["valid_from"]) & ~is_unchanged
+    closed_and_opened = F.array(old.withField("valid_to", now), new)
+    versions = F.when(is_superseded, closed_and_opened).otherwise(F.array(F.coalesce(old, new)))
     return stored.where("valid_to IS NOT NULL").unionByName(pairs.select(F.inline(versions)))

@@ -6,139 +6,67 @@ Rows and facts are merged into one time line per key instead and read off in a s
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
+from lendmill.functions.clock import moment
+from lendmill.functions.columns import all_of
 from lendmill.operators.joins import union_all
-from lendmill.operators.skew import HotKeys, find_hot_keys
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.windows import Fold, running, with_neighbours
 
+VALIDITY = ("valid_from", "valid_to", "is_current")
+
+_IS_ROW = "_is_row"
+
 
 def aggregate_as_of(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    row_time: str,
-    fact_time: str,
-    folds: Mapping[str, Fold],
-    hot: HotKeys | None = None,
+    rows: DataFrame, facts: DataFrame, key: WindowKey, row_time: str, fact_time: str, folds: Mapping[str, Fold]
 ) -> DataFrame:
     """Add to each row the `folds` of its key's facts up to and including its time; null without facts.
 
-    The two times are SQL expressions of one type. Facts with a null key or time count for nobody.
+    The two time columns have one type. Facts with a null key or time count for nobody.
     """
-    usable = facts.where(" AND ".join(f"({column}) IS NOT NULL" for column in (*keys, fact_time)))
+    usable = facts.where(all_of(map(F.isnotnull, (*key.columns, fact_time))))
     time_line = union_all(
-        [
-            rows.selectExpr("*", f"{row_time} AS _time", "true AS _is_row"),
-            usable.selectExpr(*keys, *folds, f"{fact_time} AS _time", "false AS _is_row"),
-        ]
+        [rows.withColumn(_IS_ROW, F.lit(True)), usable.select(*key.columns, F.col(fact_time).alias(row_time), *folds)]
     )
-    return running(time_line, keys, ["_time", "_is_row"], folds, hot).where("_is_row").drop("_time", "_is_row")
+    return running(time_line, key, [row_time, _IS_ROW], folds).where(_IS_ROW).drop(_IS_ROW)
 
 
 def join_as_of(
     rows: DataFrame,
     states: DataFrame,
-    keys: Sequence[str],
+    key: WindowKey,
     row_time: str,
     state_order: Sequence[str],
     columns: Sequence[str],
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each row the `columns` of the state in force at its time; null before the first state.
 
     `state_order` starts with the time from which a state holds; its other columns break ties.
     """
-    fields = ", ".join(dict.fromkeys((*state_order, *columns)))
-    facts = states.selectExpr(*keys, f"{state_order[0]} AS _since", f"struct({fields}) AS _state")
-    joined = aggregate_as_of(rows, facts, keys, row_time, "_since", {"_state": F.max}, hot)
-    return joined.selectExpr("* EXCEPT (_state)", *(f"_state.{column} AS {column}" for column in columns))
-
-
-@dataclass(frozen=True)
-class TrailingSum:
-    """The sum of `value`, an integer or decimal, over the rows aged `youngest` to `oldest`, both included."""
-
-    value: str
-    oldest: int
-    youngest: int = 0
-
-
-def trailing_sums(
-    rows: DataFrame, keys: Sequence[str], time: str, sums: Mapping[str, TrailingSum], hot: HotKeys | None = None
-) -> DataFrame:
-    """Add sums over each row's recent past, 0 where it is empty. Keys and the bigint column `time` are never null.
-
-    A sliding frame makes Spark add up the whole frame again for every row, which is quadratic for a
-    busy key. Each sum is taken as the difference of two running totals instead.
-    """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
-    if hot:
-        cold = _trailing_sums_in_place(rows.where(f"NOT {hot.predicate}"), keys, time, sums)
-        return cold.unionByName(trailing_sums_by_sweep(rows.where(hot.predicate), keys, time, sums, hot))
-    return _trailing_sums_in_place(rows, keys, time, sums)
-
-
-def _trailing_sums_in_place(
-    rows: DataFrame, keys: Sequence[str], time: str, sums: Mapping[str, TrailingSum]
-) -> DataFrame:
-    in_time = Window.partitionBy(*keys).orderBy(time)
-
-    def aged_at_least(age: int, value: str):
-        return F.zeroifnull(F.expr(f"sum({value})").over(in_time.rangeBetween(Window.unboundedPreceding, -age)))
-
-    return rows.withColumns(
-        {
-            name: aged_at_least(frame.youngest, frame.value) - aged_at_least(frame.oldest + 1, frame.value)
-            for name, frame in sums.items()
-        }
-    )
-
-
-def trailing_sums_by_sweep(
-    rows: DataFrame, keys: Sequence[str], time: str, sums: Mapping[str, TrailingSum], hot: HotKeys
-) -> DataFrame:
-    """`trailing_sums` for rows of hot keys, whose frames reach across tasks.
-
-    Each row adds its value to the key's time line when it enters a frame and takes it off when it
-    leaves, so a frame's sum is the balance of that time line, which can be cut anywhere.
-    """
-    changes_at_age: dict[int, dict[str, str]] = defaultdict(dict)
-    for name, frame in sums.items():
-        changes_at_age[frame.youngest][name] = frame.value
-        changes_at_age[frame.oldest + 1][name] = f"-({frame.value})"
-    entries = ", ".join(
-        f"struct({time} + {age} AS _at, {', '.join(f'{changes.get(name, 0)} AS {name}' for name in sums)})"
-        for age, changes in changes_at_age.items()
-    )
-    ledger = rows.selectExpr(*keys, f"inline(array({entries}))")
-    balances = aggregate_as_of(rows, ledger, keys, time, "_at", dict.fromkeys(sums, F.sum), hot)
-    return balances.withColumns({name: F.zeroifnull(name) for name in sums})
+    facts = states.withColumn("_state", F.struct(*dict.fromkeys((*state_order, *columns))))
+    joined = aggregate_as_of(rows, facts, key, row_time, state_order[0], {"_state": F.max})
+    return joined.withColumns({name: F.col("_state")[name] for name in columns}).drop("_state")
 
 
-def with_validity(
-    changes: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
-) -> DataFrame:
+def with_validity(changes: DataFrame, key: WindowKey, order: Sequence[str]) -> DataFrame:
     """Turn changes into the versions of a slowly changing dimension.
 
     `order` starts with the time of the change, which is never null. A version holds from that time
     (`valid_from`) until the key's next change (`valid_to`); the last stays open and `is_current`.
     """
-    versions = with_neighbours(
-        changes, keys, order, lambda window: {"valid_to": F.lead(order[0]).over(window)}, after=1, hot=hot
-    )
-    return versions.selectExpr("*", f"{order[0]} AS valid_from", "valid_to IS NULL AS is_current")
+    time = order[0]
+    versions = with_neighbours(changes, key, order, lambda window: {"valid_to": F.lead(time).over(window)}, after=1)
+    return versions.withColumns({"valid_from": F.col(time), "is_current": F.isnull("valid_to")})
 
 
 def versions_at(versions: DataFrame, times: Sequence[datetime]) -> DataFrame:
     """The versions that were valid at each of `times`, with that time as the first column, `as_of`."""
-    moments = ", ".join(literal(time) for time in sorted(set(times)))
-    candidates = versions.selectExpr(f"explode(CAST(array({moments}) AS array<timestamp_ntz>)) AS as_of", "*")
+    moments = F.array(*map(moment, sorted(set(times)))).cast("array<timestamp_ntz>")
+    candidates = versions.select(F.explode(moments).alias("as_of"), "*")
     return candidates.where("valid_from <= as_of AND (valid_to IS NULL OR as_of < valid_to)")

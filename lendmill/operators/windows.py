@@ -12,71 +12,57 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendmill.operators.skew import ROW_ID, SEGMENT, HotKeys, Segmented, segment
+from lendmill.operators.joins import union_all
+from lendmill.operators.skew import ROW_ID, SEGMENT, Segmented, WindowKey, segment
 
 # An aggregate that gives the same result when applied to its own partial results: F.sum, F.min or F.max.
 Fold = Callable[[str], Column]
+# From an ordered window to the columns to compute over it, by name.
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
-_OWN = "_own"
+_IS_OWN = "_is_own"
 
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    folds: Mapping[str, Fold],
-    hot: HotKeys | None = None,
-) -> DataFrame:
+def running(rows: DataFrame, key: WindowKey, order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """Replace each column named in `folds` by its aggregate over the key's rows up to and including this one."""
 
     def folded(window: WindowSpec, last_row: int = Window.currentRow) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, last_row)
         return {name: fold(name).over(frame) for name, fold in folds.items()}
 
-    split = segment(rows, keys, order, hot)
+    split = segment(rows, key, order)
     if split is None:
-        return rows.withColumns(folded(Window.partitionBy(*keys).orderBy(*order)))
-    per_segment = split.hot_rows.groupBy(*keys, SEGMENT).agg(*(fold(name).alias(name) for name, fold in folds.items()))
-    brought_forward = per_segment.withColumns(folded(Window.partitionBy(*keys).orderBy(SEGMENT), last_row=-1))
-    return _over_segments(split, keys, [brought_forward], (_OWN, *split.order), folded)
+        return rows.withColumns(folded(Window.partitionBy(*key.columns).orderBy(*order)))
+    partials = (fold(name).alias(name) for name, fold in folds.items())
+    per_segment = split.hot_rows.groupBy(*key.columns, SEGMENT).agg(*partials)
+    brought_forward = per_segment.withColumns(folded(Window.partitionBy(*key.columns).orderBy(SEGMENT), last_row=-1))
+    return _over_segments(split, key, [brought_forward], (_IS_OWN, *split.order), folded)
+
+
+def numbered(rows: DataFrame, key: WindowKey, order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1, as the bigint column `name`."""
+    return running(rows.withColumn(name, F.lit(1)), key, order, {name: F.sum})
 
 
 def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    *,
-    before: int = 0,
-    after: int = 0,
-    hot: HotKeys | None = None,
+    rows: DataFrame, key: WindowKey, order: Sequence[str], columns: WindowColumns, *, before: int = 0, after: int = 0
 ) -> DataFrame:
     """Add window columns that look at most `before` rows back and `after` rows ahead within the key.
 
-    `columns` receives the ordered window and returns the new columns, such as `lag`, `lead` or an
-    aggregate over a frame within that reach.
+    They can be `lag`, `lead`, or an aggregate over a frame within that reach.
     """
-    split = segment(rows, keys, order, hot)
+    split = segment(rows, key, order)
     if split is None:
-        return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
+        return rows.withColumns(columns(Window.partitionBy(*key.columns).orderBy(*order)))
     reaches = ((before, F.asc, F.desc), (after, F.desc, F.asc))
-    borrowed = [_edge_rows(split, keys, reach, onward, backward) for reach, onward, backward in reaches if reach]
-    return _over_segments(split, keys, borrowed, split.order, columns)
+    borrowed = [_edge_rows(split, key, reach, onward, backward) for reach, onward, backward in reaches if reach]
+    return _over_segments(split, key, borrowed, split.order, columns)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], hot: HotKeys | None = None
-) -> DataFrame:
+def with_previous(rows: DataFrame, key: WindowKey, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add the struct `previous` with the `columns` of the key's row before; null for its first row."""
-    previous = F.expr(f"lag(struct({', '.join(columns)}))")
-    return with_neighbours(rows, keys, order, lambda window: {"previous": previous.over(window)}, before=1, hot=hot)
-
-
-def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, hot: HotKeys | None = None
-) -> DataFrame:
-    """Number each key's rows from 1 as a bigint; without keys, the whole table's."""
-    return running(rows.withColumn(name, F.lit(1).cast("bigint")), keys, order, {name: F.sum}, hot)
+    previous = F.lag(F.struct(*columns))
+    return with_neighbours(rows, key, order, lambda window: {"previous": previous.over(window)}, before=1)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -85,34 +71,29 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Spark turns this filter into a group limit that runs before the shuffle, so every task sends one
     row per key and a hot key needs no splitting.
     """
-    newest_first = ", ".join(f"{column} DESC" for column in order)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first}) AS _recency"
-    return rows.selectExpr("*", rank).where("_recency = 1").drop("_recency")
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
 def _edge_rows(
-    split: Segmented, keys: Sequence[str], reach: int, onward: Callable[[str], Column], backward: Callable[[str], Column]
+    split: Segmented, key: WindowKey, reach: int, onward: Callable[[str], Column], backward: Callable[[str], Column]
 ) -> DataFrame:
-    """The last `reach` rows of each segment going onward, relabelled for the segments that can see them."""
-    from_the_edge = Window.partitionBy(*keys, SEGMENT).orderBy(*map(backward, split.order))
-    edges = split.hot_rows.withColumn("_depth", F.row_number().over(from_the_edge)).where(f"_depth <= {reach}")
-    along_the_key = Window.partitionBy(*keys).orderBy(*map(onward, split.order)).rowsBetween(1, reach)
-    seen_from = edges.withColumn("_viewers", F.collect_set(SEGMENT).over(along_the_key))
-    return seen_from.withColumn(SEGMENT, F.explode(F.array_remove("_viewers", F.col(SEGMENT)))).drop(
-        "_depth", "_viewers"
+    """The last `reach` rows of each hot segment going onward, relabelled for the segments that can see them."""
+    from_the_edge = Window.partitionBy(SEGMENT, *key.columns).orderBy(*map(backward, split.order))
+    along_the_key = Window.partitionBy(*key.columns).orderBy(*map(onward, split.order)).rowsBetween(1, reach)
+    return (
+        split.hot_rows.withColumn("_depth", F.row_number().over(from_the_edge))
+        .where(F.col("_depth") <= reach)
+        .withColumn("_viewers", F.collect_set(SEGMENT).over(along_the_key))
+        .withColumn(SEGMENT, F.explode(F.array_remove("_viewers", F.col(SEGMENT))))
+        .drop("_depth", "_viewers")
     )
 
 
 def _over_segments(
-    split: Segmented,
-    keys: Sequence[str],
-    context: Sequence[DataFrame],
-    order: Sequence[str],
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    split: Segmented, key: WindowKey, context: Sequence[DataFrame], order: Sequence[str], columns: WindowColumns
 ) -> DataFrame:
     """Evaluate `columns` per segment over its own rows and the `context` rows labelled for it."""
-    rows = split.rows.withColumn(_OWN, F.lit(True))
-    for extra in context:
-        rows = rows.unionByName(extra.withColumn(_OWN, F.lit(False)), allowMissingColumns=True)
-    window = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
-    return rows.withColumns(columns(window)).where(_OWN).drop(_OWN, SEGMENT, ROW_ID)
+    rows = union_all([split.rows.withColumn(_IS_OWN, F.lit(True)), *context])
+    window = Window.partitionBy(SEGMENT, *key.columns).orderBy(*order)
+    return rows.withColumns(columns(window)).where(_IS_OWN).drop(_IS_OWN, SEGMENT, ROW_ID)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
 from lendmill.marts import kpis, loans, products, servicing
 from lendmill.marts.customers import snapshot_customers
 from lendmill.marts.transactions import transaction_facts
@@ -21,6 +21,7 @@ from lendmill.quality import expectations, suites
 from lendmill.quality.rules import all_violations
 from lendmill.runtime import concurrently, in_parallel
 from lendmill.sources import entities
+from lendmill.sources.ingest import row_counts
 from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import GOLD, INTERMEDIATE, SILVER, Warehouse
 
@@ -57,11 +58,8 @@ def build_warehouse(warehouse: Warehouse, staging: Staging, as_of: datetime) ->
         lambda: _build_violations(warehouse, staging, as_of),
     )
     return union_all(
-        warehouse.read(layer, name).selectExpr(
-            f"{literal(layer)} AS layer", f"{literal(name)} AS table_name", "count(*) AS row_count"
-        )
+        row_counts({name: warehouse.read(layer, name) for name in names}).select(F.lit(layer).alias("layer"), "*")
         for layer, names in TABLES.items()
-        for name in names
     )
 
 
@@ -76,7 +74,7 @@ def _build_transactions(warehouse: Warehouse, staging: Staging) -> None:
     table = warehouse.table(SILVER, "fct_transactions")
     draft = table.draft(transaction_facts(staging[entities.TRANSACTIONS]))
     draft.rows.createOrReplaceTempView(suites.FEATURES_MODEL)
-    expectations.gate(warehouse, suites.FEATURE_RESULTS, suites.FEATURE_SUITE, lambda _: draft.rows)
+    expectations.gate(warehouse, suites.FEATURE_RESULTS, suites.feature_suite(), lambda _: draft.rows)
     facts = table.publish(draft)
     warehouse.expose(SILVER, "fct_transactions")
     warehouse.publish(GOLD, "kpi_fraud_incidence", kpis.fraud_incidence(facts))
@@ -84,7 +82,7 @@ def _build_transactions(warehouse: Warehouse, staging: Staging) -> None:
 
 def _build_loans(warehouse: Warehouse, staging: Staging, as_of: datetime) -> None:
     def write_dimension() -> DataFrame:
-        dimension = loans.loan_dimension(staging[entities.LOAN_CHANGES], loans.staged_terms(staging))
+        dimension = loans.loan_dimension(staging[entities.LOAN_CHANGES], loans.loan_terms(staging))
         return warehouse.publish(SILVER, "dim_loan_account", dimension).where("is_current")
 
     def write_snapshot() -> DataFrame:

@@ -1,4 +1,4 @@
-"""The warehouse build straight from a folder of extracts."""
+"""The warehouse build as a single job. For `source` and `target`, see `lendmill.catalog`."""
 
 from __future__ import annotations
 
@@ -12,6 +12,6 @@ from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import Warehouse
 
 
-def warehouse_build(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Test the sources and build all 14 tables into a scratch warehouse; report each table's size."""
-    return build_warehouse(Warehouse.scratch(spark), Staging.over_extracts(spark, source), as_of)
+def warehouse_build(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+    """Test the sources, build all 14 tables of the warehouse, and report each table's size."""
+    return build_warehouse(Warehouse.open(spark, target), Staging.open(spark, source, inspect=True), as_of)

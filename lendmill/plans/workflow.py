@@ -9,13 +9,15 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lendmill.files import Journal
 from lendmill.ml import jobs
 from lendmill.ml.models import DELINQUENCY, FRAUD
 from lendmill.plans.build import build_warehouse
 from lendmill.runtime import concurrently, local_table
-from lendmill.sources.files import Journal
 from lendmill.sources.ingest import ingest_all
+from lendmill.sources.raw import Bronze
 from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import LAYERS, Warehouse
 
@@ -91,7 +93,7 @@ class Workflow:
         warehouse = self.warehouse
         return {
             "ingest": lambda: _total(ingest_all(warehouse, self.landing)),
-            "build": lambda: _total(build_warehouse(warehouse, Staging.over_bronze(warehouse), self.as_of)),
+            "build": lambda: _total(build_warehouse(warehouse, Staging(Bronze(warehouse)), self.as_of)),
             "train_fraud_model": lambda: jobs.train(warehouse, FRAUD).test_rows,
             "train_delinquency_model": lambda: jobs.train(warehouse, DELINQUENCY).test_rows,
             "score_fraud": lambda: jobs.score(warehouse, FRAUD).count(),
@@ -108,4 +110,4 @@ class Workflow:
 
 
 def _total(tables: DataFrame) -> int:
-    return tables.selectExpr("sum(row_count)").first()[0]
+    return tables.select(F.sum("row_count")).first()[0]

@@ -2,159 +2,166 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.clock import micros, whole_seconds
-from lendmill.functions.literals import labels_where, literal, one_of
-from lendmill.functions.parsing import parse
+from lendmill.functions.clock import micros, moment, whole_seconds
+from lendmill.functions.columns import any_of, as_rows, labels_where, or_zero, record
 from lendmill.marts.behaviour import FEATURES, INPUTS, UNROUNDED_RATIO, with_behaviour
-from lendmill.marts.loans import STATE_FIELDS
+from lendmill.marts.loans import LOAN, STATE_FIELDS
 from lendmill.operators.joins import union_all
-from lendmill.operators.skew import find_hot_keys
+from lendmill.operators.rescue import rescued_text
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.windows import with_previous
+from lendmill.quality.expectations import ExpectationError
 from lendmill.sources.entities import CHANGE_ORDER
-from lendmill.sources.staging import SOURCE_SUFFIX
-
-# Gives the raw table of a name.
-Tables = Callable[[str], DataFrame]
+from lendmill.sources.raw import RECORD_TIMES, RawTables
+from lendmill.sources.staging import SOURCE_SUFFIX, MissingColumnsError
 
 # Half a paisa, and a little more for the error of adding doubles.
 AMOUNT_TOLERANCE = 0.005 + 5e-7
 RATIO_TOLERANCE = 0.0001
 
 
-def freshness(tables: Tables, record_times: Mapping[str, str], as_of: datetime) -> DataFrame:
-    """For each table in `record_times`, its size, its newest record by that column, and that record's age."""
+def freshness(raw: RawTables, as_of: datetime) -> DataFrame:
+    """For each source table, its size, when its newest row was recorded, and how long before `as_of` that was."""
     newest = union_all(
-        tables(name).selectExpr(
-            f"{literal(name)} AS table_name", "count(*) AS row_count", f"max({column}) AS newest_record_at"
+        raw.table(name).select(
+            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.max(time).alias("newest_record_at")
         )
-        for name, column in record_times.items()
+        for name, time in RECORD_TIMES.items()
     )
-    now, then = (whole_seconds(micros(time)) for time in (literal(as_of), "newest_record_at"))
-    return newest.selectExpr("*", f"{now} - {then} AS age_seconds")
+    age = whole_seconds(micros(moment(as_of))) - whole_seconds(micros("newest_record_at"))
+    return newest.withColumn("age_seconds", age)
+
+
+def require_fresh(raw: RawTables, as_of: datetime, max_age: timedelta) -> None:
+    """Raise `ExpectationError` if a source table is empty or has recorded nothing within `max_age`."""
+    is_stale = F.isnull("age_seconds") | (F.col("age_seconds") > max_age.total_seconds())
+    if stale := sorted(row.table_name for row in freshness(raw, as_of).where(is_stale).collect()):
+        raise ExpectationError(f"Nothing was recorded within {max_age} in {', '.join(stale)}.")
 
 
-def unaccepted_values(tables: Tables, accepted: Mapping[tuple[str, str], Sequence[str]]) -> DataFrame:
+def unaccepted_values(raw: RawTables, accepted: Mapping[tuple[str, str], Sequence[str]]) -> DataFrame:
     """How often each non-null value occurs that is not `accepted` for its table and column."""
+    report = ("table_name", "column_name", "bad_value")
     strays = union_all(
-        tables(table)
-        .where(f"NOT {one_of(column, values)}")
-        .selectExpr(f"{literal(table)} AS table_name", f"{literal(column)} AS column_name", f"{column} AS bad_value")
+        raw.table(table).where(~F.col(column).isin(*values)).select(F.lit(table), F.lit(column), column).toDF(*report)
         for (table, column), values in accepted.items()
     )
-    return strays.groupBy(*strays.columns).agg(F.expr("count(*) AS row_count"))
+    return strays.groupBy(*report).agg(F.count("*").alias("row_count"))
 
 
-def orphan_counts(tables: Tables, relationships: Mapping[tuple[str, str], Sequence[str]]) -> DataFrame:
+def orphan_counts(raw: RawTables, relationships: Mapping[tuple[str, str], Sequence[str]]) -> DataFrame:
     """For each child table of each parent, its rows with a key, and the rows and keys that the parent lacks.
 
     A parent's keys and all its children's are counted in one aggregate, so there is no join to skew.
     """
-    return union_all(_orphans_of(tables, *parent, children) for parent, children in relationships.items())
+    return union_all(_orphans_of(raw, parent, key, children) for (parent, key), children in relationships.items())
 
 
-def _orphans_of(tables: Tables, parent: str, column: str, children: Sequence[str]) -> DataFrame:
-    keys = union_all(
-        tables(name).selectExpr(column, f"{number} AS side") for number, name in enumerate((parent, *children))
+def _orphans_of(raw: RawTables, parent: str, key: str, children: Sequence[str]) -> DataFrame:
+    tables = dict(enumerate((parent, *children)))
+    rows_per_key = (
+        union_all(raw.table(name).select(key, F.lit(number).alias("table")) for number, name in tables.items())
+        .where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(*(F.count_if(F.col("table") == number).alias(name) for number, name in tables.items()))
     )
-    per_key = (
-        keys.where(f"{column} IS NOT NULL")
-        .groupBy(column)
-        .agg(
-            F.expr("min(side) > 0 AS is_orphan"),
-            *(F.expr(f"count_if(side = {number}) AS {child}") for number, child in enumerate(children, start=1)),
+
+    def summary(child: str) -> Column:
+        orphans = F.when(F.col(parent) == 0, F.col(child))
+        return record(
+            child_table=child,
+            column_name=key,
+            parent_table=parent,
+            checked_rows=or_zero(F.sum(child)),
+            orphan_rows=or_zero(F.sum(orphans)),
+            orphan_keys=F.count_if(orphans > 0),
         )
-    )
-    results = ", ".join(
-        f"struct({literal(child)} AS child_table, {literal(column)} AS column_name, {literal(parent)} AS parent_table, "
-        f"zeroifnull(sum({child})) AS checked_rows, zeroifnull(sum(if(is_orphan, {child}, 0))) AS orphan_rows, "
-        f"count_if(is_orphan AND {child} > 0) AS orphan_keys)"
-        for child in children
-    )
-    return per_key.selectExpr(f"inline(array({results}))")
 
+    return rows_per_key.select(as_rows(map(summary, children)))
 
-def bureau_profile(raw_pulls: DataFrame) -> DataFrame:
-    """Per bureau, busiest first, the volume and score range of the reports as they were sent."""
+
+def bureau_profile(rescued_pulls: DataFrame) -> DataFrame:
+    """Per bureau, busiest first, the number of reports, their range of scores, and how many lack a usable one."""
+    is_unreadable = rescued_text("cibil_score").isNotNull()
     return (
-        raw_pulls.selectExpr("bureau_name", "cibil_score AS sent", f"{parse('cibil_score', 'int')} AS score")
-        .groupBy("bureau_name")
+        rescued_pulls.groupBy("bureau_name")
         .agg(
-            F.expr("count(*) AS pull_count"),
-            F.expr("min(score) AS min_score"),
-            F.expr("max(score) AS max_score"),
-            F.expr("count(*) - count(sent) AS null_scores"),
-            F.expr("count(sent) - count(score) AS rescued_scores"),
+            F.count("*").alias("pull_count"),
+            F.min("cibil_score").alias("min_score"),
+            F.max("cibil_score").alias("max_score"),
+            (F.count_if(F.isnull("cibil_score")) - F.count_if(is_unreadable)).alias("null_scores"),
+            F.count_if(is_unreadable).alias("rescued_scores"),
         )
         .orderBy(F.desc("pull_count"))
     )
 
 
 def chain_breaks(loan_changes: DataFrame) -> DataFrame:
-    """Events whose before image is not the previous event's after image, which means an event was lost."""
-    images = [f"{side}_{field}" for side in ("before", "after") for field in STATE_FIELDS]
-    events = loan_changes.selectExpr("loan_account_id", *CHANGE_ORDER, *images).distinct()
-    carried = ["cdc_event_id", *(f"after_{field}" for field in STATE_FIELDS)]
-    hot = find_hot_keys(loan_changes, ["loan_account_id"])
-    differing = labels_where({field: f"NOT (before_{field} <=> previous.after_{field})" for field in STATE_FIELDS})
+    """Events whose before image is not the previous event's after image, which means that an event was lost."""
+    before, after = ([f"{side}_{field}" for field in STATE_FIELDS] for side in ("before", "after"))
+    differs = {field: ~F.equal_null(f"before_{field}", f"previous.after_{field}") for field in STATE_FIELDS}
+    by_loan = WindowKey.measure(LOAN, loan_changes)
+    events = by_loan.cluster(loan_changes.select(*LOAN, *CHANGE_ORDER, *before, *after)).distinct()
     return (
-        with_previous(events, ["loan_account_id"], CHANGE_ORDER, carried, hot)
-        .selectExpr(
+        with_previous(events, by_loan, CHANGE_ORDER, ["cdc_event_id", *after])
+        .where(any_of(differs.values()))
+        .select(
             "cdc_event_id",
-            "loan_account_id",
+            *LOAN,
             "commit_timestamp",
-            "previous.cdc_event_id AS previous_event_id",
-            f"{differing} AS differing_fields",
+            F.col("previous.cdc_event_id").alias("previous_event_id"),
+            labels_where(differs).alias("differing_fields"),
         )
-        .where("differing_fields IS NOT NULL")
     )
 
 
 def amortization_failures(schedules: DataFrame) -> DataFrame:
     """One row per planned instalment and `check_name` that it fails. A comparison with a missing amount passes."""
+    identity = ("schedule_id", *LOAN, "installment_number")
     amounts = ("opening_principal", "emi_amount", "principal_component", "interest_component", "closing_principal")
-    identity = ("schedule_id", "loan_account_id", "installment_number")
+    opening, emi, principal, interest, closing = map(F.col, amounts)
 
-    def differ(one: str, other: str) -> str:
-        return f"abs({one} - ({other})) > {AMOUNT_TOLERANCE}d"
+    def differ(one: Column, other: Column) -> Column:
+        return F.abs(one - other) > AMOUNT_TOLERANCE
 
-    follows_previous = "installment_number = previous.installment_number + 1L"
+    number = F.col("installment_number")
+    follows_previous = number == F.col("previous.installment_number").cast("bigint") + 1
     checks = {
-        "missing_amount": " OR ".join(f"{amount} IS NULL" for amount in amounts),
-        "emi_not_positive": "emi_amount <= 0",
-        "emi_split": differ("emi_amount", "principal_component + interest_component"),
-        "closing_balance": differ("closing_principal", "opening_principal - principal_component"),
-        "numbering": f"NOT coalesce({follows_previous}, installment_number = 1)",
-        "carry_over": f"{follows_previous} AND {differ('opening_principal', 'previous.closing_principal')}",
+        "missing_amount": any_of(map(F.isnull, amounts)),
+        "emi_not_positive": emi <= 0,
+        "emi_split": differ(emi, principal + interest),
+        "closing_balance": differ(closing, opening - principal),
+        "numbering": ~F.coalesce(follows_previous, number == 1),
+        "carry_over": follows_previous & differ(opening, F.col("previous.closing_principal")),
     }
+    by_loan = WindowKey.measure(LOAN, schedules)
+    planned = by_loan.cluster(schedules.select(*identity, *amounts)).distinct()
     in_order = with_previous(
-        schedules.selectExpr(*identity, *amounts).distinct(),
-        ["loan_account_id"],
-        ["installment_number", "schedule_id"],
-        ["installment_number", "closing_principal"],
-        find_hot_keys(schedules, ["loan_account_id"]),
+        planned, by_loan, ["installment_number", "schedule_id"], ["installment_number", "closing_principal"]
     )
-    return in_order.selectExpr(*identity, f"explode(split({labels_where(checks)}, ',')) AS check_name")
+    return in_order.select(*identity, F.explode(F.split(labels_where(checks), ",")).alias("check_name"))
 
 
 def feature_drift(transactions: DataFrame) -> DataFrame:
     """Per behaviour feature, how often the source's own value (`<feature>_source`) is not the recomputed one."""
+    sent = {name: name + SOURCE_SUFFIX for name in FEATURES}
+    if missing := [name for name in FEATURES if sent[name] not in transactions.columns]:
+        raise MissingColumnsError(f"The transaction source does not send its own {', '.join(missing)}.")
     # Of several exact copies only the first follows a gap. Ordering by this column makes it the same copy twice.
-    is_later_copy = f"time_since_last_txn_mins{SOURCE_SUFFIX} <=> 0 AS _is_later_copy"
-    both = with_behaviour(transactions.selectExpr(*INPUTS, is_later_copy, *(name + SOURCE_SUFFIX for name in FEATURES)))
-
-    differs = {name: f"NOT ({name} <=> {name}{SOURCE_SUFFIX})" for name in FEATURES}
-    ours, theirs = UNROUNDED_RATIO, f"amount_vs_30d_avg_ratio{SOURCE_SUFFIX}"
-    differs["amount_vs_30d_avg_ratio"] = f"coalesce(abs({ours} - {theirs}) > {RATIO_TOLERANCE}d, NOT ({ours} <=> {theirs}))"
-    results = ", ".join(
-        f"struct({literal(name)} AS feature, count(*) AS compared_rows, count_if({condition}) AS mismatches)"
+    is_later_copy = F.col(sent["time_since_last_txn_mins"]).eqNullSafe(0).alias("_is_later_copy")
+    both = with_behaviour(transactions.select(*INPUTS, is_later_copy, *sent.values()))
+
+    differs = {name: ~F.equal_null(name, sent[name]) for name in FEATURES}
+    ours, theirs = F.col(UNROUNDED_RATIO), F.col(sent["amount_vs_30d_avg_ratio"])
+    differs["amount_vs_30d_avg_ratio"] = F.coalesce(F.abs(ours - theirs) > RATIO_TOLERANCE, ~ours.eqNullSafe(theirs))
+    results = (
+        record(feature=name, compared_rows=F.count("*"), mismatches=F.count_if(condition))
         for name, condition in differs.items()
     )
-    return both.selectExpr(f"inline(array({results}))").selectExpr(
-        "*", "try_divide(mismatches, compared_rows) AS mismatch_rate"
-    )
+    return both.select(as_rows(results)).withColumn("mismatch_rate", F.try_divide("mismatches", "compared_rows"))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
+from lendmill.functions.columns import as_rows, record
 from lendmill.functions.money import exact
 from lendmill.marts.loans import latest_decisions
-from lendmill.operators.joins import lookup, union_all
+from lendmill.operators.joins import lookup
 from lendmill.quality import policy
 from lendmill.sources import entities
 from lendmill.sources.staging import Staging
@@ -19,47 +20,39 @@ from lendmill.sources.staging import Staging
 PAYOUT_TOLERANCE_PERCENT = 1
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Checks:
     """Named `conditions` on the same `rows`. A row for which one is null lacks a value and is not checked by it."""
 
     rows: DataFrame
-    conditions: Mapping[str, str]
+    conditions: Mapping[str, Column]
+
+    def summary(self) -> DataFrame:
+        """One row per `test` with its `checked_rows` and `failures`, from a single scan."""
+        results = (
+            record(test=name, checked_rows=F.count(condition), failures=F.count_if(~condition))
+            for name, condition in self.conditions.items()
+        )
+        return self.rows.select(as_rows(results))
+
+    def failing_rows(self) -> dict[str, DataFrame]:
+        """The rows that fail each check, by its name."""
+        return {name: self.rows.where(~condition) for name, condition in self.conditions.items()}
 
 
 def business_checks(staging: Staging, as_of: datetime) -> list[Checks]:
-    approvals = latest_decisions(staging[entities.DECISIONS]).selectExpr("application_id", "approved_amount")
+    """The checks for a run at the time `as_of`, grouped by the rows they read."""
+    approvals = latest_decisions(staging[entities.DECISIONS]).select("application_id", "approved_amount")
+    payouts = lookup(staging[entities.DISBURSEMENTS], approvals, ["application_id"], "inner")
     paid, approved = exact("disbursed_amount"), exact("approved_amount")
+    is_as_approved = 100 * F.abs(paid - approved) <= PAYOUT_TOLERANCE_PERCENT * F.abs(approved)
     return [
         Checks(
             staging[entities.TRANSACTIONS],
-            {"amount_not_negative": "amount >= 0", "not_future_dated": policy.is_not_future_dated(as_of)},
-        ),
-        Checks(staging[entities.BUREAU_PULLS], {"score_in_range": policy.SCORE_IS_IN_RANGE}),
-        Checks(staging[entities.SCHEDULES], {"emi_positive": "emi_amount > 0"}),
-        Checks(staging[entities.REPAYMENTS], {"dpd_not_negative": "dpd_at_event >= 0"}),
-        Checks(
-            lookup(staging[entities.DISBURSEMENTS], approvals, ["application_id"], "inner"),
-            {"disbursed_matches_approved": f"100 * abs({paid} - {approved}) <= {PAYOUT_TOLERANCE_PERCENT} * abs({approved})"},
+            {"amount_not_negative": F.col("amount") >= 0, "not_future_dated": policy.is_not_future_dated(as_of)},
         ),
+        Checks(staging[entities.BUREAU_PULLS], {"score_in_range": policy.score_is_in_range()}),
+        Checks(staging[entities.SCHEDULES], {"emi_positive": F.col("emi_amount") > 0}),
+        Checks(staging[entities.REPAYMENTS], {"dpd_not_negative": F.col("dpd_at_event") >= 0}),
+        Checks(payouts, {"disbursed_matches_approved": is_as_approved}),
     ]
-
-
-def summarise(checks: Sequence[Checks]) -> DataFrame:
-    """One row per `test` with its `checked_rows` and `failures`."""
-
-    def counts(group: Checks) -> DataFrame:
-        results = ", ".join(
-            f"struct({literal(name)} AS test, count({condition}) AS checked_rows, count_if(NOT ({condition})) AS failures)"
-            for name, condition in group.conditions.items()
-        )
-        return group.rows.selectExpr(f"inline(array({results}))")
-
-    return union_all(map(counts, checks))
-
-
-def failing_rows(checks: Sequence[Checks]) -> dict[str, DataFrame]:
-    """The rows that fail each check, by its name."""
-    return {
-        name: group.rows.where(f"NOT ({condition})") for group in checks for name, condition in group.conditions.items()
-    }

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
+from lendmill.functions.columns import as_rows, record
 from lendmill.operators.joins import lookup, union_all
 from lendmill.sources.warehouse import INTERMEDIATE, Warehouse
 
+PASS = "pass"
 WARN = "warn"
 ERROR = "error"
 
@@ -19,8 +22,8 @@ ERROR = "error"
 Models = Callable[[str], DataFrame]
 
 
-@dataclass(frozen=True)
-class Expectation:
+@dataclass(frozen=True, eq=False)
+class Expectation(ABC):
     """Something that should hold for one column of a model."""
 
     test: ClassVar[str]
@@ -28,55 +31,59 @@ class Expectation:
     _: KW_ONLY
     severity: str = WARN
 
+    @abstractmethod
     def failing_rows(self, rows: DataFrame, models: Models) -> DataFrame:
         """One row per failure."""
-        raise NotImplementedError
 
+    def result(self, model: str, **outcome: Column) -> Column:
+        """A record that names this expectation, followed by the `outcome`."""
+        return record(model=model, column_name=self.column, test=self.test, severity=self.severity, **outcome)
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class RowExpectation(Expectation):
     """An expectation that each row meets or fails on its own, so that many can share a scan."""
 
-    @property
-    def is_failed(self) -> str:
-        raise NotImplementedError
+    @abstractmethod
+    def is_failed(self) -> Column:
+        """True for a row that fails."""
 
     def failing_rows(self, rows: DataFrame, models: Models) -> DataFrame:
-        return rows.where(self.is_failed)
+        return rows.where(self.is_failed())
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class NotNull(RowExpectation):
+    """Every row has a value."""
+
     test = "not_null"
 
-    @property
-    def is_failed(self) -> str:
-        return f"{self.column} IS NULL"
+    def is_failed(self) -> Column:
+        return F.isnull(self.column)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Satisfies(RowExpectation):
     """`condition` is not false; a null value passes."""
 
     test = "expression"
-    condition: str
+    condition: Column
 
-    @property
-    def is_failed(self) -> str:
-        return f"NOT ({self.condition})"
+    def is_failed(self) -> Column:
+        return ~self.condition
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Unique(Expectation):
     """No non-null value occurs twice. A failure is such a value, with its `count`."""
 
     test = "unique"
 
     def failing_rows(self, rows: DataFrame, models: Models) -> DataFrame:
-        return rows.where(f"{self.column} IS NOT NULL").groupBy(self.column).count().where("count > 1")
+        return rows.where(F.isnotnull(self.column)).groupBy(self.column).count().where("count > 1")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class OccursIn(Expectation):
     """Every non-null value occurs in the same column of the model `parent`."""
 
@@ -85,7 +92,7 @@ class OccursIn(Expectation):
 
     def failing_rows(self, rows: DataFrame, models: Models) -> DataFrame:
         known = models(self.parent).select(self.column).distinct()
-        return lookup(rows.where(f"{self.column} IS NOT NULL"), known, [self.column], "anti")
+        return lookup(rows.where(F.isnotnull(self.column)), known, [self.column], "anti")
 
 
 # The expectations of each model, by its name.
@@ -93,59 +100,41 @@ Suite = Mapping[str, Sequence[Expectation]]
 
 
 class ExpectationError(RuntimeError):
-    """At least one expectation of severity error has failed."""
+    """The data fails a test that the jobs after it depend on."""
 
 
 def evaluate(suite: Suite, models: Models) -> DataFrame:
     """One row per expectation with its number of `failures` and its `status`: pass, or else its severity."""
     counted = []
     for model, expectations in suite.items():
-        rows = models(model)
-        per_row = [each for each in expectations if isinstance(each, RowExpectation)]
-        if per_row:
-            counted.append(_count(rows, model, {each: f"count_if({each.is_failed})" for each in per_row}))
-        counted += [
-            _count(each.failing_rows(rows, models), model, {each: "count(*)"})
-            for each in expectations
-            if each not in per_row
-        ]
-    return union_all(counted).selectExpr("*", "if(failures = 0, 'pass', severity) AS status")
+        rows, in_one_scan = models(model), []
+        for expectation in expectations:
+            if isinstance(expectation, RowExpectation):
+                in_one_scan.append(expectation.result(model, failures=F.count_if(expectation.is_failed())))
+            else:
+                result = expectation.result(model, failures=F.count("*"))
+                counted.append(expectation.failing_rows(rows, models).select(as_rows([result])))
+        if in_one_scan:
+            counted.append(rows.select(as_rows(in_one_scan)))
+    return union_all(counted).withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))
 
 
 def failures(suite: Suite, models: Models) -> DataFrame:
     """One row per failure of any expectation, with the failing row's `record_id` and `failing_value` as text."""
-    found = []
-    for model, expectations in suite.items():
-        for expectation in expectations:
-            failing = expectation.failing_rows(models(model), models)
-            found.append(
-                failing.selectExpr(
-                    *_identity(model, expectation),
-                    f"string({failing.columns[0]}) AS record_id",
-                    f"string({expectation.column}) AS failing_value",
-                )
-            )
-    return union_all(found)
+
+    def listed(model: str, expectation: Expectation) -> DataFrame:
+        failing = expectation.failing_rows(models(model), models)
+        record_id, value = (F.col(name).cast("string") for name in (failing.columns[0], expectation.column))
+        return failing.select(as_rows([expectation.result(model, record_id=record_id, failing_value=value)]))
+
+    return union_all(listed(model, expectation) for model in suite for expectation in suite[model])
 
 
 def gate(warehouse: Warehouse, name: str, suite: Suite, models: Models) -> DataFrame:
     """Evaluate a suite and store the results as the table `name`; then raise if one has the status error."""
     results = warehouse.publish(INTERMEDIATE, name, evaluate(suite, models))
-    if errors := results.where(f"status = {literal(ERROR)}").collect():
+    if errors := results.where(F.col("status") == ERROR).collect():
         raise ExpectationError(
             "; ".join(f"{row.model}.{row.column_name} fails {row.test} {row.failures} times" for row in errors)
         )
     return results
-
-
-def _count(rows: DataFrame, model: str, counters: Mapping[Expectation, str]) -> DataFrame:
-    results = ", ".join(
-        f"struct({', '.join(_identity(model, expectation))}, {counter} AS failures)"
-        for expectation, counter in counters.items()
-    )
-    return rows.selectExpr(f"inline(array({results}))")
-
-
-def _identity(model: str, expectation: Expectation) -> list[str]:
-    values = {"model": model, "column_name": expectation.column, "test": expectation.test, "severity": expectation.severity}
-    return [f"{literal(value)} AS {name}" for name, value in values.items()]

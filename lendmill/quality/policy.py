@@ -1,29 +1,47 @@
 """What the lender requires of its data, stated once for the rules, the tests and the streams.
 
-Each condition is Spark SQL over the columns of a staging view.
+Each condition is on the columns of a staging view, and is null where the value it judges is missing.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from lendmill.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendmill.functions.clock import moment
 from lendmill.functions.parsing import wholly_matches
 
-# The legal age to borrow, the format of a bank branch code, the range of bureau scores, the regulator's
-# cap on home loans, and the fields without which an application cannot be decided.
+# The legal age to borrow, the formats of a bank branch code and a tax number, the range of bureau scores,
+# the regulator's cap on home loans, and the fields without which an application cannot be decided.
 ADULT_AGE = 18
-IFSC_IS_WELL_FORMED = wholly_matches("beneficiary_ifsc", "[A-Z]{4}0[A-Z0-9]{6}")
-SCORE_IS_IN_RANGE = "cibil_score BETWEEN 300 AND 900"
-LTV_IS_WITHIN_CAP = "ltv_ratio <= 0.9"
+IFSC_FORMAT = "[A-Z]{4}0[A-Z0-9]{6}"
+PAN_FORMAT = "[A-Z]{5}[0-9]{4}[A-Z]"
+SCORE_RANGE = (300, 900)
+LTV_CAP = 0.9
 REQUIRED_TO_APPLY = ("customer_id", "applied_amount", "loan_type")
 
-AMOUNT_IS_POSITIVE = "amount > 0"
+
+def is_adult(as_of: datetime) -> Column:
+    return F.col("date_of_birth") <= F.add_months(F.lit(as_of.date()), -12 * ADULT_AGE)
+
+
+def ifsc_is_well_formed() -> Column:
+    return wholly_matches("beneficiary_ifsc", IFSC_FORMAT)
+
+
+def score_is_in_range() -> Column:
+    return F.col("cibil_score").between(*SCORE_RANGE)
+
+
+def ltv_is_within_cap() -> Column:
+    return F.col("ltv_ratio") <= LTV_CAP
 
 
-def is_adult(as_of: datetime) -> str:
-    return f"date_of_birth <= add_months({literal(as_of.date())}, {-12 * ADULT_AGE})"
+def amount_is_positive() -> Column:
+    return F.col("amount") > 0
 
 
-def is_not_future_dated(as_of: datetime) -> str:
-    return f"transaction_timestamp <= {literal(as_of)}"
+def is_not_future_dated(as_of: datetime) -> Column:
+    return F.col("transaction_timestamp") <= moment(as_of)

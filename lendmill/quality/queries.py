@@ -1,120 +1,137 @@
-"""Each quality job on its own, straight from a folder of extracts. What they write goes to a scratch warehouse."""
+"""Each quality job on its own. For `source` and `target`, see `lendmill.catalog`."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmill.marts.behaviour import INPUTS, with_behaviour
 from lendmill.operators.joins import union_all
 from lendmill.period import AS_OF
 from lendmill.quality import audits, business, expectations, rules, suites
+from lendmill.quality.rules import VIOLATION_COLUMNS
 from lendmill.sources import entities
-from lendmill.sources.entities import Entity
-from lendmill.sources.extracts import RECORD_TIMES, Extracts
+from lendmill.sources.entities import TRANSACTIONS
+from lendmill.sources.raw import open_raw
 from lendmill.sources.staging import Staging
 from lendmill.sources.tables import divert
 from lendmill.sources.warehouse import INTERMEDIATE, Warehouse
 
 
-def dq_violations(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Write the violations of all twelve rules to one audit table."""
-    found = rules.all_violations(Staging.over_extracts(spark, source), as_of)
-    return Warehouse.scratch(spark).publish(INTERMEDIATE, "dq_violations", found)
+def dq_violations(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+    """Write the violations of all twelve data quality rules to one audit table."""
+    found = rules.all_violations(Staging.open(spark, source), as_of)
+    return Warehouse.open(spark, target).publish(INTERMEDIATE, "dq_violations", found)
 
 
 def dq_customer_rules(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Repeated customer ids and customers under 18."""
-    return _violations(spark, source, as_of, [entities.CUSTOMERS])
+    return rules.violations(Staging.open(spark, source), as_of, [entities.CUSTOMERS]).select(*VIOLATION_COLUMNS)
 
 
 def dq_transaction_rules(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Repeated transaction ids, future timestamps and amounts that are not positive."""
-    return _violations(spark, source, as_of, [entities.TRANSACTIONS], "row_count", "distinct_amounts")
+    found = rules.violations(Staging.open(spark, source), as_of, [TRANSACTIONS])
+    return found.select(*VIOLATION_COLUMNS, "row_count", "distinct_amounts")
 
 
 def dq_origination_rules(spark: SparkSession, source: str) -> DataFrame:
     """Bureau scores out of range and applications that lack a required field."""
-    return _violations(spark, source, AS_OF, [entities.BUREAU_PULLS, entities.APPLICATIONS])
+    found = rules.violations(Staging.open(spark, source), AS_OF, [entities.BUREAU_PULLS, entities.APPLICATIONS])
+    return found.select(*VIOLATION_COLUMNS)
 
 
 def dq_disbursement_rules(spark: SparkSession, source: str) -> DataFrame:
     """Malformed branch codes, shared transfer numbers and home loans above the loan-to-value cap."""
-    return _violations(spark, source, AS_OF, [entities.DISBURSEMENTS, entities.HOME_LOANS], "row_count")
+    found = rules.violations(Staging.open(spark, source), AS_OF, [entities.DISBURSEMENTS, entities.HOME_LOANS])
+    return found.select(*VIOLATION_COLUMNS, "row_count")
 
 
 def dq_cdc_rules(spark: SparkSession, source: str) -> DataFrame:
     """Changes of unknown customers and loan status changes that skip states."""
-    return _violations(spark, source, AS_OF, [entities.CUSTOMER_CHANGES, entities.LOAN_CHANGES])
+    found = rules.violations(Staging.open(spark, source), AS_OF, [entities.CUSTOMER_CHANGES, entities.LOAN_CHANGES])
+    return found.select(*VIOLATION_COLUMNS)
 
 
-def quarantine_transactions(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
+def quarantine_transactions(
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Write every transaction either to a clean table or, with its reasons, to quarantine, and list both."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.open(spark, target)
     tables = {outcome: warehouse.table(INTERMEDIATE, f"{outcome}_transactions") for outcome in ("clean", "quarantined")}
-    judged = rules.with_quarantine_reasons(Staging.over_extracts(spark, source)[entities.TRANSACTIONS], as_of)
+    judged = rules.with_quarantine_reasons(Staging.open(spark, source)[TRANSACTIONS], as_of)
     divert(judged, "reasons", tables["clean"], tables["quarantined"])
-    written = union_all(table.read().selectExpr("*", f"'{outcome}' AS outcome") for outcome, table in tables.items())
-    return written.selectExpr("transaction_id", "customer_id", "amount", "transaction_timestamp", "outcome", "reasons")
+    written = union_all(table.read().withColumn("outcome", F.lit(outcome)) for outcome, table in tables.items())
+    return written.select("transaction_id", "customer_id", "amount", "transaction_timestamp", "outcome", "reasons")
 
 
-def staging_tests(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Run and store the tests of the staging views. Raises `ExpectationError` if one of severity error fails."""
-    views = Staging.over_extracts(spark, source).view
-    return expectations.gate(Warehouse.scratch(spark), suites.STAGING_RESULTS, suites.staging_suite(as_of), views)
+def staging_tests(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+    """Run and store the 14 tests of the staging views.
+
+    Raises `ExpectationError` if one of severity error fails. `staging_test_failures` lists the failing rows.
+    """
+    views = Staging.open(spark, source).view
+    return expectations.gate(Warehouse.open(spark, target), suites.STAGING_RESULTS, suites.staging_suite(as_of), views)
 
 
 def staging_test_failures(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """The record and value behind every failure that `staging_tests` counts."""
-    return expectations.failures(suites.staging_suite(as_of), Staging.over_extracts(spark, source).view)
+    return expectations.failures(suites.staging_suite(as_of), Staging.open(spark, source).view)
+
+
+def feature_tests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run and store the six tests of the behaviour features.
 
+    Raises `ExpectationError` if one of severity error fails. The failing rows become the temporary
+    view `feature_test_failures`.
+    """
+    suite = suites.feature_suite()
+    models = {suites.FEATURES_MODEL: with_behaviour(Staging.open(spark, source)[TRANSACTIONS].select(*INPUTS))}.get
+    expectations.failures(suite, models).createOrReplaceTempView("feature_test_failures")
+    return expectations.gate(Warehouse.open(spark, target), suites.FEATURE_RESULTS, suite, models).drop("model")
 
-def feature_tests(spark: SparkSession, source: str) -> DataFrame:
-    """Run and store the tests of the behaviour features. Raises `ExpectationError` if one of severity error fails."""
-    features = with_behaviour(Staging.over_extracts(spark, source)[entities.TRANSACTIONS].selectExpr(*INPUTS))
-    results = expectations.gate(Warehouse.scratch(spark), suites.FEATURE_RESULTS, suites.FEATURE_SUITE, lambda _: features)
-    return results.drop("model")
+
+def plausibility_tests(spark: SparkSession, source: str) -> DataFrame:
+    """Warnings about tax numbers, ratios, dates and keys that no sound source system would send."""
+    return expectations.evaluate(suites.plausibility_suite(), Staging.open(spark, source).view)
 
 
 def singular_tests(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the six business checks. Each one's failing rows become the temporary view `failing_<test>`."""
-    checks = business.business_checks(Staging.over_extracts(spark, source), as_of)
-    for name, rows in business.failing_rows(checks).items():
-        rows.createOrReplaceTempView(f"failing_{name}")
-    return business.summarise(checks)
+    groups = business.business_checks(Staging.open(spark, source), as_of)
+    for checks in groups:
+        for name, rows in checks.failing_rows().items():
+            rows.createOrReplaceTempView(f"failing_{name}")
+    return union_all(checks.summary() for checks in groups)
 
 
 def accepted_values_tests(spark: SparkSession, source: str) -> DataFrame:
     """Category values outside their accepted sets, and how often they occur."""
-    return audits.unaccepted_values(Extracts(spark, source).table, suites.ACCEPTED_VALUES)
+    return audits.unaccepted_values(open_raw(spark, source), suites.ACCEPTED_VALUES)
 
 
 def relationship_tests(spark: SparkSession, source: str) -> DataFrame:
     """For nine foreign keys, the rows and keys that point to nothing."""
-    return audits.orphan_counts(Extracts(spark, source).table, suites.RELATIONSHIPS)
+    return audits.orphan_counts(open_raw(spark, source), suites.RELATIONSHIPS)
 
 
 def source_freshness(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How old each source table's newest record is."""
-    return audits.freshness(Extracts(spark, source).table, RECORD_TIMES, as_of)
+    """How old each source table's newest record is, so that no build runs on stale data unnoticed."""
+    return audits.freshness(open_raw(spark, source), as_of)
 
 
 def bureau_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Volume and score range of the raw reports per bureau."""
-    return audits.bureau_profile(Extracts(spark, source).records(entities.BUREAU_PULLS))
+    """Volume and score range of the raw credit reports per bureau."""
+    return audits.bureau_profile(open_raw(spark, source).rescued(entities.BUREAU_PULLS))
 
 
 def cdc_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
     """Loan events that reveal a lost event before them."""
-    return audits.chain_breaks(Staging.over_extracts(spark, source)[entities.LOAN_CHANGES])
+    return audits.chain_breaks(Staging.open(spark, source)[entities.LOAN_CHANGES])
 
 
 def amortization_checks(spark: SparkSession, source: str) -> DataFrame:
     """Planned instalments that do not add up, do not carry over or are out of sequence."""
-    return audits.amortization_failures(Staging.over_extracts(spark, source)[entities.SCHEDULES])
-
-
-def _violations(spark: SparkSession, source: str, as_of: datetime, checked: list[Entity], *measures: str) -> DataFrame:
-    found = rules.violations(Staging.over_extracts(spark, source), checked, as_of)
-    return found.selectExpr(*rules.VIOLATION_COLUMNS, *measures)
+    return audits.amortization_failures(Staging.open(spark, source)[entities.SCHEDULES])

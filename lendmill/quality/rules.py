@@ -9,38 +9,35 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.functions.clock import moment
+from lendmill.functions.columns import any_of, filled, labels_where, record
 from lendmill.functions.keys import surrogate_key
 from lendmill.functions.lending import is_status_jump
-from lendmill.functions.literals import filled, labels_where, literal
 from lendmill.operators.joins import lookup, union_all
 from lendmill.quality import policy
-from lendmill.runtime import concurrently
+from lendmill.runtime import concurrently, materialize
 from lendmill.sources import entities
 from lendmill.sources.entities import Entity
 from lendmill.sources.staging import Staging
 
 VIOLATION_COLUMNS = ("source_table", "record_id", "violation_type", "violation_details", "source_created_at")
-VIOLATION_ID = surrogate_key("source_table", "record_id", "violation_type")
+REPEATED_TRANSACTION = "duplicate_txn_diff_amount"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RowRule:
-    """Every row for which `requirement` is false violates the rule; where it is null, the row passes."""
+    """Every row for which `is_broken` is true violates the rule; where it is null, the row passes."""
 
     name: str
-    requirement: str
-    details: str
+    is_broken: Column
+    details: Column
     reported_time: str = "created_at"
 
-    @property
-    def is_broken(self) -> str:
-        return f"NOT ({self.requirement})"
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RepeatRule:
     """Every value of `column`, null too, that several rows share is one violation.
 
@@ -49,48 +46,41 @@ class RepeatRule:
 
     name: str
     column: str
-    details: str
-    measures: tuple[str, ...] = ()
-
-    def repeated_values(self, rows: DataFrame, *measures: str) -> DataFrame:
-        groups = rows.groupBy(self.column).agg(*map(F.expr, ("count(*) AS row_count", *measures)))
-        return groups.where("row_count > 1")
+    details: Column
+    measures: tuple[Column, ...] = ()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class OrphanRule:
     """Every row whose `column` is null or absent from the same column of `parent` violates the rule."""
 
     name: str
     column: str
     parent: Entity
-    details: str
+    details: Column
 
 
 Rule = RowRule | RepeatRule | OrphanRule
 
-REPEATED_TRANSACTION = RepeatRule(
-    "duplicate_txn_diff_amount",
-    "transaction_id",
-    filled("transaction_id {transaction_id} has {distinct_amounts} distinct amounts across {row_count} rows"),
-    measures=("count(DISTINCT amount) AS distinct_amounts",),
-)
-
 
 def transaction_row_rules(as_of: datetime) -> tuple[RowRule, ...]:
+    """The rules that judge each transaction on its own, for a run at the time `as_of`."""
     return (
         RowRule(
             "future_timestamp",
-            policy.is_not_future_dated(as_of),
+            ~policy.is_not_future_dated(as_of),
             filled("transaction_timestamp {transaction_timestamp} — occurs after current time"),
         ),
-        RowRule("negative_amount", policy.AMOUNT_IS_POSITIVE, filled("amount {amount} — must be > 0")),
+        RowRule("negative_amount", ~policy.amount_is_positive(), filled("amount {amount} — must be > 0")),
     )
 
 
 def rule_book(as_of: datetime) -> dict[Entity, tuple[Rule, ...]]:
-    """The rules of each entity that has any, for a run at the time `as_of`."""
-    missing_fields = labels_where({f"{name} is null": f"{name} IS NULL" for name in policy.REQUIRED_TO_APPLY}, ", ")
+    """The rules of each entity that has any, for a run at the time `as_of`.
+
+    Their names and messages are those that the consumers of the audit table match on.
+    """
+    missing_fields = labels_where({f"{name} is null": F.isnull(name) for name in policy.REQUIRED_TO_APPLY}, ", ")
     return {
         entities.CUSTOMERS: (
             RepeatRule(
@@ -99,22 +89,34 @@ def rule_book(as_of: datetime) -> dict[Entity, tuple[Rule, ...]]:
                 filled("customer_id {customer_id} appears {row_count} times — PAN checksum mismatch injection"),
             ),
             RowRule(
-                "underage_customer", policy.is_adult(as_of), filled("date_of_birth {date_of_birth} — customer under 18")
+                "underage_customer",
+                ~policy.is_adult(as_of),
+                filled("date_of_birth {date_of_birth} — customer under 18"),
+            ),
+        ),
+        entities.TRANSACTIONS: (
+            RepeatRule(
+                REPEATED_TRANSACTION,
+                "transaction_id",
+                filled(
+                    "transaction_id {transaction_id} has {distinct_amounts} distinct amounts across {row_count} rows"
+                ),
+                measures=(F.count_distinct("amount").alias("distinct_amounts"),),
             ),
+            *transaction_row_rules(as_of),
         ),
-        entities.TRANSACTIONS: (REPEATED_TRANSACTION, *transaction_row_rules(as_of)),
         entities.BUREAU_PULLS: (
             RowRule(
                 "cibil_out_of_range",
-                policy.SCORE_IS_IN_RANGE,
+                ~policy.score_is_in_range(),
                 filled("cibil_score {cibil_score} — outside valid 300-900 range"),
             ),
         ),
-        entities.APPLICATIONS: (RowRule("missing_required_field", f"{missing_fields} IS NULL", missing_fields),),
+        entities.APPLICATIONS: (RowRule("missing_required_field", missing_fields.isNotNull(), missing_fields),),
         entities.DISBURSEMENTS: (
             RowRule(
                 "invalid_ifsc",
-                policy.IFSC_IS_WELL_FORMED,
+                ~policy.ifsc_is_well_formed(),
                 filled("beneficiary_ifsc {beneficiary_ifsc} — fails IFSC format"),
             ),
             RepeatRule(
@@ -122,7 +124,7 @@ def rule_book(as_of: datetime) -> dict[Entity, tuple[Rule, ...]]:
             ),
         ),
         entities.HOME_LOANS: (
-            RowRule("ltv_breach", policy.LTV_IS_WITHIN_CAP, filled("ltv_ratio {ltv_ratio} — exceeds RBI 0.90 cap")),
+            RowRule("ltv_breach", ~policy.ltv_is_within_cap(), filled("ltv_ratio {ltv_ratio} — exceeds RBI 0.90 cap")),
         ),
         entities.CUSTOMER_CHANGES: (
             OrphanRule(
@@ -135,7 +137,7 @@ def rule_book(as_of: datetime) -> dict[Entity, tuple[Rule, ...]]:
         entities.LOAN_CHANGES: (
             RowRule(
                 "state_jump_violation",
-                f"NOT {is_status_jump('before_loan_status', 'after_loan_status')}",
+                is_status_jump(),
                 filled(
                     "before_loan_status {before_loan_status} -> after_loan_status {after_loan_status} "
                     "is not a valid transition"
@@ -146,28 +148,30 @@ def rule_book(as_of: datetime) -> dict[Entity, tuple[Rule, ...]]:
     }
 
 
-def violations(staging: Staging, checked: Iterable[Entity], as_of: datetime) -> DataFrame:
-    """The `VIOLATION_COLUMNS` for the rules of the `checked` entities, plus the measures of their repeat rules."""
+def violations(staging: Staging, as_of: datetime, checked: Iterable[Entity] | None = None) -> DataFrame:
+    """The `VIOLATION_COLUMNS` for the `checked` entities, by default all, plus the measures of their repeat rules."""
     book = rule_book(as_of)
-    return union_all(concurrently(staging.spark, lambda entity: _violations_of(staging, entity, book[entity]), checked))
+    found = concurrently(staging.spark, lambda entity: _violations_of(staging, entity, book[entity]), checked or book)
+    return union_all(found)
 
 
 def all_violations(staging: Staging, as_of: datetime) -> DataFrame:
-    """The audit table of all rules. An id names a record and rule, so it repeats where the record does."""
-    return violations(staging, rule_book(as_of), as_of).selectExpr(
-        f"{VIOLATION_ID} AS violation_id", *VIOLATION_COLUMNS, f"{literal(as_of)} AS detected_at"
-    )
+    """The audit table of all rules."""
+    return violations(staging, as_of).select(violation_id(), *VIOLATION_COLUMNS, moment(as_of).alias("detected_at"))
+
+
+def violation_id() -> Column:
+    """The id names a record and a rule, so it repeats where the record does."""
+    return surrogate_key("source_table", "record_id", "violation_type").alias("violation_id")
 
 
 def with_quarantine_reasons(transactions: DataFrame, as_of: datetime) -> DataFrame:
     """Add `reasons`, the transaction rules that a row breaks, joined by commas; null for a clean row."""
-    repeated = REPEATED_TRANSACTION.repeated_values(transactions)
-    broken = {REPEATED_TRANSACTION.name: "row_count > 1"} | {
-        rule.name: rule.is_broken for rule in transaction_row_rules(as_of)
-    }
-    return lookup(transactions, repeated, [REPEATED_TRANSACTION.column]).selectExpr(
-        "* EXCEPT (row_count)", f"{labels_where(broken)} AS reasons"
-    )
+    # Stored first, so that Spark knows whether the ids are few enough to spare the wide rows a shuffle.
+    repeated = materialize(transactions.groupBy("transaction_id").agg(F.count("*").alias("_rows")).where("_rows > 1"))
+    broken = {rule.name: rule.is_broken for rule in transaction_row_rules(as_of)}
+    reasons = labels_where({REPEATED_TRANSACTION: F.isnotnull("_rows"), **broken})
+    return lookup(transactions, repeated, ["transaction_id"]).withColumn("reasons", reasons).drop("_rows")
 
 
 def _violations_of(staging: Staging, entity: Entity, rules: Sequence[Rule]) -> DataFrame:
@@ -176,28 +180,37 @@ def _violations_of(staging: Staging, entity: Entity, rules: Sequence[Rule]) -> D
     found += [_orphans(rows, entity, rule, staging[rule.parent]) for rule in rules if isinstance(rule, OrphanRule)]
     if row_rules := [rule for rule in rules if isinstance(rule, RowRule)]:
         found.append(_offending_rows(rows, entity, row_rules))
-    return union_all(found).selectExpr(f"{literal(entity.staged_name)} AS source_table", "*")
+    return union_all(found).select(F.lit(entity.staged_name).alias("source_table"), "*", "finding.*").drop("finding")
 
 
 def _offending_rows(rows: DataFrame, entity: Entity, rules: Sequence[RowRule]) -> DataFrame:
-    findings = ", ".join(
-        f"if({rule.is_broken}, struct({', '.join(_finding(rule, rule.reported_time))}), NULL)" for rule in rules
-    )
-    offending = rows.where(" OR ".join(rule.is_broken for rule in rules))
-    return offending.selectExpr(f"{entity.id_column} AS record_id", f"inline(array_compact(array({findings})))")
+    findings = (F.when(rule.is_broken, _finding(rule, entity.id_column, rule.reported_time)) for rule in rules)
+    offending = rows.where(any_of(rule.is_broken for rule in rules))
+    return offending.select(F.explode(F.array(*findings)).alias("finding")).where("finding IS NOT NULL")
 
 
 def _repeats(rows: DataFrame, entity: Entity, rule: RepeatRule) -> DataFrame:
     # The minimum of a text cannot be aggregated in a hash table, so it is avoided where the value is the id.
-    record_id = rule.column if rule.column == entity.id_column else f"min({entity.id_column})"
-    groups = rule.repeated_values(rows, f"{record_id} AS record_id", "max(created_at) AS _newest", *rule.measures)
-    return groups.selectExpr("record_id", *_finding(rule, "_newest"), f"* EXCEPT (record_id, _newest, {rule.column})")
+    first_id = F.col(rule.column) if rule.column == entity.id_column else F.min(entity.id_column)
+    groups = rows.groupBy(rule.column).agg(
+        first_id.alias("_first_id"),
+        F.max("created_at").alias("_newest"),
+        F.count("*").alias("row_count"),
+        *rule.measures,
+    )
+    repeated = groups.where("row_count > 1").withColumn("finding", _finding(rule, "_first_id", "_newest"))
+    return repeated.drop(rule.column, "_first_id", "_newest")
 
 
 def _orphans(rows: DataFrame, entity: Entity, rule: OrphanRule, parent: DataFrame) -> DataFrame:
     orphans = lookup(rows, parent.select(rule.column).distinct(), [rule.column], "anti")
-    return orphans.selectExpr(f"{entity.id_column} AS record_id", *_finding(rule, entity.recorded_at))
+    return orphans.select(_finding(rule, entity.id_column, entity.recorded_at).alias("finding"))
 
 
-def _finding(rule: Rule, time: str) -> tuple[str, str, str]:
-    return f"{literal(rule.name)} AS violation_type", f"{rule.details} AS violation_details", f"{time} AS source_created_at"
+def _finding(rule: Rule, record_id: str, time: str) -> Column:
+    return record(
+        record_id=F.col(record_id),
+        violation_type=rule.name,
+        violation_details=rule.details,
+        source_created_at=F.col(time),
+    )

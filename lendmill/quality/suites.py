@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from lendmill.functions.parsing import wholly_matches
 from lendmill.quality import policy
 from lendmill.quality.expectations import ERROR, NotNull, OccursIn, Satisfies, Suite, Unique
 
@@ -25,27 +28,49 @@ def staging_suite(as_of: datetime) -> Suite:
             Satisfies("date_of_birth", policy.is_adult(as_of)),
         ),
         "stg_loan_applications": tuple(NotNull(column) for column in policy.REQUIRED_TO_APPLY),
-        "stg_disbursements": (Unique("utr_number"), Satisfies("beneficiary_ifsc", policy.IFSC_IS_WELL_FORMED)),
+        "stg_disbursements": (Unique("utr_number"), Satisfies("beneficiary_ifsc", policy.ifsc_is_well_formed())),
         "stg_transactions": (
             NotNull("transaction_id", severity=ERROR),
-            Satisfies("amount", policy.AMOUNT_IS_POSITIVE),
+            Satisfies("amount", policy.amount_is_positive()),
             Satisfies("transaction_timestamp", policy.is_not_future_dated(as_of)),
         ),
-        "stg_loan_home_detail": (Satisfies("ltv_ratio", policy.LTV_IS_WITHIN_CAP),),
+        "stg_loan_home_detail": (Satisfies("ltv_ratio", policy.ltv_is_within_cap()),),
         "stg_cdc_customer_updates": (OccursIn("customer_id", "stg_customers"),),
     }
 
 
-FEATURE_SUITE: Suite = {
-    FEATURES_MODEL: (
-        Satisfies("velocity_1hr", "velocity_1hr >= 1", severity=ERROR),
-        Satisfies("velocity_24hr", "velocity_24hr >= velocity_1hr", severity=ERROR),
-        Satisfies("amount_vs_30d_avg_ratio", "abs(amount_vs_30d_avg_ratio) <= 1000"),
-        Satisfies("time_since_last_txn_mins", "time_since_last_txn_mins >= 0"),
-        NotNull("transaction_id", severity=ERROR),
-        Unique("transaction_id"),
-    )
-}
+def feature_suite() -> Suite:
+    """The six tests of the behaviour features."""
+    return {
+        FEATURES_MODEL: (
+            Satisfies("velocity_1hr", F.col("velocity_1hr") >= 1, severity=ERROR),
+            Satisfies("velocity_24hr", F.col("velocity_24hr") >= F.col("velocity_1hr"), severity=ERROR),
+            Satisfies("amount_vs_30d_avg_ratio", F.col("amount_vs_30d_avg_ratio").between(-1000, 1000)),
+            Satisfies("time_since_last_txn_mins", F.col("time_since_last_txn_mins") >= 0),
+            NotNull("transaction_id", severity=ERROR),
+            Unique("transaction_id"),
+        )
+    }
+
+
+def plausibility_suite() -> Suite:
+    """Formats, ranges and keys that no mart depends on, but whose failures point to a fault in a source system."""
+    return {
+        "stg_customers": (Satisfies("pan_number", wholly_matches("pan_number", policy.PAN_FORMAT)),),
+        "stg_kyc_profiles": (Satisfies("kyc_expiry_date", F.col("kyc_expiry_date") > F.col("kyc_completed_date")),),
+        "stg_credit_profiles": (Satisfies("cibil_score", policy.score_is_in_range()),),
+        "stg_loan_applications": (
+            Unique("application_id"),
+            Satisfies("foir_at_application", F.col("foir_at_application").between(0, 1)),
+        ),
+        "stg_bureau_pulls": (Unique("bureau_pull_id"),),
+        "stg_credit_card_detail": (Satisfies("utilization_ratio", F.col("utilization_ratio").between(0, 1)),),
+        "stg_nach_bounces": (
+            NotNull("return_code"),
+            Satisfies("return_date", F.col("return_date") >= F.col("nach_debit_date")),
+        ),
+    }
+
 
 # The values that each category column of the raw tables may have.
 ACCEPTED_VALUES = {

@@ -5,14 +5,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmill.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -35,6 +38,26 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lendmill").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime `settings` to the session for the duration of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share and that outlives any of them: `spark.checkpoint.dir`.
 
@@ -65,11 +88,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage and continue from there.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the Parquet copy also lets
-    later reads prune columns and tells the optimizer its real size.
+    later reads prune columns and tells the optimizer its real size. The folder made for it here is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    Files(spark).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,105 +10,91 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmill.functions.literals import literal
-from lendmill.marts.kpis import OVERALL
-from lendmill.ml.scoring import FRAUD_PREDICTIONS, RISK_SCORES
-from lendmill.operators.joins import lookup
+from lendmill.marts.customers import with_persona
 from lendmill.operators.snapshot import open_versions
 from lendmill.sources.warehouse import GOLD, SILVER, Warehouse
 
-RISK_FACTORS = "loan_risk_factors"
-
 
 @dataclass(frozen=True)
 class TableFunction:
-    """`body` is a query over the views named in `reads`. `DESCRIBE FUNCTION EXTENDED` shows the description."""
+    """`definition` is what follows the name in `CREATE FUNCTION`. It queries the views named in `reads`."""
 
     name: str
-    parameters: str
-    returns: str
-    description: str
     reads: tuple[str, ...]
-    body: str
+    definition: str
 
     def register(self, *tables: DataFrame) -> None:
         """Create the function for this session over `tables`, which stand for `reads` in that order."""
         for view, table in zip(self.reads, tables, strict=True):
             table.createOrReplaceTempView(view)
-        tables[0].sparkSession.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({self.parameters}) RETURNS TABLE ({self.returns}) "
-            f"COMMENT {literal(self.description)} RETURN {self.body}"
-        )
+        tables[0].sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name} {self.definition}")
 
-    def call(self, spark: SparkSession, *arguments: str) -> DataFrame:
-        return spark.sql(f"SELECT * FROM {self.name}({', '.join(map(literal, arguments))})")
+    def call(self, spark: SparkSession, *arguments: str | None) -> DataFrame:
+        markers = ", ".join("?" * len(arguments))
+        return spark.sql(f"SELECT * FROM {self.name}({markers})", args=list(arguments))
 
     def call_for_each(self, rows: DataFrame, column: str) -> DataFrame:
         """The results for every distinct value of `column`, with that value first as `argument`."""
-        arguments = rows.selectExpr(f"{column} AS argument").distinct()
+        arguments = rows.select(column).distinct().toDF("argument")
         return rows.sparkSession.sql(f"SELECT * FROM {{ids}}, LATERAL {self.name}(argument)", ids=arguments)
 
 
-def _by_id(name: str, parameter: str, view: str, key: str, returns: str, description: str) -> TableFunction:
-    columns = ", ".join(column.split()[0] for column in returns.split(","))
-    parameters = f"{parameter} STRING COMMENT {literal(f'The {key} to look up.')}"
-    body = f"SELECT {columns} FROM {view} WHERE {key} = {parameter}"
-    return TableFunction(name, parameters, returns, description, (view,), body)
-
-
-LOAN_RISK_SCORE = _by_id(
+LOAN_RISK_SCORE = TableFunction(
     "get_loan_risk_score",
-    "loan_id",
-    RISK_SCORES,
-    "loan_account_id",
-    "loan_account_id STRING, escalation_probability DOUBLE, loan_status_at_event STRING, dpd_at_event INT",
-    "The published chance that a performing loan turns seriously delinquent within three instalments.",
+    ("delinquency_risk_scores",),
+    """(loan_id STRING COMMENT 'The loan_account_id to look up.')
+    RETURNS TABLE (loan_account_id STRING, escalation_probability DOUBLE, loan_status_at_event STRING, dpd_at_event INT)
+    COMMENT 'The published chance that a performing loan turns seriously delinquent within three instalments.'
+    RETURN SELECT loan_account_id, escalation_probability, loan_status_at_event, dpd_at_event
+        FROM delinquency_risk_scores WHERE loan_account_id = loan_id""",
 )
 
-LOAN_RISK_FACTORS = _by_id(
+LOAN_RISK_FACTORS = TableFunction(
     "get_loan_risk_factors",
-    "loan_id",
-    RISK_FACTORS,
-    "loan_account_id",
-    "loan_type STRING, persona STRING, cibil_score_at_decision INT, consecutive_missed INT, current_dpd INT, "
-    "dpd_category STRING",
-    "What lies behind a loan's risk today: its product, its borrower and its arrears.",
+    ("current_loans_with_persona",),
+    """(loan_id STRING COMMENT 'The loan_account_id to look up.')
+    RETURNS TABLE (
+        loan_type STRING, persona STRING, cibil_score_at_decision INT, consecutive_missed INT, current_dpd INT,
+        dpd_category STRING
+    )
+    COMMENT 'What lies behind the risk of a loan today: its product, its borrower and its arrears.'
+    RETURN SELECT loan_type, persona, cibil_score_at_decision, consecutive_missed, current_dpd, dpd_category
+        FROM current_loans_with_persona WHERE loan_account_id = loan_id""",
 )
 
-FRAUD_SCORE = _by_id(
+FRAUD_SCORE = TableFunction(
     "get_fraud_score",
-    "txn_id",
-    FRAUD_PREDICTIONS,
-    "transaction_id",
-    "transaction_id STRING, amount DOUBLE, fraud_probability DOUBLE, fraud_flag_predicted BOOLEAN, is_fraud BOOLEAN",
-    "The published fraud score of a recent transaction, next to its label; one row for each booking of the id.",
+    ("fraud_predictions",),
+    """(txn_id STRING COMMENT 'The transaction_id to look up.')
+    RETURNS TABLE (
+        transaction_id STRING, amount DOUBLE, fraud_probability DOUBLE, fraud_flag_predicted BOOLEAN, is_fraud BOOLEAN
+    )
+    COMMENT 'The published fraud score of a recent transaction, next to its label; one row for each booking of the id.'
+    RETURN SELECT transaction_id, amount, fraud_probability, fraud_flag_predicted, is_fraud
+        FROM fraud_predictions WHERE transaction_id = txn_id""",
 )
 
 # Should a loan type or fraud type be spelt like the overall row, the overall row is the one with the larger count.
 PORTFOLIO_SUMMARY = TableFunction(
     "get_portfolio_summary",
-    "",
-    "metric STRING, value STRING",
-    "The health of the whole portfolio: default rate, fraud incidence, and non-performing share per persona.",
     ("kpi_portfolio_default_rate", "kpi_fraud_incidence", "kpi_npa_by_persona"),
-    f"""
-    SELECT 'overall_default_rate', string(max_by(default_rate, total_loans))
-    FROM kpi_portfolio_default_rate WHERE loan_type = {literal(OVERALL)}
-    UNION ALL
-    SELECT 'overall_fraud_incidence_rate', string(max_by(fraud_incidence_rate, fraud_transactions))
-    FROM kpi_fraud_incidence WHERE fraud_type = {literal(OVERALL)}
-    UNION ALL
-    SELECT 'npa_rate_' || persona, string(npa_rate) FROM kpi_npa_by_persona
-    """,
+    """() RETURNS TABLE (metric STRING, value STRING)
+    COMMENT 'The health of the whole portfolio: default rate, fraud incidence, and non-performing share per persona.'
+    RETURN SELECT 'overall_default_rate', string(max_by(default_rate, total_loans))
+        FROM kpi_portfolio_default_rate WHERE loan_type = 'ALL'
+        UNION ALL
+        SELECT 'overall_fraud_incidence_rate', string(max_by(fraud_incidence_rate, fraud_transactions))
+        FROM kpi_fraud_incidence WHERE fraud_type = 'ALL'
+        UNION ALL
+        SELECT 'npa_rate_' || persona, string(npa_rate) FROM kpi_npa_by_persona""",
 )
 
 DQ_SUMMARY = TableFunction(
     "get_dq_summary",
-    "",
-    "violation_type STRING, violation_count BIGINT, pct_of_all_violations DOUBLE",
-    "Which data quality rules the last build found broken, the most frequent first.",
     ("kpi_dq_violation_summary",),
-    "SELECT * EXCEPT (source_table) FROM kpi_dq_violation_summary ORDER BY violation_count DESC",
+    """() RETURNS TABLE (violation_type STRING, violation_count BIGINT, pct_of_all_violations DOUBLE)
+    COMMENT 'Which data quality rules the last build found broken, the most frequent first.'
+    RETURN SELECT * EXCEPT (source_table) FROM kpi_dq_violation_summary ORDER BY violation_count DESC""",
 )
 
 FUNCTIONS = {
@@ -117,19 +103,11 @@ FUNCTIONS = {
 }
 
 
-def risk_factors(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each loan's current row with its customer's persona; both inputs have one row per key."""
-    return lookup(loans, customers.selectExpr("customer_id", "persona"), ["customer_id"])
-
-
 def register_over_warehouse(warehouse: Warehouse, *functions: TableFunction) -> None:
     """Register `functions`, by default all five, over the warehouse's tables as they are now."""
-
-    def read(view: str) -> DataFrame:
-        if view != RISK_FACTORS:
-            return warehouse.read(GOLD, view)
-        loans = warehouse.read(SILVER, "dim_loan_account").where("is_current")
-        return risk_factors(loans, open_versions(warehouse.read(SILVER, "customer_snapshot")))
-
     for function in functions or FUNCTIONS.values():
-        function.register(*map(read, function.reads))
+        if function is LOAN_RISK_FACTORS:
+            loans = warehouse.read(SILVER, "dim_loan_account").where("is_current")
+            function.register(with_persona(loans, open_versions(warehouse.read(SILVER, "customer_snapshot"))))
+        else:
+            function.register(*(warehouse.read(GOLD, view) for view in function.reads))

@@ -8,8 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from lendmill.functions.literals import one_of
+from pyspark.sql import functions as F
 
 MASKED_VIEW = "customers_masked"
 
@@ -21,11 +20,11 @@ MASKS = {
 
 
 def register_masks(spark: SparkSession) -> None:
-    """Create `mask_pan` and `mask_aadhaar`. Each masks its value unless the second argument is true."""
+    """Create the SQL functions `mask_pan` and `mask_aadhaar`. Each masks unless its second argument is true."""
     for column, (function, masked) in MASKS.items():
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {function}(value STRING, authorised BOOLEAN DEFAULT false) "
-            f"RETURNS STRING COMMENT 'A {column} as the reader may see it.' RETURN if(authorised, value, {masked})"
+            f"RETURNS STRING COMMENT 'The {column} as the reader may see it.' RETURN if(authorised, value, {masked})"
         )
 
 
@@ -33,8 +32,7 @@ def register_masked_view(customers: DataFrame, authorised_users: Sequence[str] =
     """Create and return the view `MASKED_VIEW`. Its column `authorised` tells whether the reader sees true values."""
     spark = customers.sparkSession
     register_masks(spark)
-    authorised = one_of("current_user()", authorised_users) if authorised_users else "false"
-    shown = (f"{MASKS[name][0]}({name}, authorised) AS {name}" if name in MASKS else name for name in customers.columns)
-    view = customers.selectExpr("*", f"{authorised} AS authorised").selectExpr(*shown, "authorised")
+    shown = {column: F.call_function(function, column, "authorised") for column, (function, _) in MASKS.items()}
+    view = customers.withColumn("authorised", F.current_user().isin(*authorised_users)).withColumns(shown)
     view.createOrReplaceTempView(MASKED_VIEW)
     return spark.table(MASKED_VIEW)

@@ -1,4 +1,4 @@
-"""The SQL functions and the masked view in use, over tables made from a folder of extracts."""
+"""The SQL functions and the masked view in use. For `source` and `target`, see `lendmill.catalog`."""
 
 from __future__ import annotations
 
@@ -11,50 +11,49 @@ from lendmill.ml.scoring import FRAUD_PREDICTIONS, RISK_SCORES
 from lendmill.operators.joins import union_all
 from lendmill.runtime import concurrently
 from lendmill.serving import lookups, masking
-from lendmill.sources import entities
+from lendmill.sources.entities import CUSTOMERS, DISBURSEMENTS, LOAN_CHANGES, TRANSACTIONS
 from lendmill.sources.staging import Staging
 
 
-def get_loan_risk_score(spark: SparkSession, source: str) -> DataFrame:
-    """Look up the published escalation risk of every disbursed loan."""
-    lookups.LOAN_RISK_SCORE.register(published(spark, source, RISK_SCORES))
-    disbursements = Staging.over_extracts(spark, source)[entities.DISBURSEMENTS]
+def get_loan_risk_score(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Register the lookup of a loan's published escalation risk, and call it for every disbursed loan."""
+    lookups.LOAN_RISK_SCORE.register(published(spark, source, target, RISK_SCORES))
+    disbursements = Staging.open(spark, source)[DISBURSEMENTS]
     return lookups.LOAN_RISK_SCORE.call_for_each(disbursements, "loan_account_id").drop("argument")
 
 
 def get_loan_risk_factors(spark: SparkSession, source: str) -> DataFrame:
-    """Look up the current risk attributes of every disbursed loan."""
-    staging = Staging.over_extracts(spark, source)
-    current = loans.current_loans(staging[entities.LOAN_CHANGES], loans.staged_terms(staging))
-    lookups.LOAN_RISK_FACTORS.register(lookups.risk_factors(current, customers.personas(staging[entities.CUSTOMERS])))
-    factors = lookups.LOAN_RISK_FACTORS.call_for_each(staging[entities.DISBURSEMENTS], "loan_account_id")
+    """Register the lookup of a loan's current risk attributes, and call it for every disbursed loan."""
+    staging = Staging.open(spark, source)
+    current = loans.current_loans(staging[LOAN_CHANGES], loans.loan_terms(staging))
+    lookups.LOAN_RISK_FACTORS.register(customers.with_persona(current, customers.personas(staging[CUSTOMERS])))
+    factors = lookups.LOAN_RISK_FACTORS.call_for_each(staging[DISBURSEMENTS], "loan_account_id")
     return factors.withColumnRenamed("argument", "loan_account_id")
 
 
-def get_fraud_score(spark: SparkSession, source: str) -> DataFrame:
-    """Look up the published fraud score of every transaction id."""
-    lookups.FRAUD_SCORE.register(published(spark, source, FRAUD_PREDICTIONS))
-    transactions = Staging.over_extracts(spark, source)[entities.TRANSACTIONS]
+def get_fraud_score(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Register the lookup of a transaction's published fraud score, and call it for every transaction id."""
+    lookups.FRAUD_SCORE.register(published(spark, source, target, FRAUD_PREDICTIONS))
+    transactions = Staging.open(spark, source)[TRANSACTIONS]
     return lookups.FRAUD_SCORE.call_for_each(transactions, "transaction_id").drop("argument")
 
 
-def get_portfolio_summary(spark: SparkSession, source: str) -> DataFrame:
-    """The portfolio's headline rates as metric and value."""
+def get_portfolio_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Register and call the function that lists the portfolio's headline rates as metric and value."""
     kpis = (marts.kpi_portfolio_default_rate, marts.kpi_fraud_incidence, marts.kpi_npa_by_persona)
-    lookups.PORTFOLIO_SUMMARY.register(*concurrently(spark, lambda write: write(spark, source), kpis))
+    lookups.PORTFOLIO_SUMMARY.register(*concurrently(spark, lambda write: write(spark, source, target), kpis))
     return lookups.PORTFOLIO_SUMMARY.call(spark)
 
 
-def get_dq_summary(spark: SparkSession, source: str) -> DataFrame:
-    """The data quality violations by type, the most frequent first."""
-    lookups.DQ_SUMMARY.register(marts.kpi_dq_violation_summary(spark, source))
+def get_dq_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Register and call the function that lists the data quality violations by type, the most frequent first."""
+    lookups.DQ_SUMMARY.register(marts.kpi_dq_violation_summary(spark, source, target))
     return lookups.DQ_SUMMARY.call(spark)
 
 
 def masked_customer_view(spark: SparkSession, source: str) -> DataFrame:
     """Every current customer through the masked view, once with this session's user authorised and once without."""
-    master = Staging.over_extracts(spark, source)[entities.CUSTOMERS]
-    current = customers.current_customers(master, ["persona", *masking.MASKS])
-    user = spark.sql("SELECT current_user()").first()[0]
+    current = customers.current_customers(Staging.open(spark, source)[CUSTOMERS], ["persona", *masking.MASKS])
+    (user,) = spark.sql("SELECT current_user()").first()
     both = union_all(masking.register_masked_view(current, authorised) for authorised in ([user], []))
-    return both.selectExpr("customer_id", "authorised", *masking.MASKS, "persona")
+    return both.select("customer_id", "authorised", *masking.MASKS, "persona")

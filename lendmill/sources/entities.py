@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,8 +37,9 @@ class Entity:
         return next(iter(self.types))
 
     @property
-    def landed_schema(self) -> str:
-        return ", ".join(f"{name} {'string' if name in self.sent_as_text else kind}" for name, kind in self.types.items())
+    def landed_types(self) -> dict[str, str]:
+        """The types of the columns as they are sent."""
+        return self.types | dict.fromkeys(self.sent_as_text, "string")
 
     @property
     def landing_folder(self) -> str:
@@ -53,6 +55,11 @@ class Entity:
         return f"stg_{self.staged_name}"
 
 
+def as_ddl(types: Mapping[str, str]) -> str:
+    """Column types as the text of a Spark schema."""
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
 _CHANGE_ENVELOPE = """
     cdc_event_id string, __change_type string, __commit_timestamp timestamp_ntz, __source_table string,
     __sequence_number bigint"""
@@ -124,7 +131,13 @@ BUREAU_PULLS = Entity(
     f"""bureau_pull_id string, customer_id string, application_id string, pull_type string,
     pull_timestamp timestamp_ntz, pull_date date, bureau_name string, cibil_score int, is_new_to_credit boolean,
     {_CREDIT_RECORD}, report_date date, created_at timestamp_ntz""",
-    sent_as_text=("cibil_score", "is_new_to_credit", "total_overdue_amount", "months_since_last_default", "report_date"),
+    sent_as_text=(
+        "cibil_score",
+        "is_new_to_credit",
+        "total_overdue_amount",
+        "months_since_last_default",
+        "report_date",
+    ),
 )
 
 DECISIONS = Entity(
@@ -261,6 +274,7 @@ ENTITIES = (
     TRANSACTIONS,
 )
 
+ENTITIES_BY_NAME = {entity.name: entity for entity in ENTITIES}
 ENTITIES_WITH_TEXT = tuple(entity for entity in ENTITIES if entity.sent_as_text)
 
 # The order of a key's events in both change feeds, by the staging views' column names.

@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
+from lendmill.files import Journal
 from lendmill.operators.joins import union_all
 from lendmill.operators.rescue import rescue
 from lendmill.runtime import concurrently
 from lendmill.sources.entities import ENTITIES, Entity
-from lendmill.sources.files import Journal
 from lendmill.sources.landing import drain, landed_paths, landed_records
 from lendmill.sources.tables import Batch
 from lendmill.sources.warehouse import BRONZE, Warehouse
@@ -44,10 +44,12 @@ def ingest_evolving(warehouse: Warehouse, landing: str, entity: Entity) -> DataF
     table = warehouse.table(BRONZE, entity.name)
     progress, run = _begin_run(warehouse, landing, entity)
 
-    def load(paths: DataFrame, batch: Batch) -> None:
-        files = warehouse.spark.read.option("mergeSchema", True).parquet(*(row.path for row in paths.collect()))
+    def load(new_files: DataFrame, batch: Batch) -> None:
+        # A batch names at most `FILES_PER_BATCH` files.
+        paths = [row.path for row in new_files.collect()]
+        records = warehouse.spark.read.option("mergeSchema", True).parquet(*paths)
         stored_types = dict(table.read().dtypes) if table.exists() else {}
-        table.append(_as_raw(files, entity.types | stored_types, run), batch)
+        table.append(_as_raw(records, entity.types | stored_types, run), batch)
 
     drain(landed_paths(warehouse.spark, landing, entity), progress, load)
     if not table.exists():
@@ -63,13 +65,13 @@ def ingest_all(
     warehouse.create_schema(BRONZE)
     load = ingest_evolving if evolve else ingest
     tables = concurrently(warehouse.spark, lambda entity: load(warehouse, landing, entity), entities)
-    return row_counts({entity.name: table for entity, table in zip(entities, tables)})
+    return row_counts({entity.name: table for entity, table in zip(entities, tables, strict=True)})
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count` of each table, empty ones too."""
     return union_all(
-        table.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count")
+        table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, table in sorted(tables.items())
     )
 
@@ -81,4 +83,4 @@ def _begin_run(warehouse: Warehouse, landing: str, entity: Entity) -> tuple[str,
 
 
 def _as_raw(files: DataFrame, types: Mapping[str, str], run: int) -> DataFrame:
-    return rescue(files.selectExpr("*", f"_metadata.file_name AS {SOURCE_FILE}", f"{run} AS {INGEST_RUN}"), types)
+    return rescue(files.withColumns({SOURCE_FILE: F.col("_metadata.file_name"), INGEST_RUN: F.lit(run)}), types)

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from lendmill.sources.entities import Entity
-from lendmill.sources.files import Files
+from lendmill.files import Files
+from lendmill.sources.entities import Entity, as_ddl
 from lendmill.sources.tables import Batch
 
 # Bounds the work that is lost when a backlog is interrupted, while still filling a large cluster.
@@ -17,7 +17,7 @@ FILES_PER_BATCH = 10_000
 
 def landed_records(spark: SparkSession, landing: str, entity: Entity) -> DataFrame:
     """A stream of the records in an entity's landed files, with their values as they were sent."""
-    return _reader(spark, entity).schema(entity.landed_schema).parquet(_folder(spark, landing, entity))
+    return _reader(spark, entity).schema(as_ddl(entity.landed_types)).parquet(_folder(spark, landing, entity))
 
 
 def landed_paths(spark: SparkSession, landing: str, entity: Entity) -> DataFrame:

@@ -5,48 +5,43 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
+from lendmill.functions.columns import any_of
 from lendmill.operators.joins import union_all
 from lendmill.operators.rescue import recovered, repair, rescued_values
 from lendmill.runtime import concurrently
-from lendmill.sources.entities import ENTITIES_WITH_TEXT, Entity
+from lendmill.sources.entities import ENTITIES_WITH_TEXT, TRANSACTIONS, Entity
 from lendmill.sources.warehouse import BRONZE, Warehouse
 
 TRANSACTION_CLUSTERING = ("customer_id", "transaction_date")
 ROWS_PER_FILE = 4_000_000
 
-_REPORTED_AS = {"int": "number_value", "double": "number_value", "boolean": "boolean_value", "date": "date_value"}
-_REPORT_TYPES = {"number_value": "double", "boolean_value": "boolean", "date_value": "date"}
-
 
 def audit_rescued_values(raw_tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """One row per rescued value, with whether a repair recovers it and the value it would then have."""
-    return union_all(_audit(entity, rows) for entity, rows in raw_tables.items()).selectExpr(
-        "source_table",
-        "record_id",
-        "column_name",
-        "raw_value",
-        f"({' OR '.join(f'{column} IS NOT NULL' for column in _REPORT_TYPES)}) AS is_recovered",
-        *_REPORT_TYPES,
-    )
 
+    def recovered_as(data_type: str) -> Column:
+        return F.when(F.col("data_type") == data_type, recovered("raw_value", data_type))
+
+    values = {
+        "number_value": F.coalesce(recovered_as("double"), recovered_as("int")),
+        "boolean_value": recovered_as("boolean"),
+        "date_value": recovered_as("date"),
+    }
+    is_recovered = any_of(map(F.isnotnull, values)).alias("is_recovered")
+    return (
+        union_all(_misfits(entity, rows) for entity, rows in raw_tables.items())
+        .withColumns(values)
+        .select("source_table", "record_id", "column_name", "raw_value", is_recovered, *values)
+    )
 
-def _audit(entity: Entity, rows: DataFrame) -> DataFrame:
-    def value(reported_as: str) -> str:
-        cases = " ".join(
-            f"WHEN {literal(name)} THEN {recovered('raw_value', kind)}"
-            for name, kind in entity.text_types.items()
-            if _REPORTED_AS[kind] == reported_as
-        )
-        return f"CASE column_name {cases} END" if cases else "NULL"
 
-    return rescued_values(rows, entity.id_column).selectExpr(
-        f"{literal(entity.name)} AS source_table",
-        "*",
-        *(f"CAST({value(column)} AS {kind}) AS {column}" for column, kind in _REPORT_TYPES.items()),
+def _misfits(entity: Entity, rows: DataFrame) -> DataFrame:
+    declared = F.map_from_arrays(F.lit(list(entity.text_types)), F.lit(list(entity.text_types.values())))
+    return rescued_values(rows, entity.id_column).withColumns(
+        {"source_table": F.lit(entity.name), "data_type": F.try_element_at(declared, "column_name")}
     )
 
 
@@ -64,12 +59,18 @@ def repair_raw_tables(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIE
     return audit_rescued_values(before)
 
 
-def clustered(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Arrange rows so that each written file covers a narrow range of `keys`, which Parquet statistics then skip.
+def clustered(rows: DataFrame, keys: Sequence[str], row_id: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Arrange stored rows so that each file covers a narrow range of `keys`, which Parquet statistics then skip.
 
-    The ranges hold equal numbers of rows, not of keys. Their last component tells rows of one key value
-    apart, even exact copies from different input files, so that such a value can fill several files.
+    The ranges hold equal numbers of rows, not of keys. Their last component tells the rows of one key
+    value apart, by `row_id` and, for exact copies, by input split, so that such a value can fill several files.
     """
     files = max(math.ceil(rows.count() / rows_per_file), rows.sparkSession.sparkContext.defaultParallelism)
-    tagged = rows.withColumn("_spread", F.expr("xxhash64(spark_partition_id(), *)"))
+    tagged = rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), row_id))
     return tagged.repartitionByRange(files, *keys, "_spread").drop("_spread").sortWithinPartitions(*keys)
+
+
+def cluster_raw_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Store `transactions` as the raw table, clustered by customer and day. Readers see the old table until then."""
+    arranged = clustered(transactions, TRANSACTION_CLUSTERING, TRANSACTIONS.id_column)
+    return warehouse.publish(BRONZE, TRANSACTIONS.name, arranged)

@@ -1,61 +1,59 @@
-"""Raw-layer jobs run on a folder of extracts. What they write goes to a scratch warehouse."""
+"""The raw layer's jobs, each on its own. For `source` and `target`, see `lendmill.catalog`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.operators.rescue import RESCUED, rescue, rescued_column_names
+from lendmill.operators.rescue import RESCUED, rescued_column_names
 from lendmill.runtime import concurrently
 from lendmill.sources import maintenance
-from lendmill.sources.entities import BUREAU_PULLS, ENTITIES_WITH_TEXT, TRANSACTIONS, Entity
-from lendmill.sources.extracts import Extracts
+from lendmill.sources.entities import BUREAU_PULLS, ENTITIES_WITH_TEXT, TRANSACTIONS
+from lendmill.sources.raw import open_raw
 from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import BRONZE, Warehouse
 
 
 def staging_views(spark: SparkSession, source: str) -> DataFrame:
-    """Register the 17 staging views and report every column's type and fill."""
-    staging = Staging.over_extracts(spark, source)
+    """Register the 17 typed staging views, and report every column's type and how well it is filled."""
+    staging = Staging.open(spark, source, inspect=True)
     staging.register()
     return staging.describe()
 
 
-def bronze_rescue_bureau_pulls(spark: SparkSession, source: str) -> DataFrame:
+def bronze_rescue_bureau_pulls(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the typed raw table of bureau reports, and show its converted columns and what was rescued."""
-    table = Warehouse.scratch(spark).publish(BRONZE, BUREAU_PULLS.name, _typed(spark, source, BUREAU_PULLS))
-    return table.selectExpr(
-        BUREAU_PULLS.id_column, *BUREAU_PULLS.sent_as_text, f"{rescued_column_names()} AS rescued_columns", RESCUED
-    )
+    typed = open_raw(spark, source).rescued(BUREAU_PULLS)
+    table = Warehouse.open(spark, target).publish(BRONZE, BUREAU_PULLS.name, typed)
+    rescued_columns = rescued_column_names().alias("rescued_columns")
+    return table.select(BUREAU_PULLS.id_column, *BUREAU_PULLS.sent_as_text, rescued_columns, RESCUED)
 
 
 def rescued_values_audit(spark: SparkSession, source: str) -> DataFrame:
     """Every value that does not fit its column's type, as it was sent."""
-    audit = maintenance.audit_rescued_values({entity: _typed(spark, source, entity) for entity in ENTITIES_WITH_TEXT})
+    raw = open_raw(spark, source)
+    audit = maintenance.audit_rescued_values({entity: raw.rescued(entity) for entity in ENTITIES_WITH_TEXT})
     return audit.select("source_table", "record_id", "column_name", "raw_value")
 
 
-def bronze_schema_repair(spark: SparkSession, source: str) -> DataFrame:
-    """Write the raw tables that have text columns, repair them, and report what became of each rescued value."""
-    warehouse = Warehouse.scratch(spark)
-    concurrently(
-        spark, lambda entity: warehouse.publish(BRONZE, entity.name, _typed(spark, source, entity)), ENTITIES_WITH_TEXT
-    )
+def bronze_schema_repair(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Repair the raw tables that have text columns, and report what became of each rescued value.
+
+    A table that `target` lacks is first written there from `source`.
+    """
+    raw, warehouse = open_raw(spark, source), Warehouse.open(spark, target)
+    missing = [entity for entity in ENTITIES_WITH_TEXT if not warehouse.table(BRONZE, entity.name).exists()]
+    concurrently(spark, lambda entity: warehouse.publish(BRONZE, entity.name, raw.rescued(entity)), missing)
     return maintenance.repair_raw_tables(warehouse)
 
 
-def cluster_transactions(spark: SparkSession, source: str) -> DataFrame:
-    """Rewrite the transactions clustered by customer and day, and summarise the new table by those."""
-    keys = maintenance.TRANSACTION_CLUSTERING
-    arranged = maintenance.clustered(Extracts(spark, source).records(TRANSACTIONS), keys)
-    table = Warehouse.scratch(spark).publish(BRONZE, TRANSACTIONS.name, arranged)
-    return table.groupBy(*keys).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("min(transaction_timestamp) AS first_timestamp"),
-        F.expr("max(transaction_timestamp) AS last_timestamp"),
-        F.expr("max(amount) AS max_amount"),
+def cluster_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rewrite the raw transactions clustered by customer and day, and summarise the new table by those."""
+    transactions = open_raw(spark, source).records(TRANSACTIONS)
+    table = maintenance.cluster_raw_transactions(Warehouse.open(spark, target), transactions)
+    return table.groupBy(*maintenance.TRANSACTION_CLUSTERING).agg(
+        F.count("*").alias("row_count"),
+        F.min("transaction_timestamp").alias("first_timestamp"),
+        F.max("transaction_timestamp").alias("last_timestamp"),
+        F.max("amount").alias("max_amount"),
     )
-
-
-def _typed(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
-    return rescue(Extracts(spark, source).records(entity), entity.types)

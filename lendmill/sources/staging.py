@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendmill.functions.literals import literal
 from lendmill.operators.joins import union_all
 from lendmill.operators.rescue import typed_values
-from lendmill.runtime import concurrently
+from lendmill.runtime import concurrently, local_table
 from lendmill.sources.entities import ENTITIES, TRANSACTIONS, Entity
-from lendmill.sources.extracts import Extracts
-from lendmill.sources.warehouse import BRONZE, Warehouse
+from lendmill.sources.raw import RawTables, open_raw
 
 # Behaviour features that a transaction source may compute itself. Where it sends them, staging keeps them
 # with a suffix, apart from the ones the warehouse recomputes.
@@ -31,7 +28,7 @@ _BY_VIEW_NAME = {entity.view_name: entity for entity in ENTITIES}
 
 
 class MissingColumnsError(ValueError):
-    """A raw table lacks columns that its entity declares."""
+    """A raw table lacks columns that a job needs."""
 
 
 def stage(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -40,35 +37,34 @@ def stage(raw: DataFrame, entity: Entity) -> DataFrame:
     A value that does not fit its type becomes null, and the change feeds' technical columns lose their
     leading underscores.
     """
-    if missing := [name for name in entity.types if name not in raw.columns]:
+    found = raw.columns
+    if missing := [name for name in entity.types if name not in found]:
         raise MissingColumnsError(f"The raw table {entity.name} lacks the declared columns {', '.join(missing)}.")
-    optional = {name: kind for name, kind in SOURCE_FEATURES.items() if entity == TRANSACTIONS and name in raw.columns}
-    names = {name: name.removeprefix("__") for name in entity.types} | {name: name + SOURCE_SUFFIX for name in optional}
-    conversions = typed_values(raw, entity.types | optional)
-    if not conversions and raw.columns == list(names.values()):
-        return raw
-    return raw.selectExpr(*(f"{conversions.get(name, name)} AS {staged}" for name, staged in names.items()))
+    optional = {name: kind for name, kind in SOURCE_FEATURES.items() if entity == TRANSACTIONS and name in found}
+    types = entity.types | optional
+    staged = raw if found == list(types) else raw.select(*types)
+    if conversions := typed_values(raw, types):
+        staged = staged.withColumns(conversions)
+    technical = {name: name.removeprefix("__") for name in types if name.startswith("__")}
+    return staged.withColumnsRenamed(technical | {name: name + SOURCE_SUFFIX for name in optional})
 
 
 class Staging:
     """The staging views over one set of raw tables: `staging[TRANSACTIONS]` is a DataFrame."""
 
-    def __init__(self, spark: SparkSession, read_raw: Callable[[Entity], DataFrame]) -> None:
-        self.spark = spark
-        self._read_raw = read_raw
+    def __init__(self, raw: RawTables) -> None:
+        self.raw = raw
+        self.spark = raw.spark
         self._views: dict[Entity, DataFrame] = {}
 
     @classmethod
-    def over_extracts(cls, spark: SparkSession, folder: str) -> Staging:
-        return cls(spark, Extracts(spark, folder).records)
-
-    @classmethod
-    def over_bronze(cls, warehouse: Warehouse) -> Staging:
-        return cls(warehouse.spark, lambda entity: warehouse.read(BRONZE, entity.name))
+    def open(cls, spark: SparkSession, source: str, *, inspect: bool = False) -> Staging:
+        """The views over a folder of extracts or a warehouse; see `open_raw`."""
+        return cls(open_raw(spark, source, inspect=inspect))
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         if entity not in self._views:
-            self._views[entity] = stage(self._read_raw(entity), entity)
+            self._views[entity] = stage(self.raw.records(entity), entity)
         return self._views[entity]
 
     def view(self, name: str) -> DataFrame:
@@ -81,13 +77,20 @@ class Staging:
 
     def describe(self) -> DataFrame:
         """One row per view and column with its type, the view's rows and the column's non-null values."""
-        return union_all(concurrently(self.spark, self._describe, ENTITIES))
-
-    def _describe(self, entity: Entity) -> DataFrame:
-        view = self[entity]
-        columns = ", ".join(
-            f"struct({literal(name)} AS column_name, {literal(kind.removesuffix('_ntz'))} AS data_type, "
-            f"count(*) AS row_count, count({name}) AS non_null_count)"
-            for name, kind in view.dtypes
+        declared = [
+            {"view_name": name, "position": position, "column_name": column, "data_type": kind.removesuffix("_ntz")}
+            for name in _BY_VIEW_NAME
+            for position, (column, kind) in enumerate(self.view(name).dtypes)
+        ]
+        schema = "view_name string, position int, column_name string, data_type string"
+        counted = union_all(map(self._count_values, _BY_VIEW_NAME))
+        described = counted.join(local_table(self.spark, declared, schema), ["view_name", "position"])
+        return described.select("view_name", "column_name", "data_type", "row_count", "non_null_count")
+
+    def _count_values(self, name: str) -> DataFrame:
+        view = self.view(name)
+        return view.select(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            F.posexplode(F.array(*map(F.count, view.columns))).alias("position", "non_null_count"),
         )
-        return view.selectExpr(f"{literal(entity.view_name)} AS view_name", f"inline(array({columns}))")

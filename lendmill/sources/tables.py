@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendmill.files import Files, Journal
 from lendmill.operators.joins import lookup, union_all
-from lendmill.sources.files import Files, Journal
 
 # Upserts are merged into the table's main folder once readers would have to reconcile more than this many.
 MAX_PENDING_UPSERTS = 8
@@ -32,6 +32,14 @@ class Batch:
     number: int = 0
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows written into a table's folder that its readers do not see yet."""
+
+    folder: str
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
@@ -45,14 +53,6 @@ class _Commit:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
 
-@dataclass(frozen=True)
-class Draft:
-    """Rows written into a table's folder that its readers do not see yet."""
-
-    folder: str
-    rows: DataFrame
-
-
 class Table:
     """The table stored under `path`, which need not exist yet."""
 
@@ -77,18 +77,24 @@ class Table:
         if not head.upserts:
             return rows
         changes = union_all(
-            self._scan([folder], schema).selectExpr("*", f"{age} AS _age")
-            for age, folder in enumerate(reversed(head.upserts))
+            self._scan([folder], schema).withColumn("_upsert", F.lit(number))
+            for number, folder in enumerate(head.upserts)
         )
-        newest = changes.groupBy(*head.key).agg(F.expr("min(_age) AS _newest"))
-        merged = lookup(union_all([rows, changes]), newest, head.key, match_nulls=True)
-        return merged.where("_age <=> _newest").drop("_age", "_newest")
+        latest = changes.groupBy(*head.key).agg(F.max("_upsert").alias("_latest"))
+        merged = lookup(union_all([rows, changes]), latest, head.key, match_nulls=True)
+        return merged.where("_upsert <=> _latest").drop("_upsert", "_latest")
 
     def live_folders(self) -> list[str]:
-        """The folders under `path` that hold the current state. Retention may remove the others."""
+        """The folders under `path` that hold the current state."""
         head = self._head()
         return [*head.folders, *head.upserts]
 
+    def obsolete_folders(self) -> list[str]:
+        """The paths of replaced and unpublished data, which a retention job may remove while no job is running."""
+        live = self.live_folders()
+        found = Files(self.spark).names(self.path)
+        return [f"{self.path}/{name}" for name in found if name != "_commits" and name not in live]
+
     def create_if_missing(self, schema: StructType) -> None:
         if not self.exists():
             self._commit(_Commit(), schema)
@@ -110,6 +116,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Columns that the table lacks are added to it and are null in its earlier rows."""
+        self.compact()
         head = self._head()
         if head.includes(batch):
             return
@@ -141,9 +148,9 @@ class Table:
         return _Commit(**(self._commits.last() or {}))
 
     def _commit(self, head: _Commit, schema: StructType, batch: Batch | None = None, **changes: Any) -> None:
-        batches = {**head.batches, batch.writer: batch.number} if batch else head.batches
-        commit = dataclasses.replace(head, number=head.number + 1, schema=schema.jsonValue(), batches=batches, **changes)
-        self._commits.write(commit.number, dataclasses.asdict(commit))
+        number, batches = head.number + 1, {**head.batches, batch.writer: batch.number} if batch else head.batches
+        commit = dataclasses.replace(head, number=number, schema=schema.jsonValue(), batches=batches, **changes)
+        self._commits.write(number, dataclasses.asdict(commit))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
@@ -154,13 +161,11 @@ def divert(rows: DataFrame, reason: str, passed: Table, held: Table) -> None:
 
     One partitioned write fills both tables, so `rows` is computed once.
     """
-    files = Files(rows.sparkSession)
-    folder = uuid.uuid4().hex
-    rows.selectExpr("*", f"{reason} IS NOT NULL AS is_held").write.partitionBy("is_held").parquet(
-        f"{passed.path}/_{folder}"
-    )
+    spark, folder = rows.sparkSession, uuid.uuid4().hex
+    files, both = Files(spark), f"{passed.path}/_{folder}"
+    rows.withColumn("is_held", F.isnotnull(reason)).write.partitionBy("is_held").parquet(both)
     for is_held, table, schema in (("true", held, rows.schema), ("false", passed, rows.drop(reason).schema)):
-        written, target = f"{passed.path}/_{folder}/is_held={is_held}", f"{table.path}/{folder}"
+        written, target = f"{both}/is_held={is_held}", f"{table.path}/{folder}"
         files.make_folder(written)
         files.move(written, target)
-        table.publish(Draft(folder, rows.sparkSession.read.schema(schema).parquet(target)))
+        table.publish(Draft(folder, spark.read.schema(schema).parquet(target)))

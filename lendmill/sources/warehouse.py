@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmill.functions.literals import identifier, literal
+from lendmill.files import Files
+from lendmill.functions.columns import quoted
 from lendmill.runtime import scratch_folder
-from lendmill.sources.files import Files
 from lendmill.sources.tables import Table
 
 BRONZE = "bronze"
@@ -18,40 +18,43 @@ GOLD = "gold"
 ML = "ml"
 LAYERS = (BRONZE, INTERMEDIATE, SILVER, GOLD, ML)
 
+# Session setting: if it is set, even to the empty text, each layer is also the catalog schema `<prefix><layer>`
+# and each published table a view in it, so that analysts can write `SELECT * FROM gold.kpi_fraud_incidence`.
+CATALOG_PREFIX = "spark.lendmill.catalogPrefix"
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables live at `<root>/<layer>/<name>`.
-
-    With a `catalog_prefix`, which may be empty, each layer is also the catalog schema `<prefix><layer>`,
-    and each published table a view in it, so that analysts can write `SELECT * FROM gold.kpi_...`.
-    """
+    """Tables live at `<root>/<layer>/<name>`."""
 
     spark: SparkSession
     root: str
-    catalog_prefix: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the application's scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def open(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """The warehouse at `root`; without one, a new warehouse in the application's scratch space."""
+        return cls(spark, root or scratch_folder(spark, "warehouse"))
+
+    def has_layer(self, layer: str) -> bool:
+        return Files(self.spark).exists(f"{self.root}/{layer}")
 
     def create_schema(self, layer: str) -> None:
         """Create a layer's folder and catalog schema where they are missing."""
         Files(self.spark).make_folder(f"{self.root}/{layer}")
-        if self.catalog_prefix is not None:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema(layer)}")
+        if schema := self._catalog_schema(layer):
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
+    def tables(self, layer: str) -> list[Table]:
+        """The tables that have been written to a layer."""
+        found = (self.table(layer, name) for name in Files(self.spark).names(f"{self.root}/{layer}"))
+        return [table for table in found if table.exists()]
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
-    def table_names(self, layer: str) -> list[str]:
-        """The tables that have been written to a layer."""
-        return [name for name in Files(self.spark).names(f"{self.root}/{layer}") if self.table(layer, name).exists()]
-
     def progress_folder(self, job: str) -> str:
         """Where a restartable job keeps its progress."""
         return f"{self.root}/_progress/{job}"
@@ -63,18 +66,21 @@ class Warehouse:
         return stored
 
     def expose(self, layer: str, name: str) -> None:
-        """Point the table's catalog view at its current files, if the warehouse is in the catalog."""
-        if self.catalog_prefix is None:
+        """Point the table's catalog view at its current files, if the warehouse is mirrored in the catalog."""
+        schema = self._catalog_schema(layer)
+        if schema is None:
             return
         table = self.table(layer, name)
         table.compact()
-        if folders := ",".join(table.live_folders()):
-            self.create_schema(layer)
-            files = identifier(f"{table.path}/{{{folders}}}")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self._schema(layer)}.{identifier(name)} COMMENT {literal(table.path)} "
-                f"AS SELECT * FROM parquet.{files} WITH ('mergeSchema' = 'true')"
-            )
-
-    def _schema(self, layer: str) -> str:
-        return identifier(f"{self.catalog_prefix}{layer}")
+        if not table.live_folders():
+            table.replace(table.read())
+        self.create_schema(layer)
+        files = quoted(table.path + "/{" + ",".join(table.live_folders()) + "}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {schema}.{quoted(name)} "
+            f"AS SELECT * FROM parquet.{files} WITH ('mergeSchema' = 'true')"
+        )
+
+    def _catalog_schema(self, layer: str) -> str | None:
+        prefix = self.spark.conf.get(CATALOG_PREFIX, None)
+        return None if prefix is None else quoted(prefix + layer)

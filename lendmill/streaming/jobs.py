@@ -18,56 +18,55 @@ from lendmill.sources.warehouse import Warehouse
 Step = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
+def staged_stream(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
+    """The stream of an entity's landed records, typed as in its staging view."""
+    return stage(landed_records(warehouse.spark, landing, entity), entity)
+
+
 @dataclass(frozen=True)
-class StreamJob:
-    """Feeds the table `name` of `layer` from the files of `entity` under `landing`."""
+class LiveTable:
+    """The table `name` of `layer`, fed by a stream that resumes where its last run stopped."""
 
     warehouse: Warehouse
-    landing: str
-    entity: Entity
     layer: str
     name: str
 
-    @cached_property
-    def table(self) -> Table:
-        return self.warehouse.table(self.layer, self.name)
-
-    def rows(self) -> DataFrame:
-        """The stream of the entity's records, typed as in its staging view."""
-        return stage(landed_records(self.warehouse.spark, self.landing, self.entity), self.entity)
+    def apply(self, stream: DataFrame, step: Step, key: Sequence[str] = ()) -> DataFrame:
+        """Run `step` on each new batch, upsert what it gives by `key` or append it without one, and return the table.
 
-    def run(self, columns: Sequence[str], step: Step, key: Sequence[str] = ()) -> DataFrame:
-        """Apply `step` to the `columns` of each new batch, and return the table.
-
-        What it gives is upserted by `key`, or appended if there is none. The table records the batch in
-        the same commit, so one that Spark repeats is skipped.
+        The table records the batch in the same commit, so one that Spark repeats is skipped.
         """
 
         def write(arrivals: DataFrame, batch: Batch) -> None:
-            if self.table.has_applied(batch):
+            if self._table.has_applied(batch):
                 return
-            rows = step(self.table.read() if self.table.exists() else None, arrivals)
+            rows = step(self._table.read() if self._table.exists() else None, arrivals)
             if key:
-                self.table.upsert(rows, key, batch)
+                self._table.upsert(rows, key, batch)
             else:
-                self.table.append(rows, batch)
+                self._table.append(rows, batch)
 
-        drain(self.rows().selectExpr(*columns), self._progress, write)
-        if not self.table.exists():
-            nothing = stage(self.warehouse.spark.read.schema(self.entity.landed_schema).parquet(), self.entity)
-            self.table.create_if_missing(step(None, nothing.selectExpr(*columns)).schema)
-        return self.table.read()
+        drain(stream, self.warehouse.progress_folder(self.name), write)
+        if not self._table.exists():
+            no_arrivals = self.warehouse.spark.read.schema(stream.schema).parquet()
+            self._table.create_if_missing(step(None, no_arrivals).schema)
+        return self._published()
 
-    def run_aggregate(self, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    def aggregate(self, totals: DataFrame, key: Sequence[str]) -> DataFrame:
         """Upsert the rows of a streaming aggregate as they change, and return the table.
 
         A repeated batch is not skipped, because Spark saves its state only if the batch is computed.
         It writes the same totals again.
         """
-        self.table.create_if_missing(totals.schema)
-        drain(totals, self._progress, lambda changed, _: self.table.upsert(changed, key), "update")
-        return self.table.read()
+        self._table.create_if_missing(totals.schema)
+        progress = self.warehouse.progress_folder(self.name)
+        drain(totals, progress, lambda changed, _: self._table.upsert(changed, key), "update")
+        return self._published()
+
+    @cached_property
+    def _table(self) -> Table:
+        return self.warehouse.table(self.layer, self.name)
 
-    @property
-    def _progress(self) -> str:
-        return self.warehouse.progress_folder(self.name)
+    def _published(self) -> DataFrame:
+        self.warehouse.expose(self.layer, self.name)
+        return self._table.read()

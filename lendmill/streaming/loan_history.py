@@ -5,37 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.marts.loans import HISTORY_INPUTS
+from lendmill.marts.loans import LOAN, history_events, loan_history
 from lendmill.operators.joins import lookup, union_all
-from lendmill.operators.skew import find_hot_keys_among
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.temporal import with_validity
 from lendmill.sources.entities import CHANGE_ORDER, LOAN_CHANGES
 from lendmill.sources.warehouse import SILVER, Warehouse
-from lendmill.streaming.jobs import StreamJob
-
-_LOAN = ["loan_account_id"]
+from lendmill.streaming.jobs import LiveTable, staged_stream
 
 
 def maintain_loan_history(warehouse: Warehouse, landing: str) -> DataFrame:
     """Keep one version per distinct event, fitting late events into their place."""
-    job = StreamJob(warehouse, landing, LOAN_CHANGES, SILVER, "live_loan_history")
-    return job.run(HISTORY_INPUTS, revised_versions, key=["cdc_event_id"])
+    events = history_events(staged_stream(warehouse, landing, LOAN_CHANGES))
+    return LiveTable(warehouse, SILVER, "live_loan_history").apply(events, revised_versions, key=["cdc_event_id"])
 
 
 def revised_versions(history: DataFrame | None, events: DataFrame) -> DataFrame:
     """The versions that `events` add to the stored `history`, and the stored ones whose end they move.
 
-    Versions that ended before a loan's earliest new event cannot change and are left out of the window.
+    A version that ended before its loan's earliest new event cannot change. Those that ended before the
+    batch's earliest are skipped by the scan, and the rest are left out of the window.
     """
-    hot = find_hot_keys_among([history, events], _LOAN)
     if history is None:
-        return with_validity(events.distinct(), _LOAN, CHANGE_ORDER, hot)
-    since = events.groupBy(*_LOAN).agg(F.expr("min(commit_timestamp) AS _since"))
-    affected = lookup(history, since, _LOAN, "inner").where("valid_to IS NULL OR valid_to >= _since")
+        return loan_history(events)
+    end, earliest = F.col("valid_to"), F.min("commit_timestamp")
+    recent = history.where(end.isNull() | (end >= events.select(earliest).scalar()))
+    since = events.groupBy(*LOAN).agg(earliest.alias("_since"))
+    affected = lookup(recent, since, LOAN, "inner").where(end.isNull() | (end >= F.col("_since")))
+
+    by_loan = WindowKey.measure(LOAN, recent, events)
+    stored = affected.select(*events.columns, F.lit(True).alias("_is_stored"), end.alias("_stored_end"))
     merged = (
-        union_all([events, affected.selectExpr(*events.columns, "true AS _is_stored", "valid_to AS _stored_end")])
+        by_loan.cluster(union_all([events, stored]))
         .groupBy(*events.columns)
-        .agg(F.expr("max(_is_stored) AS _is_stored"), F.expr("max(_stored_end) AS _stored_end"))
+        .agg(F.max("_is_stored").alias("_is_stored"), F.max("_stored_end").alias("_stored_end"))
     )
-    versions = with_validity(merged, _LOAN, CHANGE_ORDER, hot)
+    versions = with_validity(by_loan.rereadable(merged), by_loan, CHANGE_ORDER)
     return versions.where("_is_stored IS NULL OR NOT (valid_to <=> _stored_end)").drop("_is_stored", "_stored_end")

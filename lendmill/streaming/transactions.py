@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions.clock import DAY, HOUR, micros
-from lendmill.functions.literals import literal
+from lendmill.functions.columns import record
 from lendmill.marts.behaviour import behaviour_after_arrivals
+from lendmill.marts.customers import CUSTOMER
 from lendmill.marts.transactions import FACT_COLUMNS, FACT_INPUTS, transaction_facts
 from lendmill.ml.registry import ModelVersion
 from lendmill.ml.scoring import with_fraud_alert
 from lendmill.operators.joins import lookup, union_all
-from lendmill.operators.skew import find_hot_keys_among
-from lendmill.operators.temporal import TrailingSum, trailing_sums
-from lendmill.quality.rules import REPEATED_TRANSACTION, VIOLATION_ID, transaction_row_rules
-from lendmill.runtime import materialize
+from lendmill.operators.lookback import TrailingSum, look_back
+from lendmill.operators.skew import WindowKey
+from lendmill.quality.rules import REPEATED_TRANSACTION, transaction_row_rules, violation_id
+from lendmill.runtime import session_settings
 from lendmill.sources.entities import TRANSACTIONS
 from lendmill.sources.warehouse import GOLD, INTERMEDIATE, SILVER, Warehouse
-from lendmill.streaming.jobs import StreamJob
+from lendmill.streaming.jobs import LiveTable, staged_stream
 
 _MOMENT = ("customer_id", "transaction_timestamp")
 
+# State that grows with the data belongs on the executors' disks, and each batch should upload only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def maintain_velocities(warehouse: Warehouse, landing: str) -> DataFrame:
     """Keep each customer's one-hour and 24-hour counts at every moment it transacted, revised by late rows."""
-    job = StreamJob(warehouse, landing, TRANSACTIONS, SILVER, "live_transaction_velocity")
-    return job.run(_MOMENT, revised_velocities, key=_MOMENT)
+    moments = staged_stream(warehouse, landing, TRANSACTIONS).select(*_MOMENT)
+    return LiveTable(warehouse, SILVER, "live_transaction_velocity").apply(moments, revised_velocities, key=_MOMENT)
 
 
 def revised_velocities(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
@@ -37,26 +47,28 @@ def revised_velocities(stored: DataFrame | None, arrivals: DataFrame) -> DataFra
     Such a moment lies on an arrival's day or the next, and looks back no further than the day before,
     so only those stored days of the customer are read into the windows.
     """
-    parts = [arrivals.selectExpr(*_MOMENT, "1L AS transactions", "1L AS arrived")]
+    parts, measured = [arrivals.withColumns({"transactions": F.lit(1), "arrived": F.lit(1)})], [arrivals]
     if stored is not None:
-        day = "date(transaction_timestamp)"
-        nearby = arrivals.selectExpr("customer_id", f"explode(array({day} - 1, {day}, {day} + 1)) AS day").distinct()
-        parts.append(lookup(stored.selectExpr(*_MOMENT, "transactions", f"{day} AS day"), nearby, nearby.columns, "semi"))
+        time, day = F.col("transaction_timestamp"), F.to_date("transaction_timestamp")
+        recent = stored.where(time >= arrivals.select(F.min(time) - F.lit(timedelta(days=1))).scalar())
+        nearby = arrivals.select(*CUSTOMER, F.explode(F.array(day - 1, day, day + 1)).alias("day")).distinct()
+        parts.append(lookup(recent.select(*_MOMENT, "transactions", day.alias("day")), nearby, nearby.columns, "semi"))
+        measured.append(recent)
+
+    by_customer = WindowKey.measure(CUSTOMER, *measured)
     moments = (
-        union_all(parts)
+        by_customer.cluster(union_all(parts))
         .groupBy(*_MOMENT)
-        .agg(F.expr("sum(transactions) AS transactions"), F.expr("count(arrived) AS arrived"))
-        .selectExpr("*", f"{micros('transaction_timestamp')} AS time")
+        .agg(F.sum("transactions").alias("transactions"), F.sum("arrived").alias("arrived"))
+        .withColumn("time", micros("transaction_timestamp"))
     )
     counts = {
-        "velocity_1hr": TrailingSum("transactions", HOUR),
-        "velocity_24hr": TrailingSum("transactions", DAY),
-        "arrived_24hr": TrailingSum("arrived", DAY),
+        "velocity_1hr": TrailingSum(F.col("transactions"), HOUR),
+        "velocity_24hr": TrailingSum(F.col("transactions"), DAY),
+        "arrived_24hr": TrailingSum(F.col("arrived"), DAY),
     }
-    hot = find_hot_keys_among([stored, arrivals], ["customer_id"])
-    # The route for hot customers reads its input several times.
-    counted = trailing_sums(materialize(moments) if hot else moments, ["customer_id"], "time", counts, hot)
-    return counted.where("arrived_24hr > 0").selectExpr(*_MOMENT, "transactions", "velocity_1hr", "velocity_24hr")
+    counted = look_back(by_customer.rereadable(moments), by_customer, ["time"], counts)
+    return counted.where("arrived_24hr > 0").select(*_MOMENT, "transactions", "velocity_1hr", "velocity_24hr")
 
 
 def maintain_violations(warehouse: Warehouse, landing: str, as_of: datetime) -> DataFrame:
@@ -64,31 +76,39 @@ def maintain_violations(warehouse: Warehouse, landing: str, as_of: datetime) ->
 
     Spark's state holds a few counters per id, which is what catches a repeat however late it comes.
     """
-    job = StreamJob(warehouse, landing, TRANSACTIONS, INTERMEDIATE, "live_transaction_violations")
-    # Each rule with the rows that offend against it, and how many of them an id may have.
-    offences = {REPEATED_TRANSACTION.name: ("true", 1)} | {
-        rule.name: (rule.is_broken, 0) for rule in transaction_row_rules(as_of)
-    }
-    findings = ", ".join(
-        f"if(count_if({offends}) > {allowed}, struct({literal(name)} AS violation_type, count_if({offends}) AS row_count, "
-        f"max(if({offends}, created_at, NULL)) AS source_created_at), NULL)"
-        for name, (offends, allowed) in offences.items()
+
+    def finding(rule: str, offends: Column, tolerated_rows: int) -> Column:
+        row_count, newest = F.count_if(offends), F.max(F.when(offends, F.col("created_at")))
+        found = record(violation_type=rule, row_count=row_count, source_created_at=newest)
+        return F.when(row_count > tolerated_rows, found)
+
+    findings = F.array(
+        finding(REPEATED_TRANSACTION, F.lit(True), tolerated_rows=1),
+        *(finding(rule.name, rule.is_broken, tolerated_rows=0) for rule in transaction_row_rules(as_of)),
+    )
+    violations = (
+        staged_stream(warehouse, landing, TRANSACTIONS)
+        .groupBy(F.col("transaction_id").alias("record_id"))
+        .agg(F.inline(findings))
+        .where("violation_type IS NOT NULL")
+        .withColumn("source_table", F.lit(TRANSACTIONS.staged_name))
+        .select(violation_id(), "record_id", "violation_type", "row_count", "source_created_at")
     )
-    per_id = job.rows().groupBy(F.expr("transaction_id AS record_id")).agg(F.expr(f"array({findings}) AS findings"))
-    violations = per_id.selectExpr(
-        f"{literal(TRANSACTIONS.staged_name)} AS source_table", "record_id", "inline(array_compact(findings))"
-    ).selectExpr(f"{VIOLATION_ID} AS violation_id", "* EXCEPT (source_table)")
-    return job.run_aggregate(violations, ["record_id", "violation_type"])
+    table = LiveTable(warehouse, INTERMEDIATE, "live_transaction_violations")
+    with session_settings(warehouse.spark, _STATE_ON_DISK):
+        return table.aggregate(violations, ["record_id", "violation_type"])
 
 
 def maintain_fraud_incidence(warehouse: Warehouse, landing: str) -> DataFrame:
     """Keep the share of frauds per booking day and channel; a late row updates its own day."""
-    job = StreamJob(warehouse, landing, TRANSACTIONS, GOLD, "live_fraud_incidence")
     key = ("transaction_date", "channel")
-    days = job.rows().groupBy(*key).agg(
-        F.expr("count(*) AS total_transactions"), F.expr("count_if(is_fraud) AS fraud_transactions")
+    days = (
+        staged_stream(warehouse, landing, TRANSACTIONS)
+        .groupBy(*key)
+        .agg(F.count("*").alias("total_transactions"), F.count_if("is_fraud").alias("fraud_transactions"))
+        .withColumn("fraud_incidence_rate", F.col("fraud_transactions") / F.col("total_transactions"))
     )
-    return job.run_aggregate(days.selectExpr("*", "fraud_transactions / total_transactions AS fraud_incidence_rate"), key)
+    return LiveTable(warehouse, GOLD, "live_fraud_incidence").aggregate(days, key)
 
 
 def maintain_fraud_scores(warehouse: Warehouse, landing: str, model: ModelVersion) -> DataFrame:
@@ -97,12 +117,12 @@ def maintain_fraud_scores(warehouse: Warehouse, landing: str, model: ModelVersio
     The scored rows double as the customers' history. Keeping it in a table and not in Spark's per-key
     state lets a customer of any size be spread over tasks, and makes scores and history one commit.
     """
-    job = StreamJob(warehouse, landing, TRANSACTIONS, GOLD, "live_fraud_predictions")
 
     def score(known: DataFrame | None, arrivals: DataFrame) -> DataFrame:
         if known is None:
             return with_fraud_alert(model, transaction_facts(arrivals))
         facts = behaviour_after_arrivals(known, arrivals).where("is_arrival")
-        return with_fraud_alert(model, facts.selectExpr(*FACT_COLUMNS))
+        return with_fraud_alert(model, facts.select(*FACT_COLUMNS))
 
-    return job.run(FACT_INPUTS, score)
+    transactions = staged_stream(warehouse, landing, TRANSACTIONS).select(*FACT_INPUTS)
+    return LiveTable(warehouse, GOLD, "live_fraud_predictions").apply(transactions, score)

@@ -1,9 +1,11 @@
-"""Comparing Spark results with each other and with the DuckDB statements."""
+"""Comparing Spark results with each other and with the DuckDB statements, and looking at plans."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,16 @@ def _agree(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-11, abs_tol=1e-13)
     return one == other
+
+
+def plan(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The plan after adaptive execution has had its say."""
+    rows.collect()
+    return plan(rows)

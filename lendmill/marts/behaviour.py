@@ -108,18 +108,20 @@ def _condensed_history(known: DataFrame, since: DataFrame) -> DataFrame:
 
     Beyond the longest look-back, a history matters only through each device's first and last use, so
     rows before a horizon shrink to those ahead of any shuffle. The horizon suits nearly all customers;
-    the few with very late arrivals keep their whole history instead of dragging it back for everyone.
+    the few with very late arrivals get their own instead of dragging it back for everyone.
     """
     usual = F.percentile_approx("_since", _VERY_LATE_SHARE) - F.lit(_USUAL_LATENESS)
     earliest, covered_from = since.select(F.min("_since"), F.greatest(F.min("_since"), usual)).first()
     if earliest is None:
         return known
-    is_old = F.col(_TIME) < moment(covered_from) - F.lit(timedelta(microseconds=max(BASELINE_PERIOD, CATEGORY_MEMORY)))
-    recent, old = known.where(~is_old), known.where(is_old)
-    first_and_last_use = F.explode(F.array(F.min(_TIME), F.max(_TIME))).alias(_TIME)
-    device_uses = old.groupBy(*_CUSTOMER, "device_id").agg(first_and_last_use)
-    if covered_from == earliest:
-        return union_all([recent, device_uses])
-    very_late = materialize(since.where(F.col("_since") < moment(covered_from)).select(*_CUSTOMER))
-    whole_histories = lookup(old, very_late, _CUSTOMER, "semi")
-    return union_all([recent, whole_histories, lookup(device_uses, very_late, _CUSTOMER, "anti")])
+
+    def is_visible_from(time: Column) -> Column:
+        return F.col(_TIME) >= time - F.lit(timedelta(microseconds=max(BASELINE_PERIOD, CATEGORY_MEMORY)))
+
+    kept, old = known.where(is_visible_from(moment(covered_from))), known.where(~is_visible_from(moment(covered_from)))
+    if earliest < covered_from:
+        old = lookup(old, materialize(since.where(F.col("_since") < moment(covered_from))), _CUSTOMER)
+        is_needed = is_visible_from(F.col("_since"))
+        kept, old = kept.unionByName(old.where(is_needed).drop("_since")), old.where(~is_true(is_needed))
+    first_and_last_use = F.explode(F.array_distinct(F.array(F.min(_TIME), F.max(_TIME)))).alias(_TIME)
+    return union_all([kept, old.groupBy(*_CUSTOMER, "device_id").agg(first_and_last_use)])

@@ -59,8 +59,8 @@ FRAUD = ModelSpec(
     # Frauds are so rare that ROC-AUC barely tells models apart.
     metric="average_precision",
     candidates=(
-        Settings(max_depth=3, learning_rate=0.3, max_trees=20, min_leaf_rows=5),
-        Settings(max_depth=5, learning_rate=0.2, max_trees=15, min_leaf_rows=10, feature_share=0.7),
+        Settings(max_depth=3, learning_rate=0.3, max_trees=15, min_leaf_rows=5),
+        Settings(max_depth=4, learning_rate=0.25, max_trees=12, min_leaf_rows=10, feature_share=0.7),
     ),
     lowest=Settings(max_depth=3, learning_rate=0.01, max_trees=100, min_leaf_rows=1, subsample=0.6, feature_share=0.6),
     highest=Settings(max_depth=10, learning_rate=0.3, max_trees=500, min_leaf_rows=10),

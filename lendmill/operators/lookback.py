@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from lendmill.functions.columns import or_zero
+from lendmill.functions.columns import as_rows, or_zero, record
 from lendmill.operators.joins import union_all
 from lendmill.operators.skew import SEGMENT, Cuts, Segmented, WindowKey, constant_table, segment
 
@@ -134,52 +134,70 @@ def _windows(
     sums: Mapping[str, TrailingSum],
     habits: Mapping[str, Habit],
 ) -> DataFrame:
+    # The windows by the key alone come first, so that the habits' finer ones need no shuffle of their own.
     time, per_key = order[0], Window.partitionBy(*keys)
     return (
-        rows.repartition(*keys)
-        .withColumns({name: habit.over(keys) for name, habit in habits.items()})
-        .withColumn(PREVIOUS_TIME, F.lag(time).over(per_key.orderBy(*order)))
+        rows.withColumn(PREVIOUS_TIME, F.lag(time).over(per_key.orderBy(*order)))
         .withColumns({name: frame.over(per_key.orderBy(time)) for name, frame in sums.items()})
+        .withColumns({name: habit.over(keys) for name, habit in habits.items()})
     )
 
 
 def _stand_ins_for_sums(split: Segmented, key: WindowKey, sums: Mapping[str, TrailingSum]) -> list[DataFrame]:
     """For each segment, the values of other segments' rows that some of its frames hold.
 
-    A row's exact time matters only to the few segments in which it enters or leaves a frame. Every
-    other segment sees it in all of its frames or in none, and gets just the total of such rows.
+    A row's exact time matters only to the few segments in which it reaches an age at which it enters or
+    leaves a frame. Those borrow the row. Every other segment gets just the totals of such rows.
     """
     time, home, crossed = split.order[0], F.col(_HOME), F.col(_CROSSED)
     # A segment ends on a row, so the age of 1 lends that row to the next segment as its predecessor.
-    ages = {0, 1, *(age for frame in sums.values() for age in (frame.youngest, frame.oldest + 1))}
+    ages = sorted({0, 1, *(age for frame in sums.values() for age in (frame.youngest, frame.oldest + 1))})
     located = _with_crossed_segments(split, key, ages).withColumn(_HOME, crossed[0])
     totals = [F.sum(frame.value).alias(name) for name, frame in sums.items()]
 
     is_at_home = F.col(SEGMENT) == home
-    timed = (
-        located.withColumn(SEGMENT, F.explode(F.when(is_at_home, F.array_remove(crossed, home)).otherwise(crossed)))
+    borrowers = F.array_distinct(F.when(is_at_home, F.array_remove(crossed, home)).otherwise(crossed))
+    borrowed = (
+        located.withColumn(SEGMENT, F.explode(borrowers))
         .groupBy(*key.columns, SEGMENT, time, F.when(is_at_home, _LATER).otherwise(_EARLIER).alias(_ORIGIN))
         .agg(*totals)
     )
-    in_between = F.array_except(F.sequence(F.array_min(crossed), F.array_max(crossed)), crossed)
-    totalled = (
-        located.groupBy(*key.columns, _CROSSED)
-        .agg(F.max(time).alias(time), *totals)
-        .select(*key.columns, F.explode(in_between).alias(SEGMENT), time, F.lit(_EARLIER).alias(_ORIGIN), *sums)
-    )
-    return [timed, totalled]
+    stretches = located.groupBy(*key.columns, _CROSSED).agg(F.max(time).alias(time), *totals)
+    return [borrowed, _totals_between_ages(stretches, key.columns, time, list(sums))]
 
 
-def _with_crossed_segments(split: Segmented, key: WindowKey, ages: Collection[int]) -> DataFrame:
-    """The hot rows with `_CROSSED`, the ascending numbers of the segments in which they reach one of the `ages`.
+def _with_crossed_segments(split: Segmented, key: WindowKey, ages: Sequence[int]) -> DataFrame:
+    """The hot rows with `_CROSSED`, the number of the segment in which the row reaches each of the `ages`.
 
-    That set changes only where a row is one of the ages away from a segment's end, so it is worked out
+    Those change only where a row is one of the ages away from a segment's end, so they are worked out
     once for each stretch of time between such borders.
     """
     borders, crossed = [], []
     for ends in split.ends.per_key:
         borders.append(sorted({end - age for end in ends for age in ages}))
-        crossed.append([sorted({bisect_left(ends, time + age) for age in ages}) for time in (*borders[-1], math.inf)])
+        crossed.append([[bisect_left(ends, time + age) for age in ages] for time in (*borders[-1], math.inf)])
     stretches = Cuts(key, LongType(), borders).locate(split.hot_rows, F.col(split.order[0]), "_stretch")
     per_stretch = F.get(constant_table(crossed, ArrayType(IntegerType())), key.hot_index)
     return stretches.withColumn(_CROSSED, F.get(per_stretch, "_stretch"))
+
+
+def _totals_between_ages(stretches: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """Per segment and band between two neighbouring ages, one row for the stretches that stay in the band throughout.
+
+    A stretch joins a band's running total after the segment in which it reaches the lower age, and leaves
+    it in the one in which it reaches the higher. The row is dated like the youngest stretch that has joined.
+    """
+    joins, leaves = F.col("_reached") + 1, F.get(_CROSSED, F.col("_band") + 1)
+    moves = (
+        stretches.select("*", F.posexplode(_CROSSED).alias("_band", "_reached"))
+        .where(joins < leaves)
+        .select("*", as_rows([record(_from=joins, _sign=1), record(_from=leaves, _sign=-1)]))
+    )
+    so_far = Window.partitionBy(*keys, "_band").orderBy("_from")
+    balances = {name: F.sum(F.col("_sign") * F.col(name)).over(so_far) for name in values}
+    segments = F.explode(F.sequence("_from", F.col("_until") - 1)).alias(SEGMENT)
+    return (
+        moves.withColumns({**balances, time: F.max(time).over(so_far), "_until": F.lead("_from").over(so_far)})
+        .where("_from < _until")
+        .select(*keys, segments, time, F.lit(_EARLIER).alias(_ORIGIN), *values)
+    )

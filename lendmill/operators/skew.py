@@ -23,7 +23,9 @@ from lendmill.runtime import materialize, shuffle_partitions
 
 # Session setting: the number of rows below which a key is never worth splitting.
 HOT_KEY_ROWS = "spark.lendmill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 250_000
+# A key within one core's share of all rows does not hold up its stage, but beyond this size it makes its task spill.
+_ROWS_IN_TASK_MEMORY = 5_000_000
 
 SEGMENT = "_segment"
 ROW_ID = "_row_id"
@@ -49,7 +51,7 @@ class WindowKey:
 
     @classmethod
     def measure(cls, columns: Sequence[str], *tables: DataFrame) -> WindowKey:
-        """Find the keys that hold more of the `tables`' rows than an average shuffle partition would.
+        """Find the keys that hold so many of the `tables`' rows that their task would outlast all others.
 
         This reads only the key columns, so pass the stored tables that the window's input derives from.
         """
@@ -60,9 +62,11 @@ class WindowKey:
 
         sampled = union_all(table.select(_hash(columns).alias("key_hash")) for table in tables).sample(rate, _SEED)
         large = sampled.rollup("key_hash").count().where(F.col("count") > rate * least_rows)
-        # Fewer keys than partitions can exceed the average. The rollup's total comes with them, under None.
+        # Fewer keys than partitions can exceed an average partition. The rollup adds the total, under None.
         sizes = {key: count / rate for key, count in large.orderBy(F.desc("count")).take(partitions + 1)}
-        task_rows = max(least_rows, sizes.pop(None, 0) / partitions)
+        all_rows = sizes.pop(None, 0)
+        rows_per_core = all_rows / spark.sparkContext.defaultParallelism
+        task_rows = max(least_rows, all_rows / partitions, min(rows_per_core, _ROWS_IN_TASK_MEMORY))
         hot = tuple(key for key, size in sizes.items() if size > task_rows)
         return cls(tuple(columns), hot, task_rows / _SEGMENTS_PER_PARTITION)
 

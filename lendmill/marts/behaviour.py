@@ -44,10 +44,6 @@ _CUSTOMER = ["customer_id"]
 _TIME = "transaction_timestamp"
 _TIE_ORDER = ("transaction_id", "amount", "created_at")
 
-# An arrival is very late if it precedes those of all but this share of the customers by more than this time.
-_VERY_LATE_SHARE = 0.01
-_USUAL_LATENESS = timedelta(days=30)
-
 
 def with_behaviour(transactions: DataFrame, history_of: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Add the `FEATURES` and `UNROUNDED_RATIO` to stored transactions that have the `INPUTS`.
@@ -96,32 +92,31 @@ def behaviour_after_arrivals(known: DataFrame, arrivals: DataFrame) -> DataFrame
 
     Features only look back, so the affected rows are a customer's from the earliest arrival on.
     """
+    # Stored first, so that Spark knows whether the customers are few enough to spare the history a shuffle.
     since = materialize(arrivals.groupBy(*_CUSTOMER).agg(F.min(_TIME).alias("_since")))
-    history = lookup(_condensed_history(known.select(*arrivals.columns), since), since, _CUSTOMER, "inner")
+    history = _relevant_history(known.select(*arrivals.columns), since)
     context = history.withColumn("is_arrival", F.when(F.col(_TIME) >= F.col("_since"), False)).drop("_since")
     rows = materialize(arrivals.withColumn("is_arrival", F.lit(True)).unionByName(context))
     return with_behaviour(rows).where("is_arrival IS NOT NULL")
 
 
-def _condensed_history(known: DataFrame, since: DataFrame) -> DataFrame:
-    """Stand-in rows for `known` that give the same features from each customer's `_since` on.
+def _relevant_history(known: DataFrame, since: DataFrame) -> DataFrame:
+    """As little of `known` as gives the same features from each customer's `_since` on.
 
-    Beyond the longest look-back, a history matters only through each device's first and last use, so
-    rows before a horizon shrink to those ahead of any shuffle. The horizon suits nearly all customers;
-    the few with very late arrivals get their own instead of dragging it back for everyone.
+    Beyond the longest look-back, a history matters only through each device's first and last use. Rows
+    that are that old for every customer shrink to those ahead of the join, and the others right after it.
     """
-    usual = F.percentile_approx("_since", _VERY_LATE_SHARE) - F.lit(_USUAL_LATENESS)
-    earliest, covered_from = since.select(F.min("_since"), F.greatest(F.min("_since"), usual)).first()
-    if earliest is None:
-        return known
 
     def is_visible_from(time: Column) -> Column:
         return F.col(_TIME) >= time - F.lit(timedelta(microseconds=max(BASELINE_PERIOD, CATEGORY_MEMORY)))
 
-    kept, old = known.where(is_visible_from(moment(covered_from))), known.where(~is_visible_from(moment(covered_from)))
-    if earliest < covered_from:
-        old = lookup(old, materialize(since.where(F.col("_since") < moment(covered_from))), _CUSTOMER)
-        is_needed = is_visible_from(F.col("_since"))
-        kept, old = kept.unionByName(old.where(is_needed).drop("_since")), old.where(~is_true(is_needed))
-    first_and_last_use = F.explode(F.array_distinct(F.array(F.min(_TIME), F.max(_TIME)))).alias(_TIME)
-    return union_all([kept, old.groupBy(*_CUSTOMER, "device_id").agg(first_and_last_use)])
+    def device_uses(rows: DataFrame) -> DataFrame:
+        first_and_last = F.array_distinct(F.array(F.min(_TIME), F.max(_TIME)))
+        return rows.groupBy(*_CUSTOMER, "device_id").agg(F.explode(first_and_last).alias(_TIME))
+
+    (earliest,) = since.select(F.min("_since")).first()
+    is_recent, is_visible = is_visible_from(moment(earliest or datetime.max)), is_visible_from(F.col("_since"))
+    recent = known.where(is_recent)
+    visible = lookup(recent, since, _CUSTOMER, "inner").where(is_visible)
+    older = lookup(union_all([recent, device_uses(known.where(~is_recent))]), since, _CUSTOMER, "inner")
+    return union_all([visible, device_uses(older.where(~is_visible))])

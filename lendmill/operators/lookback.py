@@ -111,7 +111,7 @@ def look_back(
     if split is None:
         return _windows(rows, key.columns, order, sums, habits).select(*result)
 
-    own = split.ends.locate(split.rows, F.col(time), _HOME).withColumn(_ORIGIN, F.lit(_OWN))
+    own = split.rows.withColumns({_HOME: split.ends.locate(F.col(time)), _ORIGIN: F.lit(_OWN)})
     stand_ins = [
         *_stand_ins_for_sums(split, key, sums),
         *(habit.stand_ins(split.hot_rows, key.columns) for habit in habits.values()),
@@ -176,9 +176,9 @@ def _with_crossed_segments(split: Segmented, key: WindowKey, ages: Sequence[int]
     for ends in split.ends.per_key:
         borders.append(sorted({end - age for end in ends for age in ages}))
         crossed.append([[bisect_left(ends, time + age) for age in ages] for time in (*borders[-1], math.inf)])
-    stretches = Cuts(key, LongType(), borders).locate(split.hot_rows, F.col(split.order[0]), "_stretch")
+    stretch = Cuts(key, LongType(), borders).locate(F.col(split.order[0]))
     per_stretch = F.get(constant_table(crossed, ArrayType(IntegerType())), key.hot_index)
-    return stretches.withColumn(_CROSSED, F.get(per_stretch, "_stretch"))
+    return split.hot_rows.withColumn(_CROSSED, F.get(per_stretch, stretch))
 
 
 def _totals_between_ages(stretches: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:

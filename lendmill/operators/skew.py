@@ -86,9 +86,8 @@ class WindowKey:
 
     @cached_property
     def hot_index(self) -> Column:
-        """The position of a row's key in `hot_hashes`; null unless it is hot."""
-        position = F.array_position(F.lit(list(self.hot_hashes)), _hash(self.columns))
-        return F.when(self.is_hot, position.cast("int") - 1)
+        """The position of a hot row's key in `hot_hashes`."""
+        return F.array_position(F.lit(list(self.hot_hashes)), _hash(self.columns)).cast("int") - 1
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle by the key up front, so that finer groupings and the window share that one shuffle.
@@ -142,18 +141,21 @@ class Cuts:
         """A cut that repeats reveals a run of tied rows longer than a segment."""
         return all(one != other for cuts in self.per_key for one, other in pairwise(cuts))
 
-    def locate(self, rows: DataFrame, place: Column, name: str) -> DataFrame:
-        """Add the column `name` with the range that `place` falls in: the number of the key's cuts below it.
+    def locate(self, place: Column) -> Column:
+        """The range that `place` falls in: the number of the key's cuts below it, by binary search; 0 if not hot."""
+        cuts = constant_table(self.per_key, self.data_type)
+        depth = max(1, *map(len, self.per_key)).bit_length()
+        steps = F.lit([2**level for level in reversed(range(depth))])
 
-        This is a binary search with one projection per level of the tree, which unlike a lambda stays
-        in generated code.
-        """
-        rows = rows.withColumns({name: F.lit(0), "_hot_index": self.key.hot_index})
-        for level in reversed(range(max(map(len, self.per_key)).bit_length())):
-            pivots = constant_table([cuts[2**level - 1 :: 2 ** (level + 1)] for cuts in self.per_key], self.data_type)
-            pivot = F.get(F.get(pivots, "_hot_index"), name)
-            rows = rows.withColumn(name, F.shiftleft(name, 1) + F.when(pivot < place, 1).otherwise(0))
-        return rows.drop("_hot_index")
+        def search(index: Column, value: Column) -> Column:
+            def advance(below: Column, step: Column) -> Column:
+                return F.when(F.get(F.get(cuts, index), below + step - 1) < value, below + step).otherwise(below)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # Passing the two as arguments has them evaluated once, and not again in every step.
+        found = F.zip_with(F.array(self.key.hot_index), F.array(place), search)[0]
+        return F.when(self.key.is_hot, found).otherwise(0)
 
 
 def constant_table(values: Sequence[Sequence[Any]], data_type: DataType) -> Column:
@@ -184,7 +186,7 @@ def segment(rows: DataFrame, key: WindowKey, order: Sequence[str]) -> Segmented
     leading = order[0]
     ends = Cuts.sample(rows, key, F.col(leading))
     if ends.are_distinct:
-        return Segmented(ends.locate(rows, F.col(leading), SEGMENT), tuple(order), ends)
+        return Segmented(rows.withColumn(SEGMENT, ends.locate(F.col(leading))), tuple(order), ends)
 
     cuts = Cuts.sample(rows, key, F.struct(*order))
     if not cuts.are_distinct:
@@ -193,4 +195,4 @@ def segment(rows: DataFrame, key: WindowKey, order: Sequence[str]) -> Segmented
         order = (*order, ROW_ID)
         cuts = Cuts.sample(rows, key, F.struct(*order))
     ends = Cuts(key, ends.data_type, [[cut.get(leading) for cut in of_key] for of_key in cuts.per_key])
-    return Segmented(cuts.locate(rows, F.struct(*order), SEGMENT), tuple(order), ends)
+    return Segmented(rows.withColumn(SEGMENT, cuts.locate(F.struct(*order))), tuple(order), ends)

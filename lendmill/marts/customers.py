@@ -14,7 +14,7 @@ from lendmill.operators.skew import WindowKey
 from lendmill.operators.snapshot import merge_snapshot
 from lendmill.operators.temporal import VALIDITY, with_validity
 from lendmill.operators.windows import latest_per_key, numbered
-from lendmill.runtime import in_parallel
+from lendmill.runtime import in_parallel, materialize
 from lendmill.sources.entities import CHANGE_ORDER
 from lendmill.sources.tables import Table
 
@@ -101,11 +101,12 @@ def merge_changes(current: Table, quarantine: Table, changes: DataFrame) -> None
     deliveries are harmless, and a stopped merge is simply run again.
     """
     stored = current.read().select(*CUSTOMER, F.struct(*_POSITION).alias("_stored"))
-    newest = latest_per_key(customer_states(changes), CUSTOMER, CHANGE_ORDER).toDF(*CUSTOMER, *FEED_FIELDS, *_POSITION)
-    newer = newest.join(stored, CUSTOMER).where(F.struct(*_POSITION) > F.col("_stored")).drop("_stored")
-    orphans = lookup(changes, stored, CUSTOMER, "anti").distinct()
+    compared = materialize(lookup(changes, stored, CUSTOMER))
+    orphans = compared.where("_stored IS NULL").drop("_stored").distinct()
+    news = customer_states(compared.where(F.struct(*CHANGE_ORDER) > F.col("_stored")))
+    newest = latest_per_key(news, CUSTOMER, CHANGE_ORDER).toDF(*CUSTOMER, *FEED_FIELDS, *_POSITION)
     in_parallel(
         changes.sparkSession,
         lambda: quarantine.upsert(orphans, ["cdc_event_id"]),
-        lambda: current.upsert(newer, CUSTOMER),
+        lambda: current.upsert(newest, CUSTOMER),
     )

@@ -109,8 +109,9 @@ def customer_snapshot(
     spark: SparkSession, source: str, target: str | None = None, run_times: Sequence[datetime] = SNAPSHOT_TIMES
 ) -> DataFrame:
     """Keep customer history by merging the master data into the stored snapshot at each of `run_times`."""
-    table = Warehouse.open(spark, target).table(SILVER, "customer_snapshot")
-    snapshot = customers.backfill_snapshot(table, Staging.open(spark, source)[CUSTOMERS], run_times)
+    warehouse, master = Warehouse.open(spark, target), Staging.open(spark, source)[CUSTOMERS]
+    snapshot = customers.backfill_snapshot(warehouse.table(SILVER, "customer_snapshot"), master, run_times)
+    warehouse.expose(SILVER, "customer_snapshot")
     return snapshot.select(
         "scd_id", "customer_id", "persona", "pan_number", *customers.TRACKED_COLUMNS, "valid_from", "valid_to"
     )

@@ -216,7 +216,8 @@ def published(spark: SparkSession, source: str, target: str | None, name: str) -
 
 
 def _model_warehouse(spark: SparkSession, source: str, target: str | None) -> Warehouse:
-    return Warehouse(spark, target or f"{application_folder(spark)}/models_{open_raw(spark, source).fingerprint()}")
+    root = target or f"{application_folder(spark)}/models_{open_raw(spark, source).fingerprint()}"
+    return Warehouse(spark, root, is_scratch=not target)
 
 
 def _train(spark: SparkSession, source: str, target: str | None, spec: ModelSpec) -> ModelVersion:

@@ -60,10 +60,14 @@ def quarantine_transactions(
 ) -> DataFrame:
     """Write every transaction either to a clean table or, with its reasons, to quarantine, and list both."""
     warehouse = Warehouse.open(spark, target)
-    tables = {outcome: warehouse.table(INTERMEDIATE, f"{outcome}_transactions") for outcome in ("clean", "quarantined")}
+    names = {"clean": "clean_transactions", "quarantined": "quarantined_transactions"}
     judged = rules.with_quarantine_reasons(Staging.open(spark, source)[TRANSACTIONS], as_of)
-    divert(judged, "reasons", tables["clean"], tables["quarantined"])
-    written = union_all(table.read().withColumn("outcome", F.lit(outcome)) for outcome, table in tables.items())
+    divert(judged, "reasons", *(warehouse.table(INTERMEDIATE, name) for name in names.values()))
+    for name in names.values():
+        warehouse.expose(INTERMEDIATE, name)
+    written = union_all(
+        warehouse.read(INTERMEDIATE, name).withColumn("outcome", F.lit(outcome)) for outcome, name in names.items()
+    )
     return written.select("transaction_id", "customer_id", "amount", "transaction_timestamp", "outcome", "reasons")
 
 

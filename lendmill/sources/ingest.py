@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.files import Journal
@@ -46,10 +47,12 @@ def ingest_evolving(warehouse: Warehouse, landing: str, entity: Entity) -> DataF
 
     def load(new_files: DataFrame, batch: Batch) -> None:
         # A batch names at most `FILES_PER_BATCH` files.
-        paths = [row.path for row in new_files.collect()]
-        records = warehouse.spark.read.option("mergeSchema", True).parquet(*paths)
-        stored_types = dict(table.read().dtypes) if table.exists() else {}
-        table.append(_as_raw(records, entity.types | stored_types, run), batch)
+        paths = sorted(row.path for row in new_files.collect())
+        types, parts = entity.types | (dict(table.read().dtypes) if table.exists() else {}), []
+        for records in _read_alike(warehouse.spark, paths):
+            types = dict(records.dtypes) | types
+            parts.append(_as_raw(records, types, run))
+        table.append(union_all(parts), batch)
 
     drain(landed_paths(warehouse.spark, landing, entity), progress, load)
     if not table.exists():
@@ -82,5 +85,16 @@ def _begin_run(warehouse: Warehouse, landing: str, entity: Entity) -> tuple[str,
     return progress, Journal(warehouse.spark, f"{progress}/runs").add({"landing": landing})
 
 
+def _read_alike(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """The files, in as many parts as it takes for those of each part to agree on their columns' types."""
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(*paths)]
+    except Py4JJavaError as error:
+        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    middle = len(paths) // 2
+    return _read_alike(spark, paths[:middle]) + _read_alike(spark, paths[middle:])
+
+
 def _as_raw(files: DataFrame, types: Mapping[str, str], run: int) -> DataFrame:
     return rescue(files.withColumns({SOURCE_FILE: F.col("_metadata.file_name"), INGEST_RUN: F.lit(run)}), types)

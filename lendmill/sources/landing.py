@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from lendmill.files import Files
+from lendmill.runtime import session_settings
 from lendmill.sources.entities import Entity, as_ddl
 from lendmill.sources.tables import Batch
 
@@ -28,20 +29,26 @@ def landed_paths(spark: SparkSession, landing: str, entity: Entity) -> DataFrame
 
 
 def drain(
-    stream: DataFrame, progress: str, write: Callable[[DataFrame, Batch], None], output_mode: str = "append"
+    stream: DataFrame,
+    progress: str,
+    write: Callable[[DataFrame, Batch], None],
+    output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand every batch that is new since the state in the folder `progress` to `write`, then stop.
 
     After a crash Spark repeats the last batch under the same name, so `write` must be idempotent.
+    The session `settings` hold for this stream alone, which takes a copy of the session as it starts.
     """
     writer = progress.rstrip("/").rpartition("/")[2]
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{progress}/checkpoint")
-        .foreachBatch(lambda rows, number: write(rows, Batch(writer, number)))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with session_settings(stream.sparkSession, settings or {}):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{progress}/checkpoint")
+            .foreachBatch(lambda rows, number: write(rows, Batch(writer, number)))
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:

@@ -83,7 +83,7 @@ class Staging:
             for position, (column, kind) in enumerate(self.view(name).dtypes)
         ]
         schema = "view_name string, position int, column_name string, data_type string"
-        counted = union_all(map(self._count_values, _BY_VIEW_NAME))
+        counted = union_all(concurrently(self.spark, self._count_values, _BY_VIEW_NAME))
         described = counted.join(local_table(self.spark, declared, schema), ["view_name", "position"])
         return described.select("view_name", "column_name", "data_type", "row_count", "non_null_count")
 

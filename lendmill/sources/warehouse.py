@@ -25,15 +25,16 @@ CATALOG_PREFIX = "spark.lendmill.catalogPrefix"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables live at `<root>/<layer>/<name>`."""
+    """Tables live at `<root>/<layer>/<name>`. Those of a scratch warehouse never appear in the catalog."""
 
     spark: SparkSession
     root: str
+    is_scratch: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse at `root`; without one, a new warehouse in the application's scratch space."""
-        return cls(spark, root or scratch_folder(spark, "warehouse"))
+        return cls(spark, root) if root else cls(spark, scratch_folder(spark, "warehouse"), is_scratch=True)
 
     def has_layer(self, layer: str) -> bool:
         return Files(self.spark).exists(f"{self.root}/{layer}")
@@ -83,4 +84,4 @@ class Warehouse:
 
     def _catalog_schema(self, layer: str) -> str | None:
         prefix = self.spark.conf.get(CATALOG_PREFIX, None)
-        return None if prefix is None else quoted(prefix + layer)
+        return None if prefix is None or self.is_scratch else quoted(prefix + layer)

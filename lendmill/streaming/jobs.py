@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -52,7 +52,7 @@ class LiveTable:
             self._table.create_if_missing(step(None, no_arrivals).schema)
         return self._published()
 
-    def aggregate(self, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    def aggregate(self, totals: DataFrame, key: Sequence[str], state_settings: Mapping[str, str]) -> DataFrame:
         """Upsert the rows of a streaming aggregate as they change, and return the table.
 
         A repeated batch is not skipped, because Spark saves its state only if the batch is computed.
@@ -60,7 +60,7 @@ class LiveTable:
         """
         self._table.create_if_missing(totals.schema)
         progress = self.warehouse.progress_folder(self.name)
-        drain(totals, progress, lambda changed, _: self._table.upsert(changed, key), "update")
+        drain(totals, progress, lambda changed, _: self._table.upsert(changed, key), "update", state_settings)
         return self._published()
 
     @cached_property

@@ -18,7 +18,6 @@ from lendmill.operators.joins import lookup, union_all
 from lendmill.operators.lookback import TrailingSum, look_back
 from lendmill.operators.skew import WindowKey
 from lendmill.quality.rules import REPEATED_TRANSACTION, transaction_row_rules, violation_id
-from lendmill.runtime import session_settings
 from lendmill.sources.entities import TRANSACTIONS
 from lendmill.sources.warehouse import GOLD, INTERMEDIATE, SILVER, Warehouse
 from lendmill.streaming.jobs import LiveTable, staged_stream
@@ -26,13 +25,15 @@ from lendmill.streaming.jobs import LiveTable, staged_stream
 _MOMENT = ("customer_id", "transaction_timestamp")
 
 # State that grows with the data belongs on the executors' disks, and each batch should upload only its changes.
-_STATE_ON_DISK = {
+_GROWING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# State that only grows with the calendar needs few partitions, each of which writes files in every batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def maintain_velocities(warehouse: Warehouse, landing: str) -> DataFrame:
@@ -95,8 +96,7 @@ def maintain_violations(warehouse: Warehouse, landing: str, as_of: datetime) ->
         .select(violation_id(), "record_id", "violation_type", "row_count", "source_created_at")
     )
     table = LiveTable(warehouse, INTERMEDIATE, "live_transaction_violations")
-    with session_settings(warehouse.spark, _STATE_ON_DISK):
-        return table.aggregate(violations, ["record_id", "violation_type"])
+    return table.aggregate(violations, ["record_id", "violation_type"], _GROWING_STATE)
 
 
 def maintain_fraud_incidence(warehouse: Warehouse, landing: str) -> DataFrame:
@@ -108,7 +108,7 @@ def maintain_fraud_incidence(warehouse: Warehouse, landing: str) -> DataFrame:
         .agg(F.count("*").alias("total_transactions"), F.count_if("is_fraud").alias("fraud_transactions"))
         .withColumn("fraud_incidence_rate", F.col("fraud_transactions") / F.col("total_transactions"))
     )
-    return LiveTable(warehouse, GOLD, "live_fraud_incidence").aggregate(days, key)
+    return LiveTable(warehouse, GOLD, "live_fraud_incidence").aggregate(days, key, _SMALL_STATE)
 
 
 def maintain_fraud_scores(warehouse: Warehouse, landing: str, model: ModelVersion) -> DataFrame:

@@ -38,6 +38,12 @@ def test_with_nulls_repeats_and_hot_keys(spark, rough_extracts, name):
     assert_matches_sql(JOBS[name](spark, rough_extracts), expected_sql[name], rough_extracts)
 
 
+@pytest.mark.parametrize(("name", "count"), [("bureau_profile", "pull_count"), ("get_dq_summary", "violation_count")])
+def test_rankings_come_largest_first(spark, extracts, name, count):
+    counts = [row[count] for row in JOBS[name](spark, extracts).collect()]
+    assert counts == sorted(counts, reverse=True)
+
+
 @pytest.mark.parametrize("name", NOTABLE_WHEN_EMPTY)
 def test_on_empty_tables(spark, empty_extracts, name):
     assert_matches_sql(JOBS[name](spark, empty_extracts), expected_sql[name], empty_extracts)

@@ -61,7 +61,8 @@ def test_entities_are_told_apart_by_folder_and_file_name(warehouse, landing):
     )
 
 
-def test_new_columns_widen_the_table_and_changed_types_are_converted_or_rescued(warehouse, landing):
+@pytest.mark.parametrize("daily", [True, False], ids=["loaded daily", "loaded at once"])
+def test_new_columns_widen_the_table_and_changed_types_are_converted_or_rescued(warehouse, landing, daily):
     deliveries = {
         "transaction_id string": [("T1",)],
         "transaction_id string, `risk.points` int": [("T2", 7)],
@@ -69,7 +70,9 @@ def test_new_columns_widen_the_table_and_changed_types_are_converted_or_rescued(
     }
     for number, (schema, records) in enumerate(deliveries.items()):
         land(landing, TRANSACTIONS, f"day {number}", records, schema)
-        table = ingest_evolving(warehouse, landing, TRANSACTIONS)
+        if daily:
+            ingest_evolving(warehouse, landing, TRANSACTIONS)
+    table = ingest_evolving(warehouse, landing, TRANSACTIONS)
     assert dict(table.dtypes)["risk.points"] == "int"
     assert_same_rows(
         table.select("transaction_id", "`risk.points`", RESCUED),

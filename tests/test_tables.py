@@ -10,7 +10,7 @@ from lendmill.files import Journal
 from lendmill.runtime import checkpoint_root, materialize, session_settings
 from lendmill.sources import tables
 from lendmill.sources.tables import Batch, divert
-from lendmill.sources.warehouse import CATALOG_PREFIX, GOLD, SILVER
+from lendmill.sources.warehouse import CATALOG_PREFIX, GOLD, SILVER, Warehouse
 from tests.comparison import assert_same_rows
 from tests.data import frame
 
@@ -100,6 +100,7 @@ def test_published_tables_appear_in_the_catalog(spark, warehouse, rows):
         warehouse.table(GOLD, "nothing").create_if_missing(rows().schema)
         for name in ("totals", "nothing"):
             warehouse.expose(GOLD, name)
+        Warehouse.open(spark).publish(GOLD, "totals", rows(("from a scratch warehouse", 0)))
     assert_same_rows(spark.sql("SELECT * FROM trial_gold.totals"), [("a", 2)])
     assert spark.table("trial_gold.nothing").columns == ["key", "value"]
 

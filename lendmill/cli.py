@@ -158,6 +158,11 @@ def job(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.publish(args.publish, args.name, result) if args.publish else result
 
 
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite a table that many appends or upserts have scattered as one folder of plain Parquet files."""
+    warehouse.publish(args.layer, args.table, warehouse.read(args.layer, args.table))
+
+
 def obsolete(warehouse: Warehouse, args: Namespace) -> None:
     """List the folders that no table needs any more, for a retention job to remove."""
     for table in (table for layer in LAYERS for table in warehouse.tables(layer)):
@@ -214,6 +219,7 @@ def build_parser() -> ArgumentParser:
     single.add_argument("--publish", choices=LAYERS, help="also store the result in this layer, under the job's name")
     for name, read in _JOB_OPTIONS.items():
         single.add_argument(f"--{name.replace('_', '-')}", type=read, default=argparse.SUPPRESS)
+    add(compact, _option("layer", choices=LAYERS)).add_argument("table")
     add(obsolete)
     commands.add_parser("jobs", help="List the single jobs and reports.").set_defaults(command=None)
     return parser

@@ -19,13 +19,14 @@ from lendmill.runtime import checkpoint_root, shuffle_partitions
 
 MAX_BINS = 64
 ROWS_PER_TRAINING_TASK = 10_000
-# Boosting stops at the first tree that lowers the validation loss by less than this share.
-MIN_VALIDATION_GAIN = 0.005
 
 
 @dataclass(frozen=True)
 class Settings:
-    """`subsample` is the share of the rows that each tree sees, `feature_share` that of the features for each split."""
+    """`subsample` is the share of the rows that each tree sees, `feature_share` that of the features for each split.
+
+    Given validation rows, boosting stops at the first tree that lowers their loss by less than the share `min_gain`.
+    """
 
     max_depth: int
     learning_rate: float
@@ -33,6 +34,7 @@ class Settings:
     min_leaf_rows: int = 1
     subsample: float = 1.0
     feature_share: float = 1.0
+    min_gain: float = 0.005
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ class TrainingSet:
             subsamplingRate=settings.subsample,
             featureSubsetStrategy=str(float(settings.feature_share)),
             maxBins=MAX_BINS,
-            validationTol=MIN_VALIDATION_GAIN,
+            validationTol=settings.min_gain,
             seed=SEED,
         )
         classifier.setProbabilityCol("_classes").setRawPredictionCol("")

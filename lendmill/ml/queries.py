@@ -27,8 +27,10 @@ from lendmill.sources.raw import open_raw
 from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import GOLD, ML, Warehouse
 
-# A first look at the settings. A full search, as `lendmill search` runs it, has `training.DEFAULT_TRIALS`.
+# A first look at the settings has few trials and, on the many transactions, gives up early on slow learners.
+# `lendmill search` runs the full search.
 QUICK_TRIALS = 4
+QUICK_FRAUD_MIN_GAIN = 0.005
 
 # The raw columns that the fraud model's features and reports are made from.
 _FRAUD_INPUTS = tuple(name for name in FACT_INPUTS if name in (*INPUTS, *FRAUD.columns))
@@ -134,8 +136,8 @@ def fraud_parameter_search(
 ) -> DataFrame:
     """Search the fraud model's settings for the best average precision on later days."""
     registry = Registry(Warehouse.open(spark, target), FRAUD)
-    results = training.search(registry, _training_table(spark, source, FRAUD), trials)
-    return results.drop("min_leaf_rows", "feature_share")
+    results = training.search(registry, _training_table(spark, source, FRAUD), trials, QUICK_FRAUD_MIN_GAIN)
+    return results.drop("min_leaf_rows", "feature_share", "min_gain")
 
 
 def delinquency_parameter_search(
@@ -143,7 +145,8 @@ def delinquency_parameter_search(
 ) -> DataFrame:
     """Search the escalation model's settings for the best ROC-AUC on the validation cohort."""
     registry = Registry(Warehouse.open(spark, target), DELINQUENCY)
-    return training.search(registry, _training_table(spark, source, DELINQUENCY), trials).drop("feature_share")
+    results = training.search(registry, _training_table(spark, source, DELINQUENCY), trials)
+    return results.drop("feature_share", "min_gain")
 
 
 def model_evaluation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

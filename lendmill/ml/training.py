@@ -19,10 +19,12 @@ from lendmill.operators.ranking import METRICS, ranking_metrics
 from lendmill.runtime import concurrently, in_parallel, local_table, materialize
 
 DEFAULT_TRIALS = 50
+# A low learning rate gains little with each tree, so a search has to be more patient than routine training.
+SEARCH_MIN_GAIN = 0.0005
 
 _TRIALS_SCHEMA = (
     "trial int, max_depth int, learning_rate double, max_trees int, min_leaf_rows int, subsample double, "
-    "feature_share double, trees_used int, score double, is_best boolean"
+    "feature_share double, min_gain double, trees_used int, score double, is_best boolean"
 )
 
 log = logging.getLogger(__name__)
@@ -74,13 +76,16 @@ def train(registry: Registry, rows: DataFrame) -> ModelVersion:
     return version
 
 
-def search(registry: Registry, rows: DataFrame, trials: int = DEFAULT_TRIALS, seed: int = SEED) -> DataFrame:
+def search(
+    registry: Registry, rows: DataFrame, trials: int = DEFAULT_TRIALS, min_gain: float = SEARCH_MIN_GAIN
+) -> DataFrame:
     """Try `trials` settings without touching the test rows; store all results, and the best settings for `train`."""
     spec = registry.spec
     splits = spec.split(rows.select(*spec.columns))
     encoder = Encoder(spec.features, materialize(category_codes(splits.final.rows, spec.features)))
+    drawn = draw_settings(spec.lowest, spec.highest, trials, SEED)
     with training_set(encoder, spec.label, splits.fit, splits.validation) as tuning:
-        results = _run_trials(spec, tuning, draw_settings(spec.lowest, spec.highest, trials, seed))
+        results = _run_trials(spec, tuning, [dataclasses.replace(settings, min_gain=min_gain) for settings in drawn])
     best = _best(results)
     records = [
         {
@@ -95,7 +100,7 @@ def search(registry: Registry, rows: DataFrame, trials: int = DEFAULT_TRIALS, se
     report = local_table(rows.sparkSession, records, _TRIALS_SCHEMA)
     stored = registry.trials.replace(report.withColumnRenamed("score", spec.metric))
     registry.save_tuned_settings(best.settings)
-    return stored
+    return stored.orderBy("trial")
 
 
 def draw_settings(lowest: Settings, highest: Settings, count: int, seed: int) -> list[Settings]:

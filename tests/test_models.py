@@ -168,7 +168,7 @@ def test_one_class_gives_a_constant_model_and_versions_can_be_rolled_back(wareho
 
 def test_a_search_saves_its_best_settings_for_training(warehouse, toy_rows):
     registry = Registry(warehouse, TOY)
-    trials = training.search(registry, toy_rows, trials=3).orderBy("trial").collect()
+    trials = training.search(registry, toy_rows, trials=3).collect()
     (best,) = [trial for trial in trials if trial.is_best]
     assert [trial.trial for trial in trials] == [1, 2, 3]
     assert best == max(trials, key=lambda trial: trial.average_precision)
@@ -176,6 +176,12 @@ def test_a_search_saves_its_best_settings_for_training(warehouse, toy_rows):
     assert registry.tuned_settings().learning_rate == best.learning_rate
 
 
+@pytest.mark.parametrize("job", [queries.fraud_parameter_search, queries.delinquency_parameter_search])
+def test_without_anything_to_learn_the_first_trial_is_the_best(spark, empty_extracts, job):
+    outcomes = [(trial.trial, *trial[-3:]) for trial in job(spark, empty_extracts).collect()]
+    assert outcomes == [(number, 0, None, number == 1) for number in (1, 2, 3, 4)]
+
+
 @pytest.mark.parametrize("spec", [FRAUD, DELINQUENCY], ids=lambda spec: spec.name)
 def test_drawn_settings_cover_their_ranges_repeatably(spec):
     drawn = training.draw_settings(spec.lowest, spec.highest, 50, seed=1)

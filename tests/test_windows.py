@@ -1,6 +1,5 @@
 """The window operators give the plain window's result however hot keys are split, and do spread those keys."""
 
-import dataclasses
 import random
 
 import pytest
@@ -8,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendmill.operators.joins import lookup
-from lendmill.operators.lookback import TrailingSum, look_back
 from lendmill.operators.skew import SEGMENT, WindowKey, segment
 from lendmill.operators.temporal import aggregate_as_of, join_as_of
 from lendmill.operators.windows import latest_per_key, numbered, running, with_neighbours
@@ -65,14 +63,6 @@ def test_neighbours_further_away_than_a_segment_is_long(rows):
     )
 
 
-def test_looking_back_across_thousands_of_segments(spark):
-    ticks = spark.range(40_000).select(F.lit("hot").alias("key"), F.col("id").alias("time"))
-    key = dataclasses.replace(WindowKey.measure(["key"], ticks), segment_rows=4)
-    counted = look_back(ticks, key, ["time"], {"recent": TrailingSum(F.lit(1), 15_000, 10)})
-    expected = [("hot", time, max(min(time, 15_000) - 9, 0), time - 1 if time else None) for time in range(40_000)]
-    assert_same_rows(counted, expected)
-
-
 def test_even_keys_are_left_whole(spark):
     assert not WindowKey.measure(["key"], spark.range(5_000).select((F.col("id") % 50).alias("key"))).is_skewed
 

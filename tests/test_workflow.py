@@ -105,6 +105,9 @@ def test_deliveries_are_merged_from_the_command_line(warehouse, landing, tmp_pat
     for _ in range(2):
         assert command(warehouse, "refresh-facts", "--delivery", transactions) == 0
     assert command(warehouse, "merge-customers", "--delivery", changes, "--extracts", source) == 0
+    assert command(warehouse, "compact", SILVER, "current_customers") == 0
+    assert command(warehouse, "stream", "fraud-incidence", "--landing", landing, "--as-of", "2026-01-01") == 0
+    assert warehouse.read(GOLD, "live_fraud_incidence").first().total_transactions == 1
     assert warehouse.read(SILVER, "fct_transactions").count() == 1
     assert warehouse.read(SILVER, "current_customers").first().city == "Agra"
 

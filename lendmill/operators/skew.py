@@ -24,8 +24,8 @@ from lendmill.runtime import materialize, shuffle_partitions
 # Session setting: the number of rows below which a key is never worth splitting.
 HOT_KEY_ROWS = "spark.lendmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
-# A key within one core's share of all rows does not hold up its stage, but beyond this size it makes its task spill.
-_ROWS_IN_TASK_MEMORY = 5_000_000
+# Up to this size, a key within one core's share of all rows delays its stage less than splitting it would.
+_TOLERABLE_ROWS = 1_000_000
 
 SEGMENT = "_segment"
 ROW_ID = "_row_id"
@@ -66,7 +66,7 @@ class WindowKey:
         sizes = {key: count / rate for key, count in large.orderBy(F.desc("count")).take(partitions + 1)}
         all_rows = sizes.pop(None, 0)
         rows_per_core = all_rows / spark.sparkContext.defaultParallelism
-        task_rows = max(least_rows, all_rows / partitions, min(rows_per_core, _ROWS_IN_TASK_MEMORY))
+        task_rows = max(least_rows, all_rows / partitions, min(rows_per_core, _TOLERABLE_ROWS))
         hot = tuple(key for key, size in sizes.items() if size > task_rows)
         return cls(tuple(columns), hot, task_rows / _SEGMENTS_PER_PARTITION)
 

@@ -167,8 +167,7 @@ def violation_id() -> Column:
 
 def with_quarantine_reasons(transactions: DataFrame, as_of: datetime) -> DataFrame:
     """Add `reasons`, the transaction rules that a row breaks, joined by commas; null for a clean row."""
-    # Stored first, so that Spark knows whether the ids are few enough to spare the wide rows a shuffle.
-    repeated = materialize(transactions.groupBy("transaction_id").agg(F.count("*").alias("_rows")).where("_rows > 1"))
+    repeated = _repeated_values(transactions, "transaction_id")
     broken = {rule.name: rule.is_broken for rule in transaction_row_rules(as_of)}
     reasons = labels_where({REPEATED_TRANSACTION: F.isnotnull("_rows"), **broken})
     return lookup(transactions, repeated, ["transaction_id"]).withColumn("reasons", reasons).drop("_rows")
@@ -192,7 +191,8 @@ def _offending_rows(rows: DataFrame, entity: Entity, rules: Sequence[RowRule]) -
 def _repeats(rows: DataFrame, entity: Entity, rule: RepeatRule) -> DataFrame:
     # The minimum of a text cannot be aggregated in a hash table, so it is avoided where the value is the id.
     first_id = F.col(rule.column) if rule.column == entity.id_column else F.min(entity.id_column)
-    groups = rows.groupBy(rule.column).agg(
+    suspects = _possibly_repeated(rows, rule.column) if rule.measures else rows
+    groups = suspects.groupBy(rule.column).agg(
         first_id.alias("_first_id"),
         F.max("created_at").alias("_newest"),
         F.count("*").alias("row_count"),
@@ -202,6 +202,17 @@ def _repeats(rows: DataFrame, entity: Entity, rule: RepeatRule) -> DataFrame:
     return repeated.drop(rule.column, "_first_id", "_newest")
 
 
+def _possibly_repeated(rows: DataFrame, column: str) -> DataFrame:
+    """The few rows whose value's hash repeats. Counting hashes costs a fraction of measuring every value's rows."""
+    hashed = rows.withColumn("_hash", F.xxhash64(column))
+    return lookup(hashed, _repeated_values(hashed, "_hash"), ["_hash"], "semi")
+
+
+def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """Stored, so that Spark knows whether the values are few enough to spare a join with `rows` its shuffle."""
+    return materialize(rows.groupBy(column).agg(F.count("*").alias("_rows")).where("_rows > 1"))
+
+
 def _orphans(rows: DataFrame, entity: Entity, rule: OrphanRule, parent: DataFrame) -> DataFrame:
     orphans = lookup(rows, parent.select(rule.column).distinct(), [rule.column], "anti")
     return orphans.select(_finding(rule, entity.id_column, entity.recorded_at).alias("finding"))

@@ -19,6 +19,8 @@ from lendmill.sources.entities import CUSTOMER_CHANGES, CUSTOMERS, LOAN_CHANGES,
 from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import GOLD, INTERMEDIATE, SILVER, Warehouse
 
+_SNAPSHOT_FIELDS = ("customer_id", "persona", "pan_number", *customers.TRACKED_COLUMNS)
+
 
 def fct_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the transaction facts, each with seven behaviour features from its customer's own history."""
@@ -112,15 +114,24 @@ def customer_snapshot(
     warehouse, master = Warehouse.open(spark, target), Staging.open(spark, source)[CUSTOMERS]
     snapshot = customers.backfill_snapshot(warehouse.table(SILVER, "customer_snapshot"), master, run_times)
     warehouse.expose(SILVER, "customer_snapshot")
-    return snapshot.select(
-        "scd_id", "customer_id", "persona", "pan_number", *customers.TRACKED_COLUMNS, "valid_from", "valid_to"
-    )
+    return snapshot.select("scd_id", *_SNAPSHOT_FIELDS, "valid_from", "valid_to")
 
 
-def customers_as_of(spark: SparkSession, source: str, times: Sequence[datetime] = AUDIT_TIMES) -> DataFrame:
-    """What the customer snapshot knew about every customer at past times."""
-    snapshot = customer_snapshot(spark, source).drop("scd_id", "pan_number", "employer_name", "state", "pin_code")
-    return versions_at(snapshot, times)
+def customers_as_of(
+    spark: SparkSession, source: str, target: str | None = None, times: Sequence[datetime] = AUDIT_TIMES
+) -> DataFrame:
+    """What the customer snapshot knew about every customer at past times.
+
+    If `target` has no snapshot, its runs are made up for in scratch space, with only the fields they need.
+    """
+    table = Warehouse.open(spark, target).table(SILVER, "customer_snapshot")
+    if table.exists():
+        snapshot = table.read()
+    else:
+        master = Staging.open(spark, source)[CUSTOMERS].select(*_SNAPSHOT_FIELDS, "updated_at")
+        snapshot = customers.backfill_snapshot(Warehouse.open(spark).table(SILVER, "versions"), master, SNAPSHOT_TIMES)
+    shown = ("persona", "employment_type", "monthly_income", "city", "kyc_status", "customer_segment", "is_active")
+    return versions_at(snapshot.select("customer_id", *shown, "valid_from", "valid_to"), times)
 
 
 def customer_history_from_cdc(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

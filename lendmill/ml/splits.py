@@ -179,7 +179,8 @@ def loan_cohorts(loan_months: DataFrame) -> DataFrame:
         .when(position <= count * TRAINING_AND_VALIDATION_PERCENT_OF_LOANS // 100, "validation")
         .otherwise("test")
     )
-    ranked = numbered(loans, WindowKey.whole_table(loans), ["first_due_date", *LOAN], "loan_position")
+    all_loans = WindowKey.whole_table(loans.sparkSession, count)
+    ranked = numbered(loans, all_loans, ["first_due_date", *LOAN], "loan_position")
     return ranked.select(*LOAN, "first_due_date", position, split.alias("split"), "observations", "positives")
 
 

@@ -14,7 +14,7 @@ from functools import cached_property
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -71,10 +71,9 @@ class WindowKey:
         return cls(tuple(columns), hot, task_rows / _SEGMENTS_PER_PARTITION)
 
     @classmethod
-    def whole_table(cls, table: DataFrame) -> WindowKey:
-        """The key of a window over all rows of a stored table, which is always split."""
-        segments = shuffle_partitions(table.sparkSession) * _SEGMENTS_PER_PARTITION
-        return cls((), (0,), max(table.count() / segments, 1))
+    def whole_table(cls, spark: SparkSession, row_count: int) -> WindowKey:
+        """The key of a window over all rows of a table, which is always split."""
+        return cls((), (0,), max(row_count / shuffle_partitions(spark) / _SEGMENTS_PER_PARTITION, 1))
 
     @property
     def is_skewed(self) -> bool:

@@ -9,6 +9,7 @@ from lendmill.marts.loans import LOAN, history_events, loan_history
 from lendmill.operators.joins import lookup, union_all
 from lendmill.operators.skew import WindowKey
 from lendmill.operators.temporal import with_validity
+from lendmill.runtime import materialize
 from lendmill.sources.entities import CHANGE_ORDER, LOAN_CHANGES
 from lendmill.sources.warehouse import SILVER, Warehouse
 from lendmill.streaming.jobs import LiveTable, staged_stream
@@ -32,9 +33,9 @@ def revised_versions(history: DataFrame | None, events: DataFrame) -> DataFrame:
     recent = history.where(end.isNull() | (end >= events.select(earliest).scalar()))
     since = events.groupBy(*LOAN).agg(earliest.alias("_since"))
     affected = lookup(recent, since, LOAN, "inner").where(end.isNull() | (end >= F.col("_since")))
+    stored = materialize(affected.select(*events.columns, F.lit(True).alias("_is_stored"), end.alias("_stored_end")))
 
-    by_loan = WindowKey.measure(LOAN, recent, events)
-    stored = affected.select(*events.columns, F.lit(True).alias("_is_stored"), end.alias("_stored_end"))
+    by_loan = WindowKey.measure(LOAN, events, stored)
     merged = (
         by_loan.cluster(union_all([events, stored]))
         .groupBy(*events.columns)

@@ -18,6 +18,7 @@ from lendmill.operators.joins import lookup, union_all
 from lendmill.operators.lookback import TrailingSum, look_back
 from lendmill.operators.skew import WindowKey
 from lendmill.quality.rules import REPEATED_TRANSACTION, transaction_row_rules, violation_id
+from lendmill.runtime import materialize
 from lendmill.sources.entities import TRANSACTIONS
 from lendmill.sources.warehouse import GOLD, INTERMEDIATE, SILVER, Warehouse
 from lendmill.streaming.jobs import LiveTable, staged_stream
@@ -48,15 +49,15 @@ def revised_velocities(stored: DataFrame | None, arrivals: DataFrame) -> DataFra
     Such a moment lies on an arrival's day or the next, and looks back no further than the day before,
     so only those stored days of the customer are read into the windows.
     """
-    parts, measured = [arrivals.withColumns({"transactions": F.lit(1), "arrived": F.lit(1)})], [arrivals]
+    parts = [arrivals.withColumns({"transactions": F.lit(1), "arrived": F.lit(1)})]
     if stored is not None:
         time, day = F.col("transaction_timestamp"), F.to_date("transaction_timestamp")
         recent = stored.where(time >= arrivals.select(F.min(time) - F.lit(timedelta(days=1))).scalar())
-        nearby = arrivals.select(*CUSTOMER, F.explode(F.array(day - 1, day, day + 1)).alias("day")).distinct()
-        parts.append(lookup(recent.select(*_MOMENT, "transactions", day.alias("day")), nearby, nearby.columns, "semi"))
-        measured.append(recent)
+        days = arrivals.select(*CUSTOMER, F.explode(F.array(day - 1, day, day + 1)).alias("day")).distinct()
+        nearby = lookup(recent.withColumn("day", day), days, days.columns, "semi")
+        parts.append(materialize(nearby.select(*_MOMENT, "transactions")))
 
-    by_customer = WindowKey.measure(CUSTOMER, *measured)
+    by_customer = WindowKey.measure(CUSTOMER, *parts)
     moments = (
         by_customer.cluster(union_all(parts))
         .groupBy(*_MOMENT)

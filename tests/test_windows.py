@@ -71,7 +71,7 @@ def test_numbering_a_whole_table_in_code_point_order(spark):
     words = [f"{prefix}{number}" for prefix in ("a", "B", "é", "😀", '"\\') for number in range(40)]
     table = frame(spark, "word string", [(word,) for word in words])
     expected = [(word, position) for position, word in enumerate(sorted(words), start=1)]
-    assert_same_rows(numbered(table, WindowKey.whole_table(table), ["word"], "position"), expected)
+    assert_same_rows(numbered(table, WindowKey.whole_table(spark, len(words)), ["word"], "position"), expected)
 
 
 def test_latest_per_key_ranks_nulls_lowest(spark):

@@ -61,7 +61,7 @@ log = logging.getLogger(__name__)
 
 def run(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Ingest, build, train and score. Run again with the same --as-of to resume after a stop."""
-    return Workflow(warehouse, args.landing, args.as_of).run(args.stop_after)
+    return Workflow(warehouse, args.landing, args.as_of, args.evolve, args.repair).run(args.stop_after)
 
 
 def ingest(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -189,6 +189,7 @@ def build_parser() -> ArgumentParser:
     extracts = _option("--extracts", help="read this folder of extracts in place of the warehouse's raw tables")
     as_of = _option("--as-of", required=True, type=datetime.fromisoformat, help="time of the run, lender's clock")
     delivery = _option("--delivery", required=True, help="Parquet file or folder with the new rows")
+    evolve = _option("--evolve", action="store_true", help="take the columns from the files and add new ones")
     model = _option("model", choices=MODELS)
 
     def add(command: Command, *options: ArgumentParser) -> ArgumentParser:
@@ -197,10 +198,11 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add(run, landing, as_of).add_argument("--stop-after", choices=TASKS, help="stop once this task's stage is done")
-    ingestion = add(ingest, landing)
+    workflow = add(run, landing, as_of, evolve)
+    workflow.add_argument("--repair", action="store_true", help="recover rescued values before the build")
+    workflow.add_argument("--stop-after", choices=TASKS, help="stop once this task's stage is done")
+    ingestion = add(ingest, landing, evolve)
     ingestion.add_argument("--entities", nargs="+", choices=ENTITIES_BY_NAME, default=ENTITIES_BY_NAME, metavar="NAME")
-    ingestion.add_argument("--evolve", action="store_true", help="take the columns from the files and add new ones")
     add(repair)
     add(cluster)
     add(build, as_of, extracts).add_argument("--max-age-hours", type=float, help="fail if a source is staler than this")

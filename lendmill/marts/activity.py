@@ -14,8 +14,10 @@ PERCENTILES = (50, 85, 95, 99)
 # A rank error of 1 / 2000, and 2^16 registers for a standard error of 0.4 %.
 _QUANTILE_ACCURACY = 2_000
 _REGISTER_BITS = 16
-# Sketches are merged in this many groups per month first, so that no task merges one from every input file.
+# No task should merge a sketch from every input file. Distinct counts are merged in this many groups per month
+# first. Quantile sketches cannot be merged in steps, so their scan is combined into at most this many tasks.
 _MERGE_GROUPS = 256
+_MAX_QUANTILE_SKETCHES = 10_000
 
 _DISTINCT = {"active_customers": "customer_id", "active_devices": "device_id", "active_merchants": "merchant_id"}
 
@@ -26,6 +28,7 @@ def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = PERCE
     labelled = F.explode(F.map_from_arrays(F.lit(list(percentiles)), amounts)).alias("pct", "amount")
     return (
         transactions.where("amount IS NOT NULL")
+        .coalesce(_MAX_QUANTILE_SKETCHES)
         .groupBy("channel")
         .agg(F.count("*").alias("row_count"), labelled)
         .select("channel", "pct", "row_count", "amount")

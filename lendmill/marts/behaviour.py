@@ -1,4 +1,12 @@
-"""Seven fraud signals that compare each transaction with its customer's own history."""
+"""Seven fraud signals that compare each transaction with its customer's own history.
+
+    velocity_1hr, velocity_24hr   transactions in the last hour or day, this one and simultaneous ones included
+    amount_vs_30d_avg_ratio       the amount over the mean of the 30 days up to a second earlier; 1 without any
+    is_new_device                 no earlier transaction used this device
+    is_new_merchant_category      none in the 90 days up to a second earlier had this category
+    is_night_transaction          made from 23:00 to 04:59
+    time_since_last_txn_mins      minutes since the previous transaction; null for the first
+"""
 
 from __future__ import annotations
 

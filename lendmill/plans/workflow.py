@@ -17,6 +17,7 @@ from lendmill.ml.models import DELINQUENCY, FRAUD
 from lendmill.plans.build import build_warehouse
 from lendmill.runtime import concurrently, local_table
 from lendmill.sources.ingest import ingest_all
+from lendmill.sources.maintenance import repair_raw_tables
 from lendmill.sources.raw import Bronze
 from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import LAYERS, Warehouse
@@ -47,11 +48,16 @@ class TaskState:
 
 @dataclass(frozen=True)
 class Workflow:
-    """The run for the time `as_of`. Its state lives in the warehouse, so any process can resume it."""
+    """The run for the time `as_of`. Its state lives in the warehouse, so any process can resume it.
+
+    With `evolve`, ingestion takes new columns from the files. With `repair`, it ends by recovering rescued values.
+    """
 
     warehouse: Warehouse
     landing: str
     as_of: datetime
+    evolve: bool = False
+    repair: bool = False
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Make a new attempt at the unfinished tasks, up to the stage of `stop_after` if given, and `report`.
@@ -92,7 +98,7 @@ class Workflow:
     def _work(self) -> dict[str, Callable[[], int]]:
         warehouse = self.warehouse
         return {
-            "ingest": lambda: _total(ingest_all(warehouse, self.landing)),
+            "ingest": self._ingest,
             "build": lambda: _total(build_warehouse(warehouse, Staging(Bronze(warehouse)), self.as_of)),
             "train_fraud_model": lambda: jobs.train(warehouse, FRAUD).test_rows,
             "train_delinquency_model": lambda: jobs.train(warehouse, DELINQUENCY).test_rows,
@@ -100,6 +106,12 @@ class Workflow:
             "score_delinquency": lambda: jobs.score(warehouse, DELINQUENCY).count(),
         }
 
+    def _ingest(self) -> int:
+        row_count = _total(ingest_all(self.warehouse, self.landing, evolve=self.evolve))
+        if self.repair:
+            repair_raw_tables(self.warehouse)
+        return row_count
+
     def _record(self, state: TaskState) -> None:
         log.info("%s", state)
         self._journal(state.task).add(dataclasses.asdict(state))

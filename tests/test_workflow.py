@@ -15,7 +15,7 @@ from lendmill.plans.queries import warehouse_build
 from lendmill.plans.workflow import TASKS, Workflow
 from lendmill.quality import suites
 from lendmill.quality.expectations import ERROR, ExpectationError, Satisfies
-from lendmill.sources.entities import CUSTOMER_CHANGES, CUSTOMERS, ENTITIES, TRANSACTIONS
+from lendmill.sources.entities import BUREAU_PULLS, CUSTOMER_CHANGES, CUSTOMERS, ENTITIES, TRANSACTIONS
 from lendmill.sources.raw import Extracts
 from lendmill.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -87,6 +87,13 @@ def test_a_failed_build_skips_training_and_exits_with_failure(warehouse, landing
     assert not warehouse.tables(SILVER) and not warehouse.tables(GOLD)
 
 
+def test_a_run_can_pick_up_new_columns_and_repair_values(warehouse, landing):
+    land(landing, BUREAU_PULLS, "pulls", [("B1", " 700", 3)], "bureau_pull_id string, cibil_score string, pages int")
+    options = ("--evolve", "--repair", "--stop-after", "ingest")
+    assert command(warehouse, "run", "--landing", landing, "--as-of", "2026-01-01", *options) == 0
+    assert_same_rows(warehouse.read(BRONZE, BUREAU_PULLS.name).select("cibil_score", "pages"), [(700, 3)])
+
+
 def test_features_that_fail_a_test_are_not_published(spark, warehouse, tmp_path, monkeypatch):
     impossible = Satisfies("velocity_1hr", F.col("velocity_1hr") > 1, severity=ERROR)
     monkeypatch.setattr(suites, "feature_suite", lambda: {suites.FEATURES_MODEL: [impossible]})

@@ -78,7 +78,7 @@ def repair(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     def stays_rescued(column: Column, _text: Column) -> Column:
         return ~any_of((column == name) & value.isNotNull() for name, value in values.items())
 
-    repaired = {name: F.coalesce(quoted(name), value) for name, value in values.items()}
+    repaired = {name: F.coalesce(quoted(name), value) for name, value in values.items() if name in rows.columns}
     remaining = F.nullif(F.to_json(F.map_filter(texts, stays_rescued)), F.lit("{}"))
     return rows.withColumn("_texts", _rescued_texts()).withColumns({**repaired, RESCUED: remaining}).drop("_texts")
 

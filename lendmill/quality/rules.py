@@ -64,7 +64,7 @@ Rule = RowRule | RepeatRule | OrphanRule
 
 
 def transaction_row_rules(as_of: datetime) -> tuple[RowRule, ...]:
-    """The rules that judge each transaction on its own, for a run at the time `as_of`."""
+    """The rules that look at each transaction on its own, for a run at the time `as_of`."""
     return (
         RowRule(
             "future_timestamp",

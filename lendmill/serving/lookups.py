@@ -9,8 +9,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmill.marts.customers import with_persona
+from lendmill.operators.skew import WindowKey
 from lendmill.operators.snapshot import open_versions
 from lendmill.sources.warehouse import GOLD, SILVER, Warehouse
 
@@ -35,7 +37,11 @@ class TableFunction:
 
     def call_for_each(self, rows: DataFrame, column: str) -> DataFrame:
         """The results for every distinct value of `column`, with that value first as `argument`."""
-        arguments = rows.select(column).distinct().toDF("argument")
+        values = rows.select(F.col(column).alias("argument"))
+        if WindowKey.measure(["argument"], values).is_skewed:
+            # Such a value may have as many results. Spark can split them only if the join has a shuffle of its own.
+            values = values.withColumn("_hash", F.xxhash64("argument"))
+        arguments = values.distinct().select("argument")
         return rows.sparkSession.sql(f"SELECT * FROM {{ids}}, LATERAL {self.name}(argument)", ids=arguments)
 
 

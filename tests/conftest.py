@@ -78,6 +78,18 @@ def split_hot_keys(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def split_skewed_joins(spark: SparkSession) -> Iterator[None]:
+    """Has Spark treat small joins like large ones: nothing is broadcast, and a kilobyte is worth splitting."""
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, scaled_down):
+        yield
+
+
 @pytest.fixture(params=["whole keys", "split hot keys"])
 def either_route(request: pytest.FixtureRequest) -> None:
     if request.param == "split hot keys":

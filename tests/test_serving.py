@@ -1,11 +1,13 @@
 """The SQL lookup functions and the masked view."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lendmill.runtime import materialize
 from lendmill.serving import masking
 from lendmill.serving.lookups import FRAUD_SCORE
 from lendmill.sources.warehouse import GOLD
-from tests.comparison import assert_same_rows, plan
+from tests.comparison import assert_same_rows, final_plan, plan
 from tests.data import frame
 
 
@@ -33,6 +35,18 @@ def test_one_id_reaches_the_scan_and_a_column_of_ids_becomes_an_equi_join(spark)
     assert_same_rows(for_each.select("argument", "amount"), [("T2", 7.0)])
 
 
+@pytest.mark.usefixtures("split_hot_keys", "split_skewed_joins")
+def test_the_results_of_a_much_repeated_id_are_spread_over_tasks(spark):
+    repeated = spark.range(60_000).select(
+        F.greatest("id", F.lit(30_000)).cast("string").alias("transaction_id"),
+        *(F.rand(1).alias(name) for name in ("amount", "fraud_probability")),
+        *(F.lit(False).alias(name) for name in ("fraud_flag_predicted", "is_fraud")),
+    )
+    FRAUD_SCORE.register(materialize(repeated))
+    results = FRAUD_SCORE.call_for_each(repeated, "transaction_id")
+    assert "skew=true" in final_plan(results) and results.count() == 60_000
+
+
 @pytest.mark.usefixtures("predictions")
 def test_a_function_describes_itself(spark):
     assert "published fraud score" in str(spark.sql("DESCRIBE FUNCTION EXTENDED get_fraud_score").collect())

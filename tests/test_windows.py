@@ -10,7 +10,6 @@ from lendmill.operators.joins import lookup
 from lendmill.operators.skew import SEGMENT, WindowKey, segment
 from lendmill.operators.temporal import aggregate_as_of, join_as_of
 from lendmill.operators.windows import latest_per_key, numbered, running, with_neighbours
-from lendmill.runtime import session_settings
 from tests.comparison import assert_same_rows, final_plan
 from tests.data import frame
 
@@ -109,12 +108,7 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert_same_rows(lookup(table, names, ["key"], match_nulls=True), [("a", "A"), (None, "nobody")])
 
 
+@pytest.mark.usefixtures("split_skewed_joins")
 def test_spark_can_split_the_hot_key_of_a_lookup_into_an_aggregate(spark):
     table = spark.range(60_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), F.rand(1))
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, scaled_down):
-        assert "skew=true" in final_plan(lookup(table, table.groupBy("key").count(), ["key"]))
+    assert "skew=true" in final_plan(lookup(table, table.groupBy("key").count(), ["key"]))

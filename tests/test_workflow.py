@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from lendmill import cli
 from lendmill.catalog import JOBS
 from lendmill.expected import expected_sql
-from lendmill.ml.models import FRAUD
+from lendmill.ml.models import DELINQUENCY, FRAUD
 from lendmill.ml.registry import Registry
 from lendmill.period import AS_OF
 from lendmill.plans.queries import warehouse_build
 from lendmill.plans.workflow import TASKS, Workflow
 from lendmill.quality import suites
 from lendmill.quality.expectations import ERROR, ExpectationError, Satisfies
-from lendmill.sources.entities import BUREAU_PULLS, CUSTOMER_CHANGES, CUSTOMERS, ENTITIES, TRANSACTIONS
+from lendmill.sources.entities import BUREAU_PULLS, CUSTOMER_CHANGES, CUSTOMERS, ENTITIES, TRANSACTIONS, as_ddl
 from lendmill.sources.raw import Extracts
+from lendmill.sources.staging import SOURCE_FEATURES
 from lendmill.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.data import START, change, land, transaction, write_extracts
@@ -71,6 +72,15 @@ def test_lookups_and_explanations_from_the_command_line(finished, capsys):
     assert Registry(finished.warehouse, FRAUD).champion().artifacts.test_curve.exists()
 
 
+def test_a_model_is_tuned_retrained_and_rolled_back_from_the_command_line(finished):
+    warehouse, registry = finished.warehouse, Registry(finished.warehouse, DELINQUENCY)
+    assert command(warehouse, "search", "delinquency", "--trials", "1") == 0
+    assert command(warehouse, "train", "delinquency") == 0
+    assert registry.tuned_settings() and registry.champion().number == 2
+    assert command(warehouse, "promote", "delinquency", "1") == command(warehouse, "score", "delinquency") == 0
+    assert registry.champion().number == 1
+
+
 def test_clustering_leaves_the_old_files_for_retention(finished, capsys):
     table = finished.warehouse.table(BRONZE, TRANSACTIONS.name)
     before, (old_folder,) = table.read(), table.live_folders()
@@ -92,6 +102,17 @@ def test_a_run_can_pick_up_new_columns_and_repair_values(warehouse, landing):
     options = ("--evolve", "--repair", "--stop-after", "ingest")
     assert command(warehouse, "run", "--landing", landing, "--as-of", "2026-01-01", *options) == 0
     assert_same_rows(warehouse.read(BRONZE, BUREAU_PULLS.name).select("cibil_score", "pages"), [(700, 3)])
+    assert command(warehouse, "repair") == 0
+
+
+def test_features_that_a_source_sends_are_ingested_and_compared(warehouse, landing, capsys):
+    sent = {"velocity_1hr": 1, "velocity_24hr": 9, "amount_vs_30d_avg_ratio": 1.0}
+    schema = as_ddl(TRANSACTIONS.types | SOURCE_FEATURES)
+    land(landing, TRANSACTIONS, "monday", [transaction("T1", START, **sent)], schema)
+    assert command(warehouse, "ingest", "--landing", landing, "--evolve", "--entities", TRANSACTIONS.name) == 0
+    assert command(warehouse, "drift") == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|velocity_1hr|1|0|" in shown and "|velocity_24hr|1|1|" in shown
 
 
 def test_features_that_fail_a_test_are_not_published(spark, warehouse, tmp_path, monkeypatch):

@@ -190,7 +190,8 @@ def segment(rows: DataFrame, key: WindowKey, order: Sequence[str]) -> Segmented
     cuts = Cuts.sample(rows, key, F.struct(*order))
     if not cuts.are_distinct:
         # Exact copies: only a stored id parts them in a way that every later pass and retried task agrees on.
-        rows = materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
+        identified = materialize(rows.where(key.is_hot).withColumn(ROW_ID, F.monotonically_increasing_id()))
+        rows = union_all([identified, rows.where(~key.is_hot)])
         order = (*order, ROW_ID)
         cuts = Cuts.sample(rows, key, F.struct(*order))
     ends = Cuts(key, ends.data_type, [[cut.get(leading) for cut in of_key] for of_key in cuts.per_key])

@@ -44,14 +44,14 @@ class Training:
     * `max_rows`: the model learns from a sample of at most so many labelled documents.
     * `prior`: the Dirichlet pseudo-counts of a token, which the two classes share by their sizes.
     * `min_log_odds`, `min_deviance`: a token gets log-odds of its own if they are this high, and this far from
-      chance by the likelihood-ratio statistic (15 is about p = 0.0001). All other tokens are pooled.
+      chance by the likelihood-ratio statistic (10.8 is p = 0.001). All other tokens are pooled.
     * `significance`: the p-value up to which a segment is reported as a passage.
     """
 
     max_rows: int = 100_000
     prior: float = 2.0
-    min_log_odds: float = 1.0
-    min_deviance: float = 15.0
+    min_log_odds: float = 2.0
+    min_deviance: float = 10.8
     significance: float = 0.01
 
 
@@ -96,8 +96,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     unseen = materialize(examples.select("label", _scan(without_fold, F.col("fold")).alias("scan")))
     tail = _fit_tail(unseen.where("label = 0").select("scan.*"))
     evidence = F.round(F.log1p(_evidence(F.col("scan"), tail, training.significance)), 2)
-    histogram = unseen.groupBy(evidence, "label").count().collect()
-    return Model(complete, tail, training.significance, *_fit_curve(sorted(histogram)))
+    histogram = unseen.where("size(scan.segments) > 0").groupBy(evidence, "label").count().collect()
+    # One imagined clean document without evidence anchors the curve if every segment was in a toxic one.
+    return Model(complete, tail, training.significance, *_fit_curve([(0.0, 0, 1), *sorted(histogram)]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -33,7 +33,8 @@ SESSION_SETTINGS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
-_checkpoint_lock = threading.Lock()
+_scratch_lock = threading.Lock()
+_application_folders: dict[str, str] = {}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -67,7 +68,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a session confined to one machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _checkpoint_lock:
+    with _scratch_lock:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if root:
             return root.rstrip("/")
@@ -78,8 +79,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def application_folder(spark: SparkSession) -> str:
-    """Scratch space of this Spark application, which may be expired once the application has ended."""
-    return f"{checkpoint_root(spark)}/lendmill/{spark.sparkContext.applicationId}"
+    """Scratch space of this Spark application. It is made here, and removed when the application ends."""
+    stem = f"{checkpoint_root(spark)}/lendmill/{spark.sparkContext.applicationId}"
+    with _scratch_lock:
+        if stem not in _application_folders:
+            files, folder = Files(spark), f"{stem}_{uuid.uuid4().hex[:8]}"
+            files.make_folder(folder)
+            files.remove_at_exit(folder)
+            _application_folders[stem] = folder
+        return _application_folders[stem]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -91,13 +99,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage and continue from there.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the Parquet copy also lets
-    later reads prune columns and tells the optimizer its real size. The folder made for it here is
-    removed when the application ends.
+    later reads prune columns and tells the optimizer its real size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    Files(spark).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

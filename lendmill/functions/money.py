@@ -2,6 +2,7 @@
 
 The sources deliver money as doubles, whose sums depend on the order of addition and so on how Spark
 happened to partition the rows. Sums and published ratios are therefore decided in decimals or integers.
+What those cannot hold, a huge amount or digits beyond the sixth place, is added up separately in doubles.
 """
 
 from __future__ import annotations
@@ -14,35 +15,45 @@ from lendmill.functions.columns import ColumnOrName, as_column, or_zero
 # How near to a half, in units of the last place kept, a quotient must be before doubles could round it wrongly.
 _CLOSE_CALL = 0.001
 _MILLION = 1e6
+# From here on, a double no longer tells one millionth of a rupee from the next.
+_SPLIT_LIMIT = 2.0**33
+_AMOUNT = "decimal(24, 6)"
 
 
 def exact(amount: ColumnOrName) -> Column:
-    """An amount as a decimal with six places. Values of 10^18 or more are no amounts and become null."""
-    return as_column(amount).try_cast("decimal(24, 6)")
+    """An amount as a decimal with six places. One of 10^18 or more stops the job with an error that names it."""
+    return _or_refuse(amount, _AMOUNT, "The amount %s is out of range; this job takes amounts below 10^18.")
 
 
 def exact_rate(rate: ColumnOrName) -> Column:
-    """A rate or other fraction below 1000 as a decimal with ten places."""
-    return as_column(rate).try_cast("decimal(13, 10)")
+    """A rate or other fraction as a decimal with ten places. One of 1000 or more stops the job likewise."""
+    return _or_refuse(rate, "decimal(13, 10)", "The rate %s is out of range; rates are fractions below 1000.")
 
 
-def split_amount(amount: ColumnOrName) -> tuple[Column, Column]:
-    """An amount as two bigints, whole rupees and the millionths left over.
+def split_amount(amount: ColumnOrName) -> tuple[Column, Column, Column]:
+    """An amount as two bigints, whole rupees and the millionths left over, and a double for any rest.
 
-    They add up as exactly as decimals do, and several times faster where a window sums them for every row.
+    The bigints add up as exactly as decimals do, and several times faster where a window sums them for every row.
+    The rest is null for an ordinary amount, and the whole of a huge one.
     """
-    rupees = F.rint(amount)
-    return rupees.try_cast("bigint"), F.rint((as_column(amount) - rupees) * _MILLION).try_cast("bigint")
+    value = as_column(amount)
+    held = F.when(F.abs(value) >= _SPLIT_LIMIT, 0.0).otherwise(value)
+    rupees = F.rint(held)
+    millionths = F.rint((held - rupees) * _MILLION)
+    rest = value - (rupees * _MILLION + millionths) / _MILLION
+    return rupees.cast("bigint"), millionths.cast("bigint"), F.when(rest != 0, rest)
 
 
-def in_millionths(rupees: ColumnOrName, millionths: ColumnOrName) -> Column:
-    """The two parts of an amount, or their sums, put together again as a whole number of type double."""
-    return as_column(rupees) * _MILLION + as_column(millionths)
+def in_millionths(rupees: ColumnOrName, millionths: ColumnOrName, rest: ColumnOrName) -> Column:
+    """The parts of an amount, or their sums, put together again as a double; a whole number without a rest."""
+    return as_column(rupees) * _MILLION + as_column(millionths) + or_zero(rest) * _MILLION
 
 
 def total(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of the non-null amounts as a double; null if there are none."""
-    return F.sum(exact(amount)).cast("double")
+    """Aggregate: the sum of the non-null amounts, of any size, as a double; null if there are none."""
+    held = as_column(amount).try_cast(_AMOUNT)
+    rest = as_column(amount).cast("double") - or_zero(held.cast("double"))
+    return or_zero(F.sum(held).cast("double")) + F.sum(rest)
 
 
 def total_or_zero(amount: ColumnOrName) -> Column:
@@ -59,8 +70,15 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
     top, bottom, scale = as_column(numerator), as_column(denominator), 10**places
     units = F.try_divide(top.cast("double"), bottom.cast("double")) * scale
     nearest = F.rint(units)
-    dividend, divisor = (F.abs(operand).cast("decimal(38, 12)") for operand in (top, bottom))
+    dividend, divisor = (F.abs(operand).try_cast("decimal(38, 12)") for operand in (top, bottom))
     decided = F.signum(units) * F.call_function("div", dividend * (2 * scale) + divisor, divisor * 2)
-    rounded = F.when(F.abs(units - nearest) > 0.5 - _CLOSE_CALL, decided).otherwise(nearest)
+    is_close_call = (F.abs(units - nearest) > 0.5 - _CLOSE_CALL) & (dividend > 0) & (divisor > 0)
+    rounded = F.when(is_close_call, decided).otherwise(nearest)
     # Adding zero turns -0.0 into 0.0.
     return rounded / scale + 0.0
+
+
+def _or_refuse(number: ColumnOrName, decimal_type: str, message: str) -> Column:
+    value = as_column(number)
+    refusal = F.raise_error(F.format_string(message, value.cast("string")))
+    return F.coalesce(value.try_cast(decimal_type), F.when(value.isNotNull(), refusal))

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lendmill.functions.clock import micros, months_apart, whole_seconds
@@ -91,8 +92,19 @@ def test_totals_are_exact(spark):
     assert amounts.select(total("amount")).first()[0] == 0.3
 
 
+def test_no_amount_is_too_large_or_small_for_a_total(spark):
+    amounts = frame(spark, "kind string, amount double", [("huge", 2e18), ("huge", 1e6), ("tiny", 1e-9), ("none", None)])
+    totals = dict(amounts.groupBy("kind").agg(total("amount")).collect())
+    assert totals == {"huge": 2e18 + 1e6, "tiny": 1e-9, "none": None}
+
+
+def test_an_amount_beyond_the_decimals_is_refused_by_name(spark):
+    with pytest.raises(PySparkException, match="The amount 2.0E18 is out of range"):
+        evaluate(spark, "amount double", [2e18], exact("amount"))
+
+
 def test_splitting_an_amount_loses_nothing(spark):
-    expected = {370606.63: 370_606_630_000, -0.5: -500_000, 0.000001: 1, None: None, 1e300: None}
+    expected = {370606.63: 370_606_630_000, -0.5: -500_000, 0.000001: 1, None: None, 1e19: 1e25, 2.5e-7: 0.25}
     assert evaluate(spark, "amount double", expected, in_millionths(*split_amount("amount"))) == expected
 
 

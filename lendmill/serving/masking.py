@@ -1,6 +1,6 @@
-"""A view of the customers that hides tax and identity numbers from all but named readers.
+"""Masks that hide tax and identity numbers from all but named readers, in a session's views and in the catalog.
 
-The stored values stay as they are, so the view protects only readers who cannot open the files themselves.
+The stored values stay as they are, so the masks protect only against readers who cannot open the files themselves.
 """
 
 from __future__ import annotations
@@ -10,7 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmill.functions.columns import quoted
+from lendmill.operators.rescue import RESCUED
+
 MASKED_VIEW = "customers_masked"
+READER_GROUP = "pii_authorized"
 
 # For each sensitive column, its masking function and what that shows in place of `value`.
 MASKS = {
@@ -21,11 +25,29 @@ MASKS = {
 
 def register_masks(spark: SparkSession) -> None:
     """Create the SQL functions `mask_pan` and `mask_aadhaar`. Each masks unless its second argument is true."""
-    for column, (function, masked) in MASKS.items():
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {function}(value STRING, authorised BOOLEAN DEFAULT false) "
-            f"RETURNS STRING COMMENT 'The {column} as the reader may see it.' RETURN if(authorised, value, {masked})"
-        )
+    for column in MASKS:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {_definition(column)}")
+
+
+def keep_in_catalog(spark: SparkSession, schema: str, readers: Sequence[str]) -> None:
+    """Store the masking functions in a catalog schema, and the view `READER_GROUP` that lists the `readers`."""
+    for column in MASKS:
+        spark.sql(f"CREATE OR REPLACE FUNCTION {schema}.{_definition(column)}")
+    # A view takes no parameters, and in hexadecimal no name can end its literal.
+    members = ", ".join(f"string(X'{reader.encode().hex()}')" for reader in readers)
+    spark.sql(f"CREATE OR REPLACE VIEW {schema}.{READER_GROUP} AS SELECT array({members})::ARRAY<STRING> AS members")
+
+
+def masked_query(query: str, columns: Sequence[str], schema: str) -> str:
+    """A SQL `query` behind the masks of a catalog schema. Rescued values may be such numbers, so they are hidden too."""
+
+    def shown(column: str) -> str:
+        if column in MASKS:
+            return f"{schema}.{MASKS[column][0]}({column}, _authorised) AS {column}"
+        return f"if(_authorised, {column}, NULL) AS {column}" if column == RESCUED else quoted(column)
+
+    is_member = f"SELECT any(array_contains(members, current_user())) FROM {schema}.{READER_GROUP}"
+    return f"SELECT {', '.join(map(shown, columns))} FROM (SELECT *, ({is_member}) AS _authorised FROM ({query}))"
 
 
 def register_masked_view(customers: DataFrame, authorised_users: Sequence[str] = ()) -> DataFrame:
@@ -36,3 +58,11 @@ def register_masked_view(customers: DataFrame, authorised_users: Sequence[str] =
     view = customers.withColumn("authorised", F.current_user().isin(*authorised_users)).withColumns(shown)
     view.createOrReplaceTempView(MASKED_VIEW)
     return spark.table(MASKED_VIEW)
+
+
+def _definition(column: str) -> str:
+    function, masked = MASKS[column]
+    return (
+        f"{function}(value STRING, authorised BOOLEAN DEFAULT false) RETURNS STRING "
+        f"COMMENT 'The {column} as the reader may see it.' RETURN if(authorised, value, {masked})"
+    )

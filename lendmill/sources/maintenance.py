@@ -53,7 +53,7 @@ def repair_raw_tables(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIE
     before = {entity: warehouse.read(BRONZE, entity.name) for entity in entities}
 
     def rewrite(entity: Entity) -> None:
-        warehouse.publish(BRONZE, entity.name, repair(before[entity], entity.text_types))
+        warehouse.rewrite(BRONZE, entity.name, repair(before[entity], entity.text_types))
 
     concurrently(warehouse.spark, rewrite, entities)
     return audit_rescued_values(before)
@@ -73,4 +73,4 @@ def clustered(rows: DataFrame, keys: Sequence[str], row_id: str, rows_per_file:
 def cluster_raw_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Store `transactions` as the raw table, clustered by customer and day. Readers see the old table until then."""
     arranged = clustered(transactions, TRANSACTION_CLUSTERING, TRANSACTIONS.id_column)
-    return warehouse.publish(BRONZE, TRANSACTIONS.name, arranged)
+    return warehouse.rewrite(BRONZE, TRANSACTIONS.name, arranged)

@@ -1,7 +1,7 @@
 """Parquet tables that a stopped job cannot leave half written.
 
 Spark's overwrite mode deletes a table before it writes the new one, and cannot read what it overwrites.
-Here every write goes to a new folder, and a small commit file then says which folders make up the table.
+Here every write goes to new folders, and a small commit file then says which folders make up the table.
 Nothing is deleted, so a reader keeps the state it started with. A table has one writer at a time.
 """
 
@@ -11,6 +11,7 @@ import dataclasses
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +19,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill.files import Files, Journal
-from lendmill.operators.joins import lookup, union_all
+from lendmill.operators.joins import lookup
+from lendmill.runtime import materialize
 
-# Upserts are merged into the table's main folder once readers would have to reconcile more than this many.
-MAX_PENDING_UPSERTS = 8
+_PARTITION = "part"
+
+
+class LostProgressError(RuntimeError):
+    """A stream has started over, and cannot tell which files its table already holds."""
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Names a write so that repeating it does nothing. Each writer numbers its batches upwards."""
+    """Names a write so that repeating it does nothing.
+
+    Each writer numbers its batches upwards. The numbers of a stream mean something only with its `stream_id`.
+    """
 
     writer: str
     number: int = 0
+    stream_id: str = ""
+
+
+@dataclass(frozen=True)
+class Layout:
+    """One folder for each value of the SQL expression `partition`, an integer, with files sorted by `order`."""
+
+    partition: str
+    order: Sequence[str] = ()
+
+    @classmethod
+    def by_month(cls, time: str, *order: str) -> Layout:
+        return cls(f"coalesce(100 * year({time}) + month({time}), 0)", order)
+
+    @classmethod
+    def by_key(cls, column: str, buckets: int = 32) -> Layout:
+        return cls(f"pmod(xxhash64({column}), {buckets})", [column])
 
 
 @dataclass(frozen=True)
 class Draft:
     """Rows written into a table's folder that its readers do not see yet."""
 
-    folder: str
+    folders: Sequence[str]
     rows: DataFrame
 
 
@@ -44,21 +69,29 @@ class Draft:
 class _Commit:
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
+    layout: dict[str, Any] | None = None
     folders: Sequence[str] = ()
-    upserts: Sequence[str] = ()
-    key: Sequence[str] = ()
-    batches: Mapping[str, int] = field(default_factory=dict)
+    batches: Mapping[str, tuple[int, str]] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+        if batch is None or batch.writer not in self.batches:
+            return False
+        number, stream_id = self.batches[batch.writer]
+        if stream_id != batch.stream_id:
+            raise LostProgressError(
+                f"The progress of {batch.writer} is not the one that its table was written with. "
+                "Restore that progress folder, or load all files into a new table."
+            )
+        return number >= batch.number
 
 
 class Table:
-    """The table stored under `path`, which need not exist yet."""
+    """The table stored under `path`, which need not exist yet. It keeps the first `layout` it is written with."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._wanted_layout = layout
         self._commits = Journal(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
@@ -67,33 +100,34 @@ class Table:
     def has_applied(self, batch: Batch) -> bool:
         return self._head().includes(batch)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
+    def read(self, since: date | None = None) -> DataFrame:
+        """The table as it is now; later writes do not change the returned DataFrame.
+
+        For a table laid out by month, `since` leaves out the folders of the months before its own.
+        """
         head = self._head()
         if not head.number:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        schema = StructType.fromJson(head.schema)
-        rows = self._scan(head.folders, schema)
-        if not head.upserts:
-            return rows
-        changes = union_all(
-            self._scan([folder], schema).withColumn("_upsert", F.lit(number))
-            for number, folder in enumerate(head.upserts)
-        )
-        latest = changes.groupBy(*head.key).agg(F.max("_upsert").alias("_latest"))
-        merged = lookup(union_all([rows, changes]), latest, head.key, match_nulls=True)
-        return merged.where("_upsert <=> _latest").drop("_upsert", "_latest")
+        first = 100 * since.year + since.month if since else 0
+        folders = [folder for folder in head.folders if _partition_of(folder, default=first) >= first]
+        return self._scan(folders, StructType.fromJson(head.schema))
+
+    def last_month(self) -> date | None:
+        """The first day of the last month that has rows, for a table laid out by month; None without one."""
+        last = max((_partition_of(folder, default=0) for folder in self._head().folders), default=0)
+        return date(*divmod(last, 100), 1) if last else None
 
     def live_folders(self) -> list[str]:
-        """The folders under `path` that hold the current state."""
-        head = self._head()
-        return [*head.folders, *head.upserts]
+        """The folders under `path` that hold the current state, as plain Parquet with exactly the table's rows."""
+        return list(self._head().folders)
 
     def obsolete_folders(self) -> list[str]:
         """The paths of replaced and unpublished data, which a retention job may remove while no job is running."""
-        live = self.live_folders()
-        found = Files(self.spark).names(self.path)
-        return [f"{self.path}/{name}" for name in found if name != "_commits" and name not in live]
+        live, obsolete = set(self.live_folders()), []
+        for write in Files(self.spark).names(self.path):
+            partitions = self._partitions_in(write)
+            obsolete += partitions if live.intersection(partitions) else [write]
+        return [f"{self.path}/{folder}" for folder in obsolete if folder != "_commits" and folder not in live]
 
     def create_if_missing(self, schema: StructType) -> None:
         if not self.exists():
@@ -101,61 +135,92 @@ class Table:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write `rows` without publishing them, for instance to test them first."""
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/{folder}")
-        return Draft(folder, self._scan([folder], rows.schema))
+        write, layout = uuid.uuid4().hex, self._layout(self._head())
+        if layout:
+            placed = rows.withColumn(_PARTITION, F.expr(layout.partition))
+            placed.sortWithinPartitions(_PARTITION, *layout.order).write.parquet(
+                f"{self.path}/{write}", partitionBy=_PARTITION
+            )
+        else:
+            rows.write.parquet(f"{self.path}/{write}")
+        folders = self._partitions_in(write) if layout else [write]
+        return Draft(folders, self._scan(folders, rows.schema))
 
     def publish(self, draft: Draft) -> DataFrame:
-        """Make a draft the table's whole content, and return it."""
-        self._commit(self._head(), draft.rows.schema, folders=[draft.folder], upserts=[])
+        """Make a draft the table's whole content, and return it. Earlier batches can then be applied again."""
+        self._commit(dataclasses.replace(self._head(), batches={}), draft.rows.schema, folders=draft.folders)
         return draft.rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows`, which may be derived from this table, its whole content, and return them as stored."""
+        """`publish` rows, which may be derived from this table, and return them as stored."""
         return self.publish(self.draft(rows))
 
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """Like `replace`, for the same records in another form or order: the batches stay applied."""
+        draft = self.draft(rows)
+        self._commit(self._head(), draft.rows.schema, folders=draft.folders)
+        return draft.rows
+
+    def compact(self) -> None:
+        """Gather the files of many small writes in few."""
+        if layout := self._layout(self._head()):
+            placed = self.read().withColumn(_PARTITION, F.expr(layout.partition))
+            self.rewrite(placed.hint("rebalance", _PARTITION).drop(_PARTITION))
+        else:
+            self.rewrite(self.read().hint("rebalance"))
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Columns that the table lacks are added to it and are null in its earlier rows."""
-        self.compact()
         head = self._head()
         if head.includes(batch):
             return
-        known = StructType.fromJson(head.schema) if head.number else StructType()
+        known = StructType.fromJson(head.schema) if head.folders else StructType()
         widened = StructType([*known, *(column for column in rows.schema if column.name not in known.names)])
-        self._commit(head, widened, batch, folders=[*head.folders, self.draft(rows).folder])
+        self._commit(head, widened, batch, folders=[*head.folders, *self.draft(rows).folders])
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-        """Let `rows` take the place of all stored rows with their `key`. Only `rows` are written."""
+        """Let `rows` take the place of the stored rows with their `key`.
+
+        Only the partitions that `rows` fall into are read and rewritten, so a row must never move to another.
+        """
         head = self._head()
         if head.includes(batch):
             return
-        if head.upserts and list(key) != head.key:
-            raise ValueError(f"{self.path} has pending upserts by {head.key}; compact it before using {list(key)}.")
-        folder = self.draft(rows).folder
+        untouched = []
         if head.folders:
-            self._commit(head, rows.schema, batch, upserts=[*head.upserts, folder], key=list(key))
-        else:
-            self._commit(head, rows.schema, batch, folders=[folder])
-        if len(head.upserts) >= MAX_PENDING_UPSERTS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Merge pending upserts, after which the live folders are plain Parquet with exactly the table's rows."""
-        if self._head().upserts:
-            self.replace(self.read())
+            rows, layout = materialize(rows), self._layout(head)
+            partitions = rows.select(F.expr(layout.partition) if layout else F.lit(None)).distinct()
+            touched = {None, *(partition for (partition,) in partitions.collect())}
+            untouched = [folder for folder in head.folders if _partition_of(folder) not in touched]
+            stored = self._scan(sorted({*head.folders} - {*untouched}), rows.schema)
+            rows = lookup(stored, rows.select(*key).distinct(), key, "anti", match_nulls=True).unionByName(rows)
+        self._commit(head, rows.schema, batch, folders=[*untouched, *self.draft(rows).folders])
 
     def _head(self) -> _Commit:
         return _Commit(**(self._commits.last() or {}))
 
-    def _commit(self, head: _Commit, schema: StructType, batch: Batch | None = None, **changes: Any) -> None:
-        number, batches = head.number + 1, {**head.batches, batch.writer: batch.number} if batch else head.batches
-        commit = dataclasses.replace(head, number=number, schema=schema.jsonValue(), batches=batches, **changes)
-        self._commits.write(number, dataclasses.asdict(commit))
+    def _layout(self, head: _Commit) -> Layout | None:
+        return Layout(**head.layout) if head.layout else self._wanted_layout
+
+    def _commit(self, head: _Commit, schema: StructType, batch: Batch | None = None, folders: Sequence[str] = ()) -> None:
+        batches = {**head.batches, batch.writer: (batch.number, batch.stream_id)} if batch else head.batches
+        layout = self._layout(head)
+        commit = _Commit(head.number + 1, schema.jsonValue(), layout and dataclasses.asdict(layout), folders, batches)
+        self._commits.write(commit.number, dataclasses.asdict(commit))
+
+    def _partitions_in(self, write: str) -> list[str]:
+        names = Files(self.spark).names(f"{self.path}/{write}")
+        return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
+def _partition_of(folder: str, default: int | None = None) -> int | None:
+    _, has_partition, number = folder.partition(f"/{_PARTITION}=")
+    return int(number) if has_partition else default
+
+
 def divert(rows: DataFrame, reason: str, passed: Table, held: Table) -> None:
     """Replace `held` by the rows whose column `reason` is set, and `passed` by the others, without that column.
 
@@ -168,4 +233,4 @@ def divert(rows: DataFrame, reason: str, passed: Table, held: Table) -> None:
         written, target = f"{both}/is_held={is_held}", f"{table.path}/{folder}"
         files.make_folder(written)
         files.move(written, target)
-        table.publish(Draft(folder, spark.read.schema(schema).parquet(target)))
+        table.publish(Draft([folder], spark.read.schema(schema).parquet(target)))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmill.files import Files
+from lendmill.files import Files, Journal
 from lendmill.functions.columns import quoted
 from lendmill.runtime import scratch_folder
-from lendmill.sources.tables import Table
+from lendmill.serving import masking
+from lendmill.sources.tables import Layout, Table
 
 BRONZE = "bronze"
 INTERMEDIATE = "intermediate"
@@ -25,11 +27,15 @@ CATALOG_PREFIX = "spark.lendmill.catalogPrefix"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables live at `<root>/<layer>/<name>`. Those of a scratch warehouse never appear in the catalog."""
+    """Tables live at `<root>/<layer>/<name>`.
+
+    A scratch warehouse ignores the session's `CATALOG_PREFIX`; only its own `catalog_prefix` puts it in the catalog.
+    """
 
     spark: SparkSession
     root: str
     is_scratch: bool = False
+    catalog_prefix: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -42,11 +48,11 @@ class Warehouse:
     def create_schema(self, layer: str) -> None:
         """Create a layer's folder and catalog schema where they are missing."""
         Files(self.spark).make_folder(f"{self.root}/{layer}")
-        if schema := self._catalog_schema(layer):
+        if schema := self.catalog_schema(layer):
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+    def table(self, layer: str, name: str, layout: Layout | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{layer}/{name}", layout)
 
     def tables(self, layer: str) -> list[Table]:
         """The tables that have been written to a layer."""
@@ -66,22 +72,56 @@ class Warehouse:
         self.expose(layer, name)
         return stored
 
+    def rewrite(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+        """Like `publish`, for a table's own records in another form or order; see `Table.rewrite`."""
+        stored = self.table(layer, name).rewrite(rows)
+        self.expose(layer, name)
+        return stored
+
     def expose(self, layer: str, name: str) -> None:
-        """Point the table's catalog view at its current files, if the warehouse is mirrored in the catalog."""
-        schema = self._catalog_schema(layer)
-        if schema is None:
+        """Point the table's catalog view at its current files, if the warehouse is mirrored in the catalog.
+
+        Whichever table holds them, the view shows tax and identity numbers only through their masks.
+        """
+        if self.catalog_schema(layer) is None:
             return
-        table = self.table(layer, name)
-        table.compact()
-        if not table.live_folders():
-            table.replace(table.read())
         self.create_schema(layer)
-        files = quoted(table.path + "/{" + ",".join(table.live_folders()) + "}")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {schema}.{quoted(name)} "
-            f"AS SELECT * FROM parquet.{files} WITH ('mergeSchema' = 'true')"
-        )
-
-    def _catalog_schema(self, layer: str) -> str | None:
-        prefix = self.spark.conf.get(CATALOG_PREFIX, None)
-        return None if prefix is None or self.is_scratch else quoted(prefix + layer)
+        table = self.table(layer, name)
+        types = dict(table.read().dtypes)
+        if folders := table.live_folders():
+            files = quoted(table.path + "/{" + ",".join(folders) + "}")
+            query = f"SELECT * FROM parquet.{files} WITH ('mergeSchema' = '{layer == BRONZE}')"
+        else:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(column)}" for column, kind in types.items())
+            query = f"SELECT {nulls} WHERE false"
+        if masking.MASKS.keys() & types.keys():
+            self._expose_masks()
+            query = masking.masked_query(query, list(types), self.catalog_schema(SILVER))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(layer, name)} AS {query}")
+
+    def authorised_readers(self) -> list[str]:
+        """The users to whom the catalog shows tax and identity numbers; at first nobody."""
+        return self._readers().last() or []
+
+    def authorise(self, readers: Sequence[str]) -> None:
+        """Replace the `authorised_readers`. This holds at once for all views and sessions."""
+        self._readers().add(list(readers))
+        if self.catalog_schema(SILVER):
+            self._expose_masks()
+
+    def catalog_schema(self, layer: str) -> str | None:
+        """The layer's schema as SQL writes it; None unless the warehouse is mirrored in the catalog."""
+        prefix = self.catalog_prefix
+        if prefix is None and not self.is_scratch:
+            prefix = self.spark.conf.get(CATALOG_PREFIX, None)
+        return None if prefix is None else quoted(prefix + layer)
+
+    def catalog_name(self, layer: str, name: str) -> str:
+        return f"{self.catalog_schema(layer)}.{quoted(name)}"
+
+    def _readers(self) -> Journal:
+        return Journal(self.spark, f"{self.root}/_access/{masking.READER_GROUP}")
+
+    def _expose_masks(self) -> None:
+        self.create_schema(SILVER)
+        masking.keep_in_catalog(self.spark, self.catalog_schema(SILVER), self.authorised_readers())

@@ -1,5 +1,6 @@
 """Warehouse tables stay whole when a job stops, and repeated batches change nothing."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,9 @@ from pyspark.sql import functions as F
 
 from lendmill.files import Journal
 from lendmill.runtime import checkpoint_root, materialize, session_settings
-from lendmill.sources import tables
-from lendmill.sources.tables import Batch, divert
+from lendmill.sources.tables import Batch, Layout, divert
 from lendmill.sources.warehouse import CATALOG_PREFIX, GOLD, SILVER, Warehouse
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan
 from tests.data import frame
 
 
@@ -51,25 +51,43 @@ def test_a_draft_is_invisible_until_it_is_published(table, rows):
 def test_a_repeated_batch_is_not_appended_twice(table, rows):
     for writer, number in [("feed", 0), ("feed", 0), ("feed", 1), ("backfill", 0), ("feed", 0)]:
         table.append(rows((writer, number)), Batch(writer, number))
-    table.replace(table.read())
+    table.compact()
     table.append(rows(("feed", 1)), Batch("feed", 1))
     assert_same_rows(table.read(), [("feed", 0), ("feed", 1), ("backfill", 0)])
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_compacted(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+def test_a_batch_that_a_rebuild_dropped_can_be_applied_again(table, rows):
+    table.append(rows(("delivered", 1)), Batch("delivery"))
+    table.replace(rows(("rebuilt", 0)))
+    table.append(rows(("delivered", 1)), Batch("delivery"))
+    assert_same_rows(table.read(), [("rebuilt", 0), ("delivered", 1)])
+
+
+@pytest.mark.parametrize("layout", [None, Layout.by_key("key")], ids=["one folder", "by key"])
+def test_upserts_replace_all_rows_of_a_key(warehouse, rows, layout):
+    table = warehouse.table(SILVER, "balances", layout)
     table.upsert(rows(("a", 1), ("a", 1), ("b", 1), (None, 1)), ["key"])
     table.upsert(rows(("a", 2), (None, 2)), ["key"])
-    table.upsert(rows(("a", 3), ("a", 4)), ["key"])
-    assert_same_rows(table.read(), [("a", 3), ("a", 4), ("b", 1), (None, 2)])
-    with pytest.raises(ValueError, match="pending upserts"):
-        table.upsert(rows(("a", 5)), ["value"])
-
-    table.upsert(rows(("c", 5)), ["key"])
-    assert len(table.live_folders()) == 1
+    table.upsert(rows(("a", 3), ("a", 4), ("c", 5)), ["key"])
+    table.compact()
     assert_same_rows(table.read(), [("a", 3), ("a", 4), ("b", 1), (None, 2), ("c", 5)])
 
 
+def test_an_upsert_leaves_other_months_untouched_also_in_the_catalog(spark, warehouse):
+    def days(*values):
+        return frame(spark, "day date, value int", [(date(2025, month, day), value) for month, day, value in values])
+
+    warehouse.table(GOLD, "daily", Layout.by_month("day")).replace(days((1, 5, 1), (2, 5, 1), (2, 6, 1), (3, 5, 1)))
+    table = warehouse.table(GOLD, "daily")
+    january, february, march = table.live_folders()
+    with session_settings(spark, {CATALOG_PREFIX: "monthly_"}):
+        table.upsert(days((2, 5, 2)), ["day"])
+        warehouse.expose(GOLD, "daily")
+    assert table.live_folders()[:2] == [january, march] and table.obsolete_folders() == [f"{table.path}/{february}"]
+    assert_same_rows(spark.table("monthly_gold.daily"), days((1, 5, 1), (2, 5, 2), (2, 6, 1), (3, 5, 1)))
+    assert "Join" not in plan(table.read()) and table.read(since=date(2025, 2, 28)).count() == 3
+
+
 def test_an_earlier_upsert_does_not_hide_appended_rows(table, rows):
     table.replace(rows(("a", 1)))
     table.upsert(rows(("a", 2)), ["key"])

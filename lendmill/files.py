@@ -38,6 +38,13 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength(), system.getFileStatus(location).getModificationTime()
 
+    def parquet_schema(self, path: str) -> str:
+        """The schema in the footer of one Parquet file, as text."""
+        parquet = self._jvm.org.apache.parquet
+        schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        footer = parquet.hadoop.ParquetFileReader.readFooter(self._configuration, self._path(path), schema_only)
+        return footer.getFileMetaData().getSchema().toString()
+
     def move(self, source: str, target: str) -> None:
         """Rename `source` to a `target` that must not exist yet."""
         system, location = self._locate(target)

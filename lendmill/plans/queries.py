@@ -14,4 +14,4 @@ from lendmill.sources.warehouse import Warehouse
 
 def warehouse_build(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Test the sources, build all 14 tables of the warehouse, and report each table's size."""
-    return build_warehouse(Warehouse.open(spark, target), Staging.open(spark, source, inspect=True), as_of)
+    return build_warehouse(Warehouse.open(spark, target), Staging.open(spark, source), as_of)

@@ -1,73 +1,69 @@
 """Loading landed Parquet files into the raw (bronze) tables exactly once.
 
-A run loads whatever has landed since the last one and stops. Rows are neither filtered nor deduplicated.
-Besides the entity's columns, a raw table has `_rescued_data`, `_source_file` and `_ingest_run`.
+A run loads whatever has landed since the last one and stops. Rows are neither filtered nor deduplicated, and
+no value is lost when a source changes its files. Besides the files' columns, a raw table has `_rescued_data`,
+`_missing_columns`, `_source_file` and `_ingest_run`.
 """
 
 from __future__ import annotations
 
+import logging
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.files import Journal
+from lendmill.files import Files, Journal
 from lendmill.operators.joins import union_all
 from lendmill.operators.rescue import rescue
 from lendmill.runtime import concurrently
-from lendmill.sources.entities import ENTITIES, Entity
-from lendmill.sources.landing import drain, landed_paths, landed_records
+from lendmill.sources.entities import ENTITIES, Entity, as_ddl
+from lendmill.sources.landing import drain, landed_files
 from lendmill.sources.tables import Batch
 from lendmill.sources.warehouse import BRONZE, Warehouse
 
 SOURCE_FILE = "_source_file"
 INGEST_RUN = "_ingest_run"
+MISSING_COLUMNS = "_missing_columns"
 
+log = logging.getLogger(__name__)
 
-def ingest(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
-    """Append an entity's new files to its raw table, read with the declared schema, and return the table."""
-    table = warehouse.table(BRONZE, entity.name)
-    progress, run = _begin_run(warehouse, landing, entity)
-    records = _as_raw(landed_records(warehouse.spark, landing, entity), entity.types, run)
-    drain(records, progress, table.append)
-    table.create_if_missing(records.schema)
-    warehouse.expose(BRONZE, entity.name)
-    return table.read()
 
+def ingest(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
+    """Append an entity's new files to its raw table, and return the table.
 
-def ingest_evolving(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
-    """Like `ingest`, but take the columns from the files, and widen the table when new ones appear.
-
-    Only the new files' footers are inspected. A column keeps the type it was declared or first seen
-    with; values of a later type are converted, or rescued where that would lose something.
+    A new column widens the table. A column keeps the type it was declared or first seen with; values of another
+    type are converted, or rescued where that would lose something. Declared columns that a file lacks are null,
+    and are named in a warning and in its rows' `_missing_columns`. Raises `LostProgressError` if the table has
+    rows but the record of the loaded files is gone.
     """
-    table = warehouse.table(BRONZE, entity.name)
+    spark, table = warehouse.spark, warehouse.table(BRONZE, entity.name)
     progress, run = _begin_run(warehouse, landing, entity)
 
     def load(new_files: DataFrame, batch: Batch) -> None:
         # A batch names at most `FILES_PER_BATCH` files.
-        paths = sorted(row.path for row in new_files.collect())
+        paths = [row.path for row in sorted(new_files.collect())]
         types, parts = entity.types | (dict(table.read().dtypes) if table.exists() else {}), []
-        for records in _read_alike(warehouse.spark, paths):
+        for records in _read_by_schema(spark, paths):
             types = dict(records.dtypes) | types
-            parts.append(_as_raw(records, types, run))
-        table.append(union_all(parts), batch)
+            parts.append(_as_raw(records, entity, types, run))
+        if parts:
+            table.append(union_all(parts), batch)
 
-    drain(landed_paths(warehouse.spark, landing, entity), progress, load)
+    drain(landed_files(spark, landing, entity), progress, load)
     if not table.exists():
-        table.create_if_missing(_as_raw(landed_records(warehouse.spark, landing, entity), entity.types, run).schema)
+        declared = spark.read.schema(as_ddl(entity.types)).parquet()
+        table.create_if_missing(_as_raw(declared, entity, entity.types, run).schema)
     warehouse.expose(BRONZE, entity.name)
     return table.read()
 
 
-def ingest_all(
-    warehouse: Warehouse, landing: str, entities: Sequence[Entity] = ENTITIES, *, evolve: bool = False
-) -> DataFrame:
+def ingest_all(warehouse: Warehouse, landing: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Load all `entities` side by side, each with its own progress, and report each raw table's size."""
     warehouse.create_schema(BRONZE)
-    load = ingest_evolving if evolve else ingest
-    tables = concurrently(warehouse.spark, lambda entity: load(warehouse, landing, entity), entities)
+    tables = concurrently(warehouse.spark, lambda entity: ingest(warehouse, landing, entity), entities)
     return row_counts({entity.name: table for entity, table in zip(entities, tables, strict=True)})
 
 
@@ -85,16 +81,21 @@ def _begin_run(warehouse: Warehouse, landing: str, entity: Entity) -> tuple[str,
     return progress, Journal(warehouse.spark, f"{progress}/runs").add({"landing": landing})
 
 
-def _read_alike(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """The files, in as many parts as it takes for those of each part to agree on their columns' types."""
-    try:
-        return [spark.read.option("mergeSchema", True).parquet(*paths)]
-    except Py4JJavaError as error:
-        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-    middle = len(paths) // 2
-    return _read_alike(spark, paths[:middle]) + _read_alike(spark, paths[middle:])
-
-
-def _as_raw(files: DataFrame, types: Mapping[str, str], run: int) -> DataFrame:
-    return rescue(files.withColumns({SOURCE_FILE: F.col("_metadata.file_name"), INGEST_RUN: F.lit(run)}), types)
+def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """The files, in one part for each schema that their footers show."""
+    alike = defaultdict(list)
+    for path, schema in zip(paths, concurrently(spark, Files(spark).parquet_schema, paths), strict=True):
+        alike[schema].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+    return [spark.read.parquet(*literal_paths) for literal_paths in alike.values()]
+
+
+def _as_raw(files: DataFrame, entity: Entity, types: Mapping[str, str], run: int) -> DataFrame:
+    found = files.columns
+    if missing := ",".join(name for name in entity.types if name not in found):
+        log.warning("Run %d of %s has files without the declared columns %s.", run, entity.name, missing)
+    origin = {
+        MISSING_COLUMNS: F.lit(missing or None).cast("string"),
+        SOURCE_FILE: F.col("_metadata.file_name"),
+        INGEST_RUN: F.lit(run),
+    }
+    return rescue(files.withColumns(origin), types)

@@ -4,28 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from lendmill.files import Files
 from lendmill.runtime import session_settings
 from lendmill.sources.entities import Entity, as_ddl
-from lendmill.sources.tables import Batch
+from lendmill.sources.tables import Batch, LostProgressError
 
 # Bounds the work that is lost when a backlog is interrupted, while still filling a large cluster.
 FILES_PER_BATCH = 10_000
 
 
-def landed_records(spark: SparkSession, landing: str, entity: Entity) -> DataFrame:
-    """A stream of the records in an entity's landed files, with their values as they were sent."""
-    return _reader(spark, entity).schema(as_ddl(entity.landed_types)).parquet(_folder(spark, landing, entity))
+def landed_records(spark: SparkSession, landing: str, entity: Entity, *, at_once: bool = False) -> DataFrame:
+    """A stream of the records in an entity's landed files, with their values as they were sent.
+
+    A backlog is cut into batches by file, whatever the times of their rows. `at_once` keeps it in one batch.
+    """
+    reader = _reader(spark, entity, None if at_once else FILES_PER_BATCH)
+    return reader.schema(as_ddl(entity.landed_types)).parquet(_folder(spark, landing, entity))
 
 
-def landed_paths(spark: SparkSession, landing: str, entity: Entity) -> DataFrame:
-    """A stream of the `path` of each of an entity's landed files. It reads none of their content."""
+def landed_files(spark: SparkSession, landing: str, entity: Entity) -> DataFrame:
+    """A stream of the `modificationTime` and `path` of an entity's landed files. It reads none of their content."""
     listing = "path string, modificationTime timestamp, length bigint, content binary"
-    files = _reader(spark, entity).format("binaryFile").schema(listing).load(_folder(spark, landing, entity))
-    return files.select("path")
+    reader = _reader(spark, entity, FILES_PER_BATCH).format("binaryFile").schema(listing)
+    return reader.load(_folder(spark, landing, entity)).select("modificationTime", "path")
 
 
 def drain(
@@ -40,26 +45,39 @@ def drain(
     After a crash Spark repeats the last batch under the same name, so `write` must be idempotent.
     The session `settings` hold for this stream alone, which takes a copy of the session as it starts.
     """
-    writer = progress.rstrip("/").rpartition("/")[2]
+    writer, checkpoint = progress.rstrip("/").rpartition("/")[2], f"{progress}/checkpoint"
+    refusals: list[LostProgressError] = []
+
+    def hand_over(rows: DataFrame, number: int) -> None:
+        stream_id = Files(stream.sparkSession).read_json(f"{checkpoint}/metadata")["id"]
+        try:
+            write(rows, Batch(writer, number, stream_id))
+        except LostProgressError as refusal:
+            refusals.append(refusal)
+            raise
+
     with session_settings(stream.sparkSession, settings or {}):
         query = (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{progress}/checkpoint")
-            .foreachBatch(lambda rows, number: write(rows, Batch(writer, number)))
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(hand_over)
             .trigger(availableNow=True)
             .start()
         )
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if refusals:
+            raise refusals[0] from None
+        raise
     finally:
         query.stop()
 
 
-def _reader(spark: SparkSession, entity: Entity) -> DataStreamReader:
+def _reader(spark: SparkSession, entity: Entity, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark skips files dated a week before the newest one, which would lose a copied-in backfill.
-    return spark.readStream.options(
-        pathGlobFilter=entity.file_pattern, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d"
-    )
+    reader = spark.readStream.options(pathGlobFilter=entity.file_pattern, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _folder(spark: SparkSession, landing: str, entity: Entity) -> str:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from abc import ABC, abstractmethod
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendmill.files import Files
 from lendmill.operators.joins import union_all
@@ -62,20 +64,20 @@ class RawTables(ABC):
 class Extracts(RawTables):
     """A folder with one `<table>.parquet` per source table.
 
-    With `inspect`, the columns are taken from the files, which costs a job per table but reveals
-    missing and additional ones. Otherwise the files are read with the declared schemas.
+    The columns are taken from the files, so that staging notices a missing one instead of reading nulls.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, inspect: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self._folder = folder
-        self._inspect = inspect
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            reader = self.spark.read if self._inspect else self.spark.read.schema(extract_schema(name))
-            self._tables[name] = reader.parquet(self._path(name))
+            files, path = Files(self.spark), self._path(name)
+            if not files.exists(path):
+                raise FileNotFoundError(f"The extract {path} does not exist.")
+            self._tables[name] = self.spark.read.schema(_schema_of(self.spark, path, files.stamp(path))).parquet(path)
         return self._tables[name]
 
     def records(self, entity: Entity) -> DataFrame:
@@ -122,10 +124,10 @@ class Bronze(RawTables):
         return _digest([self._warehouse.table(BRONZE, entity.name).live_folders() for entity in ENTITIES])
 
 
-def open_raw(spark: SparkSession, source: str, *, inspect: bool = False) -> RawTables:
+def open_raw(spark: SparkSession, source: str) -> RawTables:
     """The raw tables at `source`: its bronze layer if it is a warehouse, and otherwise its `Extracts`."""
     warehouse = Warehouse(spark, source)
-    return Bronze(warehouse) if warehouse.has_layer(BRONZE) else Extracts(spark, source, inspect=inspect)
+    return Bronze(warehouse) if warehouse.has_layer(BRONZE) else Extracts(spark, source)
 
 
 def extract_schema(table: str) -> str:
@@ -138,5 +140,11 @@ def extract_schema(table: str) -> str:
     return as_ddl(columns)
 
 
+@lru_cache
+def _schema_of(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    """Reading it takes a Spark job, so the schema is remembered for as long as the files have the same `stamp`."""
+    return spark.read.parquet(path).schema
+
+
 def _digest(state: object) -> str:
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

@@ -58,9 +58,9 @@ class Staging:
         self._views: dict[Entity, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, source: str, *, inspect: bool = False) -> Staging:
+    def open(cls, spark: SparkSession, source: str) -> Staging:
         """The views over a folder of extracts or a warehouse; see `open_raw`."""
-        return cls(open_raw(spark, source, inspect=inspect))
+        return cls(open_raw(spark, source))
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         if entity not in self._views:

@@ -10,14 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lendmill.marts.queries import kpi_fraud_incidence
 from lendmill.operators.rescue import RESCUED
 from lendmill.sources.entities import BUREAU_PULLS, CREDIT_PROFILES, CUSTOMERS, KYC_PROFILES, LOAN_CHANGES, TRANSACTIONS
-from lendmill.sources.ingest import INGEST_RUN, SOURCE_FILE, ingest, ingest_all, ingest_evolving
+from lendmill.sources.ingest import INGEST_RUN, MISSING_COLUMNS, SOURCE_FILE, ingest, ingest_all
 from lendmill.sources.maintenance import clustered, repair_raw_tables
 from lendmill.sources.queries import staging_views
 from lendmill.sources.staging import MissingColumnsError, stage
-from lendmill.sources.tables import Table
-from lendmill.sources.warehouse import BRONZE
+from lendmill.sources.tables import LostProgressError, Table
+from lendmill.sources.warehouse import BRONZE, Warehouse
 from tests.comparison import assert_same_rows
 from tests.data import START, land, loan_change, staged, transaction, write_extracts
 
@@ -71,8 +72,8 @@ def test_new_columns_widen_the_table_and_changed_types_are_converted_or_rescued(
     for number, (schema, records) in enumerate(deliveries.items()):
         land(landing, TRANSACTIONS, f"day {number}", records, schema)
         if daily:
-            ingest_evolving(warehouse, landing, TRANSACTIONS)
-    table = ingest_evolving(warehouse, landing, TRANSACTIONS)
+            ingest(warehouse, landing, TRANSACTIONS)
+    table = ingest(warehouse, landing, TRANSACTIONS)
     assert dict(table.dtypes)["risk.points"] == "int"
     assert_same_rows(
         table.select("transaction_id", "`risk.points`", RESCUED),
@@ -80,6 +81,32 @@ def test_new_columns_widen_the_table_and_changed_types_are_converted_or_rescued(
     )
 
 
+def test_a_retyped_column_is_converted_and_a_missing_one_is_named(warehouse, landing, caplog):
+    land(landing, TRANSACTIONS, "as text [1]", [("T1", "12.5"), ("T2", "n/a")], "transaction_id string, amount string")
+    with pytest.raises(MissingColumnsError, match="is_fraud"):
+        stage(ingest(warehouse, landing, TRANSACTIONS), TRANSACTIONS)
+    assert "is_fraud" in caplog.text
+
+    land(landing, TRANSACTIONS, "as declared", [transaction("T3", START)])
+    table = ingest(warehouse, landing, TRANSACTIONS)
+    assert_same_rows(
+        table.select("transaction_id", "amount", RESCUED, F.col(MISSING_COLUMNS).contains("is_fraud")),
+        [("T1", 12.5, None, True), ("T2", None, '{"amount":"n/a"}', True), ("T3", 100.0, None, None)],
+    )
+
+
+def test_ingestion_stops_if_its_progress_is_lost(warehouse, landing, monkeypatch):
+    land(landing, TRANSACTIONS, "monday", [transaction("T1", START)])
+    ingest(warehouse, landing, TRANSACTIONS)
+    land(landing, TRANSACTIONS, "tuesday", [transaction("T2", START)])
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "progress_folder", lambda self, job: f"{self.root}/_empty/{job}")
+        for _ in range(2):
+            with pytest.raises(LostProgressError, match="ingest_bank_transactions"):
+                ingest(warehouse, landing, TRANSACTIONS)
+    assert ingest(warehouse, landing, TRANSACTIONS).count() == 2
+
+
 def test_misfits_are_rescued_and_repaired_where_possible(warehouse, landing):
     # The malformed values are made up for the test.
     misfits = {"cibil_score": "NH", "total_overdue_amount": "1,200.50", "report_date": "31/01/2025"}
@@ -120,6 +147,14 @@ def test_staging_names_the_columns_that_an_extract_lacks(spark, tmp_path):
         staging_views(spark, source)
 
 
+def test_no_report_reads_a_missing_column_as_nulls(spark, tmp_path):
+    source, path = write_extracts(tmp_path), tmp_path / "bank_transactions.parquet"
+    kpi_fraud_incidence(spark, source)
+    pyarrow.parquet.write_table(pyarrow.parquet.read_table(path).drop_columns("is_fraud"), path)
+    with pytest.raises(MissingColumnsError, match="is_fraud"):
+        kpi_fraud_incidence(spark, source)
+
+
 def test_staging_keeps_the_features_that_a_source_sends(spark):
     additional = {"velocity_1hr": F.lit("3"), "undeclared": F.lit(0)}
     view = stage(staged(spark, TRANSACTIONS, [transaction("T1", START)]).withColumns(additional), TRANSACTIONS)

@@ -13,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.clock import DAY, HOUR, SECOND, micros, moment, whole_seconds
-from lendmill.functions.columns import is_true
+from lendmill.functions.columns import is_true, record
 from lendmill.functions.money import in_millionths, rounded_ratio, split_amount
 from lendmill.operators.joins import lookup, union_all
 from lendmill.operators.lookback import PREVIOUS_TIME, FirstUse, RecentUse, TrailingSum, look_back
@@ -46,11 +46,14 @@ UNROUNDED_RATIO = "unrounded_amount_ratio"
 
 BASELINE_PERIOD = 30 * DAY
 CATEGORY_MEMORY = 90 * DAY
+LONGEST_LOOK_BACK = timedelta(microseconds=max(BASELINE_PERIOD, CATEGORY_MEMORY))
 NIGHT_HOURS = (23, 0, 1, 2, 3, 4)
 
 _CUSTOMER = ["customer_id"]
 _TIME = "transaction_timestamp"
 _TIE_ORDER = ("transaction_id", "amount", "created_at")
+# A revision reads and recomputes a customer's history in whole periods, so many to the longest look-back.
+_PERIODS_BACK = 3
 
 
 def with_behaviour(transactions: DataFrame, history_of: Sequence[str] = ("customer_id",)) -> DataFrame:
@@ -59,7 +62,7 @@ def with_behaviour(transactions: DataFrame, history_of: Sequence[str] = ("custom
     Simultaneous transactions follow each other by id, amount, recording time and then their other
     columns, so the result never depends on the order of the input. Pass only the columns you need.
     """
-    rupees, millionths = split_amount("amount")
+    rupees, millionths, rest = split_amount("amount")
     # Velocities count the transaction itself. The baseline leaves it out, so that a spike cannot dilute it.
     sums = {
         "velocity_1hr": TrailingSum(F.lit(1), HOUR),
@@ -67,6 +70,8 @@ def with_behaviour(transactions: DataFrame, history_of: Sequence[str] = ("custom
         "_baseline_rows": TrailingSum(rupees.isNotNull().cast("int"), BASELINE_PERIOD, SECOND),
         "_baseline_rupees": TrailingSum(rupees, BASELINE_PERIOD, SECOND),
         "_baseline_millionths": TrailingSum(millionths, BASELINE_PERIOD, SECOND),
+        "_baseline_rest": TrailingSum(rest, BASELINE_PERIOD, SECOND),
+        "_baseline_rests": TrailingSum(rest.isNotNull().cast("int"), BASELINE_PERIOD, SECOND),
     }
     habits = {
         "_device_since": FirstUse("device_id"),
@@ -76,18 +81,26 @@ def with_behaviour(transactions: DataFrame, history_of: Sequence[str] = ("custom
     timed = transactions.withColumn("_micros", micros(_TIME))
     key = WindowKey.measure(history_of, transactions)
     with_past = look_back(timed, key, ["_micros", *_TIE_ORDER, *others], sums, habits)
-    return with_past.withColumns(_signals()).select(*transactions.columns, *FEATURES, UNROUNDED_RATIO)
+    with_signals = with_past.withColumns(_amount_ratio_terms()).withColumns(_signals())
+    return with_signals.select(*transactions.columns, *FEATURES, UNROUNDED_RATIO)
+
+
+def _amount_ratio_terms() -> dict[str, Column]:
+    """amount / (total / rows), rearranged so that nothing is rounded before the one division."""
+    rows, itself = F.col("_baseline_rows"), F.signum("amount")
+    # Running totals of doubles do not cancel exactly, so the rests count only while a frame holds one.
+    rests = F.when(F.col("_baseline_rests") > 0, F.col("_baseline_rest"))
+    return {
+        "_scaled_amount": F.when(rows > 0, in_millionths(*split_amount("amount")) * rows).otherwise(itself),
+        "_baseline": F.when(rows > 0, in_millionths("_baseline_rupees", "_baseline_millionths", rests)).otherwise(itself),
+    }
 
 
 def _signals() -> dict[str, Column]:
-    # amount / (total / rows), rearranged so that nothing is rounded before the one division.
-    amount, baseline_rows = in_millionths(*split_amount("amount")), F.col("_baseline_rows")
-    scaled_amount = amount * F.greatest(baseline_rows, F.lit(1))
-    baseline = F.when(baseline_rows > 0, in_millionths("_baseline_rupees", "_baseline_millionths")).otherwise(amount)
     gap_seconds = whole_seconds("_micros") - whole_seconds(PREVIOUS_TIME)
     return {
-        "amount_vs_30d_avg_ratio": rounded_ratio(scaled_amount, baseline, 4),
-        UNROUNDED_RATIO: F.try_divide(scaled_amount, baseline),
+        "amount_vs_30d_avg_ratio": rounded_ratio("_scaled_amount", "_baseline", 4),
+        UNROUNDED_RATIO: F.try_divide("_scaled_amount", "_baseline"),
         "is_new_device": F.isnotnull("device_id") & (F.col("_micros") == F.col("_device_since")),
         "is_new_merchant_category": F.isnotnull("merchant_category") & ~is_true("_knows_category"),
         "is_night_transaction": F.hour(_TIME).isin(*NIGHT_HOURS),
@@ -95,36 +108,81 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def behaviour_after_arrivals(known: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The features of `arrivals` and of the `known` transactions they can affect, told apart by `is_arrival`.
+def device_uses(transactions: DataFrame, *within: Column | str) -> DataFrame:
+    """Each customer's first and last use of each device, as rows with just those columns and the time.
 
-    Features only look back, so the affected rows are a customer's from the earliest arrival on.
+    Beyond the longest look-back, a history matters to the features only through these rows.
     """
-    # Stored first, so that Spark knows whether the customers are few enough to spare the history a shuffle.
-    since = materialize(arrivals.groupBy(*_CUSTOMER).agg(F.min(_TIME).alias("_since")))
-    history = _relevant_history(known.select(*arrivals.columns), since)
-    context = history.withColumn("is_arrival", F.when(F.col(_TIME) >= F.col("_since"), False)).drop("_since")
-    rows = materialize(arrivals.withColumn("is_arrival", F.lit(True)).unionByName(context))
-    return with_behaviour(rows).where("is_arrival IS NOT NULL")
+    first_and_last = F.array_distinct(F.array(F.min(_TIME), F.max(_TIME)))
+    return transactions.groupBy(*_CUSTOMER, "device_id", *within).agg(F.explode(first_and_last).alias(_TIME))
+
 
+def horizon_of(arrivals: DataFrame) -> datetime:
+    """The time before which only `device_uses` matter to the features of the `arrivals`."""
+    (earliest,) = arrivals.select(F.min(_TIME)).first()
+    return max(earliest or datetime.max, datetime.min + LONGEST_LOOK_BACK) - LONGEST_LOOK_BACK
 
-def _relevant_history(known: DataFrame, since: DataFrame) -> DataFrame:
-    """As little of `known` as gives the same features from each customer's `_since` on.
 
-    Beyond the longest look-back, a history matters only through each device's first and last use. Rows
-    that are that old for every customer shrink to those ahead of the join, and the others right after it.
+def behaviour_of_arrivals(known: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The `arrivals` with their features, given the `known` transactions before and around them.
+
+    Known rows beyond the horizon shrink to device uses ahead of the join, and those that are as old for
+    their own customer right after it.
     """
+    # Stored first, so that Spark knows whether the customers are few enough to spare the history a shuffle.
+    spans = materialize(arrivals.groupBy(*_CUSTOMER).agg(F.min(_TIME).alias("_since"), F.max(_TIME).alias("_until")))
+    time, known = F.col(_TIME), known.select(*INPUTS)
+    is_recent, is_visible = time >= moment(horizon_of(arrivals)), time >= F.col("_since") - F.lit(LONGEST_LOOK_BACK)
+    recent = known.where(is_recent)
+    visible = lookup(recent, spans, _CUSTOMER, "inner").where(is_visible & (time <= F.col("_until")))
+    older = lookup(union_all([recent, device_uses(known.where(~is_recent))]), spans, _CUSTOMER, "inner")
+    context = [visible.drop("_since", "_until"), device_uses(older.where(~is_visible))]
+    rows = materialize(union_all([arrivals.withColumn("_is_arrival", F.lit(True)), *context]))
+    return with_behaviour(rows).where("_is_arrival").drop("_is_arrival")
 
-    def is_visible_from(time: Column) -> Column:
-        return F.col(_TIME) >= time - F.lit(timedelta(microseconds=max(BASELINE_PERIOD, CATEGORY_MEMORY)))
 
-    def device_uses(rows: DataFrame) -> DataFrame:
-        first_and_last = F.array_distinct(F.array(F.min(_TIME), F.max(_TIME)))
-        return rows.groupBy(*_CUSTOMER, "device_id").agg(F.explode(first_and_last).alias(_TIME))
+def revised_behaviour(known: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows of every moment of a customer at which `arrivals` add a row or change the features of a `known` one.
 
-    (earliest,) = since.select(F.min("_since")).first()
-    is_recent, is_visible = is_visible_from(moment(earliest or datetime.max)), is_visible_from(F.col("_since"))
-    recent = known.where(is_recent)
-    visible = lookup(recent, since, _CUSTOMER, "inner").where(is_visible)
-    older = lookup(union_all([recent, device_uses(known.where(~is_recent))]), since, _CUSTOMER, "inner")
-    return union_all([visible, device_uses(older.where(~is_visible))])
+    An arrival can change the rows of the next 90 days, the next row, and its device's former first use. Only the
+    periods that hold those are recomputed, from the periods just before them and the device uses of all others.
+    """
+    period_length = F.lit(LONGEST_LOOK_BACK / _PERIODS_BACK // timedelta(microseconds=1))
+    period = F.call_function("div", micros(_TIME) - F.pmod(micros(_TIME), period_length), period_length).alias("_period")
+    customer_period = [*_CUSTOMER, "_period"]
+    new_uses = materialize(device_uses(arrivals, period))
+    concerned = lookup(known, new_uses.select(*_CUSTOMER).distinct(), _CUSTOMER, "semi")
+    old_uses = materialize(device_uses(concerned, period))
+    periods = materialize(_periods_to_read(old_uses, new_uses))
+
+    earliest = moment(horizon_of(new_uses)) - F.lit(LONGEST_LOOK_BACK / _PERIODS_BACK)
+    stored = known.where(F.col(_TIME) >= earliest).select(*arrivals.columns, period, F.struct(*FEATURES).alias("_stored"))
+    context = [lookup(stored, periods, customer_period, "inner"), lookup(old_uses, periods, customer_period, "anti")]
+    rows = materialize(union_all([arrivals.withColumn("_is_open", F.lit(True)), *context]).drop("_period"))
+    recomputed = materialize(with_behaviour(rows).where("_is_open"))
+    changed = recomputed.where(~F.struct(*FEATURES).eqNullSafe(F.col("_stored"))).select(*_CUSTOMER, _TIME).distinct()
+    return lookup(recomputed, changed, changed.columns, "semi").drop("_is_open", "_stored")
+
+
+def _periods_to_read(old_uses: DataFrame, new_uses: DataFrame) -> DataFrame:
+    """Each customer's periods whose rows may change (`_is_open`), and those that such rows look back on."""
+
+    def first_uses(uses: DataFrame, name: str) -> DataFrame:
+        first = F.min(record(time=F.col(_TIME), period=F.col("_period")))
+        return uses.groupBy(*_CUSTOMER, "device_id").agg(first.alias(name))
+
+    devices = first_uses(old_uses, "old").join(first_uses(new_uses, "new"), [*_CUSTOMER, "device_id"])
+    displaced = devices.where("new.time < old.time").select(*_CUSTOMER, F.col("old.period").alias("_period"))
+    marks = [old_uses, new_uses.withColumn("arrives", F.lit(True)), displaced.withColumn("displaced", F.lit(True))]
+    # The windows see one row per period, however busy the customer is.
+    in_time = Window.partitionBy(*_CUSTOMER).orderBy("_period")
+    follows_arrival = F.max("arrives").over(in_time.rangeBetween(-_PERIODS_BACK, 0)) | F.lag("arrives").over(in_time)
+    return (
+        union_all(marks)
+        .groupBy(*_CUSTOMER, "_period")
+        .agg(F.max("arrives").alias("arrives"), F.max("displaced").alias("displaced"))
+        .withColumn("_is_open", is_true(follows_arrival | F.col("displaced")))
+        .withColumn("is_read", F.max("_is_open").over(in_time.rangeBetween(0, _PERIODS_BACK)))
+        .where("is_read")
+        .select(*_CUSTOMER, "_period", "_is_open")
+    )

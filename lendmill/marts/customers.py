@@ -16,9 +16,11 @@ from lendmill.operators.temporal import VALIDITY, with_validity
 from lendmill.operators.windows import latest_per_key, numbered
 from lendmill.runtime import in_parallel, materialize
 from lendmill.sources.entities import CHANGE_ORDER
-from lendmill.sources.tables import Table
+from lendmill.sources.tables import Layout, Table
+from lendmill.sources.warehouse import INTERMEDIATE, SILVER, Warehouse
 
 CUSTOMER = ["customer_id"]
+CURRENT_CUSTOMERS = "current_customers"
 
 # The master columns whose change opens a new snapshot version.
 TRACKED_COLUMNS = (
@@ -94,6 +96,14 @@ def starting_state(customers: DataFrame) -> DataFrame:
     return newest.select(*CUSTOMER, *FEED_FIELDS, *position).toDF(*CUSTOMER, *FEED_FIELDS, *_POSITION)
 
 
+def merge_tables(warehouse: Warehouse) -> tuple[Table, Table]:
+    """The table of current customers and the quarantine, laid out so that a small delivery rewrites little of them."""
+    return (
+        warehouse.table(SILVER, CURRENT_CUSTOMERS, Layout.by_key("customer_id")),
+        warehouse.table(INTERMEDIATE, "quarantined_customer_changes", Layout.by_month("commit_timestamp")),
+    )
+
+
 def merge_changes(current: Table, quarantine: Table, changes: DataFrame) -> None:
     """Merge a delivery of the feed into the table of current customers; events of unknown ones go to `quarantine`.
 

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.marts.behaviour import FEATURES, behaviour_after_arrivals, with_behaviour
+from lendmill.marts.behaviour import FEATURES, revised_behaviour, with_behaviour
 from lendmill.marts.customers import CUSTOMER, customer_states
 from lendmill.marts.loans import HISTORY_FIELDS, LOAN, history_events
 from lendmill.operators.joins import union_all
 from lendmill.operators.skew import WindowKey
 from lendmill.operators.temporal import join_as_of
 from lendmill.sources.entities import CHANGE_ORDER
-from lendmill.sources.tables import Batch, Table
+from lendmill.sources.tables import Batch, Layout, Table
+from lendmill.sources.warehouse import SILVER, Warehouse
+
+FACTS = "fct_transactions"
+# By the later of a row's two dates, so that a reader of what is recent by either can leave out the older months.
+FACT_LAYOUT = Layout.by_month(
+    "greatest(transaction_date, date(transaction_timestamp))", "customer_id", "transaction_timestamp"
+)
 
 _ATTRIBUTES = (
     "transaction_id",
@@ -43,17 +52,31 @@ def transaction_facts(transactions: DataFrame) -> DataFrame:
     return with_behaviour(transactions.select(*FACT_INPUTS)).select(*FACT_COLUMNS)
 
 
+def fact_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(SILVER, FACTS, FACT_LAYOUT)
+
+
+def latest_facts(table: Table, days: int) -> DataFrame:
+    """The stored facts booked at most `days` before the newest, read from the last months' folders alone."""
+    # The last folder may hold only rows with future timestamps, but the newest of those bounds the search.
+    newest = table.last_month()
+    for _ in range(2):
+        (newest,) = table.read(newest).select(F.max("transaction_date")).first()
+    first_day = newest - timedelta(days) if newest else date.max
+    return table.read(first_day).where(F.col("transaction_date") >= first_day)
+
+
 def refresh_transaction_facts(table: Table, delivery: DataFrame, name: str) -> None:
     """Add a delivery of transactions of any age to the stored facts, and revise the rows that it affects.
 
-    Only new and revised rows are written. The table records the delivery's `name` in the same commit,
-    so replaying it adds nothing.
+    Only the months with new or revised rows are rewritten. The table records the delivery's `name` in the
+    same commit, so replaying it adds nothing until the table is built anew.
     """
     batch = Batch(f"delivery {name}")
     if not table.exists():
         table.append(transaction_facts(delivery), batch)
     elif not table.has_applied(batch):
-        revised = behaviour_after_arrivals(table.read(), delivery.select(*FACT_INPUTS))
+        revised = revised_behaviour(table.read(), delivery.select(*FACT_INPUTS))
         table.upsert(revised.select(*FACT_COLUMNS), [*CUSTOMER, "transaction_timestamp"], batch)
 
 

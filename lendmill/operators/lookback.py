@@ -7,6 +7,7 @@ Times are bigints and, like keys, never null.
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -19,6 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from lendmill.functions.columns import as_rows, or_zero, record
 from lendmill.operators.joins import union_all
 from lendmill.operators.skew import SEGMENT, Cuts, Segmented, WindowKey, constant_table, segment
+from lendmill.runtime import materialize
 
 PREVIOUS_TIME = "previous_time"
 
@@ -33,7 +35,7 @@ _EARLIER, _OWN, _LATER = -1, 0, 1
 
 @dataclass(frozen=True, eq=False)
 class TrailingSum:
-    """The sum of `value`, an integer or decimal, over the rows aged `youngest` to `oldest`; 0 without any."""
+    """The sum of `value` over the rows aged `youngest` to `oldest`; 0 without any. It is exact except for doubles."""
 
     value: Column
     oldest: int
@@ -112,9 +114,12 @@ def look_back(
         return _windows(rows, key.columns, order, sums, habits).select(*result)
 
     own = split.rows.withColumns({_HOME: split.ends.locate(F.col(time)), _ORIGIN: F.lit(_OWN)})
+    # Each kind of stand-in reads the hot rows anew, so the little that they need of them is stored once.
+    needed = dict.fromkeys((*key.columns, SEGMENT, time, *(habit.column for habit in habits.values())))
+    hot_rows = materialize(split.hot_rows.select(*needed, *(frame.value.alias(name) for name, frame in sums.items())))
     stand_ins = [
-        *_stand_ins_for_sums(split, key, sums),
-        *(habit.stand_ins(split.hot_rows, key.columns) for habit in habits.values()),
+        *_stand_ins_for_sums(dataclasses.replace(split, rows=hot_rows), key, sums),
+        *(habit.stand_ins(hot_rows.withColumn(_USED_AT, F.col(time)), key.columns) for habit in habits.values()),
     ]
     # Away from its home, a row is already counted by a stand-in.
     is_at_home = F.col(SEGMENT) == F.col(_HOME)
@@ -144,7 +149,7 @@ def _windows(
 
 
 def _stand_ins_for_sums(split: Segmented, key: WindowKey, sums: Mapping[str, TrailingSum]) -> list[DataFrame]:
-    """For each segment, the values of other segments' rows that some of its frames hold.
+    """For each segment, the values of other segments' rows that some of its frames hold. Each value is in its sum's column.
 
     A row's exact time matters only to the few segments in which it reaches an age at which it enters or
     leaves a frame. Those borrow the row. Every other segment gets just the totals of such rows.
@@ -153,7 +158,7 @@ def _stand_ins_for_sums(split: Segmented, key: WindowKey, sums: Mapping[str, Tra
     # A segment ends on a row, so the age of 1 lends that row to the next segment as its predecessor.
     ages = sorted({0, 1, *(age for frame in sums.values() for age in (frame.youngest, frame.oldest + 1))})
     located = _with_crossed_segments(split, key, ages).withColumn(_HOME, crossed[0])
-    totals = [F.sum(frame.value).alias(name) for name, frame in sums.items()]
+    totals = [F.sum(name).alias(name) for name in sums]
 
     is_at_home = F.col(SEGMENT) == home
     borrowers = F.array_distinct(F.when(is_at_home, F.array_remove(crossed, home)).otherwise(crossed))

@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from lendmill.sources.entities import Entity
 from lendmill.sources.landing import drain, landed_records
 from lendmill.sources.staging import stage
-from lendmill.sources.tables import Batch, Table
+from lendmill.sources.tables import Batch, Layout, Table
 from lendmill.sources.warehouse import Warehouse
 
 # From the stored table, or None before the first batch, and a batch's rows to the rows to write.
-Step = Callable[[DataFrame | None, DataFrame], DataFrame]
+Step = Callable[[Table | None, DataFrame], DataFrame]
 
 
-def staged_stream(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
-    """The stream of an entity's landed records, typed as in its staging view."""
-    return stage(landed_records(warehouse.spark, landing, entity), entity)
+def staged_stream(warehouse: Warehouse, landing: str, entity: Entity, *, at_once: bool = False) -> DataFrame:
+    """The stream of an entity's `landed_records`, typed as in its staging view."""
+    return stage(landed_records(warehouse.spark, landing, entity, at_once=at_once), entity)
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class LiveTable:
     warehouse: Warehouse
     layer: str
     name: str
+    layout: Layout
 
     def apply(self, stream: DataFrame, step: Step, key: Sequence[str] = ()) -> DataFrame:
         """Run `step` on each new batch, upsert what it gives by `key` or append it without one, and return the table.
@@ -40,7 +41,7 @@ class LiveTable:
         def write(arrivals: DataFrame, batch: Batch) -> None:
             if self._table.has_applied(batch):
                 return
-            rows = step(self._table.read() if self._table.exists() else None, arrivals)
+            rows = step(self._table if self._table.exists() else None, arrivals)
             if key:
                 self._table.upsert(rows, key, batch)
             else:
@@ -55,17 +56,22 @@ class LiveTable:
     def aggregate(self, totals: DataFrame, key: Sequence[str], state_settings: Mapping[str, str]) -> DataFrame:
         """Upsert the rows of a streaming aggregate as they change, and return the table.
 
-        A repeated batch is not skipped, because Spark saves its state only if the batch is computed.
-        It writes the same totals again.
+        A batch that Spark repeats is not written again, but still computed, because only that saves its state.
         """
+
+        def write(changed: DataFrame, batch: Batch) -> None:
+            if self._table.has_applied(batch):
+                changed.write.format("noop").mode("overwrite").save()
+            else:
+                self._table.upsert(changed, key, batch)
+
         self._table.create_if_missing(totals.schema)
-        progress = self.warehouse.progress_folder(self.name)
-        drain(totals, progress, lambda changed, _: self._table.upsert(changed, key), "update", state_settings)
+        drain(totals, self.warehouse.progress_folder(self.name), write, "update", state_settings)
         return self._published()
 
     @cached_property
     def _table(self) -> Table:
-        return self.warehouse.table(self.layer, self.name)
+        return self.warehouse.table(self.layer, self.name, self.layout)
 
     def _published(self) -> DataFrame:
         self.warehouse.expose(self.layer, self.name)

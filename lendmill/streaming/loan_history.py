@@ -11,6 +11,7 @@ from lendmill.operators.skew import WindowKey
 from lendmill.operators.temporal import with_validity
 from lendmill.runtime import materialize
 from lendmill.sources.entities import CHANGE_ORDER, LOAN_CHANGES
+from lendmill.sources.tables import Layout, Table
 from lendmill.sources.warehouse import SILVER, Warehouse
 from lendmill.streaming.jobs import LiveTable, staged_stream
 
@@ -18,10 +19,11 @@ from lendmill.streaming.jobs import LiveTable, staged_stream
 def maintain_loan_history(warehouse: Warehouse, landing: str) -> DataFrame:
     """Keep one version per distinct event, fitting late events into their place."""
     events = history_events(staged_stream(warehouse, landing, LOAN_CHANGES))
-    return LiveTable(warehouse, SILVER, "live_loan_history").apply(events, revised_versions, key=["cdc_event_id"])
+    table = LiveTable(warehouse, SILVER, "live_loan_history", Layout.by_month("valid_from", "valid_to"))
+    return table.apply(events, revised_versions, key=["cdc_event_id"])
 
 
-def revised_versions(history: DataFrame | None, events: DataFrame) -> DataFrame:
+def revised_versions(history: Table | None, events: DataFrame) -> DataFrame:
     """The versions that `events` add to the stored `history`, and the stored ones whose end they move.
 
     A version that ended before its loan's earliest new event cannot change. Those that ended before the
@@ -30,7 +32,7 @@ def revised_versions(history: DataFrame | None, events: DataFrame) -> DataFrame:
     if history is None:
         return loan_history(events)
     end, earliest = F.col("valid_to"), F.min("commit_timestamp")
-    recent = history.where(end.isNull() | (end >= events.select(earliest).scalar()))
+    recent = history.read().where(end.isNull() | (end >= events.select(earliest).scalar()))
     since = events.groupBy(*LOAN).agg(earliest.alias("_since"))
     affected = lookup(recent, since, LOAN, "inner").where(end.isNull() | (end >= F.col("_since")))
     stored = materialize(affected.select(*events.columns, F.lit(True).alias("_is_stored"), end.alias("_stored_end")))

@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.clock import DAY, HOUR, micros
+from lendmill.functions.clock import DAY, HOUR, micros, moment
 from lendmill.functions.columns import record
-from lendmill.marts.behaviour import behaviour_after_arrivals
+from lendmill.marts.behaviour import behaviour_of_arrivals, device_uses, horizon_of
 from lendmill.marts.customers import CUSTOMER
-from lendmill.marts.transactions import FACT_COLUMNS, FACT_INPUTS, transaction_facts
+from lendmill.marts.transactions import FACT_COLUMNS, FACT_INPUTS, FACT_LAYOUT, transaction_facts
 from lendmill.ml.registry import ModelVersion
 from lendmill.ml.scoring import with_fraud_alert
 from lendmill.operators.joins import lookup, union_all
@@ -20,10 +20,13 @@ from lendmill.operators.skew import WindowKey
 from lendmill.quality.rules import REPEATED_TRANSACTION, transaction_row_rules, violation_id
 from lendmill.runtime import materialize
 from lendmill.sources.entities import TRANSACTIONS
+from lendmill.sources.tables import Layout, Table
 from lendmill.sources.warehouse import GOLD, INTERMEDIATE, SILVER, Warehouse
 from lendmill.streaming.jobs import LiveTable, staged_stream
 
-_MOMENT = ("customer_id", "transaction_timestamp")
+_TIME = "transaction_timestamp"
+_MOMENT = ("customer_id", _TIME)
+_DEVICE = ("customer_id", "device_id")
 
 # State that grows with the data belongs on the executors' disks, and each batch should upload only its changes.
 _GROWING_STATE = {
@@ -40,10 +43,11 @@ _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 def maintain_velocities(warehouse: Warehouse, landing: str) -> DataFrame:
     """Keep each customer's one-hour and 24-hour counts at every moment it transacted, revised by late rows."""
     moments = staged_stream(warehouse, landing, TRANSACTIONS).select(*_MOMENT)
-    return LiveTable(warehouse, SILVER, "live_transaction_velocity").apply(moments, revised_velocities, key=_MOMENT)
+    table = LiveTable(warehouse, SILVER, "live_transaction_velocity", Layout.by_month(_TIME, *_MOMENT))
+    return table.apply(moments, revised_velocities, key=_MOMENT)
 
 
-def revised_velocities(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
+def revised_velocities(stored: Table | None, arrivals: DataFrame) -> DataFrame:
     """The counts of every moment that has one of the `arrivals` in the 24 hours up to it.
 
     Such a moment lies on an arrival's day or the next, and looks back no further than the day before,
@@ -51,8 +55,8 @@ def revised_velocities(stored: DataFrame | None, arrivals: DataFrame) -> DataFra
     """
     parts = [arrivals.withColumns({"transactions": F.lit(1), "arrived": F.lit(1)})]
     if stored is not None:
-        time, day = F.col("transaction_timestamp"), F.to_date("transaction_timestamp")
-        recent = stored.where(time >= arrivals.select(F.min(time) - F.lit(timedelta(days=1))).scalar())
+        horizon = arrivals.select(F.min(_TIME) - F.lit(timedelta(days=1))).first()[0] or datetime.max
+        recent, day = stored.read(horizon).where(F.col(_TIME) >= moment(horizon)), F.to_date(_TIME)
         days = arrivals.select(*CUSTOMER, F.explode(F.array(day - 1, day, day + 1)).alias("day")).distinct()
         nearby = lookup(recent.withColumn("day", day), days, days.columns, "semi")
         parts.append(materialize(nearby.select(*_MOMENT, "transactions")))
@@ -62,7 +66,7 @@ def revised_velocities(stored: DataFrame | None, arrivals: DataFrame) -> DataFra
         by_customer.cluster(union_all(parts))
         .groupBy(*_MOMENT)
         .agg(F.sum("transactions").alias("transactions"), F.sum("arrived").alias("arrived"))
-        .withColumn("time", micros("transaction_timestamp"))
+        .withColumn("time", micros(_TIME))
     )
     counts = {
         "velocity_1hr": TrailingSum(F.col("transactions"), HOUR),
@@ -96,7 +100,7 @@ def maintain_violations(warehouse: Warehouse, landing: str, as_of: datetime) ->
         .withColumn("source_table", F.lit(TRANSACTIONS.staged_name))
         .select(violation_id(), "record_id", "violation_type", "row_count", "source_created_at")
     )
-    table = LiveTable(warehouse, INTERMEDIATE, "live_transaction_violations")
+    table = LiveTable(warehouse, INTERMEDIATE, "live_transaction_violations", Layout.by_key("record_id"))
     return table.aggregate(violations, ["record_id", "violation_type"], _GROWING_STATE)
 
 
@@ -109,21 +113,51 @@ def maintain_fraud_incidence(warehouse: Warehouse, landing: str) -> DataFrame:
         .agg(F.count("*").alias("total_transactions"), F.count_if("is_fraud").alias("fraud_transactions"))
         .withColumn("fraud_incidence_rate", F.col("fraud_transactions") / F.col("total_transactions"))
     )
-    return LiveTable(warehouse, GOLD, "live_fraud_incidence").aggregate(days, key, _SMALL_STATE)
+    table = LiveTable(warehouse, GOLD, "live_fraud_incidence", Layout.by_month("transaction_date"))
+    return table.aggregate(days, key, _SMALL_STATE)
 
 
 def maintain_fraud_scores(warehouse: Warehouse, landing: str, model: ModelVersion) -> DataFrame:
     """Score every transaction once, as it arrives, with features from all transactions seen so far.
 
-    The scored rows double as the customers' history. Keeping it in a table and not in Spark's per-key
-    state lets a customer of any size be spread over tasks, and makes scores and history one commit.
+    The scored rows double as the customers' history, of which a batch reads 90 days and the table of device
+    uses. Keeping both in tables and not in Spark's per-key state lets a customer of any size be spread over
+    tasks. All landed files make one batch, because any of them may hold the history of a row in another.
     """
+    devices = warehouse.table(SILVER, "live_device_uses", Layout.by_key("customer_id"))
 
-    def score(known: DataFrame | None, arrivals: DataFrame) -> DataFrame:
-        if known is None:
+    def score(scored: Table | None, arrivals: DataFrame) -> DataFrame:
+        uses = device_uses(arrivals)
+        if scored is None:
+            devices.replace(uses)
             return with_fraud_alert(model, transaction_facts(arrivals))
-        facts = behaviour_after_arrivals(known, arrivals).where("is_arrival")
+        facts = behaviour_of_arrivals(history_for(arrivals, scored, devices.read()), arrivals)
+        # First and last uses do not change when a batch is added twice, so a stop after this write does no harm.
+        known = lookup(devices.read(), uses.select(*_DEVICE).distinct(), _DEVICE, "semi", match_nulls=True)
+        devices.upsert(device_uses(known.unionByName(uses)), _DEVICE)
         return with_fraud_alert(model, facts.select(*FACT_COLUMNS))
 
-    transactions = staged_stream(warehouse, landing, TRANSACTIONS).select(*FACT_INPUTS)
-    return LiveTable(warehouse, GOLD, "live_fraud_predictions").apply(transactions, score)
+    transactions = staged_stream(warehouse, landing, TRANSACTIONS, at_once=True).select(*FACT_INPUTS)
+    return LiveTable(warehouse, GOLD, "live_fraud_predictions", FACT_LAYOUT).apply(transactions, score)
+
+
+def history_for(arrivals: DataFrame, scored: Table, uses: DataFrame) -> DataFrame:
+    """What the features of `arrivals` need of the past: the `scored` rows from their horizon on, and older `uses`.
+
+    One case needs more. If a row arrives late, after a silence that reaches beyond the horizon, later rows may
+    have replaced its predecessor as a device's last use. Only then are older months searched for it.
+    """
+    horizon = horizon_of(arrivals)
+    time, is_old = F.col(_TIME), F.col(_TIME) < moment(horizon)
+    recent = scored.read(horizon).where(~is_old)
+    history = [recent, uses.where(is_old)]
+
+    firsts = arrivals.groupBy(*CUSTOMER).agg(F.min(time).alias("arrival"))
+    spans = uses.groupBy(*CUSTOMER).agg(F.max(is_old).alias("has_old"), F.max(time).alias("last"))
+    late = materialize(firsts.join(spans, CUSTOMER).where("has_old AND arrival <= last"))
+    if not late.isEmpty():
+        preceded = lookup(recent, late, CUSTOMER, "inner").where(time < F.col("arrival")).select(*CUSTOMER).distinct()
+        silent = materialize(late.join(preceded, CUSTOMER, "anti"))
+        if not silent.isEmpty():
+            history.append(lookup(scored.read().where(is_old), silent, CUSTOMER, "semi"))
+    return union_all(history)

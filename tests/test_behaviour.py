@@ -5,10 +5,9 @@ from datetime import timedelta
 
 import pytest
 
-from lendmill.marts.behaviour import FEATURES
-from lendmill.marts.transactions import refresh_transaction_facts, transaction_facts
+from lendmill.marts.behaviour import FEATURES, revised_behaviour
+from lendmill.marts.transactions import FACT_INPUTS, fact_table, latest_facts, refresh_transaction_facts, transaction_facts
 from lendmill.sources.entities import TRANSACTIONS
-from lendmill.sources.warehouse import SILVER
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.data import START, awkward_transactions, staged, transaction
@@ -40,6 +39,17 @@ def test_frames_include_both_bounds(spark):
     )
 
 
+@pytest.mark.usefixtures("either_route")
+def test_amounts_of_any_size_have_a_ratio_and_leave_no_trace(spark):
+    amounts = {"tiny": [1e-7, 3e-7, 1e-6], "huge": [1e19, 5e18, 5e18, 5e18, 0.1, 7e18]}
+    records = [
+        transaction(f"T{day}", START + timedelta(days=day), amount, customer_id=name, device_id=None, merchant_category=None)
+        for name, first in amounts.items()
+        for day, amount in [*enumerate(first), *((day, day / 10) for day in range(40, 90))]
+    ]
+    assert_features_of(transaction_facts(staged(spark, TRANSACTIONS, records)), records)
+
+
 @pytest.mark.usefixtures("either_route")
 @pytest.mark.parametrize("seed", [1, 2])
 def test_ties_repeats_and_frame_borders(spark, seed):
@@ -61,7 +71,7 @@ def test_a_third_of_the_rows_in_a_crowd(spark, crowd):
 
 @pytest.mark.usefixtures("either_route")
 def test_deliveries_of_any_age_give_the_full_build(spark, warehouse):
-    records, table = awkward_transactions(300, seed=4), warehouse.table(SILVER, "facts")
+    records, table = awkward_transactions(300, seed=4), fact_table(warehouse)
     deliveries = {"first": records[:200], "empty": [], "late": records[200:]}
     for name in ("first", "empty", "late", "late", "first"):
         refresh_transaction_facts(table, staged(spark, TRANSACTIONS, deliveries[name]), name)
@@ -81,9 +91,35 @@ def test_one_very_late_row_among_timely_ones(spark, warehouse):
     stored = [row for row in records if row["created_at"] < cut]
     delivery = [*(row for row in records if row["created_at"] >= cut), *timely, very_late]
 
-    table = warehouse.table(SILVER, "facts")
+    table = fact_table(warehouse)
     refresh_transaction_facts(table, staged(spark, TRANSACTIONS, stored), "stored")
     refresh_transaction_facts(table, staged(spark, TRANSACTIONS, delivery), "delivery")
     assert_features_of(table.read(), stored + delivery)
-    rewritten = spark.read.parquet(f"{table.path}/{table.live_folders()[-1]}").count()
-    assert rewritten == len(delivery) + sum(row["customer_id"] == very_late["customer_id"] for row in stored)
+
+
+def test_a_late_row_revises_only_the_rows_and_months_that_it_changes(spark, warehouse):
+    def purchase(name, day, device, customer="C1"):
+        return transaction(name, START + timedelta(day), device_id=device, merchant_category="FUEL", customer_id=customer)
+
+    stored = [purchase(f"day {day}", day, "phone") for day in range(200, 700, 20)] + [purchase("first use", 505, "tablet")]
+    stored += [purchase("unrelated", 1, "tablet", "C2")]
+    late = [purchase("late", 0, "tablet")]
+    table, delivery = fact_table(warehouse), staged(spark, TRANSACTIONS, late)
+    refresh_transaction_facts(table, staged(spark, TRANSACTIONS, stored), "stored")
+    revised = revised_behaviour(table.read(), delivery.select(*FACT_INPUTS))
+    assert_same_rows(revised.select("transaction_id"), [("late",), ("day 200",), ("first use",)])
+
+    before = set(table.live_folders())
+    refresh_transaction_facts(table, delivery, "late")
+    assert_features_of(table.read(), stored + late)
+    assert len(before - set(table.live_folders())) == 3
+
+
+def test_the_last_days_are_read_from_the_last_months_alone(spark, warehouse):
+    records = [transaction(f"T{day}", START + timedelta(day)) for day in range(0, 361, 10)]
+    misdated = [records[at] | {"transaction_timestamp": START + timedelta(days)} for at, days in ((0, 700), (-1, 500))]
+    table = fact_table(warehouse)
+    table.replace(transaction_facts(staged(spark, TRANSACTIONS, records + misdated)))
+    latest = latest_facts(table, 30)
+    assert_same_rows(latest.select("transaction_id"), [("T330",), ("T340",), ("T350",), ("T360",), ("T360",)])
+    assert len(latest.inputFiles()) == 4 and len(table.live_folders()) == 14

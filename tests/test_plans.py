@@ -32,6 +32,12 @@ def test_all_behaviour_features_share_one_scan_and_one_shuffle(spark, extracts):
     assert "merchant_name" not in plan(facts) and "Python" not in plan(facts)
 
 
+@pytest.mark.usefixtures("split_hot_keys")
+def test_hot_customers_cost_no_further_scan_of_the_transactions(spark, rough_extracts):
+    explained = plan(transaction_facts(Staging.open(spark, rough_extracts)[TRANSACTIONS]))
+    assert SEGMENT in explained and explained.count("bank_transactions.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,22 +1,20 @@
-"""Profiles of the transactions from mergeable sketches: one scan, and only sketches are shuffled."""
+"""Profiles of the transactions from mergeable sketches, so that no transaction is shuffled."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.clock import month_start
 
 PERCENTILES = (50, 85, 95, 99)
 
-# A rank error of 1 / 2000, and 2^16 registers for a standard error of 0.4 %.
+# A rank error of 1 / 2000, and a standard error of 1 % for distinct counts.
 _QUANTILE_ACCURACY = 2_000
-_REGISTER_BITS = 16
-# No task should merge a sketch from every input file. Distinct counts are merged in this many groups per month
-# first. Quantile sketches cannot be merged in steps, so their scan is combined into at most this many tasks.
-_MERGE_GROUPS = 256
+_COUNT_ERROR = 0.01
+# Quantile sketches cannot be merged in steps, so their scan is combined into at most this many tasks.
 _MAX_QUANTILE_SKETCHES = 10_000
 
 _DISTINCT = {"active_customers": "customer_id", "active_devices": "device_id", "active_merchants": "merchant_id"}
@@ -36,24 +34,15 @@ def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = PERCE
 
 
 def monthly_activity(transactions: DataFrame) -> DataFrame:
-    """Estimated distinct customers, devices and merchants per month, and the customers seen up to that month."""
-
-    def sketch(column: str) -> Column:
-        # The sketch would skip an empty text, which is a value here, so it is given the ids' hashes.
-        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
-
-    months = (
-        transactions.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy(month_start("transaction_date").alias("month_start"), "_group")
-        .agg(F.count("*").alias("row_count"), *(sketch(column).alias(name) for name, column in _DISTINCT.items()))
-        .groupBy("month_start")
-        .agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in _DISTINCT))
-    )
+    """Estimated distinct customers, devices and merchants per month, and the customers seen up to that month.
+
+    An estimate depends only on the set of ids, not on their order, repeats or partitions.
+    """
+    rows = transactions.withColumn("month_start", month_start("transaction_date"))
+    estimates = (F.approx_count_distinct(column, _COUNT_ERROR).alias(name) for name, column in _DISTINCT.items())
+    months = rows.groupBy("month_start").agg(F.count("*").alias("row_count"), *estimates)
+    first_months = rows.groupBy("customer_id").agg(F.min("month_start").alias("month_start"))
+    newcomers = first_months.groupBy("month_start").agg(F.count("customer_id").alias("newcomers"))
     # The unpartitioned window sees one row per month.
-    customers_so_far = F.hll_union_agg("active_customers").over(Window.orderBy("month_start"))
-    return months.select(
-        "month_start",
-        "row_count",
-        *(F.hll_sketch_estimate(name).alias(name) for name in _DISTINCT),
-        F.hll_sketch_estimate(customers_so_far).alias("customers_to_date"),
-    )
+    so_far = F.sum("newcomers").over(Window.orderBy("month_start")).alias("customers_to_date")
+    return months.join(newcomers, "month_start", "left").select(*months.columns, so_far)

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions.columns import or_zero
+from lendmill.functions.columns import is_true, or_zero
 from lendmill.functions.lending import is_defaulted
 from lendmill.functions.money import exact, exact_rate, rounded_ratio, total_or_zero
-from lendmill.marts.customers import with_persona
+from lendmill.marts.customers import CUSTOMER, with_persona
+from lendmill.operators.joins import lookup
 
 # The label of the row that totals a KPI table.
 OVERALL = "ALL"
@@ -62,14 +63,15 @@ def provisions_by_persona(
 ) -> DataFrame:
     """What has to be set aside for losses per persona: each loan's debt times the rate of its asset class.
 
-    A balance in the customer's favour is no debt and does not offset other loans.
+    A balance in the customer's favour is no debt and does not offset other loans. Loans of customers that the
+    master lacks need a provision too, and get a row of their own in which `is_known_customer` is false.
     """
     debt = exact(F.greatest("outstanding_total", F.lit(0.0)))
     rate = F.try_element_at(F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values()))), "dpd_category")
     exposure, provision = F.sum(debt), F.sum(debt * exact_rate(rate))
     return (
-        with_persona(loans, customers, "inner")
-        .groupBy("persona")
+        lookup(loans, customers.select(*CUSTOMER, "persona", F.lit(True).alias("is_known")), CUSTOMER)
+        .groupBy("persona", is_true("is_known").alias("is_known_customer"))
         .agg(
             F.count("*").alias("total_loans"),
             exposure.cast("double").alias("exposure"),

@@ -33,7 +33,7 @@ class Expectation(ABC):
 
     @abstractmethod
     def failing_rows(self, rows: DataFrame, models: Models) -> DataFrame:
-        """One row per failure."""
+        """One row per failure, with the id of a failing record in its first column."""
 
     def result(self, model: str, **outcome: Column) -> Column:
         """A record that names this expectation, followed by the `outcome`."""
@@ -75,12 +75,14 @@ class Satisfies(RowExpectation):
 
 @dataclass(frozen=True, eq=False)
 class Unique(Expectation):
-    """No non-null value occurs twice. A failure is such a value, with its `count`."""
+    """No non-null value occurs twice. A failure is such a value, with the smallest id among its rows."""
 
     test = "unique"
 
     def failing_rows(self, rows: DataFrame, models: Models) -> DataFrame:
-        return rows.where(F.isnotnull(self.column)).groupBy(self.column).count().where("count > 1")
+        values = rows.where(F.isnotnull(self.column)).groupBy(self.column)
+        counted = values.agg(F.min(rows.columns[0]).alias("record_id"), F.count("*").alias("count"))
+        return counted.where("count > 1").select("record_id", self.column, "count")
 
 
 @dataclass(frozen=True, eq=False)

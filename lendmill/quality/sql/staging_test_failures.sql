@@ -14,7 +14,7 @@ failures (model, column_name, test, severity, record_id, failing_value) AS (
         FROM applications WHERE applied_amount IS NULL
     UNION ALL SELECT 'stg_loan_applications', 'loan_type', 'not_null', 'warn', application_id, NULL
         FROM applications WHERE loan_type IS NULL
-    UNION ALL SELECT 'stg_disbursements', 'utr_number', 'unique', 'warn', utr_number, utr_number
+    UNION ALL SELECT 'stg_disbursements', 'utr_number', 'unique', 'warn', min(disbursement_id), utr_number
         FROM disbursements GROUP BY utr_number HAVING count(utr_number) > 1
     UNION ALL SELECT 'stg_disbursements', 'beneficiary_ifsc', 'expression', 'warn', disbursement_id, beneficiary_ifsc
         FROM disbursements WHERE NOT regexp_full_match(beneficiary_ifsc, '[A-Z]{4}0[A-Z0-9]{6}')

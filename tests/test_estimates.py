@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lendmill.marts.activity import monthly_activity
 from lendmill.marts.queries import approx_amount_quantiles, approx_monthly_activity
 from lendmill.ml.queries import fraud_temporal_split, fraud_undersample
 from lendmill.operators.sampling import place_by_content, sample_by_content
@@ -66,6 +67,14 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, source):
         assert bisect_left(amounts, amount) <= (percent / 100 + 0.001) * count + 1
 
 
+def test_repeats_in_other_partitions_leave_the_distinct_counts_as_they_are(spark):
+    ids = (F.col("id").cast("string").alias(name) for name in ("customer_id", "device_id", "merchant_id"))
+    once = spark.range(0, 30_000, numPartitions=8).select(*ids, F.to_date(F.lit("2025-01-05")).alias("transaction_date"))
+    (estimates,) = monthly_activity(once).drop("row_count").collect()
+    assert monthly_activity(once.union(once.coalesce(1))).drop("row_count").collect() == [estimates]
+    assert estimates[1:] == pytest.approx([30_000] * 4, rel=0.05)
+
+
 def test_distinct_counts_are_within_two_percent(spark, source):
     ids = ("customer_id", "device_id", "merchant_id")
     transactions = Staging.open(spark, source)[TRANSACTIONS]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.functions.lending import is_status_jump
 from lendmill.marts import activity, customers, fraud, kpis, loans, origination, portfolio, products, servicing
-from lendmill.marts.transactions import transaction_facts, with_customer_state, with_loan_state
+from lendmill.marts.profiles import risk_profiles
+from lendmill.marts.transactions import FACTS, fact_table, transaction_facts, with_customer_state, with_loan_state
 from lendmill.operators.temporal import versions_at
 from lendmill.period import AS_OF, AUDIT_TIMES, FIRST_MONTH, LAST_MONTH, SNAPSHOT_TIMES
 from lendmill.quality.rules import all_violations
@@ -24,8 +25,10 @@ _SNAPSHOT_FIELDS = ("customer_id", "persona", "pan_number", *customers.TRACKED_C
 
 def fct_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the transaction facts, each with seven behaviour features from its customer's own history."""
-    facts = transaction_facts(Staging.open(spark, source)[TRANSACTIONS])
-    return Warehouse.open(spark, target).publish(SILVER, "fct_transactions", facts).drop("created_at")
+    warehouse = Warehouse.open(spark, target)
+    facts = fact_table(warehouse).replace(transaction_facts(Staging.open(spark, source)[TRANSACTIONS]))
+    warehouse.expose(SILVER, FACTS)
+    return facts.drop("created_at")
 
 
 def fct_repayment_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -117,6 +120,12 @@ def customer_snapshot(
     return snapshot.select("scd_id", *_SNAPSHOT_FIELDS, "valid_from", "valid_to")
 
 
+def customer_risk_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write one risk record per customer: identity check, credit score, loans, failed debits and frauds."""
+    profiles = risk_profiles(Staging.open(spark, source))
+    return Warehouse.open(spark, target).publish(GOLD, "customer_risk_profile", profiles)
+
+
 def customers_as_of(
     spark: SparkSession, source: str, target: str | None = None, times: Sequence[datetime] = AUDIT_TIMES
 ) -> DataFrame:

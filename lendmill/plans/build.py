@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from lendmill.marts import kpis, loans, products, servicing
 from lendmill.marts.customers import snapshot_customers
-from lendmill.marts.transactions import transaction_facts
+from lendmill.marts.transactions import FACTS, fact_table, transaction_facts
 from lendmill.operators.joins import union_all
 from lendmill.operators.snapshot import open_versions
 from lendmill.quality import expectations, suites
 from lendmill.quality.rules import all_violations
 from lendmill.runtime import concurrently, in_parallel
+from lendmill.serving import lookups
 from lendmill.sources import entities
 from lendmill.sources.ingest import row_counts
 from lendmill.sources.staging import Staging
@@ -37,7 +38,7 @@ _WITH_CURRENT_LOAN = {
 
 TABLES = {
     INTERMEDIATE: ("dq_violations",),
-    SILVER: ("customer_snapshot", "dim_loan_account", "fct_transactions", *_WITH_CURRENT_LOAN),
+    SILVER: ("customer_snapshot", "dim_loan_account", FACTS, *_WITH_CURRENT_LOAN),
     GOLD: ("kpi_npa_by_persona", "kpi_portfolio_default_rate", "kpi_fraud_incidence", "kpi_dq_violation_summary"),
 }
 
@@ -57,12 +58,17 @@ def build_warehouse(warehouse: Warehouse, staging: Staging, as_of: datetime) ->
         lambda: _build_loans(warehouse, staging, as_of),
         lambda: _build_violations(warehouse, staging, as_of),
     )
+    lookups.keep_in_catalog(warehouse, lookups.LOAN_RISK_FACTORS, lookups.PORTFOLIO_SUMMARY, lookups.DQ_SUMMARY)
     return union_all(
         row_counts({name: warehouse.read(layer, name) for name in names}).select(F.lit(layer).alias("layer"), "*")
         for layer, names in TABLES.items()
     )
 
 
+def is_built(warehouse: Warehouse) -> bool:
+    return all(warehouse.table(layer, name).exists() for layer, names in TABLES.items() for name in names)
+
+
 def _build_violations(warehouse: Warehouse, staging: Staging, as_of: datetime) -> None:
     loans.flag_status_jumps(staging[entities.LOAN_CHANGES]).createOrReplaceTempView("int_loan_status_jumps")
     violations = warehouse.publish(INTERMEDIATE, "dq_violations", all_violations(staging, as_of))
@@ -71,12 +77,12 @@ def _build_violations(warehouse: Warehouse, staging: Staging, as_of: datetime) -
 
 def _build_transactions(warehouse: Warehouse, staging: Staging) -> None:
     # The features are the costliest step, so they are written once, tested as written, and only then published.
-    table = warehouse.table(SILVER, "fct_transactions")
+    table = fact_table(warehouse)
     draft = table.draft(transaction_facts(staging[entities.TRANSACTIONS]))
     draft.rows.createOrReplaceTempView(suites.FEATURES_MODEL)
     expectations.gate(warehouse, suites.FEATURE_RESULTS, suites.feature_suite(), lambda _: draft.rows)
     facts = table.publish(draft)
-    warehouse.expose(SILVER, "fct_transactions")
+    warehouse.expose(SILVER, FACTS)
     warehouse.publish(GOLD, "kpi_fraud_incidence", kpis.fraud_incidence(facts))
 
 

@@ -6,6 +6,7 @@ with `LATERAL` on a column of ids, they become one equi-join and not a lookup pe
 
 from __future__ import annotations
 
+import dataclasses
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,13 @@ class TableFunction:
             table.createOrReplaceTempView(view)
         tables[0].sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name} {self.definition}")
 
+    def in_catalog_of(self, warehouse: Warehouse) -> TableFunction:
+        """The same function as it is named in the gold schema of the catalog, reading the views of that schema."""
+        definition = self.definition
+        for view in self.reads:
+            definition = definition.replace(f"FROM {view}", f"FROM {warehouse.catalog_name(GOLD, view)}")
+        return dataclasses.replace(self, name=warehouse.catalog_name(GOLD, self.name), definition=definition)
+
     def call(self, spark: SparkSession, *arguments: str | None) -> DataFrame:
         markers = ", ".join("?" * len(arguments))
         return spark.sql(f"SELECT * FROM {self.name}({markers})", args=list(arguments))
@@ -109,6 +117,27 @@ FUNCTIONS = {
 }
 
 
+def keep_in_catalog(warehouse: Warehouse, *functions: TableFunction) -> None:
+    """Store `functions` in the catalog if the warehouse is mirrored there. The tables they read must be exposed.
+
+    They outlive the session, and follow the catalog's views to whatever is published later.
+    """
+    if warehouse.catalog_schema(GOLD) is None:
+        return
+    for function in functions:
+        if function is LOAN_RISK_FACTORS:
+            warehouse.spark.sql(
+                f"""CREATE OR REPLACE VIEW {warehouse.catalog_name(GOLD, *function.reads)} AS
+                SELECT loans.*, customers.persona
+                FROM {warehouse.catalog_name(SILVER, "dim_loan_account")} AS loans
+                LEFT JOIN {warehouse.catalog_name(SILVER, "customer_snapshot")} AS customers
+                    ON loans.customer_id = customers.customer_id AND customers.valid_to IS NULL
+                WHERE loans.is_current"""
+            )
+        stored = function.in_catalog_of(warehouse)
+        warehouse.spark.sql(f"CREATE OR REPLACE FUNCTION {stored.name} {stored.definition}")
+
+
 def register_over_warehouse(warehouse: Warehouse, *functions: TableFunction) -> None:
     """Register `functions`, by default all five, over the warehouse's tables as they are now."""
     for function in functions or FUNCTIONS.values():

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import dataclasses
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.marts import customers, loans
 from lendmill.marts import queries as marts
-from lendmill.ml.queries import published
+from lendmill.ml.queries import model_warehouse, published
 from lendmill.ml.scoring import FRAUD_PREDICTIONS, RISK_SCORES
 from lendmill.operators.joins import union_all
-from lendmill.runtime import concurrently
-from lendmill.serving import lookups, masking
+from lendmill.period import AS_OF
+from lendmill.plans.build import build_warehouse, is_built
+from lendmill.runtime import concurrently, local_table
+from lendmill.serving import analysts, lookups, masking
 from lendmill.sources.entities import CUSTOMERS, DISBURSEMENTS, LOAN_CHANGES, TRANSACTIONS
 from lendmill.sources.staging import Staging
+from lendmill.sources.warehouse import CATALOG_PREFIX
 
 
 def get_loan_risk_score(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -57,3 +63,28 @@ def masked_customer_view(spark: SparkSession, source: str) -> DataFrame:
     (user,) = spark.sql("SELECT current_user()").first()
     both = union_all(masking.register_masked_view(current, authorised) for authorised in ([user], []))
     return both.select("customer_id", "authorised", *masking.MASKS, "persona")
+
+
+def publish_analyst_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish tables, scores, masks and lookups in the catalog, and audit it as an authorised and an unknown reader.
+
+    Whatever the warehouse lacks is built first. If nobody is authorised yet, the publishing user becomes so.
+    """
+    staging = Staging.open(spark, source)
+    prefix = spark.conf.get(CATALOG_PREFIX, "") if target else f"trial_{staging.raw.fingerprint()}_"
+    warehouse = dataclasses.replace(model_warehouse(spark, source, target), catalog_prefix=prefix)
+    if not is_built(warehouse):
+        build_warehouse(model_warehouse(spark, source, target), staging, AS_OF)
+    concurrently(spark, lambda name: published(spark, source, target, name), (FRAUD_PREDICTIONS, RISK_SCORES))
+    if not warehouse.authorised_readers():
+        warehouse.authorise(spark.sql("SELECT current_user()").first())
+    analysts.publish_catalog(warehouse)
+
+    def audit(authorised: bool) -> list[dict]:
+        reader = warehouse.authorised_readers()[0] if authorised else f"unknown-{uuid.uuid4()}"
+        found = analysts.audit(warehouse, source, reader)
+        return [{"object_name": seen["object_name"], "authorised": authorised, **seen} for seen in found]
+
+    records = [record for of_reader in concurrently(spark, audit, (True, False)) for record in of_reader]
+    schema = "object_name string, authorised boolean, row_count bigint, distinct_pans bigint, masked_rows bigint"
+    return local_table(spark, records, schema)

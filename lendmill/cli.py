@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill import catalog
 from lendmill.marts import customers
-from lendmill.marts.transactions import refresh_transaction_facts
+from lendmill.marts.transactions import FACTS, fact_table, refresh_transaction_facts
 from lendmill.ml import jobs
 from lendmill.ml.models import FRAUD, MODELS
 from lendmill.ml.registry import CHAMPION, NoChampionError, Registry
@@ -29,7 +29,8 @@ from lendmill.sources import maintenance
 from lendmill.sources.entities import CUSTOMER_CHANGES, CUSTOMERS, ENTITIES_BY_NAME, TRANSACTIONS
 from lendmill.sources.ingest import ingest_all
 from lendmill.sources.staging import MissingColumnsError, Staging, stage
-from lendmill.sources.warehouse import BRONZE, INTERMEDIATE, LAYERS, SILVER, Warehouse
+from lendmill.sources.tables import LostProgressError
+from lendmill.sources.warehouse import BRONZE, LAYERS, SILVER, Warehouse
 from lendmill.streaming import loan_history, transactions
 
 SHOWN_ROWS = 100
@@ -61,12 +62,12 @@ log = logging.getLogger(__name__)
 
 def run(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Ingest, build, train and score. Run again with the same --as-of to resume after a stop."""
-    return Workflow(warehouse, args.landing, args.as_of, args.evolve, args.repair).run(args.stop_after)
+    return Workflow(warehouse, args.landing, args.as_of, args.repair, args.trials).run(args.stop_after)
 
 
 def ingest(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Append newly landed files to the raw tables, exactly once."""
-    return ingest_all(warehouse, args.landing, [ENTITIES_BY_NAME[name] for name in args.entities], evolve=args.evolve)
+    return ingest_all(warehouse, args.landing, [ENTITIES_BY_NAME[name] for name in args.entities])
 
 
 def repair(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -90,18 +91,18 @@ def build(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def refresh_facts(warehouse: Warehouse, args: Namespace) -> None:
     """Add a delivery of transactions to the fact table without a rebuild. A path is applied only once."""
     delivery = stage(warehouse.spark.read.parquet(args.delivery), TRANSACTIONS)
-    refresh_transaction_facts(warehouse.table(SILVER, "fct_transactions"), delivery, args.delivery)
-    warehouse.expose(SILVER, "fct_transactions")
+    refresh_transaction_facts(fact_table(warehouse), delivery, args.delivery)
+    warehouse.expose(SILVER, FACTS)
 
 
 def merge_customers(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a delivery of the customer change feed into the table of current customers."""
-    current = warehouse.table(SILVER, "current_customers")
+    current, quarantine = customers.merge_tables(warehouse)
     if not current.exists():
         current.replace(customers.starting_state(_staging(warehouse, args)[CUSTOMERS]))
     delivery = stage(warehouse.spark.read.parquet(args.delivery), CUSTOMER_CHANGES)
-    customers.merge_changes(current, warehouse.table(INTERMEDIATE, "quarantined_customer_changes"), delivery)
-    warehouse.expose(SILVER, "current_customers")
+    customers.merge_changes(current, quarantine, delivery)
+    warehouse.expose(SILVER, customers.CURRENT_CUSTOMERS)
 
 
 def drift(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -121,7 +122,7 @@ def search(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def train(warehouse: Warehouse, args: Namespace) -> None:
     """Train a new version of a model, make it the champion, and print its model card."""
-    version = jobs.train(warehouse, MODELS[args.model])
+    version = jobs.train(warehouse, MODELS[args.model], args.trials)
     print(json.dumps({"version": version.number, **version.card}, indent=2))
 
 
@@ -132,7 +133,7 @@ def promote(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def explain(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Store the champion's precision-recall curve and feature ranking, and show the ranking."""
+    """Store and show the champion's feature ranking."""
     return jobs.explain(warehouse, MODELS[args.model])
 
 
@@ -159,8 +160,14 @@ def job(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite a table that many appends or upserts have scattered as one folder of plain Parquet files."""
-    warehouse.publish(args.layer, args.table, warehouse.read(args.layer, args.table))
+    """Rewrite a table that many small writes have scattered in few files."""
+    warehouse.table(args.layer, args.table).compact()
+    warehouse.expose(args.layer, args.table)
+
+
+def authorise(warehouse: Warehouse, args: Namespace) -> None:
+    """Name all users to whom the catalog shows tax and identity numbers unmasked."""
+    warehouse.authorise(args.user)
 
 
 def obsolete(warehouse: Warehouse, args: Namespace) -> None:
@@ -171,7 +178,7 @@ def obsolete(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _staging(warehouse: Warehouse, args: Namespace) -> Staging:
-    return Staging.open(warehouse.spark, args.extracts or warehouse.root, inspect=True)
+    return Staging.open(warehouse.spark, args.extracts or warehouse.root)
 
 
 def _option(*names: str, **settings: object) -> ArgumentParser:
@@ -189,7 +196,7 @@ def build_parser() -> ArgumentParser:
     extracts = _option("--extracts", help="read this folder of extracts in place of the warehouse's raw tables")
     as_of = _option("--as-of", required=True, type=datetime.fromisoformat, help="time of the run, lender's clock")
     delivery = _option("--delivery", required=True, help="Parquet file or folder with the new rows")
-    evolve = _option("--evolve", action="store_true", help="take the columns from the files and add new ones")
+    tuning = _option("--trials", type=int, default=0, help="search so many settings before training")
     model = _option("model", choices=MODELS)
 
     def add(command: Command, *options: ArgumentParser) -> ArgumentParser:
@@ -198,10 +205,10 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    workflow = add(run, landing, as_of, evolve)
+    workflow = add(run, landing, as_of, tuning)
     workflow.add_argument("--repair", action="store_true", help="recover rescued values before the build")
     workflow.add_argument("--stop-after", choices=TASKS, help="stop once this task's stage is done")
-    ingestion = add(ingest, landing, evolve)
+    ingestion = add(ingest, landing)
     ingestion.add_argument("--entities", nargs="+", choices=ENTITIES_BY_NAME, default=ENTITIES_BY_NAME, metavar="NAME")
     add(repair)
     add(cluster)
@@ -211,7 +218,7 @@ def build_parser() -> ArgumentParser:
     add(drift, extracts)
     add(stream, landing, as_of).add_argument("table", choices=_STREAMS)
     add(search, model).add_argument("--trials", type=int, default=DEFAULT_TRIALS)
-    add(train, model)
+    add(train, model, tuning)
     add(promote, model).add_argument("version", type=int)
     add(explain, model)
     add(score, model)
@@ -222,6 +229,7 @@ def build_parser() -> ArgumentParser:
     for name, read in _JOB_OPTIONS.items():
         single.add_argument(f"--{name.replace('_', '-')}", type=read, default=argparse.SUPPRESS)
     add(compact, _option("layer", choices=LAYERS)).add_argument("table")
+    add(authorise).add_argument("user", nargs="*")
     add(obsolete)
     commands.add_parser("jobs", help="List the single jobs and reports.").set_defaults(command=None)
     return parser
@@ -244,7 +252,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("lendmill").setLevel(logging.INFO)
     try:
         result = args.command(Warehouse(spark or build_session(), args.warehouse), args)
-    except (ExpectationError, MissingColumnsError, NoChampionError, FileNotFoundError) as error:
+    except (ExpectationError, LostProgressError, MissingColumnsError, NoChampionError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if result is not None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy
 import pyarrow
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.columns import as_rows, or_zero, record
 from lendmill.ml.encoding import INPUTS
-from lendmill.ml.registry import ModelVersion
+from lendmill.ml.registry import ROW_KEY, ModelVersion
 
 # A step towards a leaf: the feature's index, the split's threshold or its left categories, whether the
 # path goes left, and the share of the training rows that went that way.
@@ -28,6 +29,8 @@ Leaf = tuple[float, tuple[Step, ...]]
 
 # Influences are added up as whole numbers of this many parts, so that the order of the rows cannot matter.
 _PARTS_PER_LOG_ODDS = 1e9
+# A task keeps so much of the leaves' tables. Those of a still larger model are worked out again for each batch.
+_KEPT_TABLE_BYTES = 256 << 20
 
 
 def with_attributions(model: ModelVersion, rows: DataFrame) -> DataFrame:
@@ -42,12 +45,13 @@ def with_attributions(model: ModelVersion, rows: DataFrame) -> DataFrame:
 
 
 def held_out_attributions(model: ModelVersion) -> DataFrame:
-    """One row per held-out row and `feature` with its `contribution` to the score."""
+    """One row per held-out row (`row_key`) and `feature` with its `contribution` to the score."""
     spec = model.spec
     record_id, record_date, *_ = spec.identity
     per_feature = F.map_from_arrays(F.lit(list(spec.features.names)), "contributions")
     return with_attributions(model, model.artifacts.test_scores.read()).select(
         F.lit(spec.name).alias("model"),
+        ROW_KEY,
         F.col(record_id).alias("record_id"),
         F.col(record_date).alias("record_date"),
         F.col(spec.probability).alias("probability"),
@@ -108,21 +112,32 @@ def _shapley_values(leaves: list[Leaf], width: int) -> Column:
         factors = shares[:, None] + (points[:, None, None] + 1) / 2 * gain
         return gain * numpy.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, axes=1)
 
+    def leaf_table(leaf: Leaf) -> numpy.ndarray:
+        value, path = leaf
+        shares: dict[int, float] = {}
+        for feature, *_, share in path:
+            shares[feature] = shares.get(feature, 1.0) * share
+        return value * per_pattern(numpy.array(list(shares.values())))
+
     @F.arrow_udf("array<double>")
-    def shapley_values(inputs: pyarrow.Array) -> pyarrow.Array:
-        columns = numpy.ascontiguousarray(inputs.flatten().to_numpy().reshape(-1, width).T)
-        values = numpy.zeros_like(columns)
-        for leaf_value, path in leaves:
-            agrees, shares = {}, {}
-            for feature, rule, goes_left, share in path:
-                is_left = numpy.isin(columns[feature], rule) if isinstance(rule, list) else columns[feature] <= rule
-                agrees[feature] = agrees.get(feature, True) & (is_left == goes_left)
-                shares[feature] = shares.get(feature, 1.0) * share
-            if agrees:
+    def shapley_values(batches: Iterator[pyarrow.Array]) -> Iterator[pyarrow.Array]:
+        splitting = [leaf for leaf in leaves if leaf[1]]
+        kept, size = [], 0
+        while len(kept) < len(splitting) and size < _KEPT_TABLE_BYTES:
+            kept.append(leaf_table(splitting[len(kept)]))
+            size += kept[-1].nbytes
+
+        for inputs in batches:
+            columns = numpy.ascontiguousarray(inputs.flatten().to_numpy().reshape(-1, width).T)
+            values = numpy.zeros_like(columns)
+            for (_, path), table in zip(splitting, chain(kept, map(leaf_table, splitting[len(kept) :])), strict=True):
+                agrees = {}
+                for feature, rule, goes_left, _ in path:
+                    is_left = numpy.isin(columns[feature], rule) if isinstance(rule, list) else columns[feature] <= rule
+                    agrees[feature] = agrees.get(feature, True) & (is_left == goes_left)
                 patterns = sum(agreed * 2**bit for bit, agreed in enumerate(agrees.values()))
-                for feature, table in zip(agrees, per_pattern(numpy.array(list(shares.values()))), strict=True):
-                    values[feature] += (leaf_value * table).take(patterns)
-        offsets = numpy.arange(0, values.size + 1, width, dtype=numpy.int32)
-        return pyarrow.ListArray.from_arrays(offsets, values.T.ravel())
+                values[list(agrees)] += table.take(patterns, axis=1)
+            offsets = numpy.arange(0, values.size + 1, width, dtype=numpy.int32)
+            yield pyarrow.ListArray.from_arrays(offsets, values.T.ravel())
 
     return shapley_values(INPUTS)

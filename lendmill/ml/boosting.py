@@ -17,7 +17,8 @@ from lendmill.ml.splits import SEED, ClassCounts, Split
 from lendmill.operators.sampling import place_by_content
 from lendmill.runtime import checkpoint_root, shuffle_partitions
 
-MAX_BINS = 64
+# Numbers are split at so many quantiles, or at more if a category needs more bins for its values.
+MIN_BINS = 64
 ROWS_PER_TRAINING_TASK = 10_000
 
 
@@ -34,7 +35,7 @@ class Settings:
     min_leaf_rows: int = 1
     subsample: float = 1.0
     feature_share: float = 1.0
-    min_gain: float = 0.005
+    min_gain: float = 0.0005
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,16 @@ class Booster:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows ready for any number of fits. Those marked `is_validation` only decide when to stop."""
+    """Cached rows ready for any number of fits. Those marked `is_validation` only decide when to stop.
+
+    MLlib refuses a category with more values than there are rows, so very few rows are there in several `copies`.
+    """
 
     rows: DataFrame
     training: ClassCounts
     validation: ClassCounts
-
-    @property
-    def validation_rows(self) -> DataFrame:
-        return self.rows.where("is_validation").select("label", vector_to_array(F.col("_vector")).alias(INPUTS))
+    bins: int
+    copies: int
 
     def fit(self, settings: Settings) -> Booster:
         if not self.training.has_both:
@@ -82,10 +84,10 @@ class TrainingSet:
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
             maxIter=settings.max_trees,
-            minInstancesPerNode=settings.min_leaf_rows,
+            minInstancesPerNode=settings.min_leaf_rows * self.copies,
             subsamplingRate=settings.subsample,
             featureSubsetStrategy=str(float(settings.feature_share)),
-            maxBins=MAX_BINS,
+            maxBins=self.bins,
             validationTol=settings.min_gain,
             seed=SEED,
         )
@@ -105,39 +107,43 @@ def training_set(
     then give the same trees however they were stored.
     """
 
-    def weighted(split: Split) -> DataFrame:
+    def weighted(split: Split, is_validation: bool) -> DataFrame:
         weight = F.when(F.col(label).cast("boolean"), split.counts.positive_weight).otherwise(1.0)
         return split.rows.select(
             *encoder.features.names,
             F.col(label).cast("double").alias("label"),
             weight.alias("weight"),
-            F.lit(split is validation).alias("is_validation"),
+            F.lit(is_validation).alias("is_validation"),
         )
 
     spark = training.rows.sparkSession
     held_out = validation.counts if validation else ClassCounts()
-    examples = weighted(training).union(weighted(validation)) if validation else weighted(training)
+    examples = weighted(training, False)
+    if validation:
+        examples = examples.union(weighted(validation, True))
     tasks = math.ceil((training.counts.rows + held_out.rows) / ROWS_PER_TRAINING_TASK)
     placed = place_by_content(
         encoder.with_inputs(examples).drop(*encoder.features.names), max(1, min(tasks, shuffle_partitions(spark)))
     )
-    vector = array_to_vector(F.col(INPUTS)).alias("_vector", metadata=_slot_metadata(encoder, training.counts.rows))
-    rows = placed.select(vector, "label", "weight", "is_validation").persist()
+    vector = array_to_vector(F.col(INPUTS)).alias("_vector", metadata=_slot_metadata(encoder))
+    most_values = max(encoder.category_sizes.values(), default=1)
+    copies = math.ceil(most_values / max(1, training.counts.rows))
+    repeated = placed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    rows = repeated.select(vector, "label", "weight", "is_validation").persist()
     # MLlib cuts the lineage of its residuals every few trees, provided that the context has a checkpoint folder.
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     try:
-        yield TrainingSet(rows, training.counts, held_out)
+        yield TrainingSet(rows, training.counts, held_out, max(MIN_BINS, most_values), copies)
     finally:
         rows.unpersist()
 
 
-def _slot_metadata(encoder: Encoder, rows: int) -> dict:
-    """Tells MLlib which inputs are categories. One with more values than it has bins for is split by code order."""
+def _slot_metadata(encoder: Encoder) -> dict:
+    """Tells MLlib which inputs are categories, so that it splits them by sets of values and not by their codes."""
     names = encoder.features.names
     nominal = [
         {"idx": names.index(name), "name": name, "num_vals": size}
         for name, size in sorted(encoder.category_sizes.items())
-        if size <= min(MAX_BINS, rows)
     ]
     return {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(names)}}

@@ -6,12 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from lendmill.marts.transactions import fact_table, latest_facts
 from lendmill.ml import attribution, panel, scoring, training
 from lendmill.ml.models import FRAUD, ModelSpec
 from lendmill.ml.registry import ModelVersion, Registry
 from lendmill.ml.splits import class_balance
-from lendmill.operators.ranking import CURVE_COLUMNS, threshold_curves
 from lendmill.operators.snapshot import open_versions
+from lendmill.runtime import materialize
+from lendmill.serving import lookups
 from lendmill.sources.warehouse import GOLD, ML, SILVER, Warehouse
 
 LOAN_MONTH_FEATURES = "loan_month_features"
@@ -24,28 +26,38 @@ def search(warehouse: Warehouse, spec: ModelSpec, trials: int = training.DEFAULT
     return training.search(Registry(warehouse, spec), _training_table(warehouse, spec), trials)
 
 
-def train(warehouse: Warehouse, spec: ModelSpec) -> ModelVersion:
-    """Train a new version of a model and make it the champion."""
-    return training.train(Registry(warehouse, spec), _training_table(warehouse, spec))
+def train(warehouse: Warehouse, spec: ModelSpec, trials: int = 0) -> ModelVersion:
+    """Train a new version of a model, after a search of `trials` settings if any, and make it the champion."""
+    return training.train(Registry(warehouse, spec), _training_table(warehouse, spec), trials)
 
 
 def explain(warehouse: Warehouse, spec: ModelSpec) -> DataFrame:
-    """Store the champion's held-out precision-recall curve and feature ranking with it, and return the ranking."""
-    model = Registry(warehouse, spec).champion()
-    curve = threshold_curves(model.artifacts.test_scores.read(), spec.label, [spec.probability])
-    model.artifacts.test_curve.replace(curve.select(*CURVE_COLUMNS))
-    return attribution.rank_features(model)
+    """Store the champion's feature ranking with it, and return the ranking."""
+    return attribution.rank_features(Registry(warehouse, spec).champion())
 
 
 def score(warehouse: Warehouse, spec: ModelSpec) -> DataFrame:
     """Publish the champion's scores: of the last 30 days of transactions, or of each performing loan."""
     model = Registry(warehouse, spec).champion()
     if spec is FRAUD:
-        facts = warehouse.read(SILVER, "fct_transactions")
-        predictions = scoring.fraud_predictions(model, facts.where(scoring.scoring_window(facts)))
-        return warehouse.publish(GOLD, scoring.FRAUD_PREDICTIONS, predictions)
-    scores = scoring.risk_scores(model, panel.scoring_rows(_panel_sources(warehouse)))
-    return warehouse.publish(GOLD, scoring.RISK_SCORES, scores)
+        facts = latest_facts(fact_table(warehouse), scoring.SCORING_WINDOW_DAYS)
+        return publish_fraud_predictions(warehouse, model, facts)
+    return publish_risk_scores(warehouse, model, panel.scoring_rows(_panel_sources(warehouse)))
+
+
+def publish_fraud_predictions(warehouse: Warehouse, model: ModelVersion, facts: DataFrame) -> DataFrame:
+    """Replace the published fraud scores, sorted so that the lookup of one id reads one file."""
+    predictions = materialize(scoring.fraud_predictions(model, facts))
+    stored = warehouse.publish(GOLD, scoring.FRAUD_PREDICTIONS, predictions.orderBy(*predictions.columns))
+    lookups.keep_in_catalog(warehouse, lookups.FRAUD_SCORE)
+    return stored
+
+
+def publish_risk_scores(warehouse: Warehouse, model: ModelVersion, latest_months: DataFrame) -> DataFrame:
+    """Replace the published escalation scores."""
+    stored = warehouse.publish(GOLD, scoring.RISK_SCORES, scoring.risk_scores(model, latest_months))
+    lookups.keep_in_catalog(warehouse, lookups.LOAN_RISK_SCORE)
+    return stored
 
 
 def publish_loan_months(warehouse: Warehouse, sources: panel.PanelSources) -> DataFrame:
@@ -59,7 +71,7 @@ def publish_loan_months(warehouse: Warehouse, sources: panel.PanelSources) -> Da
 
 def _training_table(warehouse: Warehouse, spec: ModelSpec) -> DataFrame:
     if spec is FRAUD:
-        return warehouse.read(SILVER, "fct_transactions")
+        return fact_table(warehouse).read()
     return publish_loan_months(warehouse, _panel_sources(warehouse))
 
 

@@ -18,7 +18,7 @@ class ModelSpec:
     """`identity` tells rows apart in reports, and `probability` names the score.
 
     Routine training picks among the `candidates` by the validation `metric`. A parameter search draws
-    settings between `lowest` and `highest`.
+    settings between `lowest` and `highest`. In both, validation rows decide how many trees are grown.
     """
 
     name: str
@@ -53,14 +53,14 @@ FRAUD = ModelSpec(
         categories=("transaction_type", "transaction_mode", "channel"),
     ),
     label="is_fraud",
-    identity=("transaction_id", "transaction_date", "transaction_timestamp"),
+    identity=("transaction_id", "transaction_date", "transaction_timestamp", "fraud_scenario_id"),
     probability="fraud_probability",
     split=fraud_splits,
     # Frauds are so rare that ROC-AUC barely tells models apart.
     metric="average_precision",
     candidates=(
-        Settings(max_depth=3, learning_rate=0.3, max_trees=15, min_leaf_rows=5),
-        Settings(max_depth=4, learning_rate=0.25, max_trees=12, min_leaf_rows=10, feature_share=0.7),
+        Settings(max_depth=3, learning_rate=0.3, max_trees=500, min_leaf_rows=5),
+        Settings(max_depth=4, learning_rate=0.25, max_trees=500, min_leaf_rows=10, feature_share=0.7),
     ),
     lowest=Settings(max_depth=3, learning_rate=0.01, max_trees=100, min_leaf_rows=1, subsample=0.6, feature_share=0.6),
     highest=Settings(max_depth=10, learning_rate=0.3, max_trees=500, min_leaf_rows=10),
@@ -89,8 +89,8 @@ DELINQUENCY = ModelSpec(
     split=cohort_splits,
     metric="roc_auc",
     candidates=(
-        Settings(max_depth=2, learning_rate=0.2, max_trees=20, min_leaf_rows=20),
-        Settings(max_depth=3, learning_rate=0.15, max_trees=15, min_leaf_rows=40, feature_share=0.7),
+        Settings(max_depth=2, learning_rate=0.2, max_trees=500, min_leaf_rows=20),
+        Settings(max_depth=3, learning_rate=0.15, max_trees=500, min_leaf_rows=40, feature_share=0.7),
     ),
     lowest=Settings(max_depth=3, learning_rate=0.01, max_trees=100, min_leaf_rows=5, subsample=0.6, feature_share=0.6),
     highest=Settings(max_depth=10, learning_rate=0.2, max_trees=500, min_leaf_rows=50),

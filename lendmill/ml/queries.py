@@ -11,27 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.marts import loans
-from lendmill.marts.behaviour import INPUTS, behaviour_after_arrivals, with_behaviour
+from lendmill.marts.behaviour import INPUTS, behaviour_of_arrivals, with_behaviour
 from lendmill.marts.customers import personas
 from lendmill.marts.servicing import INSTALMENT
-from lendmill.marts.transactions import FACT_INPUTS
-from lendmill.ml import attribution, encoding, jobs, panel, scoring, splits, training
+from lendmill.marts.transactions import FACT_INPUTS, fact_table
+from lendmill.ml import attribution, encoding, jobs, monitoring, panel, scoring, splits, training
 from lendmill.ml.models import DELINQUENCY, FRAUD, MODELS, ModelSpec
 from lendmill.ml.registry import ModelVersion, Registry
 from lendmill.operators import ranking
 from lendmill.operators.joins import union_all
-from lendmill.runtime import application_folder, concurrently, materialize
+from lendmill.runtime import application_folder, concurrently, in_parallel, materialize
 from lendmill.sources import entities
 from lendmill.sources.entities import BOUNCES, LOAN_CHANGES, REPAYMENTS, TRANSACTIONS
 from lendmill.sources.raw import open_raw
 from lendmill.sources.staging import Staging
 from lendmill.sources.warehouse import GOLD, ML, Warehouse
 
-# A first look at the settings has few trials and, on the many transactions, gives up early on slow learners.
-# `lendmill search` runs the full search.
-QUICK_TRIALS = 4
-QUICK_FRAUD_MIN_GAIN = 0.005
-
 # The raw columns that the fraud model's features and reports are made from.
 _FRAUD_INPUTS = tuple(name for name in FACT_INPUTS if name in (*INPUTS, *FRAUD.columns))
 
@@ -132,23 +127,58 @@ def train_delinquency_model(spark: SparkSession, source: str, target: str | None
 
 
 def fraud_parameter_search(
-    spark: SparkSession, source: str, target: str | None = None, trials: int = QUICK_TRIALS
+    spark: SparkSession, source: str, target: str | None = None, trials: int = training.DEFAULT_TRIALS
 ) -> DataFrame:
     """Search the fraud model's settings for the best average precision on later days."""
-    registry = Registry(Warehouse.open(spark, target), FRAUD)
-    results = training.search(registry, _training_table(spark, source, FRAUD), trials, QUICK_FRAUD_MIN_GAIN)
+    registry = Registry(model_warehouse(spark, source, target), FRAUD)
+    results = training.search(registry, _training_table(spark, source, FRAUD), trials)
     return results.drop("min_leaf_rows", "feature_share", "min_gain")
 
 
 def delinquency_parameter_search(
-    spark: SparkSession, source: str, target: str | None = None, trials: int = QUICK_TRIALS
+    spark: SparkSession, source: str, target: str | None = None, trials: int = training.DEFAULT_TRIALS
 ) -> DataFrame:
     """Search the escalation model's settings for the best ROC-AUC on the validation cohort."""
-    registry = Registry(Warehouse.open(spark, target), DELINQUENCY)
+    registry = Registry(model_warehouse(spark, source, target), DELINQUENCY)
     results = training.search(registry, _training_table(spark, source, DELINQUENCY), trials)
     return results.drop("feature_share", "min_gain")
 
 
+def retrain_champions(
+    spark: SparkSession, source: str, target: str | None = None, trials: int = training.DEFAULT_TRIALS
+) -> DataFrame:
+    """Tune, train and register both models, and show each one's held-out precision wherever its recall grows."""
+
+    def retrain(name: str) -> DataFrame:
+        version = _train(spark, source, target, MODELS[name], trials)
+        return training.recall_steps(version).select(F.lit(name).alias("model"), "*")
+
+    return union_all(concurrently(spark, retrain, MODELS))
+
+
+def model_input_stability(spark: SparkSession, source: str) -> DataFrame:
+    """How far each feature of both models has shifted between the training period and the rows scored now."""
+
+    def fraud_rows() -> tuple[DataFrame, DataFrame]:
+        facts = _training_table(spark, source, FRAUD)
+        return splits.earlier_and_later(facts)[0].rows, facts.where(scoring.scoring_window(facts))
+
+    def delinquency_rows() -> tuple[DataFrame, DataFrame]:
+        cohorts = splits.cohort_splits(_training_table(spark, source, DELINQUENCY))
+        return cohorts.final.rows, delinquency_scoring_rows(spark, source)
+
+    def stability(name: str, sides: tuple[DataFrame, DataFrame]) -> DataFrame:
+        return monitoring.population_stability(*sides, MODELS[name].features).select(F.lit(name).alias("model"), "*")
+
+    reports = (lambda: stability("fraud", fraud_rows()), lambda: stability("delinquency", delinquency_rows()))
+    return union_all(in_parallel(spark, *reports))
+
+
+def fraud_case_detection(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Which held-out fraud scenarios the champion catches, when, and how much money moves before the first alert."""
+    return monitoring.fraud_cases(champion(spark, source, target, FRAUD).artifacts.test_scores.read())
+
+
 def model_evaluation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Both champions' versions with their ROC-AUC, KS and average precision on the held-out rows."""
 
@@ -181,18 +211,23 @@ def score_attributions(spark: SparkSession, source: str, target: str | None = No
 
 
 def score_fraud(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Score the last 30 days of transactions with the champion and publish the predictions."""
-    model, transactions = champion(spark, source, target, FRAUD), _fraud_inputs(spark, source)
+    """Score the last 30 days of transactions with the champion and publish the predictions.
+
+    If `target` holds built facts, their last months are scored. Otherwise the features come from `source`.
+    """
+    model, warehouse = champion(spark, source, target, FRAUD), model_warehouse(spark, source, target)
+    if fact_table(warehouse).exists():
+        return jobs.score(warehouse, FRAUD)
+    transactions = _fraud_inputs(spark, source)
     is_recent = scoring.scoring_window(transactions)
-    facts = behaviour_after_arrivals(transactions.where(~is_recent), transactions.where(is_recent))
-    predictions = scoring.fraud_predictions(model, facts.where("is_arrival"))
-    return _model_warehouse(spark, source, target).publish(GOLD, scoring.FRAUD_PREDICTIONS, predictions)
+    facts = behaviour_of_arrivals(transactions.where(~is_recent), transactions.where(is_recent))
+    return jobs.publish_fraud_predictions(warehouse, model, facts)
 
 
 def score_delinquency(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Score every performing loan's latest month with the champion and publish the risk scores."""
-    scores = scoring.risk_scores(champion(spark, source, target, DELINQUENCY), delinquency_scoring_rows(spark, source))
-    return _model_warehouse(spark, source, target).publish(GOLD, scoring.RISK_SCORES, scores)
+    model, warehouse = champion(spark, source, target, DELINQUENCY), model_warehouse(spark, source, target)
+    return jobs.publish_risk_scores(warehouse, model, delinquency_scoring_rows(spark, source))
 
 
 def risk_by_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -208,23 +243,25 @@ def top_risk_cases(spark: SparkSession, source: str, target: str | None = None,
 
 def champion(spark: SparkSession, source: str, target: str | None, spec: ModelSpec) -> ModelVersion:
     """A model's champion, trained first if there is none."""
-    return Registry(_model_warehouse(spark, source, target), spec).find() or _train(spark, source, target, spec)
+    return Registry(model_warehouse(spark, source, target), spec).find() or _train(spark, source, target, spec)
 
 
 def published(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
     """One of the two score tables, published first if it is missing."""
-    table = _model_warehouse(spark, source, target).table(GOLD, name)
+    table = model_warehouse(spark, source, target).table(GOLD, name)
     score = {scoring.FRAUD_PREDICTIONS: score_fraud, scoring.RISK_SCORES: score_delinquency}[name]
     return table.read() if table.exists() else score(spark, source, target)
 
 
-def _model_warehouse(spark: SparkSession, source: str, target: str | None) -> Warehouse:
+def model_warehouse(spark: SparkSession, source: str, target: str | None) -> Warehouse:
+    """The warehouse in which the modelling jobs find each other's settings, champions and scores."""
     root = target or f"{application_folder(spark)}/models_{open_raw(spark, source).fingerprint()}"
     return Warehouse(spark, root, is_scratch=not target)
 
 
-def _train(spark: SparkSession, source: str, target: str | None, spec: ModelSpec) -> ModelVersion:
-    return training.train(Registry(_model_warehouse(spark, source, target), spec), _training_table(spark, source, spec))
+def _train(spark: SparkSession, source: str, target: str | None, spec: ModelSpec, trials: int = 0) -> ModelVersion:
+    registry = Registry(model_warehouse(spark, source, target), spec)
+    return training.train(registry, _training_table(spark, source, spec), trials)
 
 
 def _training_table(spark: SparkSession, source: str, spec: ModelSpec) -> DataFrame:

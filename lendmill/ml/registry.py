@@ -19,6 +19,8 @@ from lendmill.sources.tables import Table
 from lendmill.sources.warehouse import ML, Warehouse
 
 CHAMPION = "champion"
+# Numbers the held-out rows of a version, whose own ids may repeat.
+ROW_KEY = "row_key"
 
 
 class NoChampionError(LookupError):
@@ -42,7 +44,7 @@ class Artifacts:
 
     @property
     def test_scores(self) -> Table:
-        """The held-out rows with their encoded inputs and scores."""
+        """The held-out rows with their `ROW_KEY`, encoded inputs and scores."""
         return Table(self.spark, f"{self.folder}/test_scores")
 
     @property

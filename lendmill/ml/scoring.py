@@ -15,7 +15,7 @@ ALERT_PROBABILITY = 0.5
 
 
 def scoring_window(transactions: DataFrame) -> Column:
-    """True for the last 30 days of bookings. The bound is a constant, so a scan can skip old files."""
+    """True for the last 30 days of bookings. The bound is a constant, so it reaches the scan."""
     (newest,) = transactions.select(F.max("transaction_date")).first()
     return F.col("transaction_date") >= F.date_sub(F.lit(newest), SCORING_WINDOW_DAYS)
 

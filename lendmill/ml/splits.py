@@ -58,17 +58,18 @@ class Split:
 class Splits(NamedTuple):
     """Candidate settings are fitted on `fit` and compared on `validation`. The winner learns from `final`.
 
-    Only the finished model sees `test`.
+    `stopping` is the part of `validation` that is evaluated after every tree. Only the finished model sees `test`.
     """
 
     fit: Split
+    stopping: Split
     validation: Split
     final: Split
     test: Split
 
     @classmethod
     def of(cls, label: str, **parts: DataFrame) -> Splits:
-        """The labelled rows of the four `parts`, with their classes counted."""
+        """The labelled rows of the `parts`, with their classes counted."""
         is_positive = F.col(label).cast("boolean")
         labels = union_all(rows.select(F.lit(name).alias("part"), label) for name, rows in parts.items())
         balance = labels.groupBy("part").agg(F.count_if(is_positive), F.count_if(~is_positive))
@@ -120,7 +121,7 @@ def undersample(transactions: DataFrame, seed: int = SEED) -> DataFrame:
     Training gets 50 others per fraud, so that the frauds can be learnt. The test side keeps far more,
     so that its precision stays realistic.
     """
-    earlier, later = _earlier_and_later(transactions)
+    earlier, later = earlier_and_later(transactions)
     samples = {"train": _training_sample(earlier, seed), "test": _thinned(later, MAX_TEST_OTHERS, seed)}
     return union_all(rows.select(F.lit(name).alias("split"), "*") for name, rows in samples.items())
 
@@ -128,17 +129,23 @@ def undersample(transactions: DataFrame, seed: int = SEED) -> DataFrame:
 def fraud_splits(facts: DataFrame) -> Splits:
     """Hold out the latest days for the test and, of the rest, again the latest for validation.
 
-    Models learn from a sample, but are validated and tested on all rows of their days.
+    Models learn from a sample and stop by a sample, but are compared and tested on all rows of their days.
     """
-    history, test = _earlier_and_later(facts)
+    history, test = earlier_and_later(facts)
     sample = materialize(_training_sample(history, SEED))
     is_early = _is_training(temporal_split(history.rows).first().split_date)
     return Splits.of(
-        "is_fraud", fit=sample.where(is_early), validation=history.rows.where(~is_early), final=sample, test=test.rows
+        "is_fraud",
+        fit=sample.where(is_early),
+        stopping=sample.where(~is_early),
+        validation=history.rows.where(~is_early),
+        final=sample,
+        test=test.rows,
     )
 
 
-def _earlier_and_later(transactions: DataFrame) -> tuple[Split, Split]:
+def earlier_and_later(transactions: DataFrame) -> tuple[Split, Split]:
+    """All rows on either side of the `temporal_split`, unlabelled ones too."""
     report = {side.split: side for side in temporal_split(transactions).collect()}
     is_training = _is_training(report["train"].split_date)
 
@@ -194,6 +201,7 @@ def cohort_splits(loan_months: DataFrame) -> Splits:
     return Splits.of(
         LABEL,
         fit=of_cohorts("train"),
+        stopping=of_cohorts("validation"),
         validation=of_cohorts("validation"),
         final=of_cohorts("train", "validation"),
         test=of_cohorts("test"),

@@ -9,18 +9,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendmill.ml.boosting import Settings, TrainingSet, training_set
+from lendmill.ml.boosting import Settings, training_set
 from lendmill.ml.encoding import Encoder, category_codes
 from lendmill.ml.models import ModelSpec
-from lendmill.ml.registry import CHAMPION, ModelVersion, Registry
-from lendmill.ml.splits import SEED
-from lendmill.operators.ranking import METRICS, ranking_metrics
+from lendmill.ml.registry import CHAMPION, ROW_KEY, ModelVersion, Registry
+from lendmill.ml.splits import SEED, Splits
+from lendmill.operators.joins import lookup
+from lendmill.operators.ranking import CURVE_COLUMNS, METRICS, curve_metrics, ranking_metrics, threshold_curves
+from lendmill.operators.skew import WindowKey
+from lendmill.operators.windows import numbered
 from lendmill.runtime import concurrently, in_parallel, local_table, materialize
 
 DEFAULT_TRIALS = 50
-# A low learning rate gains little with each tree, so a search has to be more patient than routine training.
-SEARCH_MIN_GAIN = 0.0005
 
 _TRIALS_SCHEMA = (
     "trial int, max_depth int, learning_rate double, max_trees int, min_leaf_rows int, subsample double, "
@@ -34,36 +36,47 @@ log = logging.getLogger(__name__)
 class Trial:
     """`score` is the model's validation metric; None unless the fit and the validation rows had both classes."""
 
+    number: int
     settings: Settings
     trees_used: int
     score: float | None
 
 
-def train(registry: Registry, rows: DataFrame) -> ModelVersion:
+def train(registry: Registry, rows: DataFrame, trials: int = 0) -> ModelVersion:
     """Train on a stored table of labelled rows, register the result and point the champion alias at it.
 
-    The settings of the last parameter search, if any, compete with the model's standing candidates.
+    With `trials`, a `search` comes first and its best settings are used. Without, the settings of the last
+    search, if any, compete with the model's standing candidates. The version holds its settings, its held-out
+    scores and metrics, and their precision-recall curve.
     """
     spec, artifacts = registry.spec, registry.new_artifacts()
     splits = spec.split(rows.select(*spec.columns))
     codes = artifacts.category_codes.replace(category_codes(splits.final.rows, spec.features))
     encoder = Encoder(spec.features, codes)
 
-    candidates = [settings for settings in (*spec.candidates, registry.tuned_settings()) if settings]
-    with training_set(encoder, spec.label, splits.fit, splits.validation) as tuning:
-        best = _best(_run_trials(spec, tuning, candidates))
-    settings = dataclasses.replace(best.settings, max_trees=best.trees_used or best.settings.max_trees)
-    with training_set(encoder, spec.label, splits.final) as final:
-        booster = final.fit(settings)
+    if trials:
+        tried = _search(registry, splits, encoder, trials)
+    else:
+        candidates = [settings for settings in (*spec.candidates, registry.tuned_settings()) if settings]
+        tried = _run_trials(spec, splits, encoder, candidates)
+    best = _best(tried)
+    # Where validation could not tell the number of trees, boosting ends once the fitted rows themselves stop gaining.
+    with training_set(encoder, spec.label, splits.final, None if best.trees_used else splits.final) as final:
+        booster = final.fit(dataclasses.replace(best.settings, max_trees=best.trees_used or best.settings.max_trees))
 
     def test() -> dict[str, float | None]:
-        scores = artifacts.test_scores.replace(booster.score(encoder.with_inputs(splits.test.rows), spec.probability))
-        return ranking_metrics(scores, spec.label, [spec.probability]).select(*METRICS).first().asDict()
+        scored = booster.score(encoder.with_inputs(splits.test.rows), spec.probability)
+        scores = artifacts.test_scores.replace(scored.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+        curve = threshold_curves(scores, spec.label, [spec.probability])
+        artifacts.test_curve.replace(curve.select(*CURVE_COLUMNS))
+        return curve_metrics(curve, [spec.probability]).select(*METRICS).first().asDict()
 
     metrics, _ = in_parallel(rows.sparkSession, test, lambda: booster.save(artifacts.trees_path))
     card = {
         "input_schema": dict(rows.select(*spec.features.names).dtypes),
-        "settings": dataclasses.asdict(settings),
+        "trials": [dataclasses.asdict(trial) for trial in tried],
+        "best_trial": best.number,
+        "settings": dataclasses.asdict(best.settings),
         "trees_used": booster.trees_used,
         "constant": booster.constant,
         "class_balance": {name: dataclasses.asdict(split.counts) for name, split in splits._asdict().items()},
@@ -76,31 +89,35 @@ def train(registry: Registry, rows: DataFrame) -> ModelVersion:
     return version
 
 
-def search(
-    registry: Registry, rows: DataFrame, trials: int = DEFAULT_TRIALS, min_gain: float = SEARCH_MIN_GAIN
-) -> DataFrame:
+def search(registry: Registry, rows: DataFrame, trials: int = DEFAULT_TRIALS) -> DataFrame:
     """Try `trials` settings without touching the test rows; store all results, and the best settings for `train`."""
     spec = registry.spec
     splits = spec.split(rows.select(*spec.columns))
     encoder = Encoder(spec.features, materialize(category_codes(splits.final.rows, spec.features)))
-    drawn = draw_settings(spec.lowest, spec.highest, trials, SEED)
-    with training_set(encoder, spec.label, splits.fit, splits.validation) as tuning:
-        results = _run_trials(spec, tuning, [dataclasses.replace(settings, min_gain=min_gain) for settings in drawn])
-    best = _best(results)
-    records = [
-        {
-            "trial": number,
-            **dataclasses.asdict(trial.settings),
-            "trees_used": trial.trees_used,
-            "score": trial.score,
-            "is_best": trial is best,
-        }
-        for number, trial in enumerate(results, start=1)
-    ]
-    report = local_table(rows.sparkSession, records, _TRIALS_SCHEMA)
-    stored = registry.trials.replace(report.withColumnRenamed("score", spec.metric))
-    registry.save_tuned_settings(best.settings)
-    return stored.orderBy("trial")
+    _search(registry, splits, encoder, trials)
+    return registry.trials.read().orderBy("trial")
+
+
+def recall_steps(version: ModelVersion) -> DataFrame:
+    """The stored curve at each positive held-out row, best first, next to how the version was chosen and scored."""
+    spec, card = version.spec, version.card
+    is_positive, threshold = F.col(spec.label).cast("boolean"), F.col(spec.probability)
+    positives = version.artifacts.test_scores.read().where(is_positive)
+    positives = positives.select(threshold.alias("threshold"), (-threshold).alias("descending"))
+    everything = WindowKey.whole_table(positives.sparkSession, card["class_balance"]["test"]["positives"])
+    ranked = numbered(positives, everything, ["descending"], "positive_rank")
+    return lookup(ranked, version.artifacts.test_curve.read(), ["threshold"]).select(
+        "positive_rank",
+        "threshold",
+        "true_positives",
+        "false_positives",
+        "precision_at",
+        F.lit(version.test_rows).cast("bigint").alias("test_rows"),
+        F.lit(len(card["trials"])).alias("trials"),
+        F.lit(card["best_trial"]).alias("best_trial"),
+        *(F.lit(card["settings"][name]).alias(name) for name in ("max_depth", "learning_rate", "max_trees")),
+        *(F.lit(card["test"][name]).cast("double").alias(name) for name in ("roc_auc", "average_precision")),
+    )
 
 
 def draw_settings(lowest: Settings, highest: Settings, count: int, seed: int) -> list[Settings]:
@@ -124,15 +141,40 @@ def draw_settings(lowest: Settings, highest: Settings, count: int, seed: int) ->
     return [Settings(*values) for values in zip(*per_setting, strict=True)]
 
 
-def _run_trials(spec: ModelSpec, tuning: TrainingSet, candidates: Sequence[Settings]) -> list[Trial]:
-    def run(settings: Settings) -> Trial:
-        booster = tuning.fit(settings)
-        if not (tuning.training.has_both and tuning.validation.has_both):
-            return Trial(settings, booster.trees_used, None)
-        metrics = ranking_metrics(booster.score(tuning.validation_rows, "score"), "label", ["score"])
-        return Trial(settings, booster.trees_used, metrics.first()[spec.metric])
+def _search(registry: Registry, splits: Splits, encoder: Encoder, count: int) -> list[Trial]:
+    spec = registry.spec
+    trials = _run_trials(spec, splits, encoder, draw_settings(spec.lowest, spec.highest, count, SEED))
+    best = _best(trials)
+    records = [
+        {
+            "trial": trial.number,
+            **dataclasses.asdict(trial.settings),
+            "trees_used": trial.trees_used,
+            "score": trial.score,
+            "is_best": trial is best,
+        }
+        for trial in trials
+    ]
+    report = local_table(encoder.codes.sparkSession, records, _TRIALS_SCHEMA)
+    registry.trials.replace(report.withColumnRenamed("score", spec.metric))
+    registry.save_tuned_settings(best.settings)
+    return trials
+
+
+def _run_trials(spec: ModelSpec, splits: Splits, encoder: Encoder, candidates: Sequence[Settings]) -> list[Trial]:
+    """Only the rows to fit and to stop by are cached. Each finished model reads the validation rows from storage."""
+    if not (splits.fit.counts.has_both and splits.validation.counts.has_both):
+        return [Trial(number, settings, 0, None) for number, settings in enumerate(candidates, start=1)]
+    validation = encoder.with_inputs(splits.validation.rows)
+
+    with training_set(encoder, spec.label, splits.fit, splits.stopping) as tuning:
+
+        def run(number: int) -> Trial:
+            booster = tuning.fit(candidates[number - 1])
+            metrics = ranking_metrics(booster.score(validation, "score"), spec.label, ["score"])
+            return Trial(number, candidates[number - 1], booster.trees_used, metrics.first()[spec.metric])
 
-    return concurrently(tuning.rows.sparkSession, run, candidates)
+        return concurrently(validation.sparkSession, run, range(1, len(candidates) + 1))
 
 
 def _best(trials: Sequence[Trial]) -> Trial:

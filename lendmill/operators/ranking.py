@@ -59,6 +59,11 @@ def ranking_metrics(rows: DataFrame, label: str, scores: Sequence[str]) -> DataF
     ROC-AUC counts a tie as half a win. Average precision is the step sum, where MLlib's area under the
     precision-recall curve interpolates and bins.
     """
+    return curve_metrics(threshold_curves(rows, label, scores), scores)
+
+
+def curve_metrics(curves: DataFrame, scores: Sequence[str]) -> DataFrame:
+    """The `ranking_metrics` from the `threshold_curves` of the same `scores`."""
     new_positives, positives, negatives = F.col("new_positives"), F.max("positives"), F.max("negatives")
     # A double, because the number of pairs outgrows a bigint.
     wins = F.sum(F.col("new_negatives") * (F.col("true_positives") - new_positives / 2))
@@ -68,9 +73,9 @@ def ranking_metrics(rows: DataFrame, label: str, scores: Sequence[str]) -> DataF
         "average_precision": F.sum(new_positives * F.col("precision_at")) / positives,
     }
     has_both_classes = (positives > 0) & (negatives > 0)
-    every_score = local_table(rows.sparkSession, [{"score_name": score} for score in scores], "score_name string")
+    every_score = local_table(curves.sparkSession, [{"score_name": score} for score in scores], "score_name string")
     return (
-        union_all([threshold_curves(rows, label, scores), every_score])
+        union_all([curves, every_score])
         .groupBy("score_name")
         .agg(
             or_zero(positives).alias("positives"),

@@ -50,14 +50,14 @@ class TaskState:
 class Workflow:
     """The run for the time `as_of`. Its state lives in the warehouse, so any process can resume it.
 
-    With `evolve`, ingestion takes new columns from the files. With `repair`, it ends by recovering rescued values.
+    With `repair`, ingestion ends by recovering rescued values. With `trials`, each training starts with a search.
     """
 
     warehouse: Warehouse
     landing: str
     as_of: datetime
-    evolve: bool = False
     repair: bool = False
+    trials: int = 0
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Make a new attempt at the unfinished tasks, up to the stage of `stop_after` if given, and `report`.
@@ -100,14 +100,14 @@ class Workflow:
         return {
             "ingest": self._ingest,
             "build": lambda: _total(build_warehouse(warehouse, Staging(Bronze(warehouse)), self.as_of)),
-            "train_fraud_model": lambda: jobs.train(warehouse, FRAUD).test_rows,
-            "train_delinquency_model": lambda: jobs.train(warehouse, DELINQUENCY).test_rows,
+            "train_fraud_model": lambda: jobs.train(warehouse, FRAUD, self.trials).test_rows,
+            "train_delinquency_model": lambda: jobs.train(warehouse, DELINQUENCY, self.trials).test_rows,
             "score_fraud": lambda: jobs.score(warehouse, FRAUD).count(),
             "score_delinquency": lambda: jobs.score(warehouse, DELINQUENCY).count(),
         }
 
     def _ingest(self) -> int:
-        row_count = _total(ingest_all(self.warehouse, self.landing, evolve=self.evolve))
+        row_count = _total(ingest_all(self.warehouse, self.landing))
         if self.repair:
             repair_raw_tables(self.warehouse)
         return row_count

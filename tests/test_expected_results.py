@@ -15,6 +15,7 @@ NOTABLE_WHEN_EMPTY = [
     "fraud_temporal_split",
     "get_portfolio_summary",
     "loan_cohort_split",
+    "model_input_stability",
     "monthly_default_rate",
     "quarantine_transactions",
     "ranking_metrics",

@@ -9,8 +9,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from lendmill.expected import expected_sql
 from lendmill.marts.transactions import transaction_facts
-from lendmill.ml import attribution, queries, scoring, training
+from lendmill.ml import attribution, monitoring, queries, scoring, training
 from lendmill.ml.boosting import Settings
 from lendmill.ml.encoding import INPUTS, Features
 from lendmill.ml.models import DELINQUENCY, FRAUD
@@ -18,10 +19,10 @@ from lendmill.ml.registry import CHAMPION, NoChampionError, Registry
 from lendmill.serving.queries import get_fraud_score, get_loan_risk_score
 from lendmill.sources.entities import DISBURSEMENTS, TRANSACTIONS
 from lendmill.sources.staging import Staging
-from lendmill.sources.warehouse import Warehouse
-from lendmill.streaming.transactions import maintain_fraud_scores
-from tests.comparison import assert_same_rows
-from tests.data import START, awkward_transactions, frame, land, staged
+from lendmill.sources.warehouse import GOLD, SILVER, Warehouse
+from lendmill.streaming.transactions import history_for, maintain_fraud_scores
+from tests.comparison import assert_same_rows, run_sql
+from tests.data import START, awkward_transactions, frame, land, staged, transaction
 
 # A fraud model small enough to train many times and to explain by brute force.
 TOY = dataclasses.replace(
@@ -36,7 +37,7 @@ TOY = dataclasses.replace(
 
 @pytest.fixture(scope="module")
 def toy_rows(spark):
-    """Fraud is a large or unknown amount at night or at a cash machine. There are more terminals than bins."""
+    """Fraud is a large or unknown amount at night or at a cash machine. There are more terminals than usual bins."""
     generator, rows = random.Random(1), []
     for number in range(600):
         amount = generator.choice([None, *(generator.uniform(0, 100) for _ in range(6))])
@@ -66,6 +67,59 @@ def test_the_champions_rank_held_out_rows_well(spark, large_extracts):
         assert tuple(card["input_schema"]) == spec.features.names
 
 
+def test_training_returns_exactly_the_held_out_rows(spark, small_extracts):
+    def expected(query, **parts):
+        return run_sql(query.format(**{name: expected_sql[part] for name, part in parts.items()}), small_extracts)[1]
+
+    later_days = """SELECT transaction_id, transaction_timestamp, amount, is_fraud FROM bank_transactions
+        WHERE is_fraud IS NOT NULL AND transaction_date > (SELECT max(split_date) FROM ({split}))"""
+    scores = queries.train_fraud_model(spark, small_extracts).where("fraud_probability BETWEEN 0 AND 1")
+    assert_same_rows(scores.drop("fraud_probability"), expected(later_days, split="fraud_temporal_split"))
+
+    later_loans = """SELECT loan_account_id, installment_number, will_escalate_next_3m
+        FROM ({months}) JOIN ({cohorts}) USING (loan_account_id) WHERE split = 'test'"""
+    scores = queries.train_delinquency_model(spark, small_extracts).where("escalation_probability BETWEEN 0 AND 1")
+    held_out = expected(later_loans, months="loan_month_features", cohorts="loan_cohort_split")
+    assert_same_rows(scores.drop("escalation_probability"), held_out)
+
+
+def test_validation_ends_the_boosting_of_the_champions(spark, large_extracts):
+    for spec in (FRAUD, DELINQUENCY):
+        card = queries.champion(spark, large_extracts, None, spec).card
+        assert 1 <= card["trees_used"] < card["settings"]["max_trees"] == spec.highest.max_trees
+    balance = queries.champion(spark, large_extracts, None, FRAUD).card["class_balance"]
+    assert balance["stopping"]["negatives"] < balance["validation"]["negatives"]
+
+
+def test_most_held_out_fraud_cases_raise_an_alert(spark, large_extracts):
+    cases = queries.fraud_case_detection(spark, large_extracts).collect()
+    assert 2 * sum(case.alerts > 0 for case in cases) >= len(cases) >= 10
+
+
+def test_money_counts_as_lost_until_a_cases_first_alert(spark):
+    early, alerted, late = (START + timedelta(hours=hour) for hour in range(3))
+    schema = (
+        "fraud_scenario_id string, is_fraud boolean, transaction_timestamp timestamp_ntz, amount double, "
+        "fraud_probability double"
+    )
+    caught = [(early, 10.0, 0.1), (early, 10.0, 0.1), (alerted, 7.0, 0.2), (alerted, None, 0.5), (late, -1.0, 0.9)]
+    others = [("missed", True, late, None, 0.4), ("missed", None, early, 5.0, 1.0), (None, True, early, 5.0, 1.0)]
+    assert_same_rows(
+        monitoring.fraud_cases(frame(spark, schema, [("caught", True, *row) for row in caught] + others)),
+        [("caught", 5, 26.0, early, 0.9, 2, alerted, 20.0), ("missed", 1, 0.0, late, 0.4, 0, None, 0.0)],
+    )
+
+
+def test_the_top_cases_lead_the_published_scores(spark, large_extracts):
+    def first(table, record_id, probability):
+        scores = queries.published(spark, large_extracts, None, table).select(record_id, probability).collect()
+        return min(scores, key=lambda row: (-row[1], row[0]))
+
+    loan = first(scoring.RISK_SCORES, "loan_account_id", DELINQUENCY.probability)
+    suspect = first(scoring.FRAUD_PREDICTIONS, "transaction_id", FRAUD.probability)
+    assert_same_rows(queries.top_risk_cases(spark, large_extracts), [("loan", 1, *loan), ("transaction", 1, *suspect)])
+
+
 def test_recent_transactions_are_scored_on_their_whole_history(spark, large_extracts):
     facts = transaction_facts(Staging.open(spark, large_extracts)[TRANSACTIONS])
     newest = facts.select(F.max("transaction_date")).first()[0]
@@ -103,11 +157,11 @@ def test_importances_find_the_known_causes(spark, large_extracts, job, spec, exp
 
 
 def test_contributions_add_up_to_each_score(spark, large_extracts):
-    probability, features = F.col("probability"), F.count_distinct("feature")
+    probability = F.col("probability")
     per_score = (
         queries.score_attributions(spark, large_extracts)
-        .groupBy("model", "record_id", "record_date", "probability", "base_log_odds")
-        .agg((F.sum("contribution") * features / F.count("*")).alias("explained"))
+        .groupBy("model", "row_key", "probability", "base_log_odds")
+        .agg(F.sum("contribution").alias("explained"))
     )
     error = F.abs(F.col("base_log_odds") + F.col("explained") - F.log(probability / (1 - probability)))
     worst = dict(per_score.groupBy("model").agg(F.max(error)).collect())
@@ -153,6 +207,16 @@ def test_unseen_categories_and_nulls_are_scored_but_wrong_types_are_not(toy_rows
         toy_model.score(toy_rows.withColumn("amount", F.col("amount").cast("string")))
 
 
+@pytest.mark.parametrize("rows", [600, 12])
+def test_categories_of_any_size_are_split_by_their_values(warehouse, toy_rows, rows):
+    stump = Settings(max_depth=1, learning_rate=0.3, max_trees=1)
+    spec = dataclasses.replace(TOY, features=Features((), (), ("terminal",)), candidates=(stump,))
+    every_other_terminal = toy_rows.limit(rows).withColumn("is_fraud", F.substr("terminal", F.lit(2)).cast("int") % 2 == 0)
+    model = training.train(Registry(warehouse, spec), every_other_terminal)
+    learnt = model.score(every_other_terminal).where((F.col(TOY.probability) > 0.5) == F.col("is_fraud"))
+    assert learnt.count() == rows
+
+
 def test_one_class_gives_a_constant_model_and_versions_can_be_rolled_back(warehouse, toy_rows):
     registry = Registry(warehouse, TOY)
     with pytest.raises(NoChampionError):
@@ -176,10 +240,45 @@ def test_a_search_saves_its_best_settings_for_training(warehouse, toy_rows):
     assert registry.tuned_settings().learning_rate == best.learning_rate
 
 
+@pytest.fixture
+def shallow_searches(monkeypatch):
+    """Draws small models, which the jobs handle just like large ones."""
+    draw = training.draw_settings
+    monkeypatch.setattr(training, "draw_settings", lambda _, __, count, seed: draw(TOY.lowest, TOY.highest, count, seed))
+
+
+@pytest.mark.usefixtures("shallow_searches")
+@pytest.mark.parametrize(
+    ("search", "train", "spec"),
+    [
+        (queries.fraud_parameter_search, queries.train_fraud_model, FRAUD),
+        (queries.delinquency_parameter_search, queries.train_delinquency_model, DELINQUENCY),
+    ],
+    ids=["fraud", "delinquency"],
+)
+def test_training_tries_the_settings_that_the_search_job_found(spark, extracts, search, train, spec):
+    best = search(spark, extracts, trials=2).where("is_best").first()
+    train(spark, extracts)
+    tried = queries.champion(spark, extracts, None, spec).card["trials"][-1]
+    assert (tried["settings"]["learning_rate"], tried["score"]) == (best.learning_rate, pytest.approx(best[spec.metric]))
+
+
+@pytest.mark.usefixtures("shallow_searches")
+def test_retraining_uses_the_best_trial_and_stores_its_curve(spark, extracts, warehouse):
+    steps = queries.retrain_champions(spark, extracts, warehouse.root, trials=2).where("model = 'fraud'").collect()
+    steps.sort(key=lambda step: step.positive_rank)
+    best, first = Registry(warehouse, FRAUD).trials.read().where("is_best").first(), steps[0]
+    assert (first.trials, first.best_trial, first.learning_rate) == (2, best.trial, best.learning_rate)
+    assert [step.positive_rank for step in steps] == list(range(1, steps[-1].true_positives + 1))
+    assert [step.threshold for step in steps] == sorted((step.threshold for step in steps), reverse=True)
+    assert first.average_precision == pytest.approx(sum(step.precision_at for step in steps) / len(steps))
+    assert Registry(warehouse, DELINQUENCY).champion().artifacts.test_curve.exists()
+
+
 @pytest.mark.parametrize("job", [queries.fraud_parameter_search, queries.delinquency_parameter_search])
 def test_without_anything_to_learn_the_first_trial_is_the_best(spark, empty_extracts, job):
     outcomes = [(trial.trial, *trial[-3:]) for trial in job(spark, empty_extracts).collect()]
-    assert outcomes == [(number, 0, None, number == 1) for number in (1, 2, 3, 4)]
+    assert outcomes == [(number, 0, None, number == 1) for number in range(1, 51)]
 
 
 @pytest.mark.parametrize("spec", [FRAUD, DELINQUENCY], ids=lambda spec: spec.name)
@@ -198,11 +297,29 @@ def test_top_cases_break_ties_by_id(spark):
     assert_same_rows(scoring.top_cases(scores, no_predictions, 2), [("loan", 1, "a", 0.9), ("loan", 2, "b", 0.9)])
 
 
-def test_streamed_scores_equal_batch_scores(spark, large_extracts, warehouse, landing):
+def test_streamed_scores_equal_batch_scores_however_a_delivery_is_filed(spark, large_extracts, warehouse, landing, monkeypatch):
+    monkeypatch.setattr("lendmill.sources.landing.FILES_PER_BATCH", 1)
     model, records = queries.champion(spark, large_extracts, None, FRAUD), awkward_transactions(300, seed=10)
     for number in range(3):
         in_turn = [row for row in records if min(max((row["created_at"] - START).days // 150, 0), 2) == number]
-        land(landing, TRANSACTIONS, f"part {number}", in_turn)
+        for file in range(3):
+            land(landing, TRANSACTIONS, f"part {number}.{file}", in_turn[file::3])
         streamed = maintain_fraud_scores(warehouse, landing, model)
     in_batch = scoring.with_fraud_alert(model, transaction_facts(staged(spark, TRANSACTIONS, records)))
     assert_same_rows(streamed, in_batch)
+
+
+def test_a_stream_reads_old_months_only_for_a_late_row_after_a_long_silence(spark, large_extracts, warehouse, landing):
+    def purchases(*days):
+        return [transaction(f"T{day}", START + timedelta(day), device_id="phone") for day in days]
+
+    model = queries.champion(spark, large_extracts, None, FRAUD)
+    land(landing, TRANSACTIONS, "history", purchases(0, 40, 80, 400))
+    maintain_fraud_scores(warehouse, landing, model)
+    scored, uses = warehouse.table(GOLD, "live_fraud_predictions"), warehouse.read(SILVER, "live_device_uses")
+    history = history_for(staged(spark, TRANSACTIONS, purchases(410)), scored, uses)
+    assert sum(scored.path in file for file in history.inputFiles()) == 1
+
+    land(landing, TRANSACTIONS, "late", purchases(300))
+    late = maintain_fraud_scores(warehouse, landing, model).where("transaction_id = 'T300'").first()
+    assert (late.time_since_last_txn_mins, late.is_new_device) == (220 * 24 * 60, False)

@@ -15,10 +15,13 @@ from lendmill.plans.queries import warehouse_build
 from lendmill.plans.workflow import TASKS, Workflow
 from lendmill.quality import suites
 from lendmill.quality.expectations import ERROR, ExpectationError, Satisfies
+from lendmill.runtime import session_settings
+from lendmill.serving.analysts import acting_as
+from lendmill.serving.queries import publish_analyst_catalog
 from lendmill.sources.entities import BUREAU_PULLS, CUSTOMER_CHANGES, CUSTOMERS, ENTITIES, TRANSACTIONS, as_ddl
 from lendmill.sources.raw import Extracts
 from lendmill.sources.staging import SOURCE_FEATURES
-from lendmill.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from lendmill.sources.warehouse import BRONZE, CATALOG_PREFIX, GOLD, SILVER, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.data import START, change, land, transaction, write_extracts
 
@@ -68,14 +71,35 @@ def test_lookups_and_explanations_from_the_command_line(finished, capsys):
     loan = finished.warehouse.read(SILVER, "dim_loan_account").where("is_current").first()
     assert command(finished.warehouse, "lookup", "get_loan_risk_factors", loan.loan_account_id) == 0
     assert loan.dpd_category in capsys.readouterr().out
-    assert command(finished.warehouse, "explain", "fraud") == 0
-    assert Registry(finished.warehouse, FRAUD).champion().artifacts.test_curve.exists()
+    artifacts = Registry(finished.warehouse, FRAUD).champion().artifacts
+    assert artifacts.test_curve.exists()
+    assert command(finished.warehouse, "explain", "fraud") == 0 and artifacts.feature_importance.exists()
+
+
+def test_the_catalog_serves_new_sessions_and_shows_strangers_no_identity_number(spark, finished):
+    warehouse, root = finished.warehouse, finished.warehouse.root
+    with session_settings(spark, {CATALOG_PREFIX: "served_"}):
+        assert command(warehouse, "authorise", "o'brien") == 0
+        report = {(row.object_name, row.authorised): row for row in publish_analyst_catalog(spark, root, root).collect()}
+        warehouse.expose(BRONZE, CUSTOMERS.name)
+    assert len(report) == 42 and all(row.row_count == report[name, True].row_count > 0 for (name, _), row in report.items())
+    pans = {row.pan_number for row in warehouse.read(SILVER, "customer_snapshot").collect()}
+    seen, hidden = report["customer_snapshot", True], report["customer_snapshot", False]
+    assert (seen.distinct_pans, seen.masked_rows, hidden.masked_rows) == (len(pans), 0, hidden.row_count)
+    assert report["get_fraud_score", False].row_count == report["fraud_predictions", False].row_count
+
+    session = spark.newSession()
+    views = [view for layer in (BRONZE, SILVER, GOLD) for view in session.sql(f"SHOW VIEWS IN served_{layer}").collect()]
+    with acting_as(session, "stranger"):
+        shown = str([session.table(f"{view.namespace}.{view.viewName}").collect() for view in views])
+    assert "XXXXXX" in shown and not any(pan in shown for pan in pans)
 
 
 def test_a_model_is_tuned_retrained_and_rolled_back_from_the_command_line(finished):
     warehouse, registry = finished.warehouse, Registry(finished.warehouse, DELINQUENCY)
     assert command(warehouse, "search", "delinquency", "--trials", "1") == 0
-    assert command(warehouse, "train", "delinquency") == 0
+    assert command(warehouse, "train", "delinquency", "--trials", "2") == 0
+    assert registry.trials.read().count() == 2
     assert registry.tuned_settings() and registry.champion().number == 2
     assert command(warehouse, "promote", "delinquency", "1") == command(warehouse, "score", "delinquency") == 0
     assert registry.champion().number == 1
@@ -97,9 +121,9 @@ def test_a_failed_build_skips_training_and_exits_with_failure(warehouse, landing
     assert not warehouse.tables(SILVER) and not warehouse.tables(GOLD)
 
 
-def test_a_run_can_pick_up_new_columns_and_repair_values(warehouse, landing):
+def test_a_run_picks_up_new_columns_and_can_repair_values(warehouse, landing):
     land(landing, BUREAU_PULLS, "pulls", [("B1", " 700", 3)], "bureau_pull_id string, cibil_score string, pages int")
-    options = ("--evolve", "--repair", "--stop-after", "ingest")
+    options = ("--repair", "--stop-after", "ingest")
     assert command(warehouse, "run", "--landing", landing, "--as-of", "2026-01-01", *options) == 0
     assert_same_rows(warehouse.read(BRONZE, BUREAU_PULLS.name).select("cibil_score", "pages"), [(700, 3)])
     assert command(warehouse, "repair") == 0
@@ -109,7 +133,7 @@ def test_features_that_a_source_sends_are_ingested_and_compared(warehouse, landi
     sent = {"velocity_1hr": 1, "velocity_24hr": 9, "amount_vs_30d_avg_ratio": 1.0}
     schema = as_ddl(TRANSACTIONS.types | SOURCE_FEATURES)
     land(landing, TRANSACTIONS, "monday", [transaction("T1", START, **sent)], schema)
-    assert command(warehouse, "ingest", "--landing", landing, "--evolve", "--entities", TRANSACTIONS.name) == 0
+    assert command(warehouse, "ingest", "--landing", landing, "--entities", TRANSACTIONS.name) == 0
     assert command(warehouse, "drift") == 0
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|velocity_1hr|1|0|" in shown and "|velocity_24hr|1|1|" in shown

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions.columns import or_zero
+from lendmill.llm.samples import bounded_sample
 from lendmill.operators.joins import lookup
 
 SAMPLE_ROWS = 2_000
@@ -56,8 +57,9 @@ def near_pairs(
     and the load of every key is counted on all. Estimates decide only the cost, never the result.
     """
     values = fingerprints.select("fingerprint")
-    sample = values.orderBy(F.xxhash64("fingerprint")).limit(sample_rows).toArrow()["fingerprint"].to_numpy()
-    layout = fit_layout(sample, values.count(), max_distance, probe_cost)
+    total = values.count()
+    sample = bounded_sample(values, total, sample_rows, "fingerprint").toArrow()["fingerprint"].to_numpy()
+    layout = fit_layout(sample, total, max_distance, probe_cost)
 
     def keys(masks: list[int]) -> DataFrame:
         masked = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))

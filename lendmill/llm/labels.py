@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.columns import is_true
 from lendmill.llm.columns import once, text_or_empty, windows, words_of
+from lendmill.llm.samples import bounded_sample
 from lendmill.runtime import materialize
 
 _SHINGLE_WORDS = 5
@@ -30,8 +31,8 @@ def training_examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> Data
     Documents with the same label and the same smallest shingle hash yield one example. That covers all exact
     and most near copies, which would otherwise pass for independent evidence.
     """
-    present = settled(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    present = materialize(settled(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
+    drawn = bounded_sample(present, present.count(), max_rows, "doc_id")
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     family = once(words_of(F.col("text")), lambda words: F.array_min(windows(words, _SHINGLE_WORDS, F.xxhash64)))
     firsts = examples.groupBy("label", family.alias("family")).agg(F.min(F.struct("doc_id", "text")).alias("first"))

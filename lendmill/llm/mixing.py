@@ -123,6 +123,7 @@ def _plan(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
 def _quotas(lengths: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     sizes = lengths.groupBy("source").agg(F.sum("words").alias("source_size"))
     sources = _by_source(sizes, weights.select("source", "weight").where("weight > 0"))
+    # The unpartitioned windows see one row per source.
     everything = Window.partitionBy()
     size, weight = F.col("source_size"), or_zero(F.col("weight").cast("double"))
     limit = size * recipe.max_copies
@@ -130,7 +131,8 @@ def _quotas(lengths: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
     return (
         sources.withColumn("level", _fill_level(F.sum(size).over(everything) * recipe.volume, limit, weight))
         .withColumn("target", F.least(or_zero(F.max("level").over(everything)) * weight, limit))
-        .select("source", size, "target", certain.alias("certain"), (F.col("target") - certain * size).alias("remainder"))
+        .select("source", size, "target", certain.alias("certain"))
+        .withColumn("remainder", F.col("target") - F.col("certain") * size)
     )
 
 

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendmill.runtime import in_parallel, materialize
+from lendmill.llm.samples import bounded_sample
+from lendmill.runtime import materialize
 
 _NO_SCORE = np.iinfo(np.int64).min
 # Bounds are computed in floating point. They are widened by this share, so that rounding never hides a result.
@@ -88,11 +89,8 @@ def build_index(vectors: DataFrame, shape: Shape = Shape()) -> Index:
     might not fit 64 bits. Vectors shorter than the longest are read as padded with zeros.
     """
     usable = _usable(vectors)
-    (total, dimensions), sample = in_parallel(
-        vectors.sparkSession,
-        usable.agg(F.count("*"), F.max(F.size("vector"))).first,
-        usable.orderBy(F.xxhash64("vec_id", "vector")).limit(shape.sample_rows).toArrow,
-    )
+    total, dimensions = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+    sample = bounded_sample(usable, total, shape.sample_rows, "vec_id", "vector").toArrow()
     wanted = min(shape.max_pivots, math.ceil(total / shape.rows_per_pivot))
     pivots = _centres(_matrix(sample["vector"].combine_chunks(), dimensions or 1), wanted)
     blocks = _in_blocks(usable, pivots, shape.block_rows)
@@ -226,8 +224,8 @@ def _in_blocks(vectors: DataFrame, pivots: np.ndarray, block_rows: int) -> DataF
             yield pa.RecordBatch.from_pylist([ring | summary])
 
     key = ("pivot", "distance", "vec_id")
-    keyed = materialize(vectors.mapInArrow(add_keys, "vec_id bigint, vector array<bigint>, pivot bigint, distance double"))
-    blocks = keyed.repartitionByRange(*key).sortWithinPartitions(*key)
+    keyed = vectors.mapInArrow(add_keys, "vec_id bigint, vector array<bigint>, pivot bigint, distance double")
+    blocks = materialize(keyed).repartitionByRange(*key).sortWithinPartitions(*key)
     schema = "pivot bigint, inner double, outer double, size bigint, longest double, content binary"
     return materialize(blocks.mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id()))
 

@@ -29,6 +29,8 @@ _CLASSES = 2
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+Bag = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -142,7 +144,7 @@ def hashed_features(texts: pa.Array, buckets: int) -> Features:
     return Features(token_text, token_word, bucket_of(pair_hashes), *map(np.concatenate, (gram_words, gram_buckets)))
 
 
-def bag_of(text: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def bag_of(text: str, buckets: int) -> Bag:
     """The distinct buckets of one text, and the share of its features that falls into each."""
     features = hashed_features(pa.array([text]), buckets)
     used, slots = np.unique(np.concatenate([features.gram_bucket, features.token_pair_bucket]), return_inverse=True)
@@ -153,7 +155,8 @@ def bag_of(text: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 def _averages(texts: pa.Array, values: np.ndarray) -> np.ndarray:
     """For each text, the mean of the `values` by bucket over all its features; 0 without any."""
     features = hashed_features(texts, len(values))
-    word_sums, word_sizes = np.bincount(features.gram_word, values[features.gram_bucket]), np.bincount(features.gram_word)
+    word_sums = np.bincount(features.gram_word, values[features.gram_bucket])
+    word_sizes = np.bincount(features.gram_word)
     token_sums = word_sums[features.token_word] + values[features.token_pair_bucket]
     sizes = np.bincount(features.token_text, word_sizes[features.token_word] + 1, len(texts))
     return np.bincount(features.token_text, token_sums, len(texts)) / np.maximum(sizes, 1)
@@ -177,9 +180,7 @@ def _averaged_pass(examples: DataFrame, shards: int, model: Model, training: Tra
     return model.with_values(np.mean([np.frombuffer(row.model, np.float32) for row in trained.collect()], axis=0))
 
 
-def _descend(
-    model: Model, bags: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, order: np.ndarray, rates: np.ndarray
-) -> None:
+def _descend(model: Model, bags: Sequence[Bag], labels: np.ndarray, order: np.ndarray, rates: np.ndarray) -> None:
     """Lower the cross-entropy by one step per entry of `order`, changing `model` in place."""
     vectors, weights, biases = model
     for example, rate in zip(order, rates):

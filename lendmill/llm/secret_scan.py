@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.columns import is_true, or_zero, record
 from lendmill.llm import trigrams
-from lendmill.llm.columns import once, running, text_or_empty
+from lendmill.llm.columns import once, running
 from lendmill.operators.joins import lookup
 from lendmill.runtime import materialize
 
@@ -75,9 +75,10 @@ def redact_secrets(
 
     All rows and columns stay, and a text without secrets, a null one included, stays as it is.
     """
-    cleaned = once(F.col("spans"), lambda spans: F.when(F.size(spans) > 0, _redacted(F.col("text"), spans, marker)))
+    text = F.col("row.text").cast("string")
+    cleaned = once(F.col("spans"), lambda spans: F.when(F.size(spans) > 0, _redacted(text, spans, marker)))
     rows = _scanned(docs, rules, index)
-    return rows.select(F.col("row").withField("text", F.coalesce(cleaned, "row.text")).alias("row")).select("row.*")
+    return rows.select(F.col("row").withField("text", F.coalesce(cleaned, text)).alias("row")).select("row.*")
 
 
 def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
@@ -87,12 +88,13 @@ def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) ->
         index = trigrams.build_index(docs, trigrams.vocabulary_of(indexed.values()))
     # Stored, the candidates have a known size. While they are few, the texts are not shuffled to meet them.
     candidates = materialize(trigrams.candidates(index, indexed))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_or_empty().alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    text = F.col("row.text").cast("string")
 
     def verified(rule: Rule, order: int) -> Column:
         is_candidate = is_true(F.array_contains("satisfied", rule.pattern)) if rule.pattern in indexed else F.lit(True)
-        matches = is_candidate & F.col("text").rlike(rule.pattern)
-        return F.when(matches, _spans(F.col("text"), rule, order)).otherwise(F.array())
+        matches = is_candidate & text.rlike(rule.pattern)
+        return F.when(matches, _spans(text, rule, order)).otherwise(F.array())
 
     ordered = F.sort_array(F.concat(*(verified(rule, order) for order, rule in enumerate(rules))))
     spans = F.transform(ordered, lambda span: record(kind=span.kind, start=span.start, end=span.end))

@@ -138,7 +138,7 @@ def read_pages(spark: SparkSession, folder: str, content: Column | None = None)
     records = read_records(read_index(spark, folder), folder)
     records = materialize(records.withColumn("content", content).drop("payload"))
     responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
-    originals = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), "content")
+    originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", "content")
     revisited = originals.join(revisits.select("original_id").distinct(), "original_id").dropDuplicates(["original_id"])
     resolved = lookup(revisits.drop("content"), revisited, ["original_id"])
     pages = responses.unionByName(resolved, allowMissingColumns=True)

@@ -28,8 +28,9 @@ def held_out_outcomes(scores, source, column, folds, remainder, threshold):
 
 
 def test_examples_are_bounded_settled_and_free_of_copies(spark):
-    texts = [(1, prose(1, 300)), (2, prose(1, 300)), (3, prose(1, 300) + " end"), (4, None), (5, "a"), (6, "b"), (7, "c")]
-    known = labels(spark, [(1, 1), (1, 1), (2, 1), (3, 1), (4, 0), (5, 0), (5, 1), (6, None), (7, 2), (8, 1), (None, 1)])
+    texts = list(enumerate([prose(1, 300), prose(1, 300), prose(1, 300) + " end", None, "a", "b", "c"], start=1))
+    unusable = [(5, 0), (5, 1), (6, None), (7, 2), (8, 1), (None, 1)]
+    known = labels(spark, [(1, 1), (1, 1), (2, 1), (3, 1), (4, 0), *unusable])
     docs = documents(spark, texts + texts + [(None, "d")])
     assert_same_rows(training_examples(docs, known, 100), [(1, 1, prose(1, 300)), (4, 0, "")])
     assert training_examples(docs, known, 1).count() == 1
@@ -47,7 +48,8 @@ def test_quality_scores_are_the_softmax_of_the_averaged_vectors(spark):
         return odds[1] / odds.sum()
 
     scores = quality_classifier.score(documents(spark, rows + ODD_DOCUMENTS), model).collect()
-    assert sorted(row.score for row in scores) == pytest.approx(sorted(softmax(t) for _, t in rows + ODD_DOCUMENTS), abs=1e-4)
+    expected = sorted(softmax(text) for _, text in rows + ODD_DOCUMENTS)
+    assert sorted(row.score for row in scores) == pytest.approx(expected, abs=1e-4)
     assert all(round(score) == doc_id % 2 for doc_id, score in scores if doc_id in range(100, 140))
 
 

@@ -1,6 +1,7 @@
 """The pipeline stage by stage on planted cases, and every job on empty tables."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -22,7 +23,8 @@ LEAK = (3000, f"{prose(3000, 30)} password = 'not-a-real-one' end")
 
 def test_every_stage_takes_effect(spark, tmp_path):
     texts = [*CLEAN, *RUDE, *COPIES, LEAK, *ODD_DOCUMENTS]
-    rows = [(id, text, None, ["a", "b", None][at % 3], text and len(text) or None) for at, (id, text) in enumerate(texts)]
+    sources = cycle(["a", "b", None])
+    rows = [(doc_id, text, None, next(sources), len(text) if text else None) for doc_id, text in texts]
     known = [(doc_id, 1, int(doc_id >= 1000)) for doc_id, _ in CLEAN[:120] + RUDE[:45]]
     source = write_tables(tmp_path, documents=rows, labels=known)
 
@@ -55,6 +57,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
         queries.quality_scores,
         queries.top_inner_products,
         queries.archived_pages,
+        queries.source_mix,
+        queries.simhash_groups,
+        queries.toxicity_scores,
         corpus_pipeline.run,
     ],
 )

@@ -58,7 +58,8 @@ def test_cutoffs_are_loosened_where_good_texts_look_bad_and_withheld_without_evi
     draw = random.Random(1)
     # Good texts have no symbols, but for the stratum "code", in which they have as many as bad texts do.
     good = [(number, with_symbols(number, 0), "plain") for number in range(600)]
-    good += [(number, with_symbols(number, draw.randrange(400) * (number % 6 == 0)), "code") for number in range(600, 900)]
+    for number in range(600, 900):
+        good.append((number, with_symbols(number, 0 if number % 6 else draw.randrange(400)), "code"))
     bad = [(number, with_symbols(number, draw.randrange(20, 200)), "plain") for number in range(1000, 4000)]
     rare = [(5000, with_symbols(0, 0), None), (5001, with_symbols(1, 150), None)]
     measured = materialize(measure(documents(spark, good + bad + rare)))

@@ -68,7 +68,8 @@ def test_bundles_are_ordinary_zstandard_files_of_warc_records(spark, archive):
 def test_frames_are_read_independently_and_damage_is_noticed():
     stream = pa.BufferOutputStream()
     writer = BundleWriter(stream, frame_bytes=10)
-    assert [writer.add(record) for record in (b"first", b"next", b"a long record", b"last")] == [(0, 0), (0, 5), (1, 0), (2, 0)]
+    places = [writer.add(record) for record in (b"first", b"next", b"a long record", b"last")]
+    assert places == [(0, 0), (0, 5), (1, 0), (2, 0)]
     writer.finish()
     # Deliberately corrupted inside the first frame.
     damaged = stream.getvalue().to_pybytes().replace(b"first", b"worst")
@@ -82,5 +83,6 @@ def test_frames_are_read_independently_and_damage_is_noticed():
 
 @pytest.mark.usefixtures("split_skewed_joins")
 def test_the_job_equals_its_sql(spark, tmp_path, rows_by_sql):
-    source = write_tables(tmp_path, pages=PAGES + [(number, "http://hot.example/", SHARED) for number in range(100, 400)])
+    copies = [(number, "http://hot.example/", SHARED) for number in range(100, 400)]
+    source = write_tables(tmp_path, pages=PAGES + copies)
     assert_same_rows(queries.archived_pages(spark, source), rows_by_sql("archived_pages", source))

@@ -74,7 +74,8 @@ class TrainingSet:
     bins: int
     copies: int
 
-    def fit(self, settings: Settings) -> Booster:
+    def fit(self, settings: Settings, trees: int | None = None) -> Booster:
+        """Boost until the validation rows stop gaining, or else to exactly so many `trees`."""
         if not self.training.has_both:
             return Booster(None, float(self.training.positives > 0))
         classifier = GBTClassifier(
@@ -83,7 +84,7 @@ class TrainingSet:
             predictionCol="",
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
-            maxIter=settings.max_trees,
+            maxIter=trees or settings.max_trees,
             minInstancesPerNode=settings.min_leaf_rows * self.copies,
             subsamplingRate=settings.subsample,
             featureSubsetStrategy=str(float(settings.feature_share)),
@@ -92,7 +93,7 @@ class TrainingSet:
             seed=SEED,
         )
         classifier.setProbabilityCol("_classes").setRawPredictionCol("")
-        if self.validation.has_both:
+        if self.validation.has_both and not trees:
             return Booster(classifier.setValidationIndicatorCol("is_validation").fit(self.rows))
         return Booster(classifier.fit(self.rows.where("NOT is_validation")))
 

@@ -38,14 +38,14 @@ def population_stability(baseline: DataFrame, current: DataFrame, features: Feat
     numbers = F.count_if((F.col("side") == "baseline") & F.isnotnull("number")).alias("numbers")
     values = materialize(cells.groupBy("feature", "number", "label").agg(*counts, numbers))
     # One row per feature.
-    totals = F.broadcast(values.groupBy("feature").agg(*(F.sum(name).alias(f"all_{name}") for name in (*sides, "numbers"))))
+    totals = values.groupBy("feature").agg(*(F.sum(name).alias(f"all_{name}") for name in (*sides, "numbers")))
 
     # A value lies above as many deciles as there are whole tenths of the baseline below it.
     ranked = running(values, WindowKey.measure(["feature"], values), ["number", "label"], {"numbers": F.sum})
     below = QUANTILE_BINS * (F.col("numbers") - F.col("baseline"))
     tenths = F.least(F.call_function("div", below, F.greatest("all_numbers", F.lit(1))), F.lit(QUANTILE_BINS - 1))
     bins = (
-        ranked.join(totals, "feature")
+        ranked.join(F.broadcast(totals), "feature")
         .groupBy("feature", "all_baseline", "all_current", "label", F.when(F.isnotnull("number"), tenths).alias("bin"))
         .agg(*(F.sum(side).alias(side) for side in sides))
     )

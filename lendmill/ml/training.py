@@ -23,6 +23,8 @@ from lendmill.operators.windows import numbered
 from lendmill.runtime import concurrently, in_parallel, local_table, materialize
 
 DEFAULT_TRIALS = 50
+# MLlib stops at the first tree without gain. Early on that is often chance, so such a stop has to beat this many trees.
+PATIENCE = 30
 
 _TRIALS_SCHEMA = (
     "trial int, max_depth int, learning_rate double, max_trees int, min_leaf_rows int, subsample double, "
@@ -62,7 +64,7 @@ def train(registry: Registry, rows: DataFrame, trials: int = 0) -> ModelVersion:
     best = _best(tried)
     # Where validation could not tell the number of trees, boosting ends once the fitted rows themselves stop gaining.
     with training_set(encoder, spec.label, splits.final, None if best.trees_used else splits.final) as final:
-        booster = final.fit(dataclasses.replace(best.settings, max_trees=best.trees_used or best.settings.max_trees))
+        booster = final.fit(best.settings, best.trees_used)
 
     def test() -> dict[str, float | None]:
         scored = booster.score(encoder.with_inputs(splits.test.rows), spec.probability)
@@ -169,11 +171,15 @@ def _run_trials(spec: ModelSpec, splits: Splits, encoder: Encoder, candidates: S
 
     with training_set(encoder, spec.label, splits.fit, splits.stopping) as tuning:
 
-        def run(number: int) -> Trial:
-            booster = tuning.fit(candidates[number - 1])
+        def attempt(number: int, trees: int | None = None) -> Trial:
+            booster = tuning.fit(candidates[number - 1], trees)
             metrics = ranking_metrics(booster.score(validation, "score"), spec.label, ["score"])
             return Trial(number, candidates[number - 1], booster.trees_used, metrics.first()[spec.metric])
 
+        def run(number: int) -> Trial:
+            stopped, patient = attempt(number), min(PATIENCE, candidates[number - 1].max_trees)
+            return stopped if stopped.trees_used >= patient else _best([stopped, attempt(number, patient)])
+
         return concurrently(validation.sparkSession, run, range(1, len(candidates) + 1))
 
 

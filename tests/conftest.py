@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from lendmill.ml import training
+from lendmill.ml.boosting import Settings
 from lendmill.operators.skew import HOT_KEY_ROWS
 from lendmill.runtime import build_session, session_settings
 from lendmill.sources.warehouse import Warehouse
@@ -39,7 +41,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -98,6 +100,13 @@ def split_skewed_joins(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shallow_searches(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Has parameter searches draw small models, which the jobs handle just like large ones."""
+    draw, bounds = training.draw_settings, (Settings(1, 0.1, max_trees=2), Settings(3, 0.5, max_trees=3))
+    monkeypatch.setattr(training, "draw_settings", lambda _, __, count, seed: draw(*bounds, count, seed))
+
+
 @pytest.fixture(params=["whole keys", "split hot keys"])
 def either_route(request: pytest.FixtureRequest) -> None:
     if request.param == "split hot keys":

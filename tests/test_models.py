@@ -211,7 +211,8 @@ def test_unseen_categories_and_nulls_are_scored_but_wrong_types_are_not(toy_rows
 def test_categories_of_any_size_are_split_by_their_values(warehouse, toy_rows, rows):
     stump = Settings(max_depth=1, learning_rate=0.3, max_trees=1)
     spec = dataclasses.replace(TOY, features=Features((), (), ("terminal",)), candidates=(stump,))
-    every_other_terminal = toy_rows.limit(rows).withColumn("is_fraud", F.substr("terminal", F.lit(2)).cast("int") % 2 == 0)
+    is_even = F.substr("terminal", F.lit(2)).cast("int") % 2 == 0
+    every_other_terminal = toy_rows.limit(rows).withColumn("is_fraud", is_even)
     model = training.train(Registry(warehouse, spec), every_other_terminal)
     learnt = model.score(every_other_terminal).where((F.col(TOY.probability) > 0.5) == F.col("is_fraud"))
     assert learnt.count() == rows
@@ -240,11 +241,10 @@ def test_a_search_saves_its_best_settings_for_training(warehouse, toy_rows):
     assert registry.tuned_settings().learning_rate == best.learning_rate
 
 
-@pytest.fixture
-def shallow_searches(monkeypatch):
-    """Draws small models, which the jobs handle just like large ones."""
-    draw = training.draw_settings
-    monkeypatch.setattr(training, "draw_settings", lambda _, __, count, seed: draw(TOY.lowest, TOY.highest, count, seed))
+def test_a_very_early_stop_has_to_beat_a_longer_model(warehouse, toy_rows):
+    hasty = Settings(max_depth=1, learning_rate=0.5, max_trees=8, min_gain=0.9)
+    model = training.train(Registry(warehouse, dataclasses.replace(TOY, candidates=(hasty,))), toy_rows)
+    assert model.card["trees_used"] == 8
 
 
 @pytest.mark.usefixtures("shallow_searches")
@@ -260,7 +260,8 @@ def test_training_tries_the_settings_that_the_search_job_found(spark, extracts,
     best = search(spark, extracts, trials=2).where("is_best").first()
     train(spark, extracts)
     tried = queries.champion(spark, extracts, None, spec).card["trials"][-1]
-    assert (tried["settings"]["learning_rate"], tried["score"]) == (best.learning_rate, pytest.approx(best[spec.metric]))
+    assert tried["settings"]["learning_rate"] == best.learning_rate
+    assert tried["score"] == pytest.approx(best[spec.metric])
 
 
 @pytest.mark.usefixtures("shallow_searches")
@@ -297,7 +298,9 @@ def test_top_cases_break_ties_by_id(spark):
     assert_same_rows(scoring.top_cases(scores, no_predictions, 2), [("loan", 1, "a", 0.9), ("loan", 2, "b", 0.9)])
 
 
-def test_streamed_scores_equal_batch_scores_however_a_delivery_is_filed(spark, large_extracts, warehouse, landing, monkeypatch):
+def test_streamed_scores_equal_batch_scores_however_a_delivery_is_filed(
+    spark, large_extracts, warehouse, landing, monkeypatch
+):
     monkeypatch.setattr("lendmill.sources.landing.FILES_PER_BATCH", 1)
     model, records = queries.champion(spark, large_extracts, None, FRAUD), awkward_transactions(300, seed=10)
     for number in range(3):

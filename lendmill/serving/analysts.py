@@ -45,15 +45,15 @@ def audit(warehouse: Warehouse, source: str, reader: str) -> list[dict[str, Any]
     many different tax numbers the reader sees, and how many rows have both numbers masked.
     """
     session = warehouse.spark.newSession()
+    session.sql(f"USE {warehouse.catalog_schema(GOLD)}")
     staging = Staging.open(session, source)
     results = {name: session.table(warehouse.catalog_name(layer, name)) for layer, name in PUBLISHED_TABLES}
     for name, function in lookups.FUNCTIONS.items():
-        stored = function.in_catalog_of(warehouse)
         if function in _ARGUMENTS:
             entity, column = _ARGUMENTS[function]
-            results[name] = stored.call_for_each(staging[entity], column)
+            results[name] = function.call_for_each(staging[entity], column)
         else:
-            results[name] = stored.call(session)
+            results[name] = function.call(session)
     with acting_as(session, reader):
         return [row.asDict() for row in union_all(_summary(name, rows) for name, rows in results.items()).collect()]
 

@@ -6,7 +6,6 @@ with `LATERAL` on a column of ids, they become one equi-join and not a lookup pe
 
 from __future__ import annotations
 
-import dataclasses
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +31,12 @@ class TableFunction:
             table.createOrReplaceTempView(view)
         tables[0].sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name} {self.definition}")
 
-    def in_catalog_of(self, warehouse: Warehouse) -> TableFunction:
-        """The same function as it is named in the gold schema of the catalog, reading the views of that schema."""
+    def store(self, warehouse: Warehouse) -> None:
+        """Create the function in the gold schema of the warehouse's catalog, over the views of that schema."""
         definition = self.definition
         for view in self.reads:
             definition = definition.replace(f"FROM {view}", f"FROM {warehouse.catalog_name(GOLD, view)}")
-        return dataclasses.replace(self, name=warehouse.catalog_name(GOLD, self.name), definition=definition)
+        warehouse.spark.sql(f"CREATE OR REPLACE FUNCTION {warehouse.catalog_name(GOLD, self.name)} {definition}")
 
     def call(self, spark: SparkSession, *arguments: str | None) -> DataFrame:
         markers = ", ".join("?" * len(arguments))
@@ -120,7 +119,8 @@ FUNCTIONS = {
 def keep_in_catalog(warehouse: Warehouse, *functions: TableFunction) -> None:
     """Store `functions` in the catalog if the warehouse is mirrored there. The tables they read must be exposed.
 
-    They outlive the session, and follow the catalog's views to whatever is published later.
+    They outlive the session, and follow the catalog's views to whatever is published later. Spark takes no
+    schema in the call of a table function, so callers first say `USE gold`.
     """
     if warehouse.catalog_schema(GOLD) is None:
         return
@@ -134,8 +134,7 @@ def keep_in_catalog(warehouse: Warehouse, *functions: TableFunction) -> None:
                     ON loans.customer_id = customers.customer_id AND customers.valid_to IS NULL
                 WHERE loans.is_current"""
             )
-        stored = function.in_catalog_of(warehouse)
-        warehouse.spark.sql(f"CREATE OR REPLACE FUNCTION {stored.name} {stored.definition}")
+        function.store(warehouse)
 
 
 def register_over_warehouse(warehouse: Warehouse, *functions: TableFunction) -> None:

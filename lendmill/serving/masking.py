@@ -39,7 +39,7 @@ def keep_in_catalog(spark: SparkSession, schema: str, readers: Sequence[str]) ->
 
 
 def masked_query(query: str, columns: Sequence[str], schema: str) -> str:
-    """A SQL `query` behind the masks of a catalog schema. Rescued values may be such numbers, so they are hidden too."""
+    """A SQL `query` behind the masks of a catalog schema. Rescued values may be such numbers and are hidden too."""
 
     def shown(column: str) -> str:
         if column in MASKS:

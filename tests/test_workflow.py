@@ -80,21 +80,24 @@ def test_the_catalog_serves_new_sessions_and_shows_strangers_no_identity_number(
     warehouse, root = finished.warehouse, finished.warehouse.root
     with session_settings(spark, {CATALOG_PREFIX: "served_"}):
         assert command(warehouse, "authorise", "o'brien") == 0
-        report = {(row.object_name, row.authorised): row for row in publish_analyst_catalog(spark, root, root).collect()}
+        audited = publish_analyst_catalog(spark, root, root).collect()
         warehouse.expose(BRONZE, CUSTOMERS.name)
-    assert len(report) == 42 and all(row.row_count == report[name, True].row_count > 0 for (name, _), row in report.items())
+    report = {(row.object_name, row.authorised): row for row in audited}
+    assert len(report) == 42 and all(row.row_count == report[row.object_name, True].row_count > 0 for row in audited)
     pans = {row.pan_number for row in warehouse.read(SILVER, "customer_snapshot").collect()}
     seen, hidden = report["customer_snapshot", True], report["customer_snapshot", False]
     assert (seen.distinct_pans, seen.masked_rows, hidden.masked_rows) == (len(pans), 0, hidden.row_count)
     assert report["get_fraud_score", False].row_count == report["fraud_predictions", False].row_count
 
     session = spark.newSession()
-    views = [view for layer in (BRONZE, SILVER, GOLD) for view in session.sql(f"SHOW VIEWS IN served_{layer}").collect()]
+    listings = (session.sql(f"SHOW VIEWS IN served_{layer}") for layer in (BRONZE, SILVER, GOLD))
+    views = [view for listing in listings for view in listing.collect()]
     with acting_as(session, "stranger"):
         shown = str([session.table(f"{view.namespace}.{view.viewName}").collect() for view in views])
     assert "XXXXXX" in shown and not any(pan in shown for pan in pans)
 
 
+@pytest.mark.usefixtures("shallow_searches")
 def test_a_model_is_tuned_retrained_and_rolled_back_from_the_command_line(finished):
     warehouse, registry = finished.warehouse, Registry(finished.warehouse, DELINQUENCY)
     assert command(warehouse, "search", "delinquency", "--trials", "1") == 0

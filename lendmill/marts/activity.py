@@ -39,8 +39,15 @@ def monthly_activity(transactions: DataFrame) -> DataFrame:
     An estimate depends only on the set of ids, not on their order, repeats or partitions.
     """
     rows = transactions.withColumn("month_start", month_start("transaction_date"))
-    estimates = (F.approx_count_distinct(column, _COUNT_ERROR).alias(name) for name, column in _DISTINCT.items())
-    months = rows.groupBy("month_start").agg(F.count("*").alias("row_count"), *estimates)
+    # A sketch is over a thousand columns to Spark, so the kinds of id share one aggregate to keep the plan small.
+    ids = rows.select("month_start", *(F.col(column).alias(name) for name, column in _DISTINCT.items()))
+    kinds = (
+        ids.unpivot("month_start", list(_DISTINCT), "kind", "id")
+        .groupBy("month_start", "kind")
+        .agg(F.count("*").alias("row_count"), F.approx_count_distinct("id", _COUNT_ERROR).alias("estimate"))
+    )
+    estimates = (F.max(F.when(F.col("kind") == name, F.col("estimate"))).alias(name) for name in _DISTINCT)
+    months = kinds.groupBy("month_start", "row_count").agg(*estimates)
     first_months = rows.groupBy("customer_id").agg(F.min("month_start").alias("month_start"))
     newcomers = first_months.groupBy("month_start").agg(F.count("customer_id").alias("newcomers"))
     # The unpartitioned window sees one row per month.

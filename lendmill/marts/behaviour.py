@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -52,8 +53,9 @@ NIGHT_HOURS = (23, 0, 1, 2, 3, 4)
 _CUSTOMER = ["customer_id"]
 _TIME = "transaction_timestamp"
 _TIE_ORDER = ("transaction_id", "amount", "created_at")
-# A revision reads and recomputes a customer's history in whole periods, so many to the longest look-back.
-_PERIODS_BACK = 3
+# A revision reads and recomputes a customer's history in whole periods.
+_PERIOD = timedelta(days=30)
+_PERIODS_BACK = math.ceil(LONGEST_LOOK_BACK / _PERIOD)
 
 
 def with_behaviour(transactions: DataFrame, history_of: Sequence[str] = ("customer_id",)) -> DataFrame:
@@ -90,9 +92,10 @@ def _amount_ratio_terms() -> dict[str, Column]:
     rows, itself = F.col("_baseline_rows"), F.signum("amount")
     # Running totals of doubles do not cancel exactly, so the rests count only while a frame holds one.
     rests = F.when(F.col("_baseline_rests") > 0, F.col("_baseline_rest"))
+    total = in_millionths("_baseline_rupees", "_baseline_millionths", rests)
     return {
         "_scaled_amount": F.when(rows > 0, in_millionths(*split_amount("amount")) * rows).otherwise(itself),
-        "_baseline": F.when(rows > 0, in_millionths("_baseline_rupees", "_baseline_millionths", rests)).otherwise(itself),
+        "_baseline": F.when(rows > 0, total).otherwise(itself),
     }
 
 
@@ -147,16 +150,15 @@ def revised_behaviour(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     An arrival can change the rows of the next 90 days, the next row, and its device's former first use. Only the
     periods that hold those are recomputed, from the periods just before them and the device uses of all others.
     """
-    period_length = F.lit(LONGEST_LOOK_BACK / _PERIODS_BACK // timedelta(microseconds=1))
-    period = F.call_function("div", micros(_TIME) - F.pmod(micros(_TIME), period_length), period_length).alias("_period")
+    period = F.floor(F.unix_date(F.to_date(_TIME)) / _PERIOD.days).alias("_period")
     customer_period = [*_CUSTOMER, "_period"]
     new_uses = materialize(device_uses(arrivals, period))
     concerned = lookup(known, new_uses.select(*_CUSTOMER).distinct(), _CUSTOMER, "semi")
     old_uses = materialize(device_uses(concerned, period))
     periods = materialize(_periods_to_read(old_uses, new_uses))
 
-    earliest = moment(horizon_of(new_uses)) - F.lit(LONGEST_LOOK_BACK / _PERIODS_BACK)
-    stored = known.where(F.col(_TIME) >= earliest).select(*arrivals.columns, period, F.struct(*FEATURES).alias("_stored"))
+    recent = known.where(F.col(_TIME) >= moment(horizon_of(new_uses)) - F.lit(_PERIOD))
+    stored = recent.select(*arrivals.columns, period, F.struct(*FEATURES).alias("_stored"))
     context = [lookup(stored, periods, customer_period, "inner"), lookup(old_uses, periods, customer_period, "anti")]
     rows = materialize(union_all([arrivals.withColumn("_is_open", F.lit(True)), *context]).drop("_period"))
     recomputed = materialize(with_behaviour(rows).where("_is_open"))

@@ -149,7 +149,7 @@ def _windows(
 
 
 def _stand_ins_for_sums(split: Segmented, key: WindowKey, sums: Mapping[str, TrailingSum]) -> list[DataFrame]:
-    """For each segment, the values of other segments' rows that some of its frames hold. Each value is in its sum's column.
+    """For each segment, the values of other segments' rows, named like their sums, that some of its frames hold.
 
     A row's exact time matters only to the few segments in which it reaches an age at which it enters or
     leaves a frame. Those borrow the row. Every other segment gets just the totals of such rows.

@@ -131,7 +131,7 @@ class Table:
 
     def create_if_missing(self, schema: StructType) -> None:
         if not self.exists():
-            self._commit(_Commit(), schema)
+            self._commit(_Commit(), schema, folders=[])
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write `rows` without publishing them, for instance to test them first."""
@@ -202,7 +202,7 @@ class Table:
     def _layout(self, head: _Commit) -> Layout | None:
         return Layout(**head.layout) if head.layout else self._wanted_layout
 
-    def _commit(self, head: _Commit, schema: StructType, batch: Batch | None = None, folders: Sequence[str] = ()) -> None:
+    def _commit(self, head: _Commit, schema: StructType, batch: Batch | None = None, *, folders: Sequence[str]) -> None:
         batches = {**head.batches, batch.writer: (batch.number, batch.stream_id)} if batch else head.batches
         layout = self._layout(head)
         commit = _Commit(head.number + 1, schema.jsonValue(), layout and dataclasses.asdict(layout), folders, batches)

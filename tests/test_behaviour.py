@@ -6,7 +6,13 @@ from datetime import timedelta
 import pytest
 
 from lendmill.marts.behaviour import FEATURES, revised_behaviour
-from lendmill.marts.transactions import FACT_INPUTS, fact_table, latest_facts, refresh_transaction_facts, transaction_facts
+from lendmill.marts.transactions import (
+    FACT_INPUTS,
+    fact_table,
+    latest_facts,
+    refresh_transaction_facts,
+    transaction_facts,
+)
 from lendmill.sources.entities import TRANSACTIONS
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -42,8 +48,9 @@ def test_frames_include_both_bounds(spark):
 @pytest.mark.usefixtures("either_route")
 def test_amounts_of_any_size_have_a_ratio_and_leave_no_trace(spark):
     amounts = {"tiny": [1e-7, 3e-7, 1e-6], "huge": [1e19, 5e18, 5e18, 5e18, 0.1, 7e18]}
+    plain = {"device_id": None, "merchant_category": None}
     records = [
-        transaction(f"T{day}", START + timedelta(days=day), amount, customer_id=name, device_id=None, merchant_category=None)
+        transaction(f"T{day}", START + timedelta(days=day), amount, customer_id=name, **plain)
         for name, first in amounts.items()
         for day, amount in [*enumerate(first), *((day, day / 10) for day in range(40, 90))]
     ]
@@ -99,10 +106,11 @@ def test_one_very_late_row_among_timely_ones(spark, warehouse):
 
 def test_a_late_row_revises_only_the_rows_and_months_that_it_changes(spark, warehouse):
     def purchase(name, day, device, customer="C1"):
-        return transaction(name, START + timedelta(day), device_id=device, merchant_category="FUEL", customer_id=customer)
+        columns = {"device_id": device, "merchant_category": "FUEL", "customer_id": customer}
+        return transaction(name, START + timedelta(day), **columns)
 
-    stored = [purchase(f"day {day}", day, "phone") for day in range(200, 700, 20)] + [purchase("first use", 505, "tablet")]
-    stored += [purchase("unrelated", 1, "tablet", "C2")]
+    stored = [purchase(f"day {day}", day, "phone") for day in range(200, 700, 20)]
+    stored += [purchase("first use", 505, "tablet"), purchase("unrelated", 1, "tablet", "C2")]
     late = [purchase("late", 0, "tablet")]
     table, delivery = fact_table(warehouse), staged(spark, TRANSACTIONS, late)
     refresh_transaction_facts(table, staged(spark, TRANSACTIONS, stored), "stored")

@@ -69,7 +69,8 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, source):
 
 def test_repeats_in_other_partitions_leave_the_distinct_counts_as_they_are(spark):
     ids = (F.col("id").cast("string").alias(name) for name in ("customer_id", "device_id", "merchant_id"))
-    once = spark.range(0, 30_000, numPartitions=8).select(*ids, F.to_date(F.lit("2025-01-05")).alias("transaction_date"))
+    day = F.to_date(F.lit("2025-01-05")).alias("transaction_date")
+    once = spark.range(0, 30_000, numPartitions=8).select(*ids, day)
     (estimates,) = monthly_activity(once).drop("row_count").collect()
     assert monthly_activity(once.union(once.coalesce(1))).drop("row_count").collect() == [estimates]
     assert estimates[1:] == pytest.approx([30_000] * 4, rel=0.05)

@@ -93,7 +93,8 @@ def test_totals_are_exact(spark):
 
 
 def test_no_amount_is_too_large_or_small_for_a_total(spark):
-    amounts = frame(spark, "kind string, amount double", [("huge", 2e18), ("huge", 1e6), ("tiny", 1e-9), ("none", None)])
+    rows = [("huge", 2e18), ("huge", 1e6), ("tiny", 1e-9), ("none", None)]
+    amounts = frame(spark, "kind string, amount double", rows)
     totals = dict(amounts.groupBy("kind").agg(total("amount")).collect())
     assert totals == {"huge": 2e18 + 1e6, "tiny": 1e-9, "none": None}
 

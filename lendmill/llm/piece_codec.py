@@ -8,8 +8,10 @@ the states on the document's best path, and each chunk then traces its own part
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +22,13 @@ from pyspark.sql import functions as F
 
 from lendmill.llm.batches import integer_lists, portions
 from lendmill.llm.columns import text_or_empty
-from lendmill.llm.pieces import Memo, PieceModel, PrefixTrie, backtrace, read_model
+from lendmill.llm.piece_trie import TRIE_BYTES, Segmenter
+from lendmill.llm.pieces import PieceModel, code_points, read_model
 
 CHUNK_CHARS = 32_768
 
 _DOCUMENT = "document struct<doc_id: bigint, text_sha256: string> not null"
+_ENCODED = "doc_id bigint, n_tokens bigint, token_ids array<int>, round_trip boolean"
 
 # Where a piece starts and ends in a chunk's text. The two ends of a document are pieces of no length.
 Edge = tuple[int, int]
@@ -39,37 +43,40 @@ class Chunk(NamedTuple):
 
 
 def encode(docs: DataFrame, model_file: str | None = None, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """For each row of `docs`: `doc_id`, `text_sha256` and the `token_ids` of its whole text, without start or end marks.
+    """For each row of `docs`: `doc_id`, `n_tokens`, `token_ids`, and `round_trip`: whether they decode to the text.
 
-    Texts of up to `chunk_chars` characters are a single chunk and are encoded where they are read. The ids do
-    not depend on `chunk_chars`, except that a unigram model may break a tie across a cut the other way. Null
-    and empty texts have no ids, repeated rows and null ids keep their rows, and other columns are ignored.
+    Texts of up to `chunk_chars` characters are a single chunk and are encoded where they are read. The ids cover
+    the whole text, without start or end marks, and do not depend on `chunk_chars`, except that a unigram model
+    may break a tie across a cut the other way. Null and empty texts have no ids, repeated rows and null ids keep
+    their rows, and other columns are ignored.
     """
     serialized = read_model(model_file)
-    if chunk_chars < PieceModel(serialized).longest:
+    if chunk_chars < (model := PieceModel(serialized)).longest:
         raise ValueError("A chunk must be at least as long as the longest piece.")
+    decoder = Decoder(model)
+
+    def checked(documents: pa.Array, ids: pa.Array) -> pa.RecordBatch:
+        digests = pa.array((sha256(text).hexdigest() for text in decoder.spell(ids)), pa.string())
+        n_tokens, round_trip = ids.value_lengths().cast(pa.int64()), pc.equal(digests, documents.field("text_sha256"))
+        doc_ids = documents.field("doc_id")
+        return pa.record_batch({"doc_id": doc_ids, "n_tokens": n_tokens, "token_ids": ids, "round_trip": round_trip})
+
+    def check_giants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (checked(*rows.columns) for rows in portions(batches))
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(serialized)
-        for rows in portions(batches):
-            ids = [encoder.ids(encoder.model.normalise(text)) for text in rows["text"].to_pylist()]
-            yield pa.record_batch({"document": rows["document"], "token_ids": integer_lists(ids)})
+        model = PieceModel(serialized)
+        segmenter = Segmenter(model)
+        for rows in portions(batches, TRIE_BYTES):
+            ids = segmenter.packed_ids(list(map(model.normalise, rows["text"].to_pylist())))
+            yield checked(rows["document"], integer_lists(ids))
 
     text = text_or_empty()
     document = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.sha2(text, 256).alias("text_sha256"))
     texts = docs.select(document.alias("document"), text.alias("text"))
     is_giant = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
-    ordinary = texts.where(~is_giant).mapInArrow(encode_whole, f"{_DOCUMENT}, token_ids array<int>")
     giants = _encode_in_chunks(_chunks(texts.where(is_giant), serialized, chunk_chars), serialized)
-    return ordinary.unionByName(giants).select("document.*", "token_ids")
-
-
-def encode_checked(docs: DataFrame, model_file: str | None = None, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """`doc_id`, `n_tokens` and `token_ids` as of `encode`, and `round_trip`: whether they decode to the same text."""
-    round_trip = F.sha2(decoded(F.col("token_ids"), model_file), 256) == F.col("text_sha256")
-    n_tokens = F.size("token_ids").cast("bigint")
-    encoded = encode(docs, model_file, chunk_chars)
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", round_trip.alias("round_trip"))
+    return texts.where(~is_giant).mapInArrow(encode_whole, _ENCODED).union(giants.mapInArrow(check_giants, _ENCODED))
 
 
 def decoded(token_ids: Column, model_file: str | None = None) -> Column:
@@ -78,35 +85,43 @@ def decoded(token_ids: Column, model_file: str | None = None) -> Column:
     Control ids, and ids that are null or outside the model, spell nothing; bytes that are not UTF-8 become U+FFFD.
     Decoding undoes `encode` up to the model's normalisation, and up to U+2581, which SentencePiece reads as a space.
     """
-    model = PieceModel(read_model(model_file))
-    spellings, added = pa.array(model.spellings()), b" " * model.adds_space
-
-    def spell(lists: pa.Array) -> list[bytes | None]:
-        ids = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings))), ids, None)
-        offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
-        parts = pa.ListArray.from_arrays(offsets, spellings.take(known).fill_null(b""), mask=lists.is_null())
-        return pc.binary_join(parts, b"").to_pylist()
+    decoder = Decoder(PieceModel(read_model(model_file)))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        spelled = (data for portion in portions([lists]) for data in spell(portion))
-        texts = (None if data is None else data.removeprefix(added).decode(errors="replace") for data in spelled)
+        texts = (None if text is None else text.decode(errors="replace") for text in decoder.spell(lists))
         return pa.array(texts, pa.string(), size=len(lists))
 
     return decode(token_ids)
 
 
+class Decoder:
+    """The bytes that a model's ids stand for."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._spellings = pa.array(model.spellings())
+        self._added = b" " * model.adds_space
+
+    def spell(self, lists: pa.Array) -> Iterator[bytes | None]:
+        """The text of each list of ids in UTF-8, without the space that the model puts before it."""
+        for portion in portions([lists]):
+            ids = portion.flatten()
+            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._spellings))), ids, None)
+            offsets = np.cumsum([0, *portion.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+            spelled = self._spellings.take(known).fill_null(b"")
+            parts = pa.ListArray.from_arrays(offsets, spelled, mask=portion.is_null())
+            yield from (text and text.removeprefix(self._added) for text in pc.binary_join(parts, b"").to_pylist())
+
+
 class ChunkEncoder:
-    """What one task needs to encode texts and chunks. Whole pre-tokens are looked up; only cut ones need a lattice."""
+    """What a task does with chunks. Only the pre-tokens at their cuts depend on the states there."""
 
     def __init__(self, serialized: bytes) -> None:
-        self.model = model = PieceModel(serialized)
-        trie = PrefixTrie(model)
-        self._ids = Memo(lambda pre_token: model.packed_ids(backtrace(trie.insert(pre_token))))
+        self.model = PieceModel(serialized)
 
-    def ids(self, normalised: str) -> bytes:
-        return b"".join(map(self._ids.__getitem__, self.model.pre_tokens(normalised)))
+    @cached_property
+    def _segmenter(self) -> Segmenter:
+        return Segmenter(self.model)
 
     def transfer_matrix(self, chunk: Chunk) -> np.ndarray:
         """The best score from each state at the start to each state at the stop, up to a common constant."""
@@ -115,17 +130,22 @@ class ChunkEncoder:
             return self._scores(chunk.text, entries, exits)
         # All paths agree on the inner part, so its score is that constant.
         first, last = inner
-        head, tail = self._scores(chunk.text, entries, [(first, first)]), self._scores(chunk.text, [(last, last)], exits)
-        return max_plus(head, tail)
-
-    def trace(self, chunk: Chunk, entry_state: int, exit_state: int) -> bytes:
-        """The ids of the pieces after the one of the entry state, up to and including that of the exit state."""
-        entries, exits = self._boundary_states(chunk)
-        if (inner := self._inner_part(chunk)) is None:
-            return self._path(chunk.text, entries[entry_state], exits[exit_state])
-        first, last = inner
-        head = self._path(chunk.text, entries[entry_state], (first, first))
-        return head + self.ids(chunk.text[first:last]) + self._path(chunk.text, (last, last), exits[exit_state])
+        head = self._scores(chunk.text, entries, [(first, first)])
+        return max_plus(head, self._scores(chunk.text, [(last, last)], exits))
+
+    def trace(self, chunks: Sequence[Chunk], states: Sequence[tuple[int, int]]) -> list[bytes]:
+        """For each chunk, the ids of the pieces after that of its entry state, up to that of its exit state."""
+        parts = []
+        for chunk, (entry_state, exit_state) in zip(chunks, states, strict=True):
+            text, (entries, exits) = chunk.text, self._boundary_states(chunk)
+            if (inner := self._inner_part(chunk)) is None:
+                parts.append((self._path(text, entries[entry_state], exits[exit_state]), "", b""))
+            else:
+                first, last = inner
+                head = self._path(text, entries[entry_state], (first, first))
+                parts.append((head, text[first:last], self._path(text, (last, last), exits[exit_state])))
+        heads, inner_texts, tails = zip(*parts)
+        return list(map(b"".join, zip(heads, self._segmenter.packed_ids(inner_texts), tails)))
 
     def _boundary_states(self, chunk: Chunk) -> tuple[list[Edge], list[Edge]]:
         text, longest = chunk.text, self.model.longest
@@ -140,23 +160,24 @@ class ChunkEncoder:
 
     def _inner_part(self, chunk: Chunk) -> tuple[int, int] | None:
         """The first and last border of pre-tokens between the cuts; None if one pre-token fills the chunk."""
-        borders = np.cumsum([0, *map(len, self.model.pre_tokens(chunk.text))])
+        borders = np.flatnonzero(self.model.borders(code_points(chunk.text)))
         inside = borders[(borders >= (chunk.start or 0)) & (borders < (chunk.stop or len(chunk.text) + 1))]
         return (int(inside[0]), int(inside[-1])) if len(inside) else None
 
     def _scores(self, text: str, entries: Sequence[Edge], exits: Sequence[Edge]) -> np.ndarray:
         scores = np.full((len(entries), len(exits)), -np.inf)
+        reach = exits[-1][0]
         for row, (before, origin) in enumerate(entries):
-            states = self.model.forward(text[origin : exits[-1][0]], text[before:origin])
+            last_states = deque(self.model.forward(text[origin:reach], text[before:origin]), self.model.longest)
             for column, (start, end) in enumerate(exits):
                 if start >= origin:
-                    state = states[start - origin]
-                    scores[row, column] = (self.model.extended(state, text[start:end]) if end > start else state)[0]
+                    state = last_states[start - reach - 1]
+                    scores[row, column] = self.model.extended(state, text[start:end]) if end > start else state[0]
         return scores
 
     def _path(self, text: str, entry: Edge, last: Edge) -> bytes:
-        states = self.model.forward(text[entry[1] : last[0]], text[slice(*entry)])
-        return self.model.packed_ids([*backtrace(states), text[slice(*last)]])
+        pieces = self.model.best_pieces(text[entry[1] : last[0]], text[slice(*entry)])
+        return self.model.packed_ids([*pieces, text[slice(*last)]])
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -221,9 +242,9 @@ def _encode_in_chunks(chunks: DataFrame, serialized: bytes) -> DataFrame:
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(serialized)
-        for rows in portions(batches):
-            work = zip(rows["chunk"].to_pylist(), rows["states"].to_pylist())
-            ids = integer_lists([encoder.trace(Chunk(**chunk), *states) for chunk, states in work])
+        for rows in portions(batches, TRIE_BYTES):
+            of_rows = [Chunk(**chunk) for chunk in rows["chunk"].to_pylist()]
+            ids = integer_lists(encoder.trace(of_rows, rows["states"].to_pylist()))
             yield rows.select(["document", "position", "copies"]).append_column("token_ids", ids)
 
     def in_order(column: str) -> Column:

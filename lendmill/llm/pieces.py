@@ -1,4 +1,4 @@
-"""The forward recurrence of a SentencePiece model, and a trie that shares it between pre-tokens.
+"""A SentencePiece model and its forward recurrence.
 
 The best segmentation of a prefix is the best segmentation of a shorter prefix plus one piece. For a unigram
 model that is Viterbi's recurrence as it stands. A BPE model adds one condition: a piece may follow another
@@ -10,27 +10,24 @@ from __future__ import annotations
 
 import math
 import os
-import re
+import sys
 from array import array
 from collections import deque
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from pathlib import Path
 from typing import Any
 
+import numpy as np
 import sentencepiece
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\u2581"
 
-# What is known of a prefix: the score of its best segmentation, the last piece of that, and its number of tokens.
-State = tuple[float, str, int]
-START: State = (0.0, "", 0)
-UNREACHABLE: State = (-math.inf, "", 0)
+# What is known of a prefix: the score of its best segmentation, and the last piece of that.
+State = tuple[float, str]
 
 _UNKNOWN_PENALTY = 10.0
-_MEMO_ENTRIES = 250_000
-_TRIE_NODES = 500_000
-_TRIE_DEPTH = 64
+_MEMO_ENTRIES = 500_000
 
 
 def read_model(model_file: str | None = None) -> bytes:
@@ -41,7 +38,7 @@ def read_model(model_file: str | None = None) -> bytes:
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when full, and does not keep long arguments."""
+    """The results of a function by argument. It starts afresh when full."""
 
     def __init__(self, function: Callable[[Any], Any]) -> None:
         super().__init__()
@@ -50,9 +47,7 @@ class Memo(dict):
     def __missing__(self, key: Hashable) -> Any:
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        value = self._function(key)
-        if len(key) <= _TRIE_DEPTH:
-            self[key] = value
+        value = self[key] = self._function(key)
         return value
 
 
@@ -69,129 +64,92 @@ class PieceModel:
         self._byte_ids = source.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
         reserved = (source.IsControl, source.IsUnknown, source.IsByte, source.IsUnused)
         ordinary = [number for number in range(len(source)) if not any(test(number) for test in reserved)]
-        self._ids = {source.IdToPiece(number): number for number in ordinary}
-        if source.unk_id() in self._byte_ids or any(SPACE in piece.lstrip(SPACE) for piece in self._ids):
+        self.ids = {source.IdToPiece(number): number for number in ordinary}
+        if source.unk_id() in self._byte_ids or any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("The model must have byte fallback, and no piece may span two words.")
 
         self.size = len(source)
-        self.longest = max(map(len, self._ids))
-        self._scores = {piece: source.GetScore(number) for piece, number in self._ids.items()}
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._endings = {piece[start:] for piece in self._ids for start in range(1, len(piece))}
-        self._stays_apart = None if _is_unigram(source) else Memo(self._merges_into)
-        joining = re.escape("".join(sorted({c for piece in self._ids if len(piece) > 1 for c in piece} - {SPACE})))
-        self._pre_token = re.compile(f"{SPACE}+[{joining}]*|[{joining}]+|.", re.DOTALL)
-
-    def pre_tokens(self, normalised: str) -> list[str]:
-        """The text cut wherever no piece can reach across: before spaces, and around characters that join none."""
-        return self._pre_token.findall(normalised)
+        self.longest = max(map(len, self.ids))
+        self.scores = {piece: source.GetScore(number) for piece, number in self.ids.items()}
+        self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
+        self._endings = {piece[start:] for piece in self.ids for start in range(1, len(piece))}
+        self.is_unigram = _is_unigram(source)
+        self._stays_apart = Memo(lambda pair: self.merges_into(*pair))
+        self._stands_alone = np.ones(sys.maxunicode + 1, bool)
+        self._stands_alone[code_points("".join(piece for piece in self.ids if len(piece) > 1))] = False
+
+    def borders(self, points: np.ndarray) -> np.ndarray:
+        """For each offset in normalised text, its end included, whether a pre-token begins or ends there.
+
+        No piece reaches across these places: before a run of spaces, and around characters that join no others.
+        """
+        alone, is_space = self._stands_alone[points], points == ord(SPACE)
+        is_border = np.ones(len(points) + 1, bool)
+        is_border[1:-1] = alone[:-1] | alone[1:] | (is_space[1:] & ~is_space[:-1])
+        return is_border
 
     def is_piece(self, text: str) -> bool:
         """Any single character is a piece; those outside the vocabulary are spelled in bytes."""
-        return len(text) == 1 or text in self._ids
-
-    def extended(self, state: State, piece: str) -> State:
-        """The state after one more piece."""
-        score, last, count = state
-        if self._stays_apart is not None and not self._stays_apart[last, piece]:
-            return UNREACHABLE
-        if piece in self._scores:
-            return score + self._scores[piece], piece, count + 1
-        return score + self._unknown_score, piece, count + len(piece.encode())
-
-    def advance(self, text: str, end: int, states: Sequence[State]) -> State:
-        """The state of `text[:end]`, from the `states` of the prefixes just before it. Ties go to the longer piece."""
-        best = UNREACHABLE
-        for length in range(1, len(states) + 1):
-            piece = text[end - length : end]
-            if length == 1 or piece in self._ids:
-                state = self.extended(states[-length], piece)
-                if state[0] >= best[0]:
-                    best = state
-            if piece not in self._endings:
-                break
-        return best
-
-    def forward(self, text: str, before: str = "") -> list[State]:
-        """The states of all prefixes of `text`, the empty one first, when it follows the piece `before`."""
-        states = [(0.0, before, 0)]
+        return len(text) == 1 or text in self.ids
+
+    def extended(self, state: State, piece: str) -> float:
+        """The score after one more piece; minus infinity if the piece may not follow."""
+        score, last = state
+        if self.is_unigram or self._stays_apart[last, piece]:
+            return score + self.scores.get(piece, self.unknown_score)
+        return -math.inf
+
+    def forward(self, text: str, before: str = "") -> Iterator[State]:
+        """The state of each prefix of `text`, the empty one first, after the piece `before`. Long pieces win ties."""
+        recent = deque([(0.0, before)], maxlen=self.longest)
+        yield recent[0]
         for end in range(1, len(text) + 1):
-            states.append(self.advance(text, end, states))
-        return states
+            best = (-math.inf, "")
+            for length, state in enumerate(recent, start=1):
+                piece = text[end - length : end]
+                if self.is_piece(piece) and (score := self.extended(state, piece)) >= best[0]:
+                    best = (score, piece)
+                if piece not in self._endings:
+                    break
+            recent.appendleft(best)
+            yield best
+
+    def best_pieces(self, text: str, before: str = "") -> list[str]:
+        """The best segmentation of `text` after the piece `before`, traced back from its end."""
+        last_lengths = array("H", (len(piece) for _, piece in self.forward(text, before)))
+        pieces, end = [], len(text)
+        while end:
+            pieces.append(text[end - last_lengths[end] : end])
+            end -= last_lengths[end]
+        return pieces[::-1]
 
     def packed_ids(self, pieces: Iterable[str]) -> bytes:
         """The token ids of the pieces, as 32-bit integers."""
         ids = array("i")
         for piece in pieces:
-            ids.extend([self._ids[piece]] if piece in self._ids else [self._byte_ids[byte] for byte in piece.encode()])
+            ids.extend([self.ids[piece]] if piece in self.ids else [self._byte_ids[byte] for byte in piece.encode()])
         return ids.tobytes()
 
     def spellings(self) -> list[bytes]:
         """The UTF-8 bytes that each id stands for; none for control ids."""
-        spelled = {number: piece.replace(SPACE, " ").encode() for piece, number in self._ids.items()}
+        spelled = {number: piece.replace(SPACE, " ").encode() for piece, number in self.ids.items()}
         spelled |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
         return [spelled.get(number, b"") for number in range(self.size)]
 
-    def _merges_into(self, pair: tuple[str, str]) -> bool:
+    def merges_into(self, first: str, second: str) -> bool:
         """Whether BPE, run on the letters of two pieces, arrives at these pieces. The first may be empty."""
-        symbols = list("".join(pair))
+        symbols = list(first + second)
         while len(symbols) > 1:
-            scores = [self._scores.get(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
+            scores = [self.scores.get(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
             if (best := max(scores)) == -math.inf:
                 break
             at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [piece for piece in pair if piece]
-
+        return symbols == ([first, second] if first else [second])
 
-class PrefixTrie:
-    """The pre-tokens that a task has met. Each node holds the state of its prefix, computed once for all below it.
-
-    Memory is bounded: a full trie starts afresh, and very long pre-tokens pass it by. Neither changes a result.
-    """
 
-    def __init__(self, model: PieceModel, max_nodes: int = _TRIE_NODES) -> None:
-        self._model = model
-        self._max_nodes = max_nodes
-        self._children: dict[int, int] = {}
-        self._states = [START]
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def insert(self, pre_token: str) -> list[State]:
-        """The states along the path of a pre-token, from the root to its terminal node."""
-        if len(pre_token) > _TRIE_DEPTH:
-            return self._model.forward(pre_token)
-        if len(self._children) >= self._max_nodes:
-            self._children, self._states = {}, [START]
-        children, states = self._children, self._states
-        node, path = 0, [START]
-        for end, character in enumerate(pre_token, start=1):
-            # An edge is its parent's number followed by the 21 bits of a code point.
-            node = children.setdefault(node << 21 | ord(character), len(states))
-            if node == len(states):
-                states.append(self._model.advance(pre_token, end, path))
-            path.append(states[node])
-        return path
-
-    def count(self, pre_token: str) -> int:
-        """The number of tokens, as stored in the terminal node."""
-        if len(pre_token) <= _TRIE_DEPTH:
-            return self.insert(pre_token)[-1][2]
-        recent = deque([START], maxlen=self._model.longest)
-        for end in range(1, len(pre_token) + 1):
-            recent.append(self._model.advance(pre_token, end, recent))
-        return recent[-1][2]
-
-
-def backtrace(states: Sequence[State]) -> list[str]:
-    """The pieces of the best segmentation, from the states of all prefixes."""
-    pieces, end = [], len(states) - 1
-    while end:
-        pieces.append(states[end][1])
-        end -= len(pieces[-1])
-    return pieces[::-1]
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
 
 
 def _is_unigram(source: sentencepiece.SentencePieceProcessor) -> bool:

@@ -114,7 +114,7 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
     """Each document's SentencePiece token ids, and whether decoding them gives its text back."""
-    return piece_codec.encode_checked(read_table(spark, source, "documents"), model_file)
+    return piece_codec.encode(read_table(spark, source, "documents"), model_file)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendmill.llm.batches import portions
 from lendmill.llm.columns import text_or_empty
-from lendmill.llm.pieces import Memo, PieceModel, PrefixTrie, read_model
+from lendmill.llm.piece_trie import TRIE_BYTES, Segmenter
+from lendmill.llm.pieces import PieceModel, read_model
 
 
 def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """For each row of `docs`: `doc_id`, `n_pre_tokens`, and `n_tokens` under a SentencePiece model.
 
-    Each task puts the distinct pre-tokens of its documents in a trie, computes the forward score of every
-    shared prefix once, and keeps the count of each terminal node. A document then costs one lookup per
-    pre-token. A trie for the whole corpus would share a little more, at the price of shuffling every word;
-    this way nothing is shuffled, so hot words and groups of copies do no harm.
+    A task puts the distinct pre-tokens of each batch of documents in a trie, computes the forward score of every
+    shared prefix once, and stores the count at each terminal node. A document then costs one lookup per
+    pre-token. A trie for the whole corpus would share more, at the price of shuffling every word; this way
+    nothing is shuffled, so hot words and groups of copies do no harm.
 
     Start and end marks are not counted. Null and empty texts have 0 tokens, texts of any length are counted
     whole, repeated rows and null ids keep their rows, and other columns are ignored.
@@ -27,14 +29,11 @@ def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(serialized)
-        terminal_counts = Memo(PrefixTrie(model).count)
-        for rows in portions(batches):
-            n_pre_tokens, n_tokens = [], []
-            for text in rows["text"].to_pylist():
-                pre_tokens = model.pre_tokens(model.normalise(text))
-                n_pre_tokens.append(len(pre_tokens))
-                n_tokens.append(sum(map(terminal_counts.__getitem__, pre_tokens)))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "n_pre_tokens": n_pre_tokens, "n_tokens": n_tokens})
+        segmenter = Segmenter(model)
+        for rows in portions(batches, TRIE_BYTES):
+            segmented = segmenter.segment(list(map(model.normalise, rows["text"].to_pylist())))
+            counts = {"n_pre_tokens": np.diff(segmented.starts), "n_tokens": segmented.token_counts()}
+            yield pa.record_batch({"doc_id": rows["doc_id"], **counts})
 
     texts = docs.select(docs["doc_id"].cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(count, "doc_id bigint, n_pre_tokens bigint, n_tokens bigint")

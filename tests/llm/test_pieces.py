@@ -1,7 +1,6 @@
 """Token counts, encoding and decoding against the SentencePiece library."""
 
 import random
-from hashlib import sha256
 from itertools import product
 
 import numpy as np
@@ -9,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lendmill.llm.piece_codec import ChunkEncoder, best_states, cut, decoded, encode, encode_checked, max_plus
-from lendmill.llm.pieces import PieceModel, PrefixTrie, read_model
+from lendmill.llm.piece_codec import ChunkEncoder, best_states, cut, decoded, encode, max_plus
+from lendmill.llm.piece_trie import Segmenter
+from lendmill.llm.pieces import PieceModel, read_model
 from lendmill.llm.token_counts import count_tokens
 from tests.comparison import assert_same_rows, final_plan, plan
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, read_rows
@@ -34,7 +34,7 @@ def test_chunks_combine_to_the_ids_of_the_library(model_file, chunk_chars):
     for text in AWKWARD:
         chunks = cut(encoder.model.normalise(text), chunk_chars, encoder.model.longest)
         states = best_states([encoder.transfer_matrix(chunk) for chunk in chunks])
-        packed = b"".join(encoder.trace(chunk, *ends) for chunk, ends in zip(chunks, states))
+        packed = b"".join(encoder.trace(chunks, states))
         assert np.frombuffer(packed, np.int32).tolist() == expected.encode(text), text
 
 
@@ -51,27 +51,26 @@ def test_the_scan_finds_the_best_of_all_paths():
     assert total(best_states(matrices)) == max(total(zip(path, path[1:])) for path in product(*map(range, sizes)))
 
 
-def test_the_trie_computes_each_prefix_once_and_may_start_afresh(model_file):
-    model = PieceModel(read_model(model_file))
-    roomy, cramped = PrefixTrie(model), PrefixTrie(model, max_nodes=3)
-    words = ["kalomi", "kalo", "kaloter", "kalomi", "un" * 50]
-    expected = [len(library(model_file).encode(word)) for word in words]
-    for trie in (roomy, cramped):
-        assert [trie.count(model.normalise(word)) for word in words] == expected
-    assert len(roomy) == len("_kalomi") + len("ter")
+def test_the_trie_has_one_node_for_each_shared_prefix(model_file):
+    model, texts = PieceModel(read_model(model_file)), ["kalomi kalo", "", "kaloter", "kalomi"]
+    segmented = Segmenter(model).segment(list(map(model.normalise, texts)))
+    assert segmented.token_counts().tolist() == list(map(len, library(model_file).encode(texts)))
+    assert len(segmented.trie.terminals) == 3 and len(segmented.trie.piece) == 1 + len("_kalomi") + len("ter")
 
 
 def test_counts_and_ids_of_both_kinds_of_model(spark, model_file):
     docs, expected = documents(spark, enumerate(AWKWARD)), library(model_file).encode(AWKWARD)
     assert_same_rows(count_tokens(docs, model_file).select("doc_id", "n_tokens"), enumerate(map(len, expected)))
-    assert_same_rows(encode(docs, model_file, chunk_chars=64).select("doc_id", "token_ids"), enumerate(expected))
+    encoded = encode(docs, model_file, chunk_chars=64).drop("n_tokens")
+    assert_same_rows(encoded, [(at, ids, "\u2581" not in AWKWARD[at]) for at, ids in enumerate(expected)])
 
 
 def test_odd_rows_and_real_documents_round_trip(spark, small_extracts):
-    rows = ODD_DOCUMENTS + [ODD_DOCUMENTS[6], (None, "word " * 9000)] + read_rows(small_extracts, "documents", "doc_id", "text")
+    rows = ODD_DOCUMENTS + [ODD_DOCUMENTS[6], (None, "word " * 9000)]
+    rows += read_rows(small_extracts, "documents", "doc_id", "text")
     docs, ids = documents(spark, rows), library().encode([text or "" for _, text in rows])
     expected = [(doc_id, len(of_text), of_text, True) for (doc_id, _), of_text in zip(rows, ids)]
-    assert_same_rows(encode_checked(docs), expected)
+    assert_same_rows(encode(docs), expected)
     assert_same_rows(count_tokens(docs).select("doc_id", "n_tokens"), [row[:2] for row in expected])
 
 
@@ -79,9 +78,7 @@ def test_only_giant_documents_are_shuffled_and_only_split_once(spark, tmp_path):
     spark.createDataFrame([(1, "short"), (2, "long " * 40)], "doc_id long, text string").write.parquet(f"{tmp_path}/d")
     docs = spark.read.parquet(f"{tmp_path}/d")
     assert "Exchange" not in plan(count_tokens(docs))
-    encoded = encode(docs, chunk_chars=32)
-    assert "ReusedExchange" in final_plan(encoded)
-    assert encoded.where("doc_id = 1").first().text_sha256 == sha256(b"short").hexdigest()
+    assert "ReusedExchange" in final_plan(encode(docs, chunk_chars=32))
 
 
 def test_decoding_tolerates_any_ids(spark):

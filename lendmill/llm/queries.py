@@ -31,14 +31,25 @@ NEIGHBOURS = 20
 QUERY_EVERY = 20
 QUANTISATION_STEPS = 64
 
+_ROW_GROUP_BYTES = range(4 << 20, 128 << 20)
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents. A lone file of the size of a Parquet row group would keep one core busy, so it is dealt out."""
+    docs = read_table(spark, source, "documents")
+    size, _ = Files(spark).stamp(f"{source}/documents.parquet")
+    if size in _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Each document's text statistics, and whether the rules calibrated for its language keep it."""
-    verdicts = filter_by_rules(read_table(spark, source, "documents"), _labels(spark, source, "quality"))
+    verdicts = filter_by_rules(read_documents(spark, source), _labels(spark, source, "quality"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
 
@@ -53,7 +64,7 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
-    return secret_scan.find_secrets(read_table(spark, source, "documents")).select(
+    return secret_scan.find_secrets(read_documents(spark, source)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
@@ -63,12 +74,12 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
     """Each document's number of pre-tokens and of SentencePiece tokens."""
-    return count_tokens(read_table(spark, source, "documents"), model_file)
+    return count_tokens(read_documents(spark, source), model_file)
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's probability of good quality, by a classifier that has not seen the held-out third."""
-    docs = read_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     model = quality_classifier.train(docs, _labels(spark, source, "quality").where(~in_fold(*QUALITY_HOLDOUT)))
     return quality_classifier.score(docs, model).select(_prediction(QUALITY_HOLDOUT, QUALITY_THRESHOLD))
 
@@ -93,33 +104,31 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
     """
     folder = target or scratch_folder(spark, "archive")
     warc.write_archive(read_table(spark, source, "pages"), folder, captured_at=AS_OF)
-    if not target:
-        Files(spark).remove_at_exit(folder)
     summary = record(payload_bytes=F.length("payload").cast("bigint"), payload_digest=F.sha2("payload", 256))
     return warc.read_pages(spark, folder, summary).select("page_id", "content.*", "record_type", "refers_to")
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus' own size, with sources weighted 1, 2, 3, 1, ..."""
-    docs = read_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     allocation = mixing.allocate(docs, mixing.cyclic_weights(docs))
     return allocation.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "inclusion")
 
 
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, source, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, source))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def piece_encoding(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
     """Each document's SentencePiece token ids, and whether decoding them gives its text back."""
-    return piece_codec.encode(read_table(spark, source, "documents"), model_file)
+    return piece_codec.encode(read_documents(spark, source), model_file)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's probability of being toxic, and its toxic passages as `start:end`."""
-    scores = toxicity.score(read_table(spark, source, "documents"), toxicity_model(spark, source))
+    scores = toxicity.score(read_documents(spark, source), toxicity_model(spark, source))
     passages = F.array_join(F.transform("passages", lambda passage: F.concat_ws(":", passage.start, passage.end)), ",")
     return scores.select(*_prediction(TOXICITY_HOLDOUT, TOXICITY_THRESHOLD), passages.alias("passages"))
 
@@ -127,7 +136,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, source: str) -> toxicity.Model:
     """The toxicity model of the labelled documents, without the held-out quarter."""
     labels = _labels(spark, source, "toxic").where(~in_fold(*TOXICITY_HOLDOUT))
-    return toxicity.train(read_table(spark, source, "documents"), labels)
+    return toxicity.train(read_documents(spark, source), labels)
 
 
 def _labels(spark: SparkSession, source: str, column: str) -> DataFrame:

@@ -39,13 +39,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample to as many words, with the sources weighted 1, 2, 3, 1, ... A row comes up to three times, id and all."""
+    """Resample to as many words, with the sources weighted 1, 2, 3, 1, ... A whole row comes up to three times."""
     return mixing.mix(docs.select(*COLUMNS), mixing.cyclic_weights(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, its SentencePiece `token_ids`, and whether they survive a `round_trip`."""
-    return piece_codec.encode_checked(docs)
+    return piece_codec.encode(docs)
 
 
 STAGES = [
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to shared storage as Parquet and read by the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

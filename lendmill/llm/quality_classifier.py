@@ -26,6 +26,8 @@ from lendmill.llm.labels import training_examples
 
 _GRAM_LENGTHS = range(3, 6)
 _CLASSES = 2
+# The shards' models are averaged in so many slices, so that no process has to hold them all.
+_MODEL_SLICES = 32
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,11 +60,11 @@ class Model(NamedTuple):
     weights: np.ndarray
     biases: np.ndarray
 
-    def to_bytes(self) -> bytes:
-        return b"".join(part.tobytes() for part in self)
+    def values(self) -> np.ndarray:
+        return np.concatenate([part.ravel() for part in self])
 
     def with_values(self, values: np.ndarray) -> Model:
-        """A model of the same shape with the numbers in the order of `to_bytes`."""
+        """A model of the same shape with other `values`."""
         parts = np.split(values, np.cumsum([part.size for part in self])[:-1])
         return Model(*(new.reshape(old.shape) for new, old in zip(parts, self)))
 
@@ -173,11 +175,18 @@ def _averaged_pass(examples: DataFrame, shards: int, model: Model, training: Tra
         order = np.random.default_rng([training.seed, finished]).permutation(len(bags))
         own = Model(*(part.copy() for part in model))
         _descend(own, bags, shard["label"].to_numpy(), np.resize(order, len(rates)), rates)
-        return pa.table({"model": [own.to_bytes()]})
+        slices = [values.tobytes() for values in np.array_split(own.values(), _MODEL_SLICES)]
+        return pa.table({"slice": range(_MODEL_SLICES), "values": slices})
 
+    def average(copies: pa.Table) -> pa.Table:
+        values = [np.frombuffer(packed, np.float32) for packed in sorted(copies["values"].to_pylist())]
+        return pa.table({"slice": copies["slice"][:1], "values": [np.mean(values, axis=0).tobytes()]})
+
+    schema = "slice bigint, values binary"
     sharded = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-    trained = sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(descend, "model binary")
-    return model.with_values(np.mean([np.frombuffer(row.model, np.float32) for row in trained.collect()], axis=0))
+    trained = sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(descend, schema)
+    averaged = sorted(trained.groupBy("slice").applyInArrow(average, schema).collect())
+    return model.with_values(np.frombuffer(b"".join(packed for _, packed in averaged), np.float32))
 
 
 def _descend(model: Model, bags: Sequence[Bag], labels: np.ndarray, order: np.ndarray, rates: np.ndarray) -> None:

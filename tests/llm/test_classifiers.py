@@ -40,7 +40,7 @@ def test_quality_scores_are_the_softmax_of_the_averaged_vectors(spark):
     rows = [(number, prose(number, 50).replace(" ", " " if number % 2 else "$$ ")) for number in range(140)]
     known = labels(spark, [(number, number % 2) for number in range(100)])
     model = quality_classifier.train(documents(spark, rows + ODD_DOCUMENTS), known, SMALL)
-    assert model.to_bytes() == quality_classifier.train(documents(spark, rows[::-1]), known, SMALL).to_bytes()
+    assert (model.values() == quality_classifier.train(documents(spark, rows[::-1]), known, SMALL).values()).all()
 
     def softmax(text):
         buckets, shares = quality_classifier.bag_of(text or "", len(model.vectors))

@@ -37,14 +37,16 @@ def test_versions_follow_commit_order_and_carry_the_latest_decision(spark, tmp_p
     assert dimension.where("is_current").first()[0] == hashlib.md5(b"L1-2024-02-01 00:00:00.25").hexdigest()
 
 
-def test_a_credit_balance_does_not_lower_the_provision(spark, tmp_path):
+def test_neither_a_credit_balance_nor_an_unknown_customer_lowers_the_provision(spark, tmp_path):
     def loan(name, days_past_due, balance):
         state = {"after_current_dpd": days_past_due, "after_outstanding_total": balance}
         return loan_change(name, name, datetime(2024, 1, 1), "CURRENT", customer_id="C1", **state)
 
     loans = [loan("L1", 0, 1000.0), loan("L2", 120, 1000.0), loan("L3", None, 500.0), loan("L4", 400, -900.0)]
+    loans.append(loan("L5", 400, 70.0) | {"customer_id": "not in the master"})
     source = write_extracts(tmp_path, cdc_loan_status=loans, customers=[{"customer_id": "C1", "persona": "PRIME"}])
-    assert_same_rows(provisions_by_persona(spark, source), [("PRIME", 4, 2500.0, 654.0, 0.2616)])
+    expected = [("PRIME", True, 4, 2500.0, 654.0, 0.2616), (None, False, 1, 70.0, 70.0, 1.0)]
+    assert_same_rows(provisions_by_persona(spark, source), expected)
 
 
 def small_book(spark):

@@ -94,6 +94,12 @@ def test_an_error_is_raised_after_all_results_are_stored(spark, tmp_path, wareho
     )
 
 
+def test_a_repeated_value_names_one_of_its_records(spark, tmp_path):
+    payouts = [{"disbursement_id": name, "utr_number": "U1"} for name in ("D2", "D1")]
+    failures = queries.staging_test_failures(spark, write_extracts(tmp_path, disbursements=payouts))
+    assert_same_rows(failures.select("test", "record_id", "failing_value"), [("unique", "D1", "U1")])
+
+
 def test_failing_rows_are_offered_as_views(spark, tmp_path):
     records = [transaction("tiny", START, 0.01), transaction("spike", START + timedelta(days=1), -500.0)]
     source = write_extracts(tmp_path, bank_transactions=records)

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendmill.llm.samples import bounded_sample
+from lendmill.operators.skew import WindowKey
+from lendmill.operators.windows import numbered
 from lendmill.runtime import materialize
 
 _NO_SCORE = np.iinfo(np.int64).min
@@ -215,34 +217,20 @@ def _in_blocks(vectors: DataFrame, pivots: np.ndarray, block_rows: int) -> DataF
             distances = np.linalg.norm(points - pivots[nearest], axis=1)
             yield rows.append_column("pivot", pa.array(nearest)).append_column("distance", pa.array(distances))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches, block_rows):
-            points = _matrix(rows["vector"].combine_chunks(), pivots.shape[1])
-            block = Block(rows["vec_id"].to_numpy(), points, rows["distance"].to_numpy())
-            ring = {"pivot": rows["pivot"][0].as_py(), "inner": block.distances[0], "outer": block.distances[-1]}
-            summary = {"size": len(rows), "longest": _squares(points).max(), "content": block.to_bytes()}
-            yield pa.RecordBatch.from_pylist([ring | summary])
-
-    key = ("pivot", "distance", "vec_id")
-    keyed = vectors.mapInArrow(add_keys, "vec_id bigint, vector array<bigint>, pivot bigint, distance double")
-    blocks = materialize(keyed).repartitionByRange(*key).sortWithinPartitions(*key)
-    schema = "pivot bigint, inner double, outer double, size bigint, longest double, content binary"
-    return materialize(blocks.mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id()))
-
-
-def _runs(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
-    """Rows that are sorted by pivot, in runs of one pivot and at most `max_rows`."""
-    run, size = [], 0
-    for rows in batches:
-        while len(rows):
-            pivot = (run[0] if run else rows)["pivot"][0].as_py()
-            fitting = min(max_rows - size, np.searchsorted(rows["pivot"].to_numpy(), pivot, "right"))
-            run, size, rows = [*run, rows.slice(0, fitting)], size + fitting, rows.slice(fitting)
-            if len(rows):
-                yield pa.Table.from_batches(run)
-                run, size = [], 0
-    if run:
-        yield pa.Table.from_batches(run)
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("position")
+        points = _matrix(rows["vector"].combine_chunks(), pivots.shape[1])
+        block = Block(rows["vec_id"].to_numpy(), points, rows["distance"].to_numpy())
+        ring = {"pivot": rows["pivot"][0].as_py(), "inner": block.distances[0], "outer": block.distances[-1]}
+        summary = {"size": len(rows), "longest": _squares(points).max(), "content": block.to_bytes()}
+        return pa.Table.from_pylist([{"block": rows["block"][0].as_py(), **ring, **summary}])
+
+    schema = "vec_id bigint, vector array<bigint>, pivot bigint, distance double"
+    keyed = materialize(vectors.mapInArrow(add_keys, schema))
+    ordered = numbered(keyed, WindowKey.measure(["pivot"], keyed), ["distance", "vec_id"], "position")
+    block = F.floor((F.col("position") - 1) / block_rows) * len(pivots) + F.col("pivot")
+    schema = "block bigint, pivot bigint, inner double, outer double, size bigint, longest double, content binary"
+    return materialize(ordered.withColumn("block", block).groupBy("block").applyInArrow(pack, schema))
 
 
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -52,6 +52,11 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise FileExistsError(f"Could not create {target}; another job may have written it first.")
 
+    def remove_now(self, scratch_folder: str) -> None:
+        """Remove a folder that this application made for its own use."""
+        system, location = self._locate(scratch_folder)
+        system.delete(location, True)
+
     def remove_at_exit(self, scratch_folder: str) -> None:
         """Have a folder that this application made for its own use removed when the application ends."""
         system, location = self._locate(scratch_folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.columns import as_rows, or_zero, record
 from lendmill.operators.joins import lookup, union_all
-from lendmill.runtime import materialize
+from lendmill.runtime import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(_lowest_neighbours(links, seed=len(merges)))
         merges.append(merge)
         contracted = _relabel(_relabel(links.where("node < neighbour"), "node", merge), "neighbour", merge)
-        links = materialize(_both_ways(contracted))
+        former, links = links, materialize(_both_ways(contracted))
+        discard(former)
+    discard(links)
 
     components = merges.pop()
     for merge in reversed(merges):

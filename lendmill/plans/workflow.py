@@ -15,7 +15,7 @@ from lendmill.files import Journal
 from lendmill.ml import jobs
 from lendmill.ml.models import DELINQUENCY, FRAUD
 from lendmill.plans.build import build_warehouse
-from lendmill.runtime import concurrently, local_table
+from lendmill.runtime import concurrently, local_table, temporary_steps
 from lendmill.sources.ingest import ingest_all
 from lendmill.sources.maintenance import repair_raw_tables
 from lendmill.sources.raw import Bronze
@@ -89,7 +89,8 @@ class Workflow:
 
     def _attempt(self, task: str, attempt: int) -> None:
         try:
-            row_count = self._work()[task]()
+            with temporary_steps():
+                row_count = self._work()[task]()
         except Exception:
             self._record(TaskState(task, FAILED, attempt))
             raise

@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow
 from pyspark import inheritable_thread_target
@@ -35,6 +37,8 @@ MAX_CONCURRENT_JOBS = 8
 
 _scratch_lock = threading.Lock()
 _application_folders: dict[str, str] = {}
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary_steps: ContextVar[list[DataFrame]] = ContextVar("temporary_steps")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -95,16 +99,40 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{label}_{uuid.uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     """Compute `rows` once into shared storage and continue from there.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the Parquet copy also lets
-    later reads prune columns and tells the optimizer its real size.
+    later reads prune columns and tells the optimizer its real size. A `lasting` copy outlives the block of
+    `temporary_steps` that it is made in.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    step = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[step] = folder
+    if not lasting:
+        _temporary_steps.get([]).append(step)
+    return step
+
+
+def discard(step: DataFrame) -> None:
+    """Free the copy that `materialize` made of `step`, once nothing will read it again. Other data is left alone."""
+    if folder := _step_folders.pop(step, None):
+        Files(step.sparkSession).remove_now(folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """`discard` what the block has materialized when it ends, so that a job of many passes does not fill the store."""
+    steps: list[DataFrame] = []
+    outer = _temporary_steps.set(steps)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(outer)
+        for step in steps:
+            discard(step)
 
 
 def local_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -118,7 +146,7 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     Results keep the order of `items`. A failure is raised only after the other jobs have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from lendmill.files import Files
-from lendmill.runtime import session_settings
+from lendmill.runtime import session_settings, temporary_steps
 from lendmill.sources.entities import Entity, as_ddl
 from lendmill.sources.tables import Batch, LostProgressError
 
@@ -43,6 +43,7 @@ def drain(
     """Hand every batch that is new since the state in the folder `progress` to `write`, then stop.
 
     After a crash Spark repeats the last batch under the same name, so `write` must be idempotent.
+    What it materializes is freed after each batch.
     The session `settings` hold for this stream alone, which takes a copy of the session as it starts.
     """
     writer, checkpoint = progress.rstrip("/").rpartition("/")[2], f"{progress}/checkpoint"
@@ -51,7 +52,8 @@ def drain(
     def hand_over(rows: DataFrame, number: int) -> None:
         stream_id = Files(stream.sparkSession).read_json(f"{checkpoint}/metadata")["id"]
         try:
-            write(rows, Batch(writer, number, stream_id))
+            with temporary_steps():
+                write(rows, Batch(writer, number, stream_id))
         except LostProgressError as refusal:
             refusals.append(refusal)
             raise

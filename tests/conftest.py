@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from lendmill.ml import training
 from lendmill.ml.boosting import Settings
 from lendmill.operators.skew import HOT_KEY_ROWS
-from lendmill.runtime import build_session, session_settings
+from lendmill.runtime import application_folder, build_session, session_settings
 from lendmill.sources.warehouse import Warehouse
 from tests.data import roughen, write_extracts
 
@@ -81,6 +81,14 @@ def landing(tmp_path: Path) -> str:
     return str(tmp_path / "landing")
 
 
+@pytest.fixture
+def stored_steps(spark: SparkSession) -> Callable[[], set[Path]]:
+    """Lists the intermediate results that have been stored, and not freed, since the test began."""
+    scratch = Path(application_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.glob("step_*"))
+    return lambda: set(scratch.glob("step_*")) - earlier
+
+
 @pytest.fixture
 def split_hot_keys(spark: SparkSession) -> Iterator[None]:
     """Lets a few dozen rows make a key hot, so that small tests take the route of large data."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.llm import mixing, piece_codec, queries, secret_scan, simhash, toxicity
-from lendmill.runtime import build_session, materialize
+from lendmill.runtime import build_session, discard, materialize, temporary_steps
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -58,10 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage as Parquet and read by the next."""
+    """Apply the stages to `documents`. Each result is written to shared storage as Parquet and read by the next.
+
+    A finished stage frees its by-products and the result before it, so at most two copies of the corpus are stored.
+    """
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_steps():
+            former, docs = docs, materialize(stage(spark, docs, sf_dir), lasting=True)
+        discard(former)
     return docs
 
 

@@ -48,6 +48,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_same_rows(encoded, [(row.doc_id, len(of_row), of_row, True) for row, of_row in zip(mixed, ids)])
 
 
+def test_a_run_keeps_only_its_last_result(spark, small_extracts, stored_steps):
+    encoded = corpus_pipeline.run(spark, small_extracts)
+    assert len(stored_steps()) == 1 and encoded.where("n_tokens > 0").count() > 0
+
+
 @pytest.mark.parametrize(
     "job",
     [

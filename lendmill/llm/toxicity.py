@@ -1,6 +1,7 @@
 """Toxic passages as maximal-scoring segments of token log-odds, calibrated by extreme-value statistics.
 
-1. Labelled documents give each token the log-odds of toxic against clean text, under Dirichlet priors.
+1. Labelled documents give each token the log-odds of toxic against clean text, under Dirichlet priors. Tokens
+   that begin alike pool their counts in a stem, which also scores the rare and unseen forms of an inflected word.
 2. A linear scan (Ruzzo and Tompa, 1999) finds every maximal-scoring segment of a document.
 3. In clean text of n tokens, the number of segments that reach a high score is Poisson with a mean that grows
    with n and falls exponentially with the score, so the best of them follows a Gumbel law (Karlin and Altschul,
@@ -17,12 +18,15 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from operator import eq
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.columns import as_rows, or_zero, record
@@ -33,7 +37,8 @@ from lendmill.runtime import materialize
 
 _TOKEN = re.compile(r"\w+")
 _FOLDS = 5
-# A lexicon entry makes up at least this share of the toxic tokens, so there are a million of them at most.
+_STEM_LENGTHS = range(4, 9)
+# A lexicon entry covers at least this share of the toxic tokens, which bounds the lexicon whatever the corpus.
 _MIN_TOKEN_SHARE = 1e-6
 
 
@@ -43,8 +48,8 @@ class Training:
 
     * `max_rows`: the model learns from a sample of at most so many labelled documents.
     * `prior`: the Dirichlet pseudo-counts of a token, which the two classes share by their sizes.
-    * `min_log_odds`, `min_deviance`: a token gets log-odds of its own if they are this high, and this far from
-      chance by the likelihood-ratio statistic (10.8 is p = 0.001). All other tokens are pooled.
+    * `min_log_odds`, `min_deviance`: a token or stem gets log-odds of its own if they are this high, and this far
+      from chance by the likelihood-ratio statistic (10.8 is p = 0.001). All other tokens are pooled.
     * `significance`: the p-value up to which a segment is reported as a passage.
     """
 
@@ -55,12 +60,34 @@ class Training:
     significance: float = 0.01
 
 
-class Lexicon(NamedTuple):
-    """The log-odds of the tokens that point to toxicity, and the slightly negative ones of any other token."""
+@dataclass(frozen=True)
+class Lexicon:
+    """The log-odds of the entries that point to toxicity, and the slightly negative ones of any `other` token.
+
+    An entry is a stem, or a whole token with a space after it. A token scores by the longest that it begins with.
+    """
 
     log_odds: Mapping[str, float]
     other: float
 
+    def scores(self, tokens: Sequence[str]) -> np.ndarray:
+        """The log-odds of each token. One that is said several times in a row counts once."""
+        scores = np.full(len(tokens), self.other)
+        if self.log_odds and (matches := list(self._entries.iter(f" {' '.join(tokens)} "))):
+            ends = np.cumsum(np.fromiter(map(len, tokens), np.int64) + 1)
+            for end, log_odds in matches:
+                scores[ends.searchsorted(end)] = log_odds
+            scores[1:][np.fromiter(map(eq, tokens, tokens[1:]), bool)] = 0
+        return scores
+
+    @cached_property
+    def _entries(self) -> ahocorasick.Automaton:
+        entries = ahocorasick.Automaton()
+        for entry, log_odds in self.log_odds.items():
+            entries.add_word(f" {entry}", log_odds)
+        entries.make_automaton()
+        return entries
+
 
 class Tail(NamedTuple):
     """Per token, clean text has `rate` segments above the `threshold` score; beyond it they thin out by `decay`."""
@@ -94,7 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     examples = examples.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(_FOLDS)))
     *without_fold, complete = _lexicons(examples, training)
     unseen = materialize(examples.select("label", _scan(without_fold, F.col("fold")).alias("scan")))
-    tail = _fit_tail(unseen.where("label = 0").select("scan.*"))
+    tail = _fit_tail(unseen.where("label = 0").select("scan.*"), training.min_log_odds)
     evidence = F.round(F.log1p(_evidence(F.col("scan"), tail, training.significance)), 2)
     histogram = unseen.where("size(scan.segments) > 0").groupBy(evidence, "label").count().collect()
     # One imagined clean document without evidence anchors the curve if every segment was in a toxic one.
@@ -105,8 +132,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """For each row of `docs`: `doc_id`, `score` (the probability of being toxic) and its significant `passages`.
 
     A passage has `start` and `end` in code points, the end exclusive, its summed `log_odds` and its `p_value`.
-    A text without any token of the lexicon scores 0, so null and empty texts do. Texts of any length are scanned
-    whole, repeated rows and null ids keep their rows, and other columns are ignored. Nothing is shuffled.
+    A text without any token or stem of the lexicon scores 0, so null and empty texts do. Texts of any length are
+    scanned whole, repeated rows and null ids keep their rows, and other columns are ignored. Nothing is shuffled.
     """
     scanned = docs.select("doc_id", _scan([model.lexicon], F.lit(0)).alias("scan"))
     scan = F.col("scan")
@@ -148,15 +175,11 @@ def _tokens(text: str) -> list[str]:
 
 
 def _scan_text(text: str, lexicon: Lexicon) -> tuple[int, list[tuple[int, int, float]]]:
-    """The number of tokens and the maximal segments. A token said several times in a row counts once."""
-    tokens = _tokens(text)
-    if lexicon.log_odds.keys().isdisjoint(tokens):
-        return len(tokens), []
-    neighbours = zip([None, *tokens], tokens)
-    scores = [0.0 if token == last else lexicon.log_odds.get(token, lexicon.other) for last, token in neighbours]
-    spans = [match.span() for match in _TOKEN.finditer(text)]
-    segments = maximal_segments(np.array(scores))
-    return len(tokens), [(spans[start][0], spans[end - 1][1], total) for start, end, total in segments]
+    """The number of tokens, and the maximal segments with their offsets in code points."""
+    scores = lexicon.scores(_tokens(text))
+    segments = maximal_segments(scores)
+    spans = [match.span() for match in _TOKEN.finditer(text)] if segments else []
+    return len(scores), [(spans[start][0], spans[end - 1][1], total) for start, end, total in segments]
 
 
 def _scan(lexicons: Sequence[Lexicon], choice: Column) -> Column:
@@ -172,7 +195,11 @@ def _scan(lexicons: Sequence[Lexicon], choice: Column) -> Column:
 
 
 def _lexicons(examples: DataFrame, training: Training) -> list[Lexicon]:
-    """One lexicon without each fold, then one of all examples. A token counts once per document."""
+    """One lexicon without each fold, then one of all examples.
+
+    A token counts once per document, and a stem once for each of its forms there. The last lexicon holds only
+    entries that at most one of the others lacks: the rest may be chance, and the calibration has hardly met them.
+    """
 
     @F.arrow_udf("array<string>")
     def distinct_tokens(texts: pa.Array) -> pa.Array:
@@ -180,12 +207,15 @@ def _lexicons(examples: DataFrame, training: Training) -> list[Lexicon]:
         return pa.concat_arrays([pa.array(tokens, pa.list_(pa.string())) for tokens in lists])
 
     def without(fold: int) -> Column:
-        toxic, clean = (F.count_if((F.col("fold") != fold) & (F.col("label") == label)) for label in (1, 0))
-        return record(left_out=fold, toxic=toxic, clean=clean)
+        toxic, clean = (F.when((F.col("fold") != fold) & (F.col("label") == label), F.col("count")) for label in (1, 0))
+        return record(left_out=fold, toxic=or_zero(F.sum(toxic)), clean=or_zero(F.sum(clean)))
 
     uses = examples.select("fold", "label", F.explode(distinct_tokens("text")).alias("token"))
-    counts = materialize(uses.groupBy("token").agg(as_rows(map(without, range(_FOLDS + 1)))))
-    sizes = counts.groupBy("left_out").agg(F.sum("toxic").alias("all_toxic"), F.sum("clean").alias("all_clean"))
+    tokens, by_fold = materialize(uses.groupBy(*uses.columns).count()), as_rows(map(without, range(_FOLDS + 1)))
+    sizes = tokens.agg(by_fold).toDF("left_out", "all_toxic", "all_clean")
+    whole = F.concat("token", F.lit(" "))
+    beginnings = F.array_distinct(F.array(whole, *(F.substring(whole, 1, length) for length in _STEM_LENGTHS)))
+    counts = tokens.withColumn("entry", F.explode(beginnings)).groupBy("entry").agg(by_fold)
 
     toxic, clean = F.col("toxic"), F.col("clean")
     share = F.try_divide("all_toxic", F.col("all_toxic") + F.col("all_clean"))
@@ -194,29 +224,39 @@ def _lexicons(examples: DataFrame, training: Training) -> list[Lexicon]:
     deviance = 2 * sum(or_zero(count * F.log(F.try_divide(scaled, toxic + clean))) for count, scaled in by_class)
     entries = (
         counts.join(F.broadcast(sizes), "left_out")
-        .withColumn("log_odds", log_odds)
+        .withColumns({"log_odds": log_odds, "deviance": deviance})
         .where(toxic >= _MIN_TOKEN_SHARE * F.col("all_toxic"))
-        .where((F.col("log_odds") >= training.min_log_odds) & (deviance >= training.min_deviance))
+        .where((F.col("log_odds") >= training.min_log_odds) & (F.col("deviance") >= training.min_deviance))
+        .withColumn("votes", F.count_if(F.col("left_out") < _FOLDS).over(Window.partitionBy("entry")))
+        .where((F.col("left_out") < _FOLDS) | (F.col("votes") >= _FOLDS - 1))
         .toArrow()
     )
     return [_lexicon(entries.filter(pc.field("left_out") == fold), training) for fold in range(_FOLDS + 1)]
 
 
 def _lexicon(entries: pa.Table, training: Training) -> Lexicon:
-    def log_share_of_other_tokens(label: str) -> float:
-        total = entries[f"all_{label}"][0].as_py() + training.prior
-        return math.log1p(-entries[label].to_numpy().sum() / total)
-
+    """Each entry takes the log-odds of whichever of itself and its stems is farthest from chance."""
     if not len(entries):
         return Lexicon({}, 0.0)
-    log_odds = dict(zip(entries["token"].to_pylist(), entries["log_odds"].to_pylist()))
+    known = {row["entry"]: row for row in entries.to_pylist()}
+    log_odds, shortest = {}, []
+    for entry, row in known.items():
+        stems = [known[entry[:length]] for length in _STEM_LENGTHS if length < len(entry) and entry[:length] in known]
+        log_odds[entry] = max([*stems, row], key=lambda one: one["deviance"])["log_odds"]
+        if not stems:
+            shortest.append(row)
+
+    def log_share_of_other_tokens(label: str) -> float:
+        total = shortest[0][f"all_{label}"] + training.prior
+        return math.log1p(-sum(row[label] for row in shortest) / total)
+
     return Lexicon(log_odds, log_share_of_other_tokens("toxic") - log_share_of_other_tokens("clean"))
 
 
-def _fit_tail(clean: DataFrame) -> Tail:
+def _fit_tail(clean: DataFrame, lowest_score: float) -> Tail:
     """Fit the upper half of the clean segments. One imagined segment pulls towards the decay of exact log-odds, 1."""
     scores = clean.select(F.explode("segments.log_odds").alias("score"))
-    threshold = scores.agg(F.median("score")).first()[0] or 0.0
+    threshold = scores.agg(F.median("score")).first()[0] or lowest_score
     excess = (F.col("score") - threshold).cast("decimal(28, 9)")
     peaks, total_excess = scores.where(excess > 0).agg(F.count("*"), or_zero(F.sum(excess))).first()
     tokens = clean.agg(or_zero(F.sum("n_tokens"))).first()[0]

@@ -92,6 +92,26 @@ def test_passages_are_found_anywhere_in_a_long_text(spark):
     assert_same_rows(kept.select("doc_id", "text"), harmless)
 
 
+def test_a_token_scores_by_the_longest_entry_that_it_begins_with():
+    lexicon = toxicity.Lexicon({"blor": 1.0, "blorf": 2.0, "blorf ": 3.0, "𐐨é ": 4.0}, other=-1.0)
+    tokens = ["blorf", "blorfs", "blorfs", "ablorf", "blo", "𐐨é", "𐐨ée", "blort"]
+    assert lexicon.scores(tokens).tolist() == [3, 2, 0, -1, -1, 4, -1, 1]
+    assert lexicon.scores([]).tolist() == []
+
+
+def test_unseen_forms_of_an_inflected_insult_are_found(spark):
+    def inflected(number):
+        """Made-up insults with endings that no other document has."""
+        return " ".join(f"zibble{number}{ending}" for ending in ("a", "en", "ó"))
+
+    clean = [(number, prose(number, 80)) for number in range(200)]
+    rude = [(number, f"{prose(number, 40)} {inflected(number)} {prose(-number, 40)}") for number in range(200, 999, 20)]
+    known = labels(spark, [(number, int(number >= 200)) for number, _ in clean[:150] + rude[:25]])
+    docs = documents(spark, clean + rude)
+    flagged = toxicity.score(docs, toxicity.train(docs, known)).where("score >= 0.3")
+    assert_same_rows(flagged.select("doc_id"), [(number,) for number, _ in rude])
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_alone_flags_nothing(spark, label):
     docs = documents(spark, [(number, prose(number, 30)) for number in range(20)])

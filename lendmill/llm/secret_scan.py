@@ -2,6 +2,9 @@
 
 A trigram index narrows each rule down to the documents that can match it, and the rule's pattern runs on
 those alone. Rules without a mandatory trigram run on every document.
+
+Only postings are shuffled, never texts. The candidates go to the texts as a bitmap of bounded size, one hashed
+bit for each document and rule. A bit that two of them share costs a needless verification and changes no result.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from pyspark.sql import functions as F
 from lendmill.functions.columns import is_true, or_zero, record
 from lendmill.llm import trigrams
 from lendmill.llm.columns import once, running
-from lendmill.operators.joins import lookup
 from lendmill.runtime import materialize
 
 
@@ -53,11 +55,18 @@ FORMAT_RULES = (
 )
 DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 MARKER = "[REDACTED]"
+# The bitmap of candidates has at most so many rows of 64 bits. 30 million candidates set a tenth of its bits.
+BITMAP_ROWS = 2**22
 
 _BLOCK_CHARS = 1024
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    index: DataFrame | None = None,
+    bitmap_rows: int = BITMAP_ROWS,
+) -> DataFrame:
     """For each row of `docs`, its `doc_id` and the `spans` (`kind`, `start`, `end`) of its secrets.
 
     Offsets count code points from 0, the end exclusive. Spans are ordered by start, then as the rules are; those
@@ -65,11 +74,15 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
     lists that the rules need are built here. Null and empty texts have no spans. Rows with a null or repeated id
     share postings, but each is verified on its own text. Other columns are ignored.
     """
-    return _scanned(docs.select("doc_id", "text"), rules, index).select("doc_id", "spans")
+    return _scanned(docs.select("doc_id", "text"), rules, index, bitmap_rows).select("doc_id", "spans")
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None, marker: str = MARKER
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    index: DataFrame | None = None,
+    marker: str = MARKER,
+    bitmap_rows: int = BITMAP_ROWS,
 ) -> DataFrame:
     """`docs` with every secret in `text` replaced by `marker`; secrets that overlap share one marker.
 
@@ -77,28 +90,44 @@ def redact_secrets(
     """
     text = F.col("row.text").cast("string")
     cleaned = once(F.col("spans"), lambda spans: F.when(F.size(spans) > 0, _redacted(text, spans, marker)))
-    rows = _scanned(docs, rules, index)
+    rows = _scanned(docs, rules, index, bitmap_rows)
     return rows.select(F.col("row").withField("text", F.coalesce(cleaned, text)).alias("row")).select("row.*")
 
 
-def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, bitmap_rows: int) -> DataFrame:
     queries = {rule.pattern: trigrams.query_for(rule.pattern) for rule in rules}
     indexed = {pattern: query for pattern, query in queries.items() if query != trigrams.ANY_TEXT}
     if index is None:
         index = trigrams.build_index(docs, trigrams.vocabulary_of(indexed.values()))
-    # Stored, the candidates have a known size. While they are few, the texts are not shuffled to meet them.
-    candidates = materialize(trigrams.candidates(index, indexed))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    bitmap = materialize(_bitmap(trigrams.candidates(index, indexed), bitmap_rows))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _slot(bitmap_rows))
     text = F.col("row.text").cast("string")
 
     def verified(rule: Rule, order: int) -> Column:
-        is_candidate = is_true(F.array_contains("satisfied", rule.pattern)) if rule.pattern in indexed else F.lit(True)
-        matches = is_candidate & text.rlike(rule.pattern)
+        matches = text.rlike(rule.pattern)
+        if rule.pattern in indexed:
+            matches = is_true(F.col("bits").bitwiseAND(_bit(F.lit(rule.pattern))) != 0) & matches
         return F.when(matches, _spans(text, rule, order)).otherwise(F.array())
 
     ordered = F.sort_array(F.concat(*(verified(rule, order) for order, rule in enumerate(rules))))
     spans = F.transform(ordered, lambda span: record(kind=span.kind, start=span.start, end=span.end))
-    return lookup(rows, candidates, ["doc_id"], match_nulls=True).withColumn("spans", spans)
+    return rows.join(F.broadcast(bitmap), "slot", "left").withColumn("spans", spans)
+
+
+def _bitmap(candidates: DataFrame, max_rows: int) -> DataFrame:
+    """The `bits` of each `slot` that has a candidate."""
+    each = candidates.select("doc_id", F.explode("satisfied").alias("pattern"))
+    return each.groupBy(_slot(max_rows)).agg(F.bit_or(_bit(F.col("pattern"))).alias("bits"))
+
+
+def _slot(max_rows: int) -> Column:
+    """A document's row in the bitmap. Ids are hashed as text, so a stored index may hold them in another type."""
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(max_rows)).alias("slot")
+
+
+def _bit(pattern: Column) -> Column:
+    position = F.pmod(F.hash(F.col("doc_id").cast("string"), F.hash(pattern)), F.lit(64))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
 
 
 def _spans(text: Column, rule: Rule, order: int) -> Column:

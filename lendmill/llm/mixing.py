@@ -16,9 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions.columns import is_true, or_zero
+from lendmill.functions.columns import is_true, or_zero, record
 from lendmill.llm.columns import WORD, text_or_empty
-from lendmill.operators.joins import lookup
+from lendmill.operators.joins import lookup, union_all
+from lendmill.operators.skew import WindowKey
+from lendmill.operators.windows import numbered
 from lendmill.runtime import materialize
 
 _RANK_BINS = 2**14
@@ -47,10 +49,11 @@ def allocate(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     `weights` has one positive `weight` per `source`; a source without one gets nothing. Sizes, targets and `taken`
     are in words, and `inclusion` is the probability of the copy beyond the certain ones. Null is a source like
     any other. Null and empty texts have size 0 and get only the certain copies. Draws are hashes of the id and
-    text, so reruns agree, and rows equal in both are taken or left together. Other columns are ignored.
+    text, so reruns agree. Rows equal in both tie in rank; if the sample ends among them, it takes as many of them
+    as come nearest to the target. Other columns are ignored.
     """
     sized = materialize(docs.select("doc_id", *_measures(recipe)))
-    rows = _by_source(sized, _plan(sized, weights, recipe))
+    rows = _with_copies(sized, _plan(sized, weights, recipe), recipe)
     return rows.select(
         "doc_id",
         "source",
@@ -58,16 +61,16 @@ def allocate(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
         "source_size",
         "target",
         _inclusion(recipe).alias("inclusion"),
-        _copies(recipe).alias("copies"),
-        (_copies(recipe) * F.col("size")).alias("taken"),
+        "copies",
+        (F.col("copies") * F.col("size")).alias("taken"),
     )
 
 
 def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: each row of `docs`, with all its columns, as often as `allocate` says."""
     plan = _plan(materialize(docs.select(*_measures(recipe))), weights, recipe)
-    rows = _by_source(docs.select(F.struct("*").alias("row"), *_measures(recipe)), plan)
-    return rows.select(F.inline(F.array_repeat("row", _copies(recipe))))
+    rows = _with_copies(docs.select(F.struct("*").alias("row"), *_measures(recipe)), plan, recipe)
+    return rows.select(F.inline(F.array_repeat("row", "copies")))
 
 
 def cyclic_weights(docs: DataFrame, period: int = 3) -> DataFrame:
@@ -101,12 +104,20 @@ def _rank(recipe: Recipe) -> Column:
     return F.when(inclusion > 0, draw * (1 - inclusion) / (draw * (1 - inclusion) + inclusion * (1 - draw)))
 
 
-def _copies(recipe: Recipe) -> Column:
-    return F.col("certain") + is_true(_rank(recipe) < F.col("stop")).cast("int")
+def _with_copies(rows: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the source's plan and the row's `copies`. Only rows that tie at the end of a sample are numbered."""
+    planned, is_drawn = _by_source(rows, plan), _rank(recipe) < F.col("stop")
+    if not plan.where("tied > 0").isEmpty():
+        is_tied = is_true((F.col("tied") > 0) & (_rank(recipe) == F.col("stop")))
+        content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+        ties = materialize(planned.where(is_tied).withColumn("content", content))
+        in_turn = numbered(ties, WindowKey.measure(["source"], ties), ["content"], "turn")
+        planned, is_drawn = union_all([planned.where(~is_tied), in_turn]), is_drawn | (F.col("turn") <= F.col("tied"))
+    return planned.withColumn("copies", F.col("certain") + is_true(is_drawn).cast("int"))
 
 
 def _plan(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: `source_size`, `target`, `certain` copies, the `scale` of inclusion, and the rank to `stop` at."""
+    """Per source: `source_size`, `target`, `certain` copies, the `scale` of inclusion, and its `_stops`."""
     lengths = materialize(sized.groupBy("source", "size").agg(F.sum("size").alias("words")))
     quotas = materialize(_quotas(lengths, weights, recipe))
 
@@ -147,7 +158,7 @@ def _fill_level(total: Column, limit: Column, weight: Column, *group: str) -> Co
 
 
 def _stops(ranked: DataFrame) -> DataFrame:
-    """Per source, the rank below which the documents' words come nearest to the remainder."""
+    """Per source, the sample nearest to the remainder: all ranks below `stop`, and so many rows `tied` at it."""
 
     def words_before(key: str) -> Column:
         return F.sum("words").over(Window.partitionBy("source").orderBy(key)) - F.col("words")
@@ -158,7 +169,10 @@ def _stops(ranked: DataFrame) -> DataFrame:
     last = materialize(begun.groupBy("source").agg(F.max("bin").alias("last_bin"), F.min("missing").alias("missing")))
 
     undecided = _by_source(binned, last).where("bin = last_bin")
-    ranks = undecided.groupBy("source", "last_bin", "missing", "rank").agg(F.sum("size").alias("words"))
-    overshoots = words_before("rank") + F.col("words") / 2 > F.col("missing")
-    stop = F.when(overshoots, F.col("rank")).otherwise((F.col("last_bin") + 1) / _RANK_BINS)
-    return ranks.withColumn("stop", stop).groupBy("source").agg(F.min("stop").alias("stop"))
+    by_rank = undecided.groupBy("source", "last_bin", "missing", "rank")
+    ranks = by_rank.agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
+    fitting = F.floor((F.col("missing") - words_before("rank")) * F.col("rows") / F.col("words") + 0.5)
+    within = record(stop=F.col("rank"), tied=fitting)
+    after_bin = record(stop=(F.col("last_bin") + 1) / _RANK_BINS, tied=0)
+    ends = ranks.withColumn("end", F.when(fitting < F.col("rows"), within).otherwise(after_bin))
+    return ends.groupBy("source").agg(F.min("end").alias("end")).select("source", "end.*")

@@ -78,6 +78,22 @@ def test_the_mix_repeats_whole_rows_as_allocated_in_any_order(spark):
     assert_same_rows(mixed.select("doc_id"), [(row.doc_id,) for row in allocation for _ in range(row.copies)])
 
 
+@pytest.mark.usefixtures("split_hot_keys")
+def test_a_sample_can_end_among_the_repeats_of_one_row(spark):
+    repeats = [(1, "the same five words again", language, None) for language in ("en", "fr") * 300]
+    rows = [*repeats, *[(None, "three more words", None, "a")] * 130, *ROWS[:30]]
+    docs = documents(spark, rows)
+    allocation = allocate(docs, cyclic_weights(docs))
+    assert not re.search("Python|Arrow", plan(allocation))
+    sources = checked_sources(allocation.collect())
+    assert len({row.copies for row in sources[None]}) == len({row.copies for row in sources["a"]}) == 2
+
+    mixed, reversed_mix = (mix(documents(spark, order), cyclic_weights(docs)).collect() for order in (rows, rows[::-1]))
+    assert Counter(mixed) == Counter(reversed_mix)
+    copies = {source: sum(row.copies for row in of_source) for source, of_source in sources.items()}
+    assert Counter(row.source for row in mixed) == copies
+
+
 def test_own_weights_and_volume(spark):
     docs = documents(spark, [(number, "five words in each text", None, "abc"[number % 3]) for number in range(300)])
     weights = spark.createDataFrame([("a", 9.0), ("b", 1.0), ("unused", 5.0)], "source string, weight double")

@@ -26,13 +26,15 @@ class Rule:
     """A kind of secret. Matches of the Java `pattern` are taken leftmost and without overlap, and are never empty.
 
     The secret is the capturing `group`, which must end where the match ends. A match whose secret is shorter
-    than `min_length` is dropped, but still uses up its text.
+    than `min_length` is dropped, but still uses up its text. A span covers the secret alone, or with
+    `whole_match` also what leads up to it, such as the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -132,18 +134,24 @@ def _bit(pattern: Column) -> Column:
 
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Spark tells only what matched, not where. The lengths of the matches and of the gaps add up to the offsets."""
-    pattern = F.lit(rule.pattern)
+    matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     strides = F.zip_with(
-        F.split(text, rule.pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + or_zero(F.length(match)),
+        F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + or_zero(F.length(match))
     )
+
+    def width(covered: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, F.length(covered))
+
+    if rule.whole_match and rule.group:
+        widths = F.zip_with(matches, secrets, width)
+    else:
+        widths = F.transform(secrets, lambda secret: width(secret, secret))
     spans = F.zip_with(
-        F.regexp_extract_all(text, pattern, rule.group),
+        widths,
         running(strides, lambda total, stride: total + stride),
-        lambda secret, end: record(start=end - F.length(secret), order=order, end=end, kind=rule.kind),
+        lambda length, end: record(start=end - length, order=order, end=end, kind=rule.kind),
     )
-    return F.filter(spans, lambda span: span.end - span.start >= rule.min_length)
+    return F.filter(spans, lambda span: span.start.isNotNull())
 
 
 def _redacted(text: Column, spans: Column, marker: str) -> Column:

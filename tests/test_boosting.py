@@ -1,10 +1,12 @@
 """What every task of every tree level has to pay for."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendmill.ml import boosting
 from lendmill.ml.encoding import Encoder, Features
 from lendmill.ml.splits import ClassCounts, Split
+from lendmill.runtime import session_settings
 from tests.data import frame
 
 
@@ -15,6 +17,15 @@ def training_rows(spark, count):
     return boosting.training_set(encoder, "y", Split(rows, counts)).rows
 
 
+@pytest.mark.parametrize(("most_rows", "waves"), [(30_000, 1), (20_000, 2)])
+def test_training_tasks_fill_the_cores_in_as_few_waves_as_fit(spark, monkeypatch, most_rows, waves):
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TRAINING_TASK", most_rows)
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        rows = training_rows(spark, 30_000 * cores)
+        assert (rows.rdd.getNumPartitions(), rows.count()) == (waves * cores, 30_000 * cores)
+
+
 def test_training_tasks_do_not_carry_the_steps_that_made_their_rows(spark):
     lineage = training_rows(spark, 100).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.marts import customers, loans
 from lendmill.marts import queries as marts
+from lendmill.ml import jobs
+from lendmill.ml.models import FRAUD
 from lendmill.ml.queries import model_warehouse, published
+from lendmill.ml.registry import Registry
 from lendmill.ml.scoring import FRAUD_PREDICTIONS, RISK_SCORES
 from lendmill.operators.joins import union_all
 from lendmill.period import AS_OF
@@ -73,9 +76,16 @@ def publish_analyst_catalog(spark: SparkSession, source: str, target: str | None
     staging = Staging.open(spark, source)
     prefix = spark.conf.get(CATALOG_PREFIX, "") if target else f"trial_{staging.raw.fingerprint()}_"
     warehouse = dataclasses.replace(model_warehouse(spark, source, target), catalog_prefix=prefix)
-    if not is_built(warehouse):
+    if is_new := not is_built(warehouse):
         build_warehouse(model_warehouse(spark, source, target), staging, AS_OF)
-    concurrently(spark, lambda name: published(spark, source, target, name), (FRAUD_PREDICTIONS, RISK_SCORES))
+
+    def publish_scores(name: str) -> None:
+        # Facts that were just built from `source` hold the very features that training would compute from it.
+        if name == FRAUD_PREDICTIONS and is_new and not Registry(warehouse, FRAUD).find():
+            jobs.train(warehouse, FRAUD)
+        published(spark, source, target, name)
+
+    concurrently(spark, publish_scores, (FRAUD_PREDICTIONS, RISK_SCORES))
     if not warehouse.authorised_readers():
         warehouse.authorise(spark.sql("SELECT current_user()").first())
     analysts.publish_catalog(warehouse)

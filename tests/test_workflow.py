@@ -97,6 +97,13 @@ def test_the_catalog_serves_new_sessions_and_shows_strangers_no_identity_number(
     assert "XXXXXX" in shown and not any(pan in shown for pan in pans)
 
 
+def test_a_new_catalog_trains_on_the_facts_that_it_has_just_built(spark, empty_extracts, warehouse, monkeypatch):
+    monkeypatch.setattr("lendmill.ml.queries.with_behaviour", lambda _: pytest.fail("The features are computed twice."))
+    with session_settings(spark, {CATALOG_PREFIX: "new_"}):
+        assert publish_analyst_catalog(spark, empty_extracts, warehouse.root).count() == 42
+    assert Registry(warehouse, FRAUD).champion().number == 1
+
+
 @pytest.mark.usefixtures("shallow_searches")
 def test_a_model_is_tuned_retrained_and_rolled_back_from_the_command_line(finished):
     warehouse, registry = finished.warehouse, Registry(finished.warehouse, DELINQUENCY)

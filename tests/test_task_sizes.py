@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lendmill.marts.behaviour import with_behaviour
 from lendmill.operators.lookback import FirstUse, TrailingSum, look_back
 from lendmill.operators.skew import HOT_KEY_ROWS, WINDOW_TASK_ROWS, WindowKey
 from lendmill.runtime import session_settings
@@ -23,3 +24,21 @@ def test_a_large_table_gets_more_tasks_and_not_larger_ones(spark, customer):
 def test_a_key_too_large_for_a_task_is_split_even_if_the_others_are_as_large(spark):
     rows = spark.range(15_000_000).selectExpr("id % 10 AS customer")
     assert WindowKey.measure(["customer"], rows).is_skewed
+
+
+def test_a_customer_within_one_cores_share_is_still_split_if_too_large_for_a_task(spark):
+    rows = spark.range(20_000).selectExpr(
+        "string(id) AS transaction_id",
+        "string(if(id % 10 = 0, -1, id % 1999)) AS customer_id",
+        "timestampadd(HOUR, id, timestamp_ntz '2024-01-01 00:00:00') AS transaction_timestamp",
+        "double(id % 97) AS amount",
+        "transaction_timestamp AS created_at",
+        "string(id % 7) AS merchant_category",
+        "string(id % 3) AS device_id",
+    )
+    whole = with_behaviour(rows)
+    with session_settings(spark, {HOT_KEY_ROWS: "200", WINDOW_TASK_ROWS: "500"}):
+        result = with_behaviour(rows)
+        placed = result.withColumn("task", F.spark_partition_id()).toPandas()
+        assert placed.task.value_counts().max() < 1500
+        assert_same_rows(result, whole)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy
@@ -31,6 +32,8 @@ Leaf = tuple[float, tuple[Step, ...]]
 _PARTS_PER_LOG_ODDS = 1e9
 # A task keeps so much of the leaves' tables. Those of a still larger model are worked out again for each batch.
 _KEPT_TABLE_BYTES = 256 << 20
+# Many leaves ask the same question of a batch, so the answers to so many are kept.
+_KEPT_ANSWERS = 4096
 
 
 def with_attributions(model: ModelVersion, rows: DataFrame) -> DataFrame:
@@ -119,6 +122,24 @@ def _shapley_values(leaves: list[Leaf], width: int) -> Column:
             shares[feature] = shares.get(feature, 1.0) * share
         return value * per_pattern(numpy.array(list(shares.values())))
 
+    def explain(columns: numpy.ndarray, tables: Iterator[tuple[Leaf, numpy.ndarray]]) -> numpy.ndarray:
+        @lru_cache(_KEPT_ANSWERS)
+        def follows(feature: int, rule: float | tuple[float, ...], goes_left: bool) -> numpy.ndarray:
+            is_left = numpy.isin(columns[feature], rule) if isinstance(rule, tuple) else columns[feature] <= rule
+            return is_left == goes_left
+
+        values = numpy.zeros_like(columns)
+        for (_, path), table in tables:
+            agrees = {}
+            for feature, rule, goes_left, _ in path:
+                answer = follows(feature, tuple(rule) if isinstance(rule, list) else rule, goes_left)
+                agrees[feature] = agrees[feature] & answer if feature in agrees else answer
+            narrow = numpy.min_scalar_type(table.shape[1] - 1).type
+            patterns = sum(agreed * narrow(2**bit) for bit, agreed in enumerate(agrees.values())).astype(numpy.intp)
+            for feature, by_pattern in zip(agrees, table, strict=True):
+                values[feature] += by_pattern.take(patterns)
+        return values
+
     @F.arrow_udf("array<double>")
     def shapley_values(batches: Iterator[pyarrow.Array]) -> Iterator[pyarrow.Array]:
         splitting = [leaf for leaf in leaves if leaf[1]]
@@ -129,14 +150,8 @@ def _shapley_values(leaves: list[Leaf], width: int) -> Column:
 
         for inputs in batches:
             columns = numpy.ascontiguousarray(inputs.flatten().to_numpy().reshape(-1, width).T)
-            values = numpy.zeros_like(columns)
-            for (_, path), table in zip(splitting, chain(kept, map(leaf_table, splitting[len(kept) :])), strict=True):
-                agrees = {}
-                for feature, rule, goes_left, _ in path:
-                    is_left = numpy.isin(columns[feature], rule) if isinstance(rule, list) else columns[feature] <= rule
-                    agrees[feature] = agrees.get(feature, True) & (is_left == goes_left)
-                patterns = sum(agreed * 2**bit for bit, agreed in enumerate(agrees.values()))
-                values[list(agrees)] += table.take(patterns, axis=1)
+            tables = chain(kept, map(leaf_table, splitting[len(kept) :]))
+            values = explain(columns, zip(splitting, tables, strict=True))
             offsets = numpy.arange(0, values.size + 1, width, dtype=numpy.int32)
             yield pyarrow.ListArray.from_arrays(offsets, values.T.ravel())
 

@@ -1,10 +1,11 @@
 """Boosting on binned blocks, held against MLlib's own."""
 
 import dataclasses
+from pathlib import Path
 
 import pytest
 
-from lendmill.ml import boosting
+from lendmill.ml import binned, boosting
 from lendmill.ml.boosting import Booster, Settings
 from lendmill.ml.encoding import Encoder, Features, category_codes
 from lendmill.ml.splits import ClassCounts, Split
@@ -81,3 +82,11 @@ def test_draws_change_the_trees_repeatably(examples, scores, share):
     whole = Settings(max_depth=3, learning_rate=0.3, max_trees=2)
     drawn = dataclasses.replace(whole, **{share: 0.5})
     assert scores(examples.fit(drawn, 2)) == scores(examples.fit(drawn, 2)) != scores(examples.fit(whole, 2))
+
+
+def test_a_fit_leaves_none_of_its_checkpoints_behind(spark, examples, monkeypatch):
+    monkeypatch.setattr(binned, "_TREES_PER_CHECKPOINT", 1)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier = set(folder.glob("rdd-*"))
+    assert examples.fit(Settings(max_depth=1, learning_rate=0.3, max_trees=4), 4).trees_used == 4
+    assert earlier and set(folder.glob("rdd-*")) <= earlier

@@ -90,3 +90,24 @@ def test_a_fit_leaves_none_of_its_checkpoints_behind(spark, examples, monkeypatc
     earlier = set(folder.glob("rdd-*"))
     assert examples.fit(Settings(max_depth=1, learning_rate=0.3, max_trees=4), 4).trees_used == 4
     assert earlier and set(folder.glob("rdd-*")) <= earlier
+
+
+def test_levels_added_up_by_a_shuffle_give_the_scores_of_mllib(examples, scores, monkeypatch):
+    monkeypatch.setattr(binned, "_MOST_NODES_ON_DRIVER", 0)
+    monkeypatch.setattr(binned, "_HISTOGRAMS_PER_SHUFFLE_TASK", 10)
+    settings = Settings(max_depth=7, learning_rate=0.3, max_trees=2, min_leaf_rows=60)
+    ours, theirs = examples.fit(settings, 2), dataclasses.replace(examples, binned=None).fit(settings, 2)
+    assert scores(ours) == pytest.approx(scores(theirs), abs=1e-9)
+
+
+def test_deep_levels_do_not_count_the_rows_of_their_largest_nodes(spark, examples, monkeypatch):
+    counted, count = spark.sparkContext.accumulator(0), binned.histograms
+
+    def counting(block, packs, nodes, positive_weight):
+        counted.add(sum(map(len, nodes)))
+        return count(block, packs, nodes, positive_weight)
+
+    monkeypatch.setattr(binned, "histograms", counting)
+    monkeypatch.setattr(binned, "_MOST_NODES_ON_DRIVER", 0)
+    examples.fit(Settings(max_depth=6, learning_rate=0.3, max_trees=1), 1)
+    assert 6000 < counted.value < 6000 + 5 * 3000

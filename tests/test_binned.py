@@ -1,9 +1,11 @@
 """Boosting on binned blocks, held against MLlib's own."""
 
 import dataclasses
+import pickle
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendmill.ml import binned, boosting
 from lendmill.ml.boosting import Booster, Settings
@@ -111,3 +113,16 @@ def test_deep_levels_do_not_count_the_rows_of_their_largest_nodes(spark, example
     monkeypatch.setattr(binned, "_MOST_NODES_ON_DRIVER", 0)
     examples.fit(Settings(max_depth=6, learning_rate=0.3, max_trees=1), 1)
     assert 6000 < counted.value < 6000 + 5 * 3000
+
+
+def test_a_medium_training_set_is_binned_whole_into_few_repeatable_blocks(spark, rows, encoder):
+    many = rows.crossJoin(spark.range(10).toDF("copy")).withColumn("amount", F.col("amount") + F.col("copy"))
+    counts = ClassCounts(many.where("y").count(), many.where("NOT y").count())
+
+    def blocks(stored):
+        return [row.block for row in boosting.training_set(encoder, "y", Split(stored, counts)).binned.blocks.collect()]
+
+    first = blocks(many)
+    labels = [pickle.loads(block)["is_positive"] for block in first]
+    assert (len(labels), sum(map(len, labels)), sum(map(sum, labels))) == (2, 80_000, counts.positives)
+    assert first == blocks(many.repartition(5))

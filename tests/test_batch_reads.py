@@ -1,13 +1,15 @@
 """How often new transactions are read. A stream hands over its batch as a plan that every pass runs in full."""
 
 from datetime import timedelta
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from lendmill.marts.behaviour import behaviour_of_arrivals
 from lendmill.marts.transactions import FACT_INPUTS
 from lendmill.sources.entities import TRANSACTIONS
-from tests.data import START, staged, transaction
+from lendmill.streaming import transactions
+from tests.data import START, land, staged, transaction
 
 
 def purchases(*days):
@@ -28,3 +30,15 @@ def test_the_features_of_arrivals_take_two_passes_over_them(spark):
     known, arrivals = (staged(spark, TRANSACTIONS, purchases(day)).select(*FACT_INPUTS) for day in (0, 200))
     (row,) = behaviour_of_arrivals(known, counted(arrivals, reads)).collect()
     assert (row.time_since_last_txn_mins, row.is_new_device, reads.value) == (200 * 24 * 60, False, 2)
+
+
+def test_scoring_a_later_batch_takes_three_passes_over_it(spark, warehouse, landing, monkeypatch):
+    model = SimpleNamespace(score=lambda rows: rows.withColumn("fraud_probability", F.lit(0.0)))
+    land(landing, TRANSACTIONS, "first", purchases(0))
+    transactions.maintain_fraud_scores(warehouse, landing, model)
+
+    reads, stream = spark.sparkContext.accumulator(0), transactions.staged_stream
+    monkeypatch.setattr(transactions, "staged_stream", lambda *given, **named: counted(stream(*given, **named), reads))
+    land(landing, TRANSACTIONS, "second", purchases(200))
+    row = transactions.maintain_fraud_scores(warehouse, landing, model).where("transaction_id = 'T200'").first()
+    assert (row.time_since_last_txn_mins, row.is_new_device, reads.value) == (200 * 24 * 60, False, 3)

@@ -11,6 +11,7 @@ from lendmill.ml import binned, boosting
 from lendmill.ml.boosting import Booster, Settings
 from lendmill.ml.encoding import Encoder, Features, category_codes
 from lendmill.ml.splits import ClassCounts, Split
+from lendmill.operators.joins import union_all
 from lendmill.runtime import materialize
 
 FEATURES = Features(("amount", "distance", "constant"), ("is_night",), ("channel",))
@@ -95,7 +96,7 @@ def test_a_fit_leaves_none_of_its_checkpoints_behind(spark, examples, monkeypatc
 
 
 def test_levels_added_up_by_a_shuffle_give_the_scores_of_mllib(examples, scores, monkeypatch):
-    monkeypatch.setattr(binned, "_MOST_NODES_ON_DRIVER", 0)
+    monkeypatch.setattr(binned, "_MOST_HISTOGRAMS_ON_DRIVER", 0)
     monkeypatch.setattr(binned, "_HISTOGRAMS_PER_SHUFFLE_TASK", 10)
     settings = Settings(max_depth=7, learning_rate=0.3, max_trees=2, min_leaf_rows=60)
     ours, theirs = examples.fit(settings, 2), dataclasses.replace(examples, binned=None).fit(settings, 2)
@@ -110,7 +111,7 @@ def test_deep_levels_do_not_count_the_rows_of_their_largest_nodes(spark, example
         return count(block, packs, nodes, positive_weight)
 
     monkeypatch.setattr(binned, "histograms", counting)
-    monkeypatch.setattr(binned, "_MOST_NODES_ON_DRIVER", 0)
+    monkeypatch.setattr(binned, "_MOST_HISTOGRAMS_ON_DRIVER", 0)
     examples.fit(Settings(max_depth=6, learning_rate=0.3, max_trees=1), 1)
     assert 6000 < counted.value < 6000 + 5 * 3000
 
@@ -126,3 +127,16 @@ def test_a_medium_training_set_is_binned_whole_into_few_repeatable_blocks(spark,
     labels = [pickle.loads(block)["is_positive"] for block in first]
     assert (len(labels), sum(map(len, labels)), sum(map(sum, labels))) == (2, 80_000, counts.positives)
     assert first == blocks(many.repartition(5))
+
+
+def test_more_blocks_do_not_send_the_driver_more_histograms_for_a_level(examples, monkeypatch):
+    received, collect = [], binned.BinnedRows._histograms
+
+    def recording(self, blocks, rules, nodes, *more):
+        received.append(blocks.getNumPartitions() * len(nodes))
+        return collect(self, blocks, rules, nodes, *more)
+
+    monkeypatch.setattr(binned.BinnedRows, "_histograms", recording)
+    larger = dataclasses.replace(examples.binned, blocks=union_all([examples.binned.blocks] * 12))
+    larger.fit(Settings(max_depth=5, learning_rate=0.3, max_trees=1), 1, stops_early=False)
+    assert received == [24, 24, 48]
